@@ -1,0 +1,48 @@
+"""Let a job that depends on ``seq`` order consume batches that may break it."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from dimsync.sinks.batched import SinkTables, Span
+from dimsync.sinks.tables import AppendTable
+from dimsync.sources.archive import ParquetFeed
+from dimsync.streaming.job import StreamJob
+
+
+class SeqOrder:
+    """Remembers the highest ``seq`` after each batch, and rewinds when a lower one turns up.
+
+    An orderly feed passes straight through. Otherwise the job gets the affected stretch of the
+    archive again, with the span of batches whose part in ``outputs`` it must replace.
+    """
+
+    def __init__(self, job: StreamJob, feed: ParquetFeed, outputs: Sequence[SinkTables]):
+        self._feed = feed
+        self._outputs = outputs
+        self._marks = job.owns(AppendTable(job.state, "seq_marks", "batch_id BIGINT, seq BIGINT"))
+
+    def advance(
+        self, messages: DataFrame, batch_id: int, affected_from: int | None = None
+    ) -> tuple[DataFrame, Span]:
+        """The messages to process for this batch, and the span to write them under.
+
+        ``affected_from`` is a seq from which something else, such as a rule, changed their meaning.
+        """
+        marks = self._marks.read(before=batch_id)
+        low, high = messages.agg(F.least(F.min("seq"), F.lit(affected_from)), F.max("seq")).first()
+        first_affected, high = marks.agg(
+            F.min(F.when(F.col("seq") >= F.lit(low), F.col("batch_id"))),
+            F.greatest(F.max("seq"), F.lit(high)),
+        ).first()
+        mark = {"batch_id": F.lit(batch_id), "seq": F.lit(high)}
+        self._marks.write(self._feed.spark.range(1, numPartitions=1).withColumns(mark), batch_id)
+        if first_affected is None:
+            return messages, Span.of(batch_id)
+
+        stored = [span for each in self._outputs for span in sum(each.spans().values(), [])]
+        span = Span(first_affected, batch_id).widened_over(stored)
+        (settled,) = marks.where(F.col("batch_id") < span.first).agg(F.max("seq")).first()
+        again = self._feed.history().where(F.col("seq") <= high)
+        return (again if settled is None else again.where(F.col("seq") > settled)), span
