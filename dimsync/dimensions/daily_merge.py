@@ -115,10 +115,11 @@ def daily_effects(cells: DataFrame, writes: DataFrame) -> DataFrame:
     days_so_far = Window.partitionBy("sink_table").orderBy("day_no")
     growth = F.sum(F.col("rows_added") - F.col("rows_removed")).over(days_so_far)
     return (
-        effects.join(write_counts, list(day))
+        write_counts.join(effects, list(day), "left")
         .join(row_counts, "sink_table", "left")
+        .fillna(0)
         .withColumn("merge_day", F.date_from_unix_date("day_no"))
-        .withColumn("rows_total", F.coalesce("rows_before", F.lit(0)) + growth)
+        .withColumn("rows_total", F.col("rows_before") + growth)
     )
 
 

@@ -34,7 +34,7 @@ def backfill(
     same contents. Malformed messages and those without a row key go to ``quarantine``.
     """
     dimensions = DimensionTables(output)
-    with cached(triage(messages.select("seq", "value"), rules, database)) as triaged:
+    with cached(triage(envelopes.parse_envelopes(messages), rules, database)) as triaged:
         cells = without_markers(compact_writes(accepted(triaged))).drop("seq")
         run_all(
             output.spark,

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimsync.functions.text import split_names
-from dimsync.operators.envelopes import DELETE, is_change, parse_envelopes, read_changes
+from dimsync.operators.envelopes import DELETE, is_change, read_changes
 from dimsync.operators.rules import rule_versions, table_lives
 from dimsync.plans.small import broadcast_if_small
 
@@ -65,22 +65,20 @@ def only_writes(routed: DataFrame) -> DataFrame:
     return routed.where(F.col("row_key").isNotNull())
 
 
-def triage(messages: DataFrame, rules: DataFrame, database: str) -> DataFrame:
-    """Sort messages into writes and rejects under a fixed set of rules.
+def triage(envelopes: DataFrame, rules: DataFrame, database: str) -> DataFrame:
+    """Sort parsed messages into writes and rejects under a fixed set of rules.
 
     A reject has a ``reason`` and keeps its ``value``; a write has neither. Messages that are no
     change, or that have no rule, are neither and are dropped.
     """
-    joined = parse_envelopes(messages).join(
-        _routes(rules), _is_ruled() & is_change(database), "left"
-    )
-    return _with_verdict(_apply_rule(joined), _unreadable(), messages.columns)
+    joined = envelopes.join(_routes(rules), _is_ruled() & is_change(database), "left")
+    return _with_verdict(_apply_rule(joined), _unreadable())
 
 
 def triage_as_of(
     envelopes: DataFrame, events: DataFrame, database: str, position: Column | None = None
 ) -> DataFrame:
-    """Like :func:`triage` for parsed messages, while rule events create and drop the sinks.
+    """Like :func:`triage`, while rule events create and drop the sinks.
 
     ``position`` places a message among the events' seqs and defaults to its own. Events come
     first on ties. ``dropped_seq`` names the event that later destroys what a write stored.
@@ -96,7 +94,7 @@ def triage_as_of(
         .when(F.col("_sink").isNull(), MISSING_TABLE)
         .when(is_foreign_put, UNKNOWN_FAMILY)
     )
-    return _with_verdict(checked, reason, ["seq", "dropped_seq"])
+    return _with_verdict(checked, reason, "dropped_seq")
 
 
 def accepted(triaged: DataFrame) -> DataFrame:
@@ -152,10 +150,10 @@ def _unreadable() -> Column:
     return F.when(F.col("malformed"), MALFORMED).when(F.col("row_key").isNull(), MISSING_ROW_KEY)
 
 
-def _with_verdict(routed: DataFrame, reason: Column, carried: Sequence[str]) -> DataFrame:
+def _with_verdict(routed: DataFrame, reason: Column, *carried: str) -> DataFrame:
     return routed.where(F.col("malformed") | F.col("sink_table").isNotNull()).select(
-        *(column for column in carried if column != "value"),
+        "seq",
         reason.alias("reason"),
         F.when(reason.isNotNull(), F.col("value")).alias("value"),
-        *("source_table", "op_type", "sink_table", "family", "row_key", "kept"),
+        *("source_table", "op_type", "sink_table", "family", "row_key", "kept", *carried),
     )

@@ -113,14 +113,16 @@ class SinkTables:
         self._write_files(rows, span, tables)
         self._publish(span, tables, is_obsolete=lambda stored: stored != span)
 
-    def compact_before(self, batch: int) -> None:
+    def compact_before(self, batch: int, every: int = COMPACT_EVERY) -> None:
         """Fold the last 16 batches at every 16th, the last 256 at every 256th, and so on.
 
         Call it before the batch reads the tables, because it drops the partitions that it folds.
         """
+        if every < 2:
+            raise ValueError("compaction needs at least two batches at a time")
         size = 1
-        while batch > 0 and batch % (size * COMPACT_EVERY) == 0:
-            size *= COMPACT_EVERY
+        while batch > 0 and batch % (size * every) == 0:
+            size *= every
         if size == 1:
             return
         stored = self.spans(before=batch)

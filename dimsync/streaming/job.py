@@ -8,7 +8,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from dimsync.sinks.batched import SinkTables
+from dimsync.sinks.batched import COMPACT_EVERY, SinkTables
 from dimsync.sinks.files import Folder
 from dimsync.sinks.namespace import Namespace, identifier
 
@@ -27,6 +27,7 @@ class JobSettings:
     namespace: Namespace
     database: str
     interval: str = "5 seconds"
+    compact_every: int = COMPACT_EVERY
 
 
 class StreamJob(ABC):
@@ -99,5 +100,5 @@ class StreamJob(ABC):
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         for tables in self._tables:
-            tables.compact_before(batch_id)
+            tables.compact_before(batch_id, self.settings.compact_every)
         self.process(batch, batch_id)

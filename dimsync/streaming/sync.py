@@ -12,12 +12,12 @@ The cost of a batch depends on its own size, not on that of the dimensions.
 
 from abc import abstractmethod
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimsync.operators import rules
 from dimsync.operators.envelopes import parse_envelopes
-from dimsync.operators.routing import accepted, rejected, triage_as_of
+from dimsync.operators.routing import accepted, rejected, triage, triage_as_of
 from dimsync.plans.concurrent import run_all
 from dimsync.plans.staging import cached
 from dimsync.sinks.batched import Span
@@ -68,8 +68,8 @@ class SyncJob(StreamJob):
         """The stream of changes, as ``seq`` of type ``order_type`` and text in ``value``."""
 
     @abstractmethod
-    def position(self) -> Column:
-        """Where a message stands among the seqs of the rule events."""
+    def triage(self, messages: DataFrame, events: DataFrame) -> DataFrame:
+        """Sort messages into rejects and the writes to store, given the rule events so far."""
 
     def in_order(
         self, messages: DataFrame, batch_id: int, first_event_seq: int | None
@@ -95,13 +95,10 @@ class SyncJob(StreamJob):
         first_event_seq = self._follow_rule_events(batch, batch_id) if self._rule_feed else None
         messages = batch.where(F.col("seq").isNotNull())
         messages, span = self.in_order(messages, batch_id, first_event_seq)
-        envelopes = parse_envelopes(messages)
-        triaged = triage_as_of(envelopes, self.rule_events.read(), self.database, self.position())
-        with cached(triaged):
-            lasting_writes = accepted(triaged).where(F.col("dropped_seq").isNull())
+        with cached(self.triage(messages, self.rule_events.read())) as triaged:
             run_all(
                 self.spark,
-                lambda: self.dimensions.apply(lasting_writes, span),
+                lambda: self.dimensions.apply(accepted(triaged), span),
                 lambda: self.quarantine.write(rejected(triaged).distinct(), span),
             )
 
@@ -147,8 +144,10 @@ class DimensionSync(SyncJob):
     def messages(self) -> DataFrame:
         return self._change_feed.stream().select("seq", "value")
 
-    def position(self) -> Column:
-        return F.col("seq")
+    def triage(self, messages: DataFrame, events: DataFrame) -> DataFrame:
+        triaged = triage_as_of(parse_envelopes(messages), events, self.database)
+        # The tables already reflect all known events, so writes that one of them undoes are moot.
+        return triaged.where(F.col("reason").isNotNull() | F.col("dropped_seq").isNull())
 
     def in_order(
         self, messages: DataFrame, batch_id: int, first_event_seq: int | None
@@ -185,5 +184,8 @@ class TopicSync(SyncJob):
         order = F.array(F.unix_micros("appended_at"), "topic_partition", "topic_offset")
         return records.select(order.alias("seq"), "value")
 
-    def position(self) -> Column:
-        return F.lit(_AFTER_ALL_EVENTS)
+    def triage(self, messages: DataFrame, events: DataFrame) -> DataFrame:
+        envelopes = parse_envelopes(messages)
+        if self._rule_feed is None:
+            return triage(envelopes, events, self.database)
+        return triage_as_of(envelopes, events, self.database, position=F.lit(_AFTER_ALL_EVENTS))
