@@ -8,10 +8,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimsync.dimensions.replay import Replay
-from dimsync.operators.cells import CELL, ROW, apply_writes, differing_cells, is_delete
+from dimsync.operators.cells import (
+    CELL,
+    ROW,
+    WRITE_COLUMNS,
+    apply_writes,
+    differing_cells,
+    is_delete,
+)
 from dimsync.operators.envelopes import UPDATE
 from dimsync.operators.rows import RowTracker, final_marks
 from dimsync.plans.ordered import following, scan_in_order
+from dimsync.plans.small import broadcast_if_small
 from dimsync.plans.staging import materialize
 
 WHOLE_ROW = "*"
@@ -93,7 +101,7 @@ def reconcile(replay: Replay, sources: Mapping[str, DataFrame], key: str = "id")
 
 def stale_null_cells(replay: Replay) -> DataFrame:
     """Cells that the source has set to null since, which never erases a stored value."""
-    writes = materialize(replay.writes().select("seq", "op_type", *ROW, "family", "kept"))
+    writes = materialize(replay.writes().select(*WRITE_COLUMNS))
     cleared = F.map_keys(F.map_filter("kept", lambda _, value: value.isNull()))
     clears = writes.where(~is_delete()).select(
         *ROW, "family", F.explode(cleared).alias("qualifier"), "seq"
@@ -113,18 +121,17 @@ def stale_null_cells(replay: Replay) -> DataFrame:
 def key_change_leftovers(replay: Replay) -> DataFrame:
     """Ghost rows left under an old key after the source changed a row's key."""
     old_key = F.when(F.col("op_type") == UPDATE, F.try_element_at("old", "key_name"))
-    writes = materialize(
-        replay.writes("old").select(
-            "seq", "op_type", *ROW, "family", "kept", old_key.alias("old_key")
-        )
-    )
-    moves = (
+    writes = materialize(replay.writes("old").select(*WRITE_COLUMNS, old_key.alias("old_key")))
+    moves = materialize(
         writes.where(F.col("old_key") != F.col("row_key"))
         .groupBy("sink_table", "old_key")
         .agg(F.max_by("row_key", "seq").alias("new_key"), F.max("seq").alias("seq"))
     )
-    left_behind = moves.select("sink_table", F.col("old_key").alias("row_key"))
-    cells = apply_writes(replay.initial_cells, writes).join(left_behind, list(ROW), "left_semi")
+    left_behind = broadcast_if_small(moves.select("sink_table", F.col("old_key").alias("row_key")))
+    cells = apply_writes(
+        replay.initial_cells.join(left_behind, list(ROW), "left_semi"),
+        writes.join(left_behind, list(ROW), "left_semi"),
+    )
     # Every put sets its key column, so a row's newest cell tells when it was last put.
     rows = cells.groupBy("sink_table", F.col("row_key").alias("old_key")).agg(
         F.count("*").alias("cell_count"), F.max("seq").alias("put_seq")
@@ -140,7 +147,8 @@ def dangling_keys(replay: Replay, foreign_keys: Sequence[ForeignKey]) -> DataFra
     """Values of foreign keys that their target lacks, and the delete, if any, that caused it."""
     replay = replay.only(*{name for link in foreign_keys for name in (link.sink, link.target)})
     tracker = RowTracker(sorted({link.column for link in foreign_keys}))
-    marks = materialize(final_marks(replay.initial_cells, replay.writes(), tracker))
+    writes = replay.writes(exact_only=tracker.columns)
+    marks = materialize(final_marks(replay.initial_cells, writes, tracker))
 
     def pointer(link: ForeignKey) -> Column:
         key = F.when(F.col("sink_table") == link.sink, tracker.value(link.column))

@@ -14,7 +14,7 @@ from dimsync.plans.staging import materialize
 def rule_change_losses(history: SyncHistory) -> DataFrame:
     """For each event that dropped a table: the rows and cells lost, and the rows that came back."""
     dropped_seq = F.col("dropped_seq")
-    writes = history.writes(history.changes())
+    writes = history.writes(history.changes(exact_only=()))
     cells = apply_writes(history.stored(), writes, within=["dropped_seq"])
     lives = cells.groupBy(*ROW, dropped_seq).agg(F.count("*").alias("cells"))
     is_back = F.bool_or(dropped_seq.isNull()).over(Window.partitionBy(*ROW))
@@ -34,7 +34,8 @@ def rule_change_losses(history: SyncHistory) -> DataFrame:
 def rows_needing_bootstrap(history: SyncHistory) -> DataFrame:
     """Rows that a rebuild under the final rules would have, but that the live sync lacks."""
     # Both results start from one parse. The text is only needed for rejects, and none is kept here.
-    changes = materialize(history.changes().withColumn("value", F.lit(None).cast("STRING")))
+    no_text = F.lit(None).cast("STRING")
+    changes = materialize(history.changes(exact_only=()).withColumn("value", no_text))
     lasts = F.col("dropped_seq").isNull()
     stored, writes = history.stored().where(lasts), history.writes(changes).where(lasts)
     synced = final_rows(stored, writes, RowTracker(columns=()))

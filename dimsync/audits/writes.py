@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from dimsync.dimensions.replay import Replay
 from dimsync.functions.text import join_names
 from dimsync.functions.times import MINUTE, period_no
-from dimsync.operators import transitions
-from dimsync.operators.cells import ROW, is_delete, to_entries
-from dimsync.operators.envelopes import read_changes
-from dimsync.operators.routing import only_writes, route_as_of, ruled_tables
+from dimsync.operators.cells import ROW, is_delete
+from dimsync.operators.routing import only_writes, read_ruled_changes, route_as_of
+from dimsync.operators.transitions import cell_changes, without_repeated_values
 from dimsync.plans.ordered import preceding, scan_in_order
 from dimsync.plans.staging import materialize
 
@@ -20,28 +19,21 @@ def write_effects(replay: Replay) -> DataFrame:
     A put ``created`` or ``changed`` it or made ``no_change``; a delete ``deleted`` it or found
     ``nothing_to_delete``.
     """
-    write = ("seq", "op_type", *ROW)
-    writes = materialize(replay.writes().select(*write, "family", "kept"))
-    steps = transitions.cell_transitions(
-        transitions.with_presence(transitions.cells_of_written_rows(replay.initial_cells, writes)),
-        to_entries(writes).unionByName(transitions.presence_entries(writes)),
-    )
-    effective = (
-        steps.where(transitions.is_altered())
-        .groupBy("seq")
-        .agg(F.bool_or(transitions.is_presence()).alias("flips_presence"))
-    )
-    is_idle = F.col("flips_presence").isNull()
+    writes = without_repeated_values(replay.writes())
+    effective = cell_changes(replay.initial_cells, writes).select("seq").distinct()
+    # Only the first write to a row meets what was stored, which keeps hot rows out of this join.
+    first_writes = writes.where(F.col("follows_put").isNull())
+    meeting_stored = first_writes.join(replay.initial_cells, list(ROW), "left_semi").select("seq")
+    had_cells = F.coalesce("follows_put", "meets_stored", F.lit(False))
     effect = (
-        F.when(is_delete() & is_idle, "nothing_to_delete")
-        .when(is_delete(), "deleted")
-        .when(is_idle, "no_change")
-        .when(F.col("flips_presence"), "created")
-        .otherwise("changed")
+        F.when(is_delete(), F.when(had_cells, "deleted").otherwise("nothing_to_delete"))
+        .when(~had_cells, "created")
+        .when(F.col("alters"), "changed")
+        .otherwise("no_change")
     )
     return (
-        writes.select(*write)
-        .join(effective, "seq", "left")
+        writes.join(effective.withColumn("alters", F.lit(True)), "seq", "left")
+        .join(meeting_stored.withColumn("meets_stored", F.lit(True)), "seq", "left")
         .groupBy("sink_table", "op_type", effect.alias("effect"))
         .agg(F.count("*").alias("writes"), F.count_distinct("row_key").alias("row_keys"))
     )
@@ -71,8 +63,9 @@ def shared_sink_collisions(messages: DataFrame, events: DataFrame, database: str
     """Rows written from several source tables, and how often they changed hands."""
     sources = F.collect_set("source_table")
     sharing = events.withColumn("sources", sources.over(Window.partitionBy("sink_table")))
-    tables = ruled_tables(sharing.where(F.size("sources") > 1))
-    writes = only_writes(route_as_of(read_changes(messages, database, tables), events))
+    rivals = sharing.where(F.size("sources") > 1)
+    changes = read_ruled_changes(messages, rivals, database, exact_only=())
+    writes = only_writes(route_as_of(changes, events))
     scanned = scan_in_order(
         writes.select(*ROW, "seq", "source_table"),
         ROW,

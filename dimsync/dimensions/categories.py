@@ -13,7 +13,7 @@ from dimsync.plans.staging import materialize
 
 def category_paths(replay: Replay) -> DataFrame:
     """Each category's path from the top, with the status ``rooted``, ``orphan`` or ``cycle``."""
-    nodes = _hierarchy(materialize(replay.only(CATEGORIES).rows(["parent_id"])))
+    nodes = _hierarchy(materialize(replay.only(CATEGORIES).rows(["parent_id"], has_decimals=False)))
     as_top = F.when(F.col("parent_id").isNull(), "rooted").otherwise("orphan")
     walks = walk_to_end(nodes.withColumn("as_top", as_top), "as_top", with_path=True)
     return walks.select(
@@ -28,7 +28,7 @@ def category_paths(replay: Replay) -> DataFrame:
 def category_rollup(replay: Replay) -> DataFrame:
     """Count the categories, articles and stock under every category, through all levels."""
     dimensions = replay.only(CATEGORIES, ARTICLES)
-    rows = materialize(dimensions.rows(["parent_id", "category_id", "stock"]))
+    rows = materialize(dimensions.rows(["parent_id", "category_id", "stock"], has_decimals=False))
     direct = (
         rows.where(F.col("sink_table") == ARTICLES)
         .groupBy(F.col("category_id").alias("node"))

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from dimsync.dimensions.history import arrival_days
 from dimsync.functions.times import DAY, period_no, period_start, utc_day
-from dimsync.operators import transitions
-from dimsync.operators.cells import CELL, ROW, latest_entries
+from dimsync.operators.cells import CELL, ROW, WRITE_COLUMNS, latest_entries, settle
 from dimsync.operators.routing import read_writes
 from dimsync.plans.concurrent import run_all
 from dimsync.plans.small import collect_metadata
@@ -73,11 +72,12 @@ class DailyMerge:
         self.dimensions.create_all(sink_names(self._rules))
         stored = self.dimensions.cells(before=run_no)
         writes = materialize(self._writes_of(messages, days))
-        order = F.array(F.lit(run_no), "day_no", "seq")
+        entries = materialize(settle(latest_entries(writes, ["day_no"]), ["day_no"]))
+        ordered = entries.withColumn("seq", F.array(F.lit(run_no), "day_no", "seq"))
         run_all(
             messages.sparkSession,
-            lambda: self.dimensions.apply(writes.withColumn("seq", order), run_no),
-            lambda: self._report.write(daily_effects(stored, writes), run_no),
+            lambda: self.dimensions.write(settle(ordered), run_no),
+            lambda: self._report.write(_daily_effects(stored, writes, entries), run_no),
         )
 
     def record_run(self, days: list[date], run_no: int) -> None:
@@ -94,52 +94,55 @@ class DailyMerge:
         of_days = messages.where(in_range & utc_day("arrived_at").isin(days))
         day_no = period_no("arrived_at", DAY).alias("day_no")
         writes = read_writes(of_days, self._rules, self._database)
-        return writes.select(day_no, "seq", "op_type", *ROW, "family", "kept")
+        return writes.select(day_no, *WRITE_COLUMNS)
 
 
-def daily_effects(cells: DataFrame, writes: DataFrame) -> DataFrame:
+def _daily_effects(cells: DataFrame, writes: DataFrame, entries: DataFrame) -> DataFrame:
     """Compare each sink before and after every ``day_no`` on which it was written to."""
-    day = ("day_no", "sink_table")
-    was, stays = F.col("was_present"), F.col("is_present")
+    was, stays = F.col("size_before") > 0, F.col("size") > 0
+    differs = F.col("is_altered") | (F.col("size") != F.col("size_before"))
+    # The stored cells count as added on a null day, which starts the running total.
+    timeline = entries.unionByName(cells.drop("seq"), allowMissingColumns=True)
     effects = (
-        _rows_by_day(cells, writes)
-        .groupBy(*day)
+        _rows_by_day(timeline)
+        .groupBy("day_no", "sink_table")
         .agg(
             F.count_if(~was & stays).alias("rows_added"),
             F.count_if(was & ~stays).alias("rows_removed"),
-            F.count_if(was & stays & F.col("is_altered")).alias("rows_changed"),
+            F.count_if(was & stays & differs).alias("rows_changed"),
         )
     )
-    write_counts = writes.groupBy(*day).agg(F.count("*").alias("writes"))
-    row_counts = cells.groupBy("sink_table").agg(F.count_distinct("row_key").alias("rows_before"))
     days_so_far = Window.partitionBy("sink_table").orderBy("day_no")
-    growth = F.sum(F.col("rows_added") - F.col("rows_removed")).over(days_so_far)
+    total = F.sum(F.col("rows_added") - F.col("rows_removed")).over(days_so_far)
+    write_counts = writes.groupBy("day_no", "sink_table").agg(F.count("*").alias("writes"))
     return (
-        write_counts.join(effects, list(day), "left")
-        .join(row_counts, "sink_table", "left")
-        .fillna(0)
+        effects.withColumn("rows_total", total)
+        .join(write_counts, ["day_no", "sink_table"])
         .withColumn("merge_day", F.date_from_unix_date("day_no"))
-        .withColumn("rows_total", F.col("rows_before") + growth)
     )
 
 
-def _rows_by_day(cells: DataFrame, writes: DataFrame) -> DataFrame:
-    """For each row and day with a write: was it there before, is it after, and does it differ?"""
-    presence = (
-        transitions.presence_entries(writes, "day_no")
-        .groupBy(*CELL, "day_no", "value")
-        .agg(F.max("seq").alias("seq"))
-    )
-    steps = transitions.cell_transitions(
-        transitions.with_presence(transitions.cells_of_written_rows(cells, writes)),
-        materialize(latest_entries(writes, within=["day_no"]).unionByName(presence)),
-        order=["day_no", "seq"],
-    )
-    net = steps.groupBy(*CELL, "day_no").agg(
-        F.min_by("old_value", "seq").alias("old_value"), F.max_by("value", "seq").alias("value")
-    )
-    return net.groupBy(*ROW, "day_no").agg(
-        F.bool_or(transitions.is_presence() & F.col("old_value").isNotNull()).alias("was_present"),
-        F.bool_or(transitions.is_presence() & F.col("value").isNotNull()).alias("is_present"),
-        F.bool_or(transitions.is_altered()).alias("is_altered"),
+def _rows_by_day(entries: DataFrame) -> DataFrame:
+    """Per row and day: its numbers of cells before and after, and whether a put altered one.
+
+    The entries are settled within each day, so a row has at most one per column and day, and a
+    day's puts follow its delete. All steps share one shuffle by row.
+    """
+    days = Window.partitionBy(*ROW).orderBy("day_no")
+    cell_days = Window.partitionBy(*CELL).orderBy("day_no")
+    value = F.col("value")
+    # Each delete begins a new life of the row. A cell is met again only within the same life.
+    life = F.count_if(value.isNull()).over(days)
+    deletes_today = F.count_if(value.isNull()).over(days.rangeBetween(0, 0))
+    was_there = F.lag("life").over(cell_days) == F.col("life") - F.col("deletes_today")
+    old_value = F.when(was_there, F.lag(value).over(cell_days))
+    is_first_in_life = value.isNotNull() & ~F.lag("life").over(cell_days).eqNullSafe(F.col("life"))
+    size = F.sum("new_cells").over(Window.partitionBy(*ROW, "life").orderBy("day_no"))
+    return (
+        entries.withColumns({"life": life, "deletes_today": deletes_today})
+        .withColumns({"is_altered": ~old_value.eqNullSafe(value), "is_new": is_first_in_life})
+        .groupBy(*ROW, "day_no", "life")
+        .agg(F.bool_or("is_altered").alias("is_altered"), F.count_if("is_new").alias("new_cells"))
+        .withColumn("size", size)
+        .withColumn("size_before", F.lag("size", 1, 0).over(days))
     )

@@ -23,7 +23,7 @@ def row_versions(replay: Replay, sink: str, tracked: Sequence[str]) -> DataFrame
     """
     replay, tracker = replay.only(sink), RowTracker(tracked)
     stored = tracker.combine(tracker.of_cells(replay.initial_cells))
-    writes = tracker.of_writes(replay.writes(), "seq", "arrived_at")
+    writes = tracker.of_writes(replay.writes(exact_only=tracked), "seq", "arrived_at")
     steps = tracker.with_earlier_marks(writes.unionByName(stored, allowMissingColumns=True))
 
     def state(prefix: str) -> Column:

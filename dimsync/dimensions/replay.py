@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dimsync.operators import routing
 from dimsync.operators.cells import apply_writes, is_delete
-from dimsync.operators.envelopes import DELETE, may_have, read_changes
+from dimsync.operators.envelopes import DELETE, may_have
 from dimsync.operators.rows import RowTracker, final_rows, look_up_as_of
 from dimsync.operators.rules import drops_table, rule_events
 from dimsync.plans.small import broadcast_if_small
@@ -30,9 +30,9 @@ class Replay:
         cells, rules = self.initial_cells.where(is_wanted), self.rules.where(is_wanted)
         return replace(self, initial_cells=cells, rules=rules)
 
-    def writes(self, *members: str) -> DataFrame:
-        """The writes, with any further members of their envelopes."""
-        return routing.read_writes(self.messages, self.rules, self.database, members)
+    def writes(self, *members: str, exact_only: Sequence[str] | None = None) -> DataFrame:
+        """The writes. The arguments are those of ``parse_envelopes``."""
+        return routing.read_writes(self.messages, self.rules, self.database, members, exact_only)
 
     def deletes(self) -> DataFrame:
         """The writes that are deletes, found without parsing the others."""
@@ -43,9 +43,13 @@ class Replay:
         """The cells at the end, each with the ``seq`` that last set it."""
         return apply_writes(self.initial_cells, self.writes())
 
-    def rows(self, columns: Sequence[str]) -> DataFrame:
-        """The rows at the end, with some of their columns as text."""
-        return final_rows(self.initial_cells, self.writes(), RowTracker(columns))
+    def rows(self, columns: Sequence[str], has_decimals: bool = True) -> DataFrame:
+        """The rows at the end, with some of their columns as text.
+
+        Saying that the columns seldom hold decimals changes no result, but is faster if true.
+        """
+        writes = self.writes(exact_only=None if has_decimals else columns)
+        return final_rows(self.initial_cells, writes, RowTracker(columns))
 
     def look_up_as_of(
         self, facts: DataFrame, key: str, sink: str, columns: Sequence[str], name: str
@@ -75,9 +79,10 @@ class SyncHistory:
         """The rule events, preloaded rules included."""
         return rule_events(self.preload, self.rule_log)
 
-    def changes(self) -> DataFrame:
+    def changes(self, exact_only: Sequence[str] | None = None) -> DataFrame:
         """The changes of all tables that ever had a rule."""
-        return read_changes(self.messages, self.database, routing.ruled_tables(self.events()))
+        events = self.events()
+        return routing.read_ruled_changes(self.messages, events, self.database, (), exact_only)
 
     def writes(self, changes: DataFrame) -> DataFrame:
         """The writes that the sync applies, with the ``dropped_seq`` that later destroys them."""

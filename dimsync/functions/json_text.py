@@ -4,7 +4,8 @@
 amounts lose digits. To keep them, :func:`seal` wraps each such number in single quotes and a
 boundary token before parsing, and :func:`text_of` takes the wrapping off afterwards. The wrapping
 is a string to the parser where it stands for a value, and plain content where it falls inside
-another string, so the pattern need not track which of the two it is in.
+another string, so the pattern need not track which of the two it is in. A string that begins like
+an object or array gets an empty wrapping, by which it can be told from a real one.
 
 Sealed text is only meaningful inside the process that sealed it. Never store it.
 """
@@ -21,17 +22,27 @@ WHITE_SPACE = " \t\r\n"
 _BOUNDARY = secrets.token_hex(8)
 _OPEN, _CLOSE = f"~{_BOUNDARY}<", f">{_BOUNDARY}~"
 
-_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
-_FRAGILE_NUMBER = rf"(?=-0|-?\d++[.eE]|-?\d{{19}})({_NUMBER})"
-# A string that begins like an object or array gets an empty seal, to tell it from a real one.
-_LOOKALIKE_STRING = r'(")(?=[\[{\\])'
-_PARSER_OPTIONS = {"allowSingleQuotes": "true", "allowNonNumericNumbers": "false"}
+# Written to fail fast, since it is tried at every character of the feed. In particular, a group
+# around the first character would cost a third more than capturing it afterwards.
+_NEEDS_SEAL = (
+    r'[:,\[](?!"\w)'  # A value may begin here, and it is no ordinary string,
+    r"(?=\s*(?:-0|(?>[-0-9]+)[.eE]"  # but a number that a double might respell,
+    r'|"[\[{\\]))'  # or a string that might pass for an object or array.
+    r"(?<=(.))(\s*)"  # Groups 1 and 2 are what stands before the value,
+    r'(?:(")'  # group 3 is the opening quote of such a string,
+    r"|(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?))"  # and group 4 is the number.
+)
+_PARSER_OPTIONS = {
+    "allowSingleQuotes": "true",
+    "allowNonNumericNumbers": "false",
+    "maxNumLen": "100000",
+    "maxStringLen": str(2**31 - 1),
+}
 
 
 def seal(text: Column) -> Column:
     """Prepare JSON text so that parsing it alters no number."""
-    pattern = rf"([:,\[]\s*+)(?:{_LOOKALIKE_STRING}|{_FRAGILE_NUMBER})"
-    return F.regexp_replace(text, pattern, f"$1$2'{_OPEN}$3{_CLOSE}'")
+    return F.regexp_replace(text, _NEEDS_SEAL, f"$1$2$3'{_OPEN}$4{_CLOSE}'")
 
 
 def seal_with_kinds(text: Column) -> Column:
@@ -50,6 +61,13 @@ def is_invalid(parsed: Column) -> Column:
     return parsed.isNull() | parsed[INVALID].isNotNull()
 
 
+def may_be_respelled(value: Column) -> Column:
+    """Whether a value parsed from text that was not sealed could differ from what was written."""
+    looks_like_double = value.contains(".") & (value < ":")
+    # An overflowing double comes back as a quoted word.
+    return looks_like_double | (value == "0") | value.startswith('"') | _is_nested(value)
+
+
 def is_object(sealed: Column) -> Column:
     """Whether a parsed value is an object, as opposed to a string that spells one."""
     return sealed.startswith("{")

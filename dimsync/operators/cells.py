@@ -18,6 +18,7 @@ from dimsync.operators.envelopes import DELETE
 ROW = ("sink_table", "row_key")
 CELL = (*ROW, "family", "qualifier")
 CELL_COLUMNS = (*CELL, "value")
+WRITE_COLUMNS = ("seq", "op_type", *ROW, "family", "kept")
 
 
 def is_delete() -> Column:

@@ -4,19 +4,20 @@ A *message* is a row with JSON text in ``value``. It is *malformed* if that is n
 if its ``data`` is neither an object nor null. A *change* is a well-formed message of the wanted
 database, with one of the four change types and at least one member in ``data``.
 
-All steps work on batch and streaming DataFrames, and pass the caller's other columns through.
+Parsing and filtering work on batch and streaming DataFrames, and pass other columns through.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimsync.functions import json_text
 from dimsync.functions.casts import read_as
-from dimsync.functions.json_text import text_of, texts_of
-from dimsync.plans.staging import evaluate_once
+from dimsync.functions.json_text import is_invalid, parse_object, text_of, texts_of
+from dimsync.plans.staging import let
 
 # The message types that carry a row.
 INSERT, UPDATE, DELETE, BOOTSTRAP_INSERT = "insert", "update", "delete", "bootstrap-insert"
@@ -26,52 +27,43 @@ TYPE_COUNTERS = dict(zip(("inserts", "updates", "deletes", "bootstraps"), CHANGE
 BOOTSTRAP_START, BOOTSTRAP_COMPLETE = "bootstrap-start", "bootstrap-complete"
 
 _ENVELOPE = "database STRING, table STRING, type STRING, data MAP<STRING, STRING>"
-
-# Further members of an envelope, parsed only on request, and how each is read.
 _OPTIONAL_MEMBERS = {
-    "ts": lambda sealed: read_as(text_of(sealed), "BIGINT"),
-    "xid": lambda sealed: read_as(text_of(sealed), "BIGINT"),
-    "xoffset": lambda sealed: read_as(text_of(sealed), "BIGINT"),
-    "commit": lambda sealed: sealed == "true",
-    "old": lambda sealed: texts_of(json_text.members(sealed)),
+    "ts": "STRING",
+    "xid": "STRING",
+    "xoffset": "STRING",
+    "commit": "STRING",
+    "old": "MAP<STRING, STRING>",
 }
 
+Conversion = Callable[[Column], Column]
+
 
-def parse_envelopes(messages: DataFrame, members: Sequence[str] = ()) -> DataFrame:
+def parse_envelopes(
+    messages: DataFrame, members: Sequence[str] = (), exact_only: Sequence[str] | None = None
+) -> DataFrame:
     """Parse every message once, keeping all of them.
 
     Adds ``malformed``, ``database_name``, ``source_table``, ``op_type``, ``data`` (column name to
     exact text), ``row_id`` and ``column_count``, and those of ``ts``, ``xid``, ``xoffset``,
     ``commit`` and ``old`` that ``members`` names.
+
+    Keeping decimals as written is over half the cost. A caller that reads only a few columns,
+    which seldom hold one, can name them in ``exact_only``. They, the header and the id stay exact,
+    as do all names and nulls, but a decimal elsewhere may be respelled.
     """
-    parsed = json_text.parse_object(json_text.seal(F.col("value")), _schema(members))
-    envelopes = messages.withColumn("_envelope", evaluate_once(parsed))
-    return _unpack(envelopes, members, data=texts_of(F.col("_envelope.data")))
+    envelope = _envelope(tuple(members), None if exact_only is None else tuple(exact_only))
+    return _with_fields(messages, envelope)
 
 
 def parse_headers(messages: DataFrame, members: Sequence[str] = ()) -> DataFrame:
-    """Like :func:`parse_envelopes` without ``data`` and ``old``, at about half the cost.
-
-    Only the rare message whose header or id may hold an altered number is sealed and read again.
-    """
-    schema = _schema(members)
-    quick = F.col("_quick")
-    read = [quick["data"]["id"], *(quick[name] for name in ("database", "table", "type"))]
-    is_doubtful = json_text.is_invalid(quick) | F.concat_ws(" ", *read).rlike(r'[."]|\b0\b')
-    exact = json_text.parse_object(json_text.seal(F.col("value")), schema)
-    envelopes = (
-        messages.withColumn("_quick", evaluate_once(json_text.parse_object(F.col("value"), schema)))
-        .withColumn("_envelope", evaluate_once(F.when(is_doubtful, exact).otherwise(quick)))
-        .drop("_quick")
-    )
-    return _unpack(envelopes, members)
+    """:func:`parse_envelopes` for callers that read no text in ``data`` but the id."""
+    return parse_envelopes(messages, members, exact_only=())
 
 
 def parse_kinds(messages: DataFrame) -> DataFrame:
-    """Like :func:`parse_envelopes`, with ``data`` left sealed for ``json_text.kind_of``."""
-    parsed = json_text.parse_object(json_text.seal_with_kinds(F.col("value")), _ENVELOPE)
-    envelopes = messages.withColumn("_envelope", evaluate_once(parsed))
-    return _unpack(envelopes, (), data=json_text.with_plain_names(F.col("_envelope.data")))
+    """:func:`parse_envelopes` with the values of ``data`` left sealed for ``json_text.kind_of``."""
+    sealed = json_text.seal_with_kinds(F.col("value"))
+    return _with_fields(messages, _read_sealed(sealed, (), json_text.with_plain_names))
 
 
 def is_of_database(database: str) -> Column:
@@ -104,18 +96,20 @@ def read_changes(
     database: str,
     tables: Sequence[str] | None = None,
     members: Sequence[str] = (),
+    exact_only: Sequence[str] | None = None,
 ) -> DataFrame:
     """The changes among the messages, optionally only those of some source tables."""
     if tables is None:
-        return parse_envelopes(messages, members).where(is_change(database))
-    changes = read_changes(messages.where(may_have("table", tables)), database, None, members)
+        return parse_envelopes(messages, members, exact_only).where(is_change(database))
+    candidates = messages.where(may_have("table", tables))
+    changes = read_changes(candidates, database, None, members, exact_only)
     return changes.where(F.col("source_table").isin(*tables))
 
 
 def read_change_headers(
     messages: DataFrame, database: str, members: Sequence[str] = ()
 ) -> DataFrame:
-    """The changes among the messages, without their payloads."""
+    """:func:`read_changes` for callers that read no text in ``data`` but the id."""
     return parse_headers(messages, members).where(is_change(database))
 
 
@@ -154,21 +148,58 @@ def _may_escape_ascii() -> Column:
     return F.col("value").contains("\\u00")
 
 
+def _with_fields(messages: DataFrame, envelope: Column) -> DataFrame:
+    # Behind a generator, the parse is not copied into each filter that Catalyst pushes down.
+    return messages.select("*", F.inline(F.array(envelope)))
+
+
+@cache
+def _envelope(members: tuple[str, ...], exact_only: tuple[str, ...] | None) -> Column:
+    """The parsed message as one struct. Built once, since a stream needs it for every batch."""
+    exact = _read_sealed(json_text.seal(F.col("value")), members, texts_of)
+    if exact_only is None:
+        return exact
+
+    def unless_doubtful(parsed: Column) -> Column:
+        header = [parsed[name] for name in ("database", "table", "type")]
+        read = F.array(*header, *(parsed["data"][name] for name in sorted({"id", *exact_only})))
+        is_doubtful = F.exists(read, json_text.may_be_respelled)
+        return F.when(is_doubtful, exact).otherwise(_fields(parsed, members, _as_is, _as_is))
+
+    return let(parse_object(F.col("value"), _schema(members)), unless_doubtful)
+
+
+def _read_sealed(sealed: Column, members: Sequence[str], image: Conversion) -> Column:
+    parsed = parse_object(sealed, _schema(members))
+    return let(parsed, lambda envelope: _fields(envelope, members, text_of, image))
+
+
+def _fields(parsed: Column, members: Sequence[str], text: Conversion, image: Conversion) -> Column:
+    malformed = is_invalid(parsed)
+    if "old" in members:
+        # An ``old`` that is not an object misfits the schema too, but spoils no message.
+        malformed &= is_invalid(parse_object(F.col("value"), _ENVELOPE))
+
+    def optional(name: str) -> Column:
+        if name == "old":
+            return image(parsed[name])
+        return parsed[name] == "true" if name == "commit" else read_as(text(parsed[name]), "BIGINT")
+
+    return F.struct(
+        malformed.alias("malformed"),
+        text(parsed["database"]).alias("database_name"),
+        text(parsed["table"]).alias("source_table"),
+        text(parsed["type"]).alias("op_type"),
+        text(parsed["data"]["id"]).alias("row_id"),
+        F.array_size(F.map_keys(parsed["data"])).alias("column_count"),
+        image(parsed["data"]).alias("data"),
+        *(optional(name).alias(name) for name in members),
+    )
+
+
 def _schema(members: Sequence[str]) -> str:
-    return ", ".join([_ENVELOPE, *(f"`{name}` STRING" for name in members)])
-
-
-def _unpack(envelopes: DataFrame, members: Sequence[str], **payload: Column) -> DataFrame:
-    envelope = F.col("_envelope")
-    return envelopes.withColumns(
-        {
-            "malformed": json_text.is_invalid(envelope),
-            "database_name": text_of(envelope["database"]),
-            "source_table": text_of(envelope["table"]),
-            "op_type": text_of(envelope["type"]),
-            "row_id": text_of(envelope["data"]["id"]),
-            "column_count": F.array_size(F.map_keys(envelope["data"])),
-            **payload,
-            **{name: _OPTIONAL_MEMBERS[name](envelope[name]) for name in members},
-        }
-    ).drop("_envelope")
+    return ", ".join([_ENVELOPE, *(f"`{name}` {_OPTIONAL_MEMBERS[name]}" for name in members)])
+
+
+def _as_is(value: Column) -> Column:
+    return value

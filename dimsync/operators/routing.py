@@ -23,7 +23,8 @@ MISSING_ROW_KEY = "missing_row_key"
 MISSING_TABLE = "missing_table"
 UNKNOWN_FAMILY = "unknown_family"
 
-_MAX_PREFILTER_RULES = 256
+# Beyond this many rules, looking for their names in a message costs more than it saves.
+_MAX_LISTED_RULES = 1000
 
 
 def kept_names(sink_columns: Column) -> Column:
@@ -36,10 +37,24 @@ def keep_listed(data: Column, names: Column) -> Column:
     return F.map_filter(data, lambda name, _: F.array_contains(names, name))
 
 
-def ruled_tables(rules: DataFrame) -> list[str] | None:
-    """The source tables that have a rule, or ``None`` if there are too many to be worth listing."""
-    head = rules.select("source_table").dropna().take(_MAX_PREFILTER_RULES + 1)
-    return sorted({row.source_table for row in head}) if len(head) <= _MAX_PREFILTER_RULES else None
+def read_ruled_changes(
+    messages: DataFrame,
+    rules: DataFrame,
+    database: str,
+    members: Sequence[str] = (),
+    exact_only: Sequence[str] | None = None,
+) -> DataFrame:
+    """``read_changes`` for the tables that have a rule. Their key columns are always exact."""
+    if exact_only is not None:
+        keys = key_names(rules)
+        exact_only = None if keys is None else [*exact_only, *keys]
+    tables = _short_list(rules, "source_table")
+    return read_changes(messages, database, tables, members, exact_only)
+
+
+def key_names(rules: DataFrame) -> list[str] | None:
+    """The columns that rules use as row keys, or ``None`` if there are too many rules to list."""
+    return _short_list(rules, "sink_row_key")
 
 
 def route(changes: DataFrame, rules: DataFrame) -> DataFrame:
@@ -53,10 +68,14 @@ def route_as_of(changes: DataFrame, events: DataFrame, how: str = "inner") -> Da
 
 
 def read_writes(
-    messages: DataFrame, rules: DataFrame, database: str, members: Sequence[str] = ()
+    messages: DataFrame,
+    rules: DataFrame,
+    database: str,
+    members: Sequence[str] = (),
+    exact_only: Sequence[str] | None = None,
 ) -> DataFrame:
     """The writes that messages make under a fixed set of rules."""
-    changes = read_changes(messages, database, ruled_tables(rules), members)
+    changes = read_ruled_changes(messages, rules, database, members, exact_only)
     return only_writes(route(changes, rules))
 
 
@@ -107,6 +126,11 @@ def rejected(triaged: DataFrame) -> DataFrame:
     return triaged.where(F.col("reason").isNotNull()).select("seq", "reason", "sink_table", "value")
 
 
+def _short_list(rules: DataFrame, column: str) -> list[str] | None:
+    head = rules.select(column).dropna().take(_MAX_LISTED_RULES + 1)
+    return sorted({value for (value,) in head}) if len(head) <= _MAX_LISTED_RULES else None
+
+
 def _routes(rules: DataFrame, *carried: Column | str) -> DataFrame:
     """Do the per-rule work once, on the small side of the join."""
     names = kept_names(F.col("sink_columns"))

@@ -1,65 +1,56 @@
-"""What each write did to each cell: the value it found and the value it left."""
-
-from collections.abc import Sequence
+"""What each write did to each cell: the value that it found and the value that it left."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimsync.operators.cells import CELL, CELL_COLUMNS, ROW, is_delete, without_markers
+from dimsync.operators.cells import CELL, CELL_COLUMNS, ROW, WRITE_COLUMNS, is_delete, to_entries
 from dimsync.plans.ordered import preceding, scan_in_order
+from dimsync.plans.staging import materialize
 
 
-def cell_transitions(
-    cells: DataFrame, entries: DataFrame, order: Sequence[str] = ("seq",)
-) -> DataFrame:
-    """Give each entry the ``old_value`` that it met, starting from the stored ``cells``.
+def without_repeated_values(writes: DataFrame) -> DataFrame:
+    """Strip from each put the values that the row's previous write had just set.
 
-    A delete marker becomes one null-valued entry for each column that its row ever has.
-    Both inputs are read more than once, so materialize them if they are costly.
+    The feed sends whole rows, so this removes most values before they are unpivoted, and changes
+    no outcome. Adds ``follows_put``, which is null for the first write to a row.
     """
-    values = without_markers(entries).unionByName(
-        cells.select(*CELL_COLUMNS), allowMissingColumns=True
-    )
-    markers = entries.where(F.col("value").isNull()).drop("family", "qualifier")
-    erasures = markers.join(values.select(*CELL).distinct(), list(ROW))
+    columns = F.when(~is_delete(), F.map_entries("kept")).alias("columns")
     scanned = scan_in_order(
-        values.unionByName(erasures),
-        CELL,
-        order,
-        previous=preceding(F.max, F.struct(*order, "value")),
-    )
-    return (
-        scanned.where(F.col(order[0]).isNotNull())
-        .withColumn("old_value", F.col("previous.value"))
-        .drop("previous")
+        writes.select(*WRITE_COLUMNS),
+        ROW,
+        ["seq"],
+        previous=preceding(F.max, F.struct("seq", "family", columns)),
     )
+    just_set = F.when(F.col("previous.family") == F.col("family"), F.col("previous.columns"))
 
+    def is_news(name: Column, text: Column) -> Column:
+        is_repeated = F.array_contains(just_set, F.struct(name.alias("key"), text.alias("value")))
+        return text.isNotNull() & ~is_repeated.eqNullSafe(True)
 
-def is_altered() -> Column:
-    """Whether a transition adds, removes or changes its cell."""
-    return ~F.col("old_value").eqNullSafe(F.col("value"))
-
-
-def cells_of_written_rows(cells: DataFrame, writes: DataFrame) -> DataFrame:
-    """The stored cells that the writes could affect."""
-    return cells.join(writes.select(*ROW).distinct(), list(ROW), "left_semi")
-
-
-def with_presence(cells: DataFrame) -> DataFrame:
-    """Add to each stored row a *presence cell*, whose transitions tell when the row exists."""
-    rows = cells.select(*ROW).distinct()
-    return cells.select(*CELL_COLUMNS).unionByName(rows.withColumns(_presence_cell()))
-
+    follows_put = F.when(F.col("previous").isNotNull(), F.col("previous.columns").isNotNull())
+    stripped = {"kept": F.map_filter("kept", is_news), "follows_put": follows_put}
+    return materialize(scanned.withColumns(stripped).drop("previous"))
 
-def presence_entries(writes: DataFrame, *carried: str) -> DataFrame:
-    """The entries by which puts set the presence cell of their row."""
-    return writes.where(~is_delete()).select("seq", *ROW, *carried).withColumns(_presence_cell())
 
+def cell_changes(cells: DataFrame, writes: DataFrame) -> DataFrame:
+    """One row per write and cell that it really alters, starting from the stored ``cells``.
 
-def is_presence() -> Column:
-    """Whether a transition concerns a presence cell. No real cell lacks a family."""
-    return F.col("family").isNull()
-
-
-def _presence_cell() -> dict[str, Column]:
-    return {"family": F.lit(None).cast("STRING"), "qualifier": F.lit(""), "value": F.lit("")}
+    ``old_value`` is null for a cell that is added, and ``new_value`` for one that is deleted.
+    Both inputs are read twice; pass the writes through :func:`without_repeated_values` first.
+    """
+    values = to_entries(writes.where(~is_delete())).unionByName(
+        cells.select(*CELL_COLUMNS), allowMissingColumns=True
+    )
+    # A delete sets to null every column that its row ever has.
+    deletes = writes.where(is_delete()).select("seq", *ROW)
+    erasures = deletes.join(values.select(*CELL).distinct(), list(ROW))
+    scanned = scan_in_order(
+        values.unionByName(erasures, allowMissingColumns=True),
+        CELL,
+        ["seq"],
+        previous=preceding(F.max, F.struct("seq", "value")),
+    )
+    old, new = F.col("previous.value"), F.col("value")
+    return scanned.where(F.col("seq").isNotNull() & ~old.eqNullSafe(new)).select(
+        "seq", *CELL, old.alias("old_value"), new.alias("new_value")
+    )

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,6 +54,11 @@ def evaluate_once(expression: Column) -> Column:
     return F.explode(F.array(expression))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once per row, however often the expression ``body`` refers to it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A DataFrame that Catalyst knows to be empty, so that joins and unions with it vanish."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

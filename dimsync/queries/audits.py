@@ -114,7 +114,7 @@ def write_effects(spark: SparkSession, folder: str) -> DataFrame:
 
 def hot_row_keys(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
     """Rank the most written rows of each dimension table."""
-    return writes.hot_rows(Shop(spark, folder).replay().writes(), top)
+    return writes.hot_rows(Shop(spark, folder).replay().writes(exact_only=()), top)
 
 
 def shared_sink_collisions(spark: SparkSession, folder: str) -> DataFrame:

@@ -70,7 +70,8 @@ def approx_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_key_splits(spark: SparkSession, folder: str, ranges: int = 16) -> DataFrame:
     """Choose the row keys that cut each dimension table into even ranges."""
-    return sketches.key_splits(Shop(spark, folder).replay().rows(columns=()), ranges)
+    rows = Shop(spark, folder).replay().rows(columns=(), has_decimals=False)
+    return sketches.key_splits(rows, ranges)
 
 
 def forecast_change_volume(

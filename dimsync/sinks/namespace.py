@@ -5,6 +5,7 @@ import json
 import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -89,6 +90,8 @@ class Namespace:
         """Create an empty table. An existing one is left as it is, data included."""
         if self.folder.exists(self.path(table)):
             return
+        if self.spark.catalog.tableExists(self.sql_name(table)):
+            raise ValueError(f"{self.sql_name(table)} is in the catalog but was not created here")
         definition = TableDefinition(table, _ddl(schema), partition_column, dict(properties or {}))
         self.folder.write_text(_definition_path(identifier(table)), json.dumps(asdict(definition)))
         self.folder.make_folder(self.path(table))
@@ -148,7 +151,7 @@ class Namespace:
 
     def _is_at(self, home: str) -> bool:
         facts = dict(self.spark.sql(f"DESCRIBE DATABASE `{self.name}`").collect())
-        return facts["Location"] == home
+        return home in (facts["Location"], unquote(facts["Location"]))
 
     def _read_definition(self, table_identifier: str) -> TableDefinition:
         text = self.folder.read_text(_definition_path(table_identifier))

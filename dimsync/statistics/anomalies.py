@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from dimsync.functions.casts import from_epoch_seconds
 from dimsync.functions.times import HOUR, MINUTE, micros, micros_between, period_no, period_start
-from dimsync.operators.envelopes import TYPE_COUNTERS, count_by_type, read_changes
+from dimsync.operators.envelopes import TYPE_COUNTERS, count_by_type, read_change_headers
 from dimsync.plans.staging import materialize
 from dimsync.statistics.forecast import HOURS_PER_DAY
 
@@ -37,7 +37,7 @@ def hourly_counts(messages: DataFrame, database: str, max_delay: timedelta) -> D
     delay = micros_between(from_epoch_seconds(F.col("ts")), "arrived_at")
     filled = F.size(F.array_compact(F.map_values("data")))
     per_table = (
-        read_changes(messages, database, members=["ts"])
+        read_change_headers(messages, database, members=["ts"])
         .where(F.col("source_table").isNotNull())
         .groupBy("source_table", period_no("arrived_at", HOUR).alias("hour_no"))
         .agg(

@@ -1,7 +1,18 @@
-"""Compare a DataFrame with expected rows, whatever their order."""
+"""Build DataFrames from rows, and compare them with rows in any order."""
 
 from collections import Counter
 
+import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def frame_of(spark, rows, schema):
+    """A DataFrame of tuples. Going through Arrow spares starting Python workers."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
 
 def rows_of(frame):
     """A DataFrame's rows as tuples. Arrow keeps times in UTC, where ``collect`` would not."""

@@ -1,14 +1,13 @@
 """Every query with an exact result agrees with the record-at-a-time model."""
 
 import importlib
-import inspect
 
 import pytest
 
+from dimsync.queries.catalog import all_queries
 from tests.support.compare import assert_rows
 from tests.support.parallel import started_ahead
 
-MODULES = ("messages", "routing", "sync", "dimensions", "facts", "audits", "monitoring")
 ESTIMATES = {
     "approx_distinct_keys",
     "approx_hot_keys",
@@ -20,13 +19,10 @@ ESTIMATES = {
 
 
 def exact_queries():
-    for module_name in MODULES:
-        queries = importlib.import_module(f"dimsync.queries.{module_name}")
-        model = importlib.import_module(f"tests.model.{module_name}")
-        for name, query in inspect.getmembers(queries, inspect.isfunction):
-            is_own = query.__module__ == queries.__name__ and not name.startswith("_")
-            if is_own and name not in ESTIMATES:
-                yield pytest.param(query, getattr(model, name), id=name)
+    for name, query in all_queries().items():
+        if name not in ESTIMATES:
+            model = query.__module__.replace("dimsync.queries", "tests.model")
+            yield pytest.param(query, getattr(importlib.import_module(model), name), id=name)
 
 
 @pytest.fixture(scope="module")
