@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from dimsync.operators import routing
 from dimsync.operators.cells import apply_writes, is_delete
 from dimsync.operators.envelopes import DELETE, may_have
-from dimsync.operators.rows import RowTracker, final_rows, look_up_as_of
+from dimsync.operators.rows import RowTracker, final_rows
 from dimsync.operators.rules import drops_table, rule_events
-from dimsync.plans.small import broadcast_if_small
+from dimsync.plans.small import broadcast_metadata
 
 
 @dataclass(frozen=True)
@@ -51,13 +51,6 @@ class Replay:
         writes = self.writes(exact_only=None if has_decimals else columns)
         return final_rows(self.initial_cells, writes, RowTracker(columns))
 
-    def look_up_as_of(
-        self, facts: DataFrame, key: str, sink: str, columns: Sequence[str], name: str
-    ) -> DataFrame:
-        """Add to each fact, as the struct ``name``, a row as it was just before the fact's seq."""
-        dimension, tracker = self.only(sink), RowTracker(columns)
-        return look_up_as_of(facts, key, dimension.initial_cells, dimension.writes(), tracker, name)
-
 
 @dataclass(frozen=True)
 class SyncHistory:
@@ -92,7 +85,7 @@ class SyncHistory:
         """The initial cells, with the ``dropped_seq`` of the first event to drop their table."""
         drops = self.events().where(drops_table())
         first_drops = drops.groupBy("sink_table").agg(F.min("seq").alias("dropped_seq"))
-        return self.initial_cells.join(broadcast_if_small(first_drops), "sink_table", "left")
+        return self.initial_cells.join(broadcast_metadata(first_drops), "sink_table", "left")
 
     def cells(self) -> DataFrame:
         """The cells that the sync leaves, each with the ``seq`` that last set it."""

@@ -60,7 +60,7 @@ def article_attributes(replay: Replay) -> DataFrame:
         .select("row_key", "name", F.posexplode(values).alias("element_no", "value"))
         .select(
             F.col("row_key").alias("sku_id"),
-            json_text.text_of(F.col("name")).alias("attr_name"),
+            json_text.unseal(F.col("name")).alias("attr_name"),
             "element_no",
             json_text.text_of(F.col("value")).alias("attr_value"),
         )

@@ -1,7 +1,5 @@
 """Daily order totals per brand, kept up to date from the stream of order lines."""
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +8,10 @@ from dimsync.dimensions.views import pick_sink
 from dimsync.facts.events import ORDER_LINE, line_amount, occurrences, units
 from dimsync.functions.casts import read_as
 from dimsync.functions.times import utc_day
+from dimsync.operators.cells import cells_of_rows
 from dimsync.operators.rows import RowTracker, pivot_cells
+from dimsync.plans.staging import cached
+from dimsync.sinks.dimensions import DimensionTables
 from dimsync.sinks.tables import WEIGHT, RevisableTable, UpsertTable, within_range_of
 from dimsync.sources.archive import ParquetFeed
 from dimsync.streaming.first_seen import first_seen, record_first_seen
@@ -31,22 +32,17 @@ _TOTALS = (
 class BrandRevenue(StreamJob):
     """Look each new order line up in the dimensions, and upsert the totals that it changes.
 
-    ``read_cells`` gives the present cells of some sinks and is called for every batch; pass
-    ``DimensionTables.cells`` to follow a running sync. Lines of unknown articles count under an
-    empty ``brand_id``. A batch adds to the stored totals instead of summing up whole days again.
+    Every batch reads the ``dimensions`` as they are then, so a running sync may maintain them.
+    Lines of unknown articles count under an empty ``brand_id``. A batch adds to the stored totals
+    instead of summing up whole days again.
     """
 
     output_mode = "update"
 
-    def __init__(
-        self,
-        settings: JobSettings,
-        feed: ParquetFeed,
-        read_cells: Callable[[Sequence[str]], DataFrame],
-    ):
+    def __init__(self, settings: JobSettings, feed: ParquetFeed, dimensions: DimensionTables):
         super().__init__(settings)
         self._feed = feed
-        self._read_cells = read_cells
+        self._dimensions = dimensions
         self._lines = self.owns(RevisableTable(self.state, "lines", _LINES, ["order_id"]))
         self._totals = self.owns(UpsertTable(self.namespace, "dws_brand_revenue", _TOTALS, _GROUP))
 
@@ -60,10 +56,11 @@ class BrandRevenue(StreamJob):
         return first_seen(lines, ["row_id"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        articles = self._look_up(ARTICLES, "sku_id", brand_id="brand_id")
-        # The left side's session plans a join, and a stateful stream's would not split skew.
-        branded = articles.join(batch, "sku_id", "right").fillna({"brand_id": ""})
-        revisions = record_first_seen(self._lines, branded, ["row_id"], batch_id)
+        with cached(batch):
+            articles = self._look_up(ARTICLES, batch, "sku_id", brand_id="brand_id")
+            # The left side's session plans a join, and a stateful stream's would not split skew.
+            branded = articles.join(batch, "sku_id", "right").fillna({"brand_id": ""})
+            revisions = record_first_seen(self._lines, branded, ["row_id"], batch_id)
         new = revisions.where(F.col("order_day").isNotNull())
         stored = self._totals.rows(before=batch_id).where(within_range_of(new, "order_day"))
         totals = (
@@ -76,15 +73,18 @@ class BrandRevenue(StreamJob):
                 *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _MEASURES),
             )
             .where("is_touched")
-            .join(self._look_up(BRANDS, "brand_id", brand_name="name"), "brand_id", "left")
+            .join(self._look_up(BRANDS, new, "brand_id", brand_name="name"), "brand_id", "left")
         )
         self._totals.upsert(totals, batch_id)
 
     def result(self) -> DataFrame:
         return self._totals.rows().where(F.col("line_count") > 0)
 
-    def _look_up(self, sink: str, key: str, **columns: str) -> DataFrame:
-        rows = pivot_cells(self._read_cells([sink]), RowTracker(list(columns.values())))
+    def _look_up(self, sink: str, lines: DataFrame, key: str, **columns: str) -> DataFrame:
+        """Some columns of those rows of a sink that the lines point to through ``key``."""
+        wanted = lines.select(F.lit(sink).alias("sink_table"), F.col(key).alias("row_key"))
+        cells = cells_of_rows(self._dimensions.entries(tables=[sink]), wanted.distinct())
+        rows = pivot_cells(cells, RowTracker(list(columns.values())))
         return pick_sink(rows, sink, key, **columns)
 
     def _increments(self, new: DataFrame, batch_id: int) -> DataFrame:

@@ -62,6 +62,11 @@ def occurrences(messages: DataFrame, database: str, *events: Event) -> DataFrame
     """All copies of some events, each of another table, found in one pass over batch or stream."""
     members = ["ts", "old"] if any(event.becomes for event in events) else ["ts"]
     changes = read_changes(messages, database, [event.table for event in events], members)
+    return occurrences_in(changes, *events)
+
+
+def occurrences_in(changes: DataFrame, *events: Event) -> DataFrame:
+    """Like :func:`occurrences`, for changes that are already parsed."""
     is_event = reduce(or_, (event.matches() for event in events))
     return changes.where(F.col("row_id").isNotNull() & is_event).select(
         *EVENT_KEY,

@@ -17,6 +17,7 @@ from dimsync.facts.events import (
     line_amount,
     units,
 )
+from dimsync.facts.extract import Extract
 from dimsync.functions.casts import MONEY, read_as
 from dimsync.plans.staging import materialize
 
@@ -36,8 +37,8 @@ def cancelled_lines(messages: DataFrame, database: str) -> DataFrame:
 
 def refund_requests(replay: Replay) -> DataFrame:
     """Each refund request, with the buyer of its order and the present name of its reason."""
-    events = materialize(first_occurrences(replay.messages, replay.database, REFUND, ORDER))
-    codes = replay.only(DICTIONARY).rows(["name"])
+    extract = Extract(replay, [REFUND, ORDER], {DICTIONARY: ["name"]})
+    events, codes = extract.events, extract.final_rows(DICTIONARY)
     reasons = pick_sink(codes, DICTIONARY, "reason_code", reason_name="name")
     return (
         REFUND.pick(events, "refund_id", *REFUND.columns, "commit_time")
@@ -69,8 +70,8 @@ def refund_payouts(messages: DataFrame, database: str) -> DataFrame:
 
 def comments(replay: Replay) -> DataFrame:
     """Each new product comment, with the name that its rating had when it arrived."""
-    events = first_occurrences(replay.messages, replay.database, COMMENT)
-    return replay.look_up_as_of(events, "appraise", DICTIONARY, ["name"], "rating").select(
+    extract = Extract(replay, [COMMENT], {DICTIONARY: ["name"]})
+    return extract.look_up_as_of(extract.events, "appraise", DICTIONARY, "rating").select(
         F.col("row_id").alias("comment_id"),
         *("seq", "user_id", "sku_id", "order_id", "appraise"),
         F.col("rating.name").alias("appraise_name"),
@@ -81,15 +82,15 @@ def comments(replay: Replay) -> DataFrame:
 
 def lines_as_of(replay: Replay) -> DataFrame:
     """Each order line, with its article and brand as they were when it arrived."""
-    events = first_occurrences(replay.messages, replay.database, ORDER_LINE)
-    lines = ORDER_LINE.pick(events, "line_id", "seq", "sku_id")
-    columns = ["name", "price", "brand_id"]
-    with_article = replay.look_up_as_of(lines, "sku_id", ARTICLES, columns, "article").select(
+    columns = {ARTICLES: ["name", "price", "brand_id"], BRANDS: ["name"]}
+    extract = Extract(replay, [ORDER_LINE], columns)
+    lines = ORDER_LINE.pick(extract.events, "line_id", "seq", "sku_id")
+    with_article = extract.look_up_as_of(lines, "sku_id", ARTICLES, "article").select(
         *lines.columns,
         F.col("article").isNotNull().alias("sku_found"),
         F.col("article.name").alias("sku_name"),
         read_as(F.col("article.price"), MONEY).alias("list_price"),
         "article.brand_id",
     )
-    with_brand = replay.look_up_as_of(with_article, "brand_id", BRANDS, ["name"], "brand")
+    with_brand = extract.look_up_as_of(with_article, "brand_id", BRANDS, "brand")
     return with_brand.select(*with_article.columns, F.col("brand.name").alias("brand_name"))

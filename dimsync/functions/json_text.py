@@ -84,10 +84,15 @@ def elements(sealed: Column) -> Column:
     return F.when(sealed.startswith("["), F.from_json(sealed, "ARRAY<STRING>", _PARSER_OPTIONS))
 
 
+def unseal(sealed: Column) -> Column:
+    """Take the wrapping off. That is all a member name needs; values go through :func:`text_of`."""
+    wrapping = f"['\"]?{_OPEN}|{_CLOSE}['\"]?"
+    return F.when(sealed.contains(_OPEN), F.regexp_replace(sealed, wrapping, "")).otherwise(sealed)
+
+
 def text_of(sealed: Column) -> Column:
     """A string's content, a number or boolean as written, or a nested value as compact JSON."""
-    wrapping = f"['\"]?{_OPEN}|{_CLOSE}['\"]?"
-    text = F.when(sealed.contains(_OPEN), F.regexp_replace(sealed, wrapping, "")).otherwise(sealed)
+    text = unseal(sealed)
     has_escaped_emoji = _is_nested(sealed) & sealed.contains("\\uD")
     return F.when(has_escaped_emoji, _unescape_surrogate_pairs(text)).otherwise(text)
 
@@ -104,7 +109,7 @@ def with_plain_names(sealed_members: Column) -> Column:
     pairs = F.transform(
         F.map_entries(sealed_members),
         lambda entry: F.btrim(
-            F.to_json(F.create_map(text_of(entry["key"]), entry["value"])), F.lit("{}")
+            F.to_json(F.create_map(unseal(entry["key"]), entry["value"])), F.lit("{}")
         ),
     )
     rebuilt = members(F.concat(F.lit("{"), F.array_join(pairs, ","), F.lit("}")))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimsync.operators.envelopes import DELETE
+from dimsync.plans.small import broadcast_if_small
 
 ROW = ("sink_table", "row_key")
 CELL = (*ROW, "family", "qualifier")
@@ -77,6 +78,12 @@ def settle(entries: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return entries.withColumn("_stands", stands).where("_stands").drop("_stands")
 
 
+def cells_of_rows(entries: DataFrame, rows: DataFrame) -> DataFrame:
+    """The cells of a few rows, given by sink and key, without shuffling all stored entries."""
+    wanted = broadcast_if_small(rows.select(*ROW))
+    return without_markers(settle(entries.join(wanted, list(ROW), "left_semi")))
+
+
 def compact_writes(writes: DataFrame) -> DataFrame:
     """The fewest entries that do to any stored tables what all the writes would."""
     return settle(latest_entries(writes))

@@ -35,7 +35,7 @@ def walk_to_end(nodes: DataFrame, label: str, with_path: bool = False) -> DataFr
     is_walking = F.col("_next").isNotNull()
     walks = materialize(nodes.withColumns(trail))
     walking, walking_before = walks.where(is_walking).count(), None
-    # Once a pass brings no walk to its end, the remaining ones go round in circles.
+    # Once a pass brings no walk to its end, the remaining ones all lead into cycles.
     while walking not in (0, walking_before):
         trails = walks.select(F.col("node").alias("_next"), F.struct(*trail).alias("_ahead"))
         moved = walks.where(is_walking).join(trails, "_next").withColumns(extended).drop("_ahead")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from dimsync.functions.text import split_names
 from dimsync.operators.envelopes import DELETE, is_change, read_changes
 from dimsync.operators.rules import rule_versions, table_lives
-from dimsync.plans.small import broadcast_if_small
+from dimsync.plans.small import broadcast_metadata
 
 # A source column of this name is never kept, since consumers know it as the change type.
 RESERVED_COLUMN = "op_type"
@@ -48,8 +48,12 @@ def read_ruled_changes(
     if exact_only is not None:
         keys = key_names(rules)
         exact_only = None if keys is None else [*exact_only, *keys]
-    tables = _short_list(rules, "source_table")
-    return read_changes(messages, database, tables, members, exact_only)
+    return read_changes(messages, database, source_tables(rules), members, exact_only)
+
+
+def source_tables(rules: DataFrame) -> list[str] | None:
+    """The tables that have a rule, or ``None`` if there are too many rules to list."""
+    return _short_list(rules, "source_table")
 
 
 def key_names(rules: DataFrame) -> list[str] | None:
@@ -104,7 +108,7 @@ def triage_as_of(
     """
     position = F.col("seq") if position is None else position
     routed = _route_at(envelopes, events, position, is_change(database), "left")
-    lives = broadcast_if_small(table_lives(events).withColumnRenamed("sink_table", "_sink"))
+    lives = broadcast_metadata(table_lives(events).withColumnRenamed("sink_table", "_sink"))
     is_alive = _covers("created_seq", "dropped_seq", position)
     checked = routed.join(lives, (F.col("sink_table") == F.col("_sink")) & is_alive, "left")
     is_foreign_put = (F.col("op_type") != DELETE) & (F.col("family") != F.col("table_family"))
@@ -135,7 +139,7 @@ def _routes(rules: DataFrame, *carried: Column | str) -> DataFrame:
     """Do the per-rule work once, on the small side of the join."""
     names = kept_names(F.col("sink_columns"))
     key = F.col("sink_row_key")
-    return broadcast_if_small(
+    return broadcast_metadata(
         rules.select(
             F.col("source_table").alias("_ruled_table"),
             "sink_table",

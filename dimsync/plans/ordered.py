@@ -11,6 +11,7 @@ from dimsync.plans.staging import materialize
 
 _SLICES_PER_PARTITION = 4
 _MAX_SLICES = 20_000
+_SKETCHED_ROWS_PER_SLICE = 200
 _MIN_HOT_ROWS = 16
 
 
@@ -102,15 +103,20 @@ def _windows(
 def _find_hot_keys_and_cuts(
     rows: DataFrame, key_hash: Column, position: str
 ) -> tuple[list[int], list[int]]:
-    """Sketch the keys that outweigh one slice, and the positions that cut even slices."""
+    """Estimate which keys outweigh one slice, and the positions that cut even slices.
+
+    Only a fixed number of rows is sketched, so merging the sketches costs the same at any scale.
+    """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slices = min(partitions * _SLICES_PER_PARTITION, _MAX_SLICES)
     shares = F.expr(f"array({', '.join(f'{n / slices}D' for n in range(1, slices))})")
-    total, frequent, cuts = rows.agg(
+    sketched_share = min(slices * _SKETCHED_ROWS_PER_SLICE / max(rows.count(), 1), 1.0)
+    sketches = (
         F.count("*"),
         F.call_function("approx_top_k", key_hash, F.lit(slices), F.lit(8 * slices)),
         F.percentile_approx(position, shares, 4 * slices),
-    ).first()
+    )
+    total, frequent, cuts = rows.sample(sketched_share, seed=0).agg(*sketches).first()
     threshold = max(total / slices, _MIN_HOT_ROWS)
     return [item for item, count in frequent if count > threshold], sorted(set(cuts or [0]))
 

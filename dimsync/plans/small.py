@@ -1,18 +1,27 @@
-"""The only two ways in which rows leave the executors, each behind a size check."""
+"""The ways in which rows may leave the executors, each behind a check of their size."""
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-MAX_ROWS = 100_000
+MAX_METADATA_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 << 20
 
 
-def broadcast_if_small(
-    rows: DataFrame, max_rows: int = MAX_ROWS, max_bytes: int = MAX_BROADCAST_BYTES
+def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Measure ``rows`` on the executors. Broadcast them if small; else leave them to a shuffle.
+
+    This is for rows that grow with the data. Their plan runs twice, so it should be cheap.
+    """
+    (size,) = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return F.broadcast(rows) if (size or 0) <= max_bytes else rows
+
+
+def broadcast_metadata(
+    rows: DataFrame, max_rows: int = MAX_METADATA_ROWS, max_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
-    """Broadcast ``rows`` if they prove small; otherwise leave them to a shuffle join.
+    """Broadcast rows that do not grow with the data, such as rules, running their plan only once.
 
-    The rows fetched for the check are the ones broadcast, so their plan runs only once.
+    Should they exceed the limits after all, they are left to a shuffle join.
     """
     head = rows.limit(max_rows + 1).toArrow()
     if head.num_rows > max_rows or head.nbytes > max_bytes:
@@ -20,7 +29,7 @@ def broadcast_if_small(
     return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
 
 
-def collect_metadata(rows: DataFrame, what: str, max_rows: int = MAX_ROWS) -> list[Row]:
+def collect_metadata(rows: DataFrame, what: str, max_rows: int = MAX_METADATA_ROWS) -> list[Row]:
     """Fetch a list that steers a job, such as table names or days. Fail if it is not short."""
     head = rows.take(max_rows + 1)
     if len(head) > max_rows:

@@ -1,9 +1,6 @@
 """Build the fact tables of the detail layer."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dimsync.dimensions.names import ARTICLES, BRANDS
 from dimsync.facts import trade
@@ -11,8 +8,8 @@ from dimsync.facts.brand_revenue import BrandRevenue
 from dimsync.facts.first_events import CartAdds, Registrations
 from dimsync.facts.order_joins import OrderDetails, PaidLines
 from dimsync.facts.traffic import SplitTraffic
-from dimsync.plans.staging import materialize
 from dimsync.queries.shop import DATABASE, LOG_TOPIC, Shop, new_job, new_namespace
+from dimsync.sinks.dimensions import DimensionTables
 from dimsync.sources.topics import EARLIEST, Subscription
 
 
@@ -74,10 +71,6 @@ def order_lines_as_of(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_brand_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Keep daily order totals per brand by looking streaming order lines up in the dimensions."""
-    shop = Shop(spark, folder)
-    cells = materialize(shop.replay().only(ARTICLES, BRANDS).cells())
-
-    def read_cells(sinks: Sequence[str]) -> DataFrame:
-        return cells.where(F.col("sink_table").isin(*sinks))
-
-    return BrandRevenue(new_job(spark, "brand_revenue"), shop.feed(), read_cells).catch_up()
+    shop, dimensions = Shop(spark, folder), DimensionTables(new_namespace(spark, "dimensions"))
+    dimensions.load(shop.replay().only(ARTICLES, BRANDS).cells(), [ARTICLES, BRANDS])
+    return BrandRevenue(new_job(spark, "brand_revenue"), shop.feed(), dimensions).catch_up()

@@ -39,7 +39,7 @@ SCHEMAS = {
 
 @dataclass(frozen=True)
 class Shop:
-    """A folder with a Parquet file or subfolder ``<name>.parquet`` for each table in ``SCHEMAS``."""
+    """A folder with a file or subfolder ``<name>.parquet`` for each table in ``SCHEMAS``."""
 
     spark: SparkSession
     folder: str

@@ -148,6 +148,10 @@ class SinkTables:
         needs_fold = self._fold and any(len(stored) > 1 for stored in spans.values())
         return self._fold(rows) if needs_fold else rows
 
+    def entries(self, before: int | None = None, tables: Sequence[str] | None = None) -> DataFrame:
+        """The stored rows, not folded."""
+        return self._scan(self.spans(before, tables))
+
     def spans(
         self, before: int | None = None, tables: Sequence[str] | None = None
     ) -> dict[str, list[Span]]:
@@ -200,6 +204,7 @@ class SinkTables:
             self._table_of_row(tables).alias(TABLE_COLUMN),
             F.lit(str(span)).alias(SPAN_COLUMN),
         )
+        # Dynamic mode stages the files, then swaps in this span's partitions and touches no other.
         writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(TABLE_COLUMN, SPAN_COLUMN).parquet(self.namespace.folder.location)
 

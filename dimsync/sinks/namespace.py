@@ -98,8 +98,9 @@ class Namespace:
         self._register(definition)
 
     def drop_table(self, table: str) -> None:
-        """Drop a table with its data. An absent table is no error."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name(table)}")
+        """Drop a table that was created here, with its data. An absent table is no error."""
+        if self.describe(table):
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name(table)}")
 
     def read(self, table: str) -> DataFrame:
         """All rows stored in a table."""

@@ -40,10 +40,6 @@ class AppendTable(SinkTables):
         """Whether nothing was loaded and no batch stored a row."""
         return not self.spans(before)[self.name]
 
-    def entries(self, before: int | None = None) -> DataFrame:
-        """The stored rows, not folded."""
-        return self._scan(self.spans(before))
-
     def written_by(self, batch: int) -> DataFrame:
         """The rows that the latest batch stored."""
         span = Span.of(batch)

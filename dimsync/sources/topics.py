@@ -5,11 +5,11 @@ from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimsync.functions.text import decode_utf8
-from dimsync.plans.small import broadcast_if_small
+from dimsync.plans.small import broadcast_metadata
 from dimsync.sinks.namespace import Namespace
 from dimsync.sinks.tables import AppendTable
 from dimsync.sources.archive import ParquetFeed
@@ -89,18 +89,20 @@ class TopicArchive:
             start.load(self._offsets_to_skip(subscription))
         is_new = F.col("skip_through").isNull() | (F.col("topic_offset") > F.col("skip_through"))
         records = self.records.stream().where(F.col("topic") == subscription.topic)
-        joined = records.join(broadcast_if_small(start.read()), "topic_partition", "left")
+        joined = records.join(broadcast_metadata(start.read()), "topic_partition", "left")
         return joined.where(is_new).select(*records.columns)
 
     def _offsets_to_skip(self, subscription: Subscription) -> DataFrame:
-        if isinstance(subscription.start, datetime):
-            is_past = F.col("appended_at") < F.lit(subscription.start)
-        else:
-            is_past = F.lit(subscription.start == LATEST)
+        is_past = precedes_start(F.col("appended_at"), subscription.start)
         past = self.records.history().where((F.col("topic") == subscription.topic) & is_past)
         return past.groupBy("topic_partition").agg(F.max("topic_offset").alias("skip_through"))
 
 
+def precedes_start(time: Column, start: str | datetime) -> Column:
+    """Whether a record already there, which came at ``time``, lies before a starting point."""
+    return time < F.lit(start) if isinstance(start, datetime) else F.lit(start == LATEST)
+
+
 def from_kafka_columns(records: DataFrame) -> DataFrame:
     """Bring the rows of Spark's Kafka source into ``RECORD_SCHEMA``."""
     return records.select(

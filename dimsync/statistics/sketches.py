@@ -9,7 +9,7 @@ from dimsync.functions.casts import from_epoch_seconds
 from dimsync.functions.times import utc_day
 from dimsync.operators.cells import ROW
 from dimsync.plans.ordered import number_rows
-from dimsync.plans.small import broadcast_if_small
+from dimsync.plans.small import broadcast_metadata
 
 # 2**14 registers: at most 16 KiB per sketch, with a standard error of 0.8 percent.
 _HLL_PRECISION = 14
@@ -72,7 +72,7 @@ def key_splits(rows: DataFrame, ranges: int) -> DataFrame:
     split_no = ranges_filled_by(earlier_rows + 1)
     ends_range = split_no > ranges_filled_by(earlier_rows)
     return (
-        numbered.join(broadcast_if_small(sinks), "sink_table")
+        numbered.join(broadcast_metadata(sinks), "sink_table")
         .where((F.col("table_rows") >= ranges) & ends_range & (split_no < ranges))
         .select(
             "sink_table",

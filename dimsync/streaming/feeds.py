@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimsync.operators.cells import ROW, as_entries, compact_writes, settle, without_markers
+from dimsync.operators.cells import ROW, as_entries, cells_of_rows, compact_writes, settle
 from dimsync.operators.envelopes import read_change_headers
 from dimsync.operators.routing import read_writes
 from dimsync.operators.transitions import cell_changes, without_repeated_values
 from dimsync.plans.concurrent import run_all
-from dimsync.plans.small import broadcast_if_small
-from dimsync.plans.staging import cached
+from dimsync.plans.staging import cached, materialize
 from dimsync.sinks.dimensions import CELL_SCHEMA
 from dimsync.sinks.tables import AppendTable, UpsertTable
 from dimsync.sources.archive import MESSAGE_SCHEMA, ParquetFeed
@@ -95,9 +94,9 @@ class CellChangefeed(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         messages, span = self._order.advance(batch, batch_id)
         writes = without_repeated_values(read_writes(messages, self._rules, self.database))
-        written_rows = broadcast_if_small(writes.where(F.col("follows_put").isNull()).select(*ROW))
-        known = self._cells.entries(before=span.first).join(written_rows, list(ROW), "left_semi")
-        changes = cell_changes(without_markers(settle(known)), writes)
+        first_writes = writes.where(F.col("follows_put").isNull())
+        known = materialize(cells_of_rows(self._cells.entries(before=span.first), first_writes))
+        changes = cell_changes(known, writes)
         run_all(
             self.spark,
             lambda: self._output.write(changes, span),

@@ -3,12 +3,13 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from dimsync.operators import rules
 from dimsync.plans.ordered import number_rows
 from dimsync.sinks.tables import AppendTable, UpsertTable
 from dimsync.sources.archive import ParquetFeed
+from dimsync.sources.rule_capture import RuleCapture
+from dimsync.sources.topics import LATEST
 from dimsync.streaming.job import JobSettings, StreamJob
 
 
@@ -37,8 +38,7 @@ class CurrentRules(StreamJob):
 class CaptureRules(StreamJob):
     """Read the rule table as a consistent snapshot, followed by the events that come after it.
 
-    The snapshot is taken at the first start, as of the last event that arrived before
-    ``joined_at`` (by default, the last there is). A restart goes on without taking another.
+    The snapshot is taken at the first start, as of ``start``. A restart takes no other.
     """
 
     def __init__(
@@ -46,27 +46,21 @@ class CaptureRules(StreamJob):
         settings: JobSettings,
         rule_feed: ParquetFeed,
         preload: DataFrame,
-        joined_at: datetime | None = None,
+        start: str | datetime = LATEST,
     ):
         super().__init__(settings)
-        self._feed = rule_feed
+        self._capture = RuleCapture(rule_feed, self.state)
         self._preload = preload
-        self._joined_at = joined_at
-        self._position = AppendTable(self.state, "snapshot_position", "seq BIGINT")
+        self._start = start
         self._records = self.owns(AppendTable(self.namespace, "rule_records", rules.EVENT_SCHEMA))
 
     def before_first_start(self) -> None:
         super().before_first_start()
-        log = self._feed.history()
-        past = log.where(F.col("arrived_at") < F.lit(self._joined_at)) if self._joined_at else log
-        self._position.load(past.agg(F.max("seq").alias("seq")))
-        covered = log.where(F.col("seq") <= F.lit(self._snapshot_seq()))
-        snapshot = rules.final_rules(rules.rule_events(self._preload, covered))
+        snapshot = self._capture.take_snapshot(self._preload, self._start)
         self._records.load(rules.preload_events(snapshot))
 
     def stream(self) -> DataFrame:
-        events, snapshot_seq = rules.live_events(self._feed.stream()), self._snapshot_seq()
-        return events if snapshot_seq is None else events.where(F.col("seq") > snapshot_seq)
+        return rules.live_events(self._capture.stream())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._records.write(batch, batch_id)

@@ -25,6 +25,7 @@ from dimsync.sinks.dimensions import ORDER_TYPE, DimensionTables, sink_names, wi
 from dimsync.sinks.quarantine import QUARANTINE
 from dimsync.sinks.tables import AppendTable
 from dimsync.sources.archive import ParquetFeed
+from dimsync.sources.rule_capture import RuleCapture
 from dimsync.sources.topics import Broker, Subscription, decode_records
 from dimsync.streaming.job import JobSettings, StreamJob
 from dimsync.streaming.ordering import SeqOrder
@@ -49,7 +50,7 @@ class SyncJob(StreamJob):
         self,
         settings: JobSettings,
         preload: DataFrame,
-        rule_feed: ParquetFeed | None,
+        rule_feed: ParquetFeed | RuleCapture | None,
         initial_cells: DataFrame | None,
     ):
         super().__init__(settings)
@@ -77,10 +78,14 @@ class SyncJob(StreamJob):
         """The messages to apply for a batch, and the span to store them under."""
         return messages, Span.of(batch_id)
 
+    def first_rules(self) -> DataFrame:
+        """The rules to begin with."""
+        return self._preload
+
     def before_first_start(self) -> None:
         self.dimensions.take_over()
         super().before_first_start()
-        self.rule_events.load(rules.preload_events(self._preload))
+        self.rule_events.load(rules.preload_events(self.first_rules()))
         self.dimensions.follow(rules.table_states(self.rule_events.read()))
         if self._initial_cells is not None:
             self.dimensions.load(self._initial_cells, sink_names(self._initial_cells))
@@ -162,7 +167,9 @@ class TopicSync(SyncJob):
     """The sync for raw broker records, ordered by append time, partition and offset.
 
     A ``rule_feed`` shares no order with the topic. Its events take effect, in their own order,
-    ahead of the changes in the same micro-batch, and never reach back to earlier batches.
+    ahead of the changes in the same micro-batch, and never reach back to earlier batches. Events
+    from before the subscription's start only settle the first rules: they empty no table, since the
+    changes to refill it are skipped too.
     """
 
     order_type = ORDER_TYPE
@@ -175,10 +182,16 @@ class TopicSync(SyncJob):
         preload: DataFrame,
         rule_feed: ParquetFeed | None = None,
     ):
-        super().__init__(settings, preload, rule_feed, initial_cells=None)
+        super().__init__(settings, preload, rule_feed=None, initial_cells=None)
+        self._rule_feed = RuleCapture(rule_feed, self.state) if rule_feed else None
         self._broker = broker
         self._subscription = subscription
 
+    def first_rules(self) -> DataFrame:
+        if self._rule_feed is None:
+            return self._preload
+        return self._rule_feed.take_snapshot(self._preload, self._subscription.start)
+
     def messages(self) -> DataFrame:
         records = decode_records(self._broker.subscribe(self._subscription, self.state))
         order = F.array(F.unix_micros("appended_at"), "topic_partition", "topic_offset")

@@ -49,7 +49,7 @@ class Deployment:
             pq.write_table(rows, f"{self.shop.folder}/{name}.parquet/{uuid.uuid4().hex}.parquet")
 
     def instalments(self, count, stragglers=0.0):
-        """Cut each feed at places of its own. A share of ``stragglers`` comes an instalment late."""
+        """Cut each feed at places of its own. A share of ``stragglers`` comes one part late."""
         chance = random.Random(count)
         parts = [{} for _ in range(count)]
         for name in FEEDS:

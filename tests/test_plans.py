@@ -6,7 +6,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from dimsync.plans.small import broadcast_if_small, collect_metadata
+from dimsync.plans.small import broadcast_if_small, broadcast_metadata, collect_metadata
 from dimsync.plans.staging import shared_folder
 from dimsync.queries import audits, dimensions, routing
 from dimsync.queries.shop import Shop
@@ -58,11 +58,18 @@ def test_top_rows_are_picked_within_each_task_first(spark, sample_shop, plan_of)
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
-@pytest.mark.parametrize("limit", [{"max_rows": 99}, {"max_bytes": 99}])
-def test_only_what_proves_small_is_broadcast(spark, plan_of, limit):
+@pytest.mark.parametrize(
+    ("broadcast", "limit"),
+    [
+        (broadcast_if_small, {"max_bytes": 99}),
+        (broadcast_metadata, {"max_bytes": 99}),
+        (broadcast_metadata, {"max_rows": 99}),
+    ],
+)
+def test_only_what_proves_small_is_broadcast(spark, plan_of, broadcast, limit):
     left, right = spark.range(1000), spark.range(100)
-    assert "BroadcastHashJoin" in plan_of(left.join(broadcast_if_small(right), "id"))
-    joined = left.join(broadcast_if_small(right, **limit), "id")
+    assert "BroadcastHashJoin" in plan_of(left.join(broadcast(right), "id"))
+    joined = left.join(broadcast(right, **limit), "id")
     assert "Broadcast" not in plan_of(joined)
     assert joined.agg(F.count("*")).first()[0] == 100
 

@@ -1,13 +1,18 @@
-"""Every query with an exact result agrees with the record-at-a-time model."""
+"""Every query with an exact result agrees with the record-at-a-time model, and with its SQL."""
 
 import importlib
+from datetime import datetime, timezone
 
+import duckdb
 import pytest
 
+from dimsync.queries import sql
 from dimsync.queries.catalog import all_queries
+from dimsync.queries.shop import SCHEMAS
 from tests.support.compare import assert_rows
 from tests.support.parallel import started_ahead
 
+QUERIES, STATEMENTS = all_queries(), sql.statements()
 ESTIMATES = {
     "approx_distinct_keys",
     "approx_hot_keys",
@@ -18,25 +23,42 @@ ESTIMATES = {
 }
 
 
-def exact_queries():
-    for name, query in all_queries().items():
-        if name not in ESTIMATES:
-            model = query.__module__.replace("dimsync.queries", "tests.model")
-            yield pytest.param(query, getattr(importlib.import_module(model), name), id=name)
+def model_of(name):
+    module = QUERIES[name].__module__.replace("dimsync.queries", "tests.model")
+    return getattr(importlib.import_module(module), name)
+
+
+def assert_matches_sql(result, statement, folder):
+    def in_utc(value):
+        return value.replace(tzinfo=timezone.utc) if isinstance(value, datetime) else value
+
+    with duckdb.connect() as database:
+        for table in SCHEMAS:
+            database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+        rows = database.execute(statement).fetchall()
+        assert result.columns == [column[0] for column in database.description]
+    assert_rows(result, (map(in_utc, row) for row in rows))
 
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, sample_shop, unruly_shop, empty_shop):
     shops = {"sample": sample_shop, "unruly": unruly_shop, "empty": empty_shop}
 
-    def check(query, expected, data):
-        assert_rows(query(spark, shops[data].folder), expected(shops[data]))
+    def check(name, data):
+        result = QUERIES[name](spark, shops[data].folder)
+        assert_rows(result, model_of(name)(shops[data]))
+        if data == "sample" and name in STATEMENTS:
+            assert_matches_sql(result, STATEMENTS[name], sample_shop.folder)
 
-    with started_ahead(request, test_query_matches_model, check) as futures:
+    with started_ahead(request, test_query_result, check) as futures:
         yield futures
 
 
 @pytest.mark.parametrize("data", ["sample", "unruly", "empty"])
-@pytest.mark.parametrize(("query", "expected"), list(exact_queries()))
-def test_query_matches_model(request, outcomes, query, expected, data):
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in ESTIMATES])
+def test_query_result(request, outcomes, name, data):
     outcomes[request.node.nodeid].result()
+
+
+def test_all_sql_belongs_to_an_exact_query():
+    assert STATEMENTS.keys() <= QUERIES.keys() - ESTIMATES

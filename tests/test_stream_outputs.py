@@ -68,7 +68,8 @@ def test_landing_applies_the_callers_transformation_to_each_record_once(site):
     for _ in range(2):
         site.deliver(topic_records=site.feed("topic_records"))
         landed = LandTopic(site.settings(), site.shop.broker(), subscription, lengths).catch_up()
-    texts = [(row["topic_offset"], decode(row["value"])) for row in site.model.records(CHANGE_TOPIC)]
+    records = site.model.records(CHANGE_TOPIC)
+    texts = [(row["topic_offset"], decode(row["value"])) for row in records]
     assert_rows(landed, [(offset, None if text is None else len(text)) for offset, text in texts])
 
 

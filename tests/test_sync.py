@@ -9,12 +9,12 @@ from pyspark.errors import StreamingQueryException
 
 from dimsync.queries.shop import CHANGE_TOPIC
 from dimsync.sinks.batched import Span
+from dimsync.sinks.dimensions import CELL_SCHEMA
 from dimsync.sources.topics import EARLIEST, Subscription
-from dimsync.streaming.job import JobSettings
 from dimsync.streaming.sync import DimensionSync, TopicSync
 from tests.model.shop import Rule
 from tests.model.values import Number
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, frame_of
 from tests.support.delivery import Deployment, crash_after_writing
 from tests.support.tables import START, feed_rows, message, rule_record, write_shop
 
@@ -177,14 +177,25 @@ def test_unordered_rules_lead_their_batch_and_never_reach_back(deploy):
     assert set(tables["dim_sku"]) == {"8", "9"}
 
 
+def test_joining_at_the_latest_offsets_does_not_replay_old_rule_updates(deploy):
+    site = deploy()
+    deliver(site, 1, 16, ["rule_log"])
+    job = topic_sync_of(site, site.shop.feed("rule_log"))
+    backfilled = frame_of(site.spark, [("dim_sku", "7", "info", "name", "cup")], CELL_SCHEMA)
+    job.dimensions.load(backfilled, ["dim_sku"])
+    job.catch_up()
+    deliver(site, 12, 12, ["topic_records"])
+    articles = contents(topic_sync_of(site, site.shop.feed("rule_log")).catch_up())["dim_sku"]
+    assert articles == {"7": {"name": "cup"}, "9": {"id": "9", "price": "10.50"}}
+
+
 def test_new_job_builds_on_the_tables_of_an_earlier_one(deploy):
     site = deploy()
     deliver(site, 1, 1, ["topic_records"])
     topic_sync_of(site, start=EARLIEST).catch_up()
     deliver(site, 2, 16, ["change_log", "rule_log"])
-    earlier = site.settings()
-    successor = JobSettings("successor", earlier.checkpoint_folder, earlier.namespace, "shop")
-    assert contents(sync_of(site, successor).catch_up()) == FINAL_TABLES
+    site.name = "successor"
+    assert contents(sync_of(site).catch_up()) == FINAL_TABLES
 
 
 def test_quarantine_holds_each_reject_once_across_late_batches(spark, unruly_shop, tmp_path):

@@ -31,7 +31,8 @@ def test_any_name_gets_a_table_of_its_own_inside_the_namespace(spark, namespace)
     assert len(spark.catalog.listTables(namespace.name)) == len(names)
     for name in names:
         assert_rows(namespace.read(name).select("value"), [(name,)])
-        assert (folder_of(namespace) / namespace.path(name)).resolve().parent == folder_of(namespace)
+        location = folder_of(namespace) / namespace.path(name)
+        assert location.resolve().parent == folder_of(namespace).resolve()
 
 
 def test_creating_keeps_data_and_dropping_removes_it(spark, namespace):
