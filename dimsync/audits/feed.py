@@ -15,7 +15,7 @@ from dimsync.operators.envelopes import (
     read_changes,
 )
 from dimsync.operators.links import walk_to_end
-from dimsync.operators.routing import MALFORMED, MISSING_ROW_KEY, key_names, route_as_of
+from dimsync.operators.routing import MALFORMED, MISSING_ROW_KEY, RouterAsOf, key_names
 from dimsync.plans.ordered import following, preceding, scan_in_order
 
 _SOURCE_ROW = ["source_table", "row_id"]
@@ -35,7 +35,8 @@ def message_outcomes(messages: DataFrame, events: DataFrame, database: str) -> D
     table = F.coalesce(F.when(~F.col("malformed"), F.col("source_table")), F.lit(""))
     parsed = envelopes.parse_envelopes(messages, exact_only=key_names(events))
     return (
-        route_as_of(parsed, events, how="left")
+        RouterAsOf(events)
+        .route_all(parsed, database)
         .groupBy(
             utc_day("arrived_at").alias("arrival_day"),
             table.alias("source_table"),

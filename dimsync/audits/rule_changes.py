@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dimsync.dimensions.replay import SyncHistory
 from dimsync.operators.cells import ROW, apply_writes, compact_writes, without_markers
-from dimsync.operators.routing import only_writes, route
+from dimsync.operators.routing import Router, lasting, only_writes
 from dimsync.operators.rows import RowTracker, final_rows
 from dimsync.operators.rules import drops_table, final_rules
 from dimsync.plans.staging import materialize
@@ -36,10 +36,9 @@ def rows_needing_bootstrap(history: SyncHistory) -> DataFrame:
     # Both results start from one parse. The text is only needed for rejects, and none is kept here.
     no_text = F.lit(None).cast("STRING")
     changes = materialize(history.changes(exact_only=()).withColumn("value", no_text))
-    lasts = F.col("dropped_seq").isNull()
-    stored, writes = history.stored().where(lasts), history.writes(changes).where(lasts)
+    stored, writes = lasting(history.stored()), lasting(history.writes(changes))
     synced = final_rows(stored, writes, RowTracker(columns=()))
-    rewrites = only_writes(route(changes, final_rules(history.events())))
+    rewrites = only_writes(Router(final_rules(history.events())).route(changes))
     rebuilt = (
         without_markers(compact_writes(rewrites.withColumn("seq", F.struct("seq", "source_table"))))
         .groupBy(*ROW)

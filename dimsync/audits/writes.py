@@ -7,7 +7,7 @@ from dimsync.dimensions.replay import Replay
 from dimsync.functions.text import join_names
 from dimsync.functions.times import MINUTE, period_no
 from dimsync.operators.cells import ROW, is_delete
-from dimsync.operators.routing import only_writes, read_ruled_changes, route_as_of
+from dimsync.operators.routing import RouterAsOf, only_writes, read_ruled_changes
 from dimsync.operators.transitions import cell_changes, without_repeated_values
 from dimsync.plans.ordered import preceding, scan_in_order
 from dimsync.plans.staging import materialize
@@ -65,7 +65,7 @@ def shared_sink_collisions(messages: DataFrame, events: DataFrame, database: str
     sharing = events.withColumn("sources", sources.over(Window.partitionBy("sink_table")))
     rivals = sharing.where(F.size("sources") > 1)
     changes = read_ruled_changes(messages, rivals, database, exact_only=())
-    writes = only_writes(route_as_of(changes, events))
+    writes = only_writes(RouterAsOf(events).route(changes))
     scanned = scan_in_order(
         writes.select(*ROW, "seq", "source_table"),
         ROW,

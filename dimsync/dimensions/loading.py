@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dimsync.operators import envelopes
 from dimsync.operators.cells import compact_writes, without_markers
-from dimsync.operators.routing import accepted, read_writes, rejected, triage
+from dimsync.operators.routing import Router, accepted, read_writes, rejected
 from dimsync.plans.concurrent import run_all
 from dimsync.plans.staging import cached
 from dimsync.sinks.dimensions import DimensionTables, sink_names
@@ -34,7 +34,7 @@ def backfill(
     same contents. Malformed messages and those without a row key go to ``quarantine``.
     """
     dimensions = DimensionTables(output)
-    with cached(triage(envelopes.parse_envelopes(messages), rules, database)) as triaged:
+    with cached(Router(rules).triage(envelopes.parse_envelopes(messages), database)) as triaged:
         cells = without_markers(compact_writes(accepted(triaged))).drop("seq")
         run_all(
             output.spark,

@@ -11,8 +11,10 @@ from dimsync.operators import routing
 from dimsync.operators.cells import apply_writes, is_delete
 from dimsync.operators.envelopes import DELETE, may_have
 from dimsync.operators.rows import RowTracker, final_rows
-from dimsync.operators.rules import drops_table, rule_events
+from dimsync.operators.rules import RULE_SCHEMA, drops_table, rule_events
 from dimsync.plans.small import broadcast_metadata
+from dimsync.plans.staging import no_rows
+from dimsync.sources.archive import MESSAGE_SCHEMA
 
 
 @dataclass(frozen=True)
@@ -24,6 +26,13 @@ class Replay:
     rules: DataFrame
     database: str
 
+    @classmethod
+    def of_stored(cls, cells: DataFrame) -> "Replay":
+        """Cells as they are, so that views and audits can also run on maintained tables."""
+        spark = cells.sparkSession
+        messages, rules = no_rows(spark, MESSAGE_SCHEMA), no_rows(spark, RULE_SCHEMA)
+        return cls(cells.drop("seq"), messages, rules, database="")
+
     def only(self, *sinks: str) -> "Replay":
         """Narrow to some sinks. Messages for the others are then not even parsed."""
         is_wanted = F.col("sink_table").isin(*sinks)
@@ -79,7 +88,7 @@ class SyncHistory:
 
     def writes(self, changes: DataFrame) -> DataFrame:
         """The writes that the sync applies, with the ``dropped_seq`` that later destroys them."""
-        return routing.accepted(routing.triage_as_of(changes, self.events(), self.database))
+        return routing.accepted(routing.RouterAsOf(self.events()).triage(changes, self.database))
 
     def stored(self) -> DataFrame:
         """The initial cells, with the ``dropped_seq`` of the first event to drop their table."""
@@ -89,5 +98,5 @@ class SyncHistory:
 
     def cells(self) -> DataFrame:
         """The cells that the sync leaves, each with the ``seq`` that last set it."""
-        lasts = F.col("dropped_seq").isNull()
-        return apply_writes(self.stored().where(lasts), self.writes(self.changes()).where(lasts))
+        writes = self.writes(self.changes())
+        return apply_writes(routing.lasting(self.stored()), routing.lasting(writes))

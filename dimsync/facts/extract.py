@@ -36,7 +36,7 @@ class Extract:
 
     def _history_of(self, sink: str) -> tuple[DataFrame, DataFrame, rows.RowTracker]:
         dimension = self._replay.only(sink)
-        writes = routing.only_writes(routing.route(self._changes, dimension.rules))
+        writes = routing.only_writes(routing.Router(dimension.rules).route(self._changes))
         return dimension.initial_cells, writes, rows.RowTracker(self._columns[sink])
 
     def _read(self, events: Sequence[Event]) -> DataFrame:

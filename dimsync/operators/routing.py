@@ -6,6 +6,7 @@ empty. Routing is a map-side join and shuffles nothing.
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from dimsync.plans.small import broadcast_metadata
 # A source column of this name is never kept, since consumers know it as the change type.
 RESERVED_COLUMN = "op_type"
 
+# Why a message is rejected.
 MALFORMED = "malformed"
 MISSING_ROW_KEY = "missing_row_key"
 MISSING_TABLE = "missing_table"
@@ -27,6 +29,90 @@ UNKNOWN_FAMILY = "unknown_family"
 _MAX_LISTED_RULES = 1000
 
 
+class Router:
+    """Routes under a fixed set of rules. Build it once, and use it for any number of batches."""
+
+    def __init__(self, rules: DataFrame, *carried: Column | str):
+        names, key = kept_names(F.col("sink_columns")), F.col("sink_row_key")
+        self._routes = broadcast_metadata(
+            rules.select(
+                F.col("source_table").alias("_ruled_table"),
+                "sink_table",
+                F.col("sink_family").alias("family"),
+                names.alias("_names"),
+                F.when(F.array_contains(names, key), key).alias("key_name"),
+                *carried,
+            )
+        )
+
+    def route(self, changes: DataFrame) -> DataFrame:
+        """Route changes, dropping those without a rule."""
+        return self._join(changes, self._applies(), "inner")
+
+    def route_all(self, envelopes: DataFrame, database: str) -> DataFrame:
+        """Keep all parsed messages. Those that are no change, or have no rule, get a null sink."""
+        return self._join(envelopes, self._applies() & is_change(database), "left")
+
+    def triage(self, envelopes: DataFrame, database: str) -> DataFrame:
+        """Sort parsed messages into writes and rejects.
+
+        A reject has a ``reason`` and keeps its ``value``; a write has neither. Messages that are
+        no change, or that have no rule, are neither and are dropped.
+        """
+        return _with_verdict(self.route_all(envelopes, database), _unreadable())
+
+    def _applies(self) -> Column:
+        return F.col("source_table") == F.col("_ruled_table")
+
+    def _join(self, rows: DataFrame, condition: Column, how: str) -> DataFrame:
+        row_key = F.nullif(F.try_element_at("data", "key_name"), F.lit(""))
+        kept = keep_listed(F.col("data"), F.col("_names"))
+        joined = rows.join(self._routes, condition, how)
+        return joined.withColumns({"row_key": row_key, "kept": kept}).drop("_ruled_table", "_names")
+
+
+class RouterAsOf(Router):
+    """Routes each change under the rule in force when it came, whose event is ``rule_seq``.
+
+    ``position`` places a change among the seqs of the rule ``events``, and is by default its own
+    ``seq``. Events come first on ties.
+    """
+
+    def __init__(self, events: DataFrame, position: Column | None = None):
+        super().__init__(rule_versions(events), F.col("from_seq").alias("rule_seq"), "to_seq")
+        self._events = events
+        self._position = F.col("seq") if position is None else position
+
+    def triage(self, envelopes: DataFrame, database: str) -> DataFrame:
+        """Also reject writes that their table cannot take, since the events create and drop it.
+
+        ``dropped_seq`` names the event that later destroys what a write stored.
+        """
+        is_alive = self._is_between("created_seq", "dropped_seq")
+        checked = self.route_all(envelopes, database).join(
+            self._lives, (F.col("sink_table") == F.col("_sink")) & is_alive, "left"
+        )
+        is_foreign_put = (F.col("op_type") != DELETE) & (F.col("family") != F.col("table_family"))
+        reason = (
+            _unreadable()
+            .when(F.col("_sink").isNull(), MISSING_TABLE)
+            .when(is_foreign_put, UNKNOWN_FAMILY)
+        )
+        return _with_verdict(checked, reason, "dropped_seq")
+
+    @cached_property
+    def _lives(self) -> DataFrame:
+        lives = table_lives(self._events)
+        return broadcast_metadata(lives.withColumnRenamed("sink_table", "_sink"))
+
+    def _applies(self) -> Column:
+        return super()._applies() & self._is_between("rule_seq", "to_seq")
+
+    def _is_between(self, start: str, end: str) -> Column:
+        has_begun = F.col(start).isNull() | (F.col(start) <= self._position)
+        return has_begun & (F.col(end).isNull() | (self._position < F.col(end)))
+
+
 def kept_names(sink_columns: Column) -> Column:
     """The column names that a rule's list keeps."""
     return F.array_remove(split_names(sink_columns), RESERVED_COLUMN)
@@ -51,26 +137,6 @@ def read_ruled_changes(
     return read_changes(messages, database, source_tables(rules), members, exact_only)
 
 
-def source_tables(rules: DataFrame) -> list[str] | None:
-    """The tables that have a rule, or ``None`` if there are too many rules to list."""
-    return _short_list(rules, "source_table")
-
-
-def key_names(rules: DataFrame) -> list[str] | None:
-    """The columns that rules use as row keys, or ``None`` if there are too many rules to list."""
-    return _short_list(rules, "sink_row_key")
-
-
-def route(changes: DataFrame, rules: DataFrame) -> DataFrame:
-    """Route changes under a fixed set of rules. Changes without a rule are dropped."""
-    return _apply_rule(changes.join(_routes(rules), _is_ruled())).drop("_ruled_table")
-
-
-def route_as_of(changes: DataFrame, events: DataFrame, how: str = "inner") -> DataFrame:
-    """Route each change under the rule in force at its ``seq``, whose own is ``rule_seq``."""
-    return _route_at(changes, events, F.col("seq"), F.lit(True), how)
-
-
 def read_writes(
     messages: DataFrame,
     rules: DataFrame,
@@ -80,44 +146,22 @@ def read_writes(
 ) -> DataFrame:
     """The writes that messages make under a fixed set of rules."""
     changes = read_ruled_changes(messages, rules, database, members, exact_only)
-    return only_writes(route(changes, rules))
-
+    return only_writes(Router(rules).route(changes))
 
-def only_writes(routed: DataFrame) -> DataFrame:
-    """The routed changes that have a row key."""
-    return routed.where(F.col("row_key").isNotNull())
 
+def source_tables(rules: DataFrame) -> list[str] | None:
+    """The tables that have a rule, or ``None`` if there are too many rules to list."""
+    return _short_list(rules, "source_table")
 
-def triage(envelopes: DataFrame, rules: DataFrame, database: str) -> DataFrame:
-    """Sort parsed messages into writes and rejects under a fixed set of rules.
-
-    A reject has a ``reason`` and keeps its ``value``; a write has neither. Messages that are no
-    change, or that have no rule, are neither and are dropped.
-    """
-    joined = envelopes.join(_routes(rules), _is_ruled() & is_change(database), "left")
-    return _with_verdict(_apply_rule(joined), _unreadable())
 
+def key_names(rules: DataFrame) -> list[str] | None:
+    """The columns that rules use as row keys, or ``None`` if there are too many rules to list."""
+    return _short_list(rules, "sink_row_key")
 
-def triage_as_of(
-    envelopes: DataFrame, events: DataFrame, database: str, position: Column | None = None
-) -> DataFrame:
-    """Like :func:`triage`, while rule events create and drop the sinks.
 
-    ``position`` places a message among the events' seqs and defaults to its own. Events come
-    first on ties. ``dropped_seq`` names the event that later destroys what a write stored.
-    """
-    position = F.col("seq") if position is None else position
-    routed = _route_at(envelopes, events, position, is_change(database), "left")
-    lives = broadcast_metadata(table_lives(events).withColumnRenamed("sink_table", "_sink"))
-    is_alive = _covers("created_seq", "dropped_seq", position)
-    checked = routed.join(lives, (F.col("sink_table") == F.col("_sink")) & is_alive, "left")
-    is_foreign_put = (F.col("op_type") != DELETE) & (F.col("family") != F.col("table_family"))
-    reason = (
-        _unreadable()
-        .when(F.col("_sink").isNull(), MISSING_TABLE)
-        .when(is_foreign_put, UNKNOWN_FAMILY)
-    )
-    return _with_verdict(checked, reason, "dropped_seq")
+def only_writes(routed: DataFrame) -> DataFrame:
+    """The routed changes that have a row key."""
+    return routed.where(F.col("row_key").isNotNull())
 
 
 def accepted(triaged: DataFrame) -> DataFrame:
@@ -130,50 +174,16 @@ def rejected(triaged: DataFrame) -> DataFrame:
     return triaged.where(F.col("reason").isNotNull()).select("seq", "reason", "sink_table", "value")
 
 
+def lasting(rows: DataFrame) -> DataFrame:
+    """The writes or cells whose table no later event drops."""
+    return rows.where(F.col("dropped_seq").isNull())
+
+
 def _short_list(rules: DataFrame, column: str) -> list[str] | None:
     head = rules.select(column).dropna().take(_MAX_LISTED_RULES + 1)
     return sorted({value for (value,) in head}) if len(head) <= _MAX_LISTED_RULES else None
 
 
-def _routes(rules: DataFrame, *carried: Column | str) -> DataFrame:
-    """Do the per-rule work once, on the small side of the join."""
-    names = kept_names(F.col("sink_columns"))
-    key = F.col("sink_row_key")
-    return broadcast_metadata(
-        rules.select(
-            F.col("source_table").alias("_ruled_table"),
-            "sink_table",
-            F.col("sink_family").alias("family"),
-            names.alias("_names"),
-            F.when(F.array_contains(names, key), key).alias("key_name"),
-            *carried,
-        )
-    )
-
-
-def _is_ruled() -> Column:
-    return F.col("source_table") == F.col("_ruled_table")
-
-
-def _covers(start: str, end: str, position: Column) -> Column:
-    has_begun = F.col(start).isNull() | (F.col(start) <= position)
-    return has_begun & (F.col(end).isNull() | (position < F.col(end)))
-
-
-def _route_at(
-    rows: DataFrame, events: DataFrame, position: Column, is_eligible: Column, how: str
-) -> DataFrame:
-    routes = _routes(rule_versions(events), F.col("from_seq").alias("rule_seq"), "to_seq")
-    matches = _is_ruled() & _covers("rule_seq", "to_seq", position) & is_eligible
-    return _apply_rule(rows.join(routes, matches, how)).drop("_ruled_table", "to_seq")
-
-
-def _apply_rule(joined: DataFrame) -> DataFrame:
-    row_key = F.nullif(F.try_element_at("data", "key_name"), F.lit(""))
-    kept = keep_listed(F.col("data"), F.col("_names"))
-    return joined.withColumns({"row_key": row_key, "kept": kept}).drop("_names")
-
-
 def _unreadable() -> Column:
     return F.when(F.col("malformed"), MALFORMED).when(F.col("row_key").isNull(), MISSING_ROW_KEY)
 

@@ -8,12 +8,16 @@ decimals as written only in the columns themselves, not inside nested values.
 from importlib.resources import files
 
 
-def statements() -> dict[str, str]:
-    """One complete statement for each query that has SQL, by name."""
-    texts = {
-        entry.name.removesuffix(".sql"): entry.read_text(encoding="utf-8")
-        for entry in files(__name__).iterdir()
-        if entry.name.endswith(".sql")
-    }
-    shared = texts.pop("_shared")
-    return {name: f"{shared}SELECT * FROM (\n{texts[name]})" for name in sorted(texts)}
+def names() -> list[str]:
+    """The queries that have SQL."""
+    found = (entry.name for entry in files(__name__).iterdir() if entry.name.endswith(".sql"))
+    return sorted(name.removesuffix(".sql") for name in found if not name.startswith("_"))
+
+
+def statement(name: str) -> str:
+    """The complete statement for a query."""
+    return f"{_read('_shared')}SELECT * FROM (\n{_read(name)})"
+
+
+def _read(name: str) -> str:
+    return (files(__name__) / f"{name}.sql").read_text(encoding="utf-8")

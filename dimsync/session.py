@@ -18,6 +18,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Let Spark remove the intermediate results of a long-running job once they are unused.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A micro-batch generates more classes than the default cache of 100 keeps for the next one.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of each expression slows the planning of every micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

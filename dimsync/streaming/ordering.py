@@ -10,6 +10,8 @@ from dimsync.sinks.tables import AppendTable
 from dimsync.sources.archive import ParquetFeed
 from dimsync.streaming.job import StreamJob
 
+SeqRange = tuple[int | None, int | None]
+
 
 class SeqOrder:
     """Remembers the highest ``seq`` after each batch, and rewinds when a lower one turns up.
@@ -24,14 +26,15 @@ class SeqOrder:
         self._marks = job.owns(AppendTable(job.state, "seq_marks", "batch_id BIGINT, seq BIGINT"))
 
     def advance(
-        self, messages: DataFrame, batch_id: int, affected_from: int | None = None
+        self, messages: DataFrame, batch_id: int, seq_range: SeqRange | None = None
     ) -> tuple[DataFrame, Span]:
         """The messages to process for this batch, and the span to write them under.
 
-        ``affected_from`` is a seq from which something else, such as a rule, changed their meaning.
+        ``seq_range`` is that of the messages, if known. It may begin lower if something else, such
+        as a new rule, changes the meaning of the messages from there on.
         """
         marks = self._marks.read(before=batch_id)
-        low, high = messages.agg(F.least(F.min("seq"), F.lit(affected_from)), F.max("seq")).first()
+        low, high = seq_range or messages.agg(F.min("seq"), F.max("seq")).first()
         first_affected, high = marks.agg(
             F.min(F.when(F.col("seq") >= F.lit(low), F.col("batch_id"))),
             F.greatest(F.max("seq"), F.lit(high)),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from dimsync.operators import rules
 from dimsync.operators.envelopes import parse_envelopes
-from dimsync.operators.routing import accepted, rejected, triage, triage_as_of
+from dimsync.operators.routing import Router, RouterAsOf, accepted, lasting, rejected
 from dimsync.plans.concurrent import run_all
 from dimsync.plans.staging import cached
 from dimsync.sinks.batched import Span
@@ -38,93 +38,58 @@ class IncompleteRuleEvent(ValueError):
 
 
 class SyncJob(StreamJob):
-    """The part of the sync that does not depend on where the changes come from.
+    """The tables of a sync and its handling of rules, wherever the changes come from."""
 
-    ``preload`` holds the rules that apply until the rule feed speaks of a table. ``initial_cells``
-    replace the contents of their sinks. Both are read at the first start only.
-    """
-
-    order_type = "BIGINT"
-
-    def __init__(
-        self,
-        settings: JobSettings,
-        preload: DataFrame,
-        rule_feed: ParquetFeed | RuleCapture | None,
-        initial_cells: DataFrame | None,
-    ):
+    def __init__(self, settings: JobSettings, order_type: str):
         super().__init__(settings)
-        self._preload = preload
-        self._rule_feed = rule_feed
-        self._initial_cells = initial_cells
         self.dimensions = self.owns(DimensionTables(self.namespace))
         self.rule_events = self.owns(AppendTable(self.state, "rule_events", rules.EVENT_SCHEMA))
-        rejects = f"seq {self.order_type}, reason STRING, sink_table STRING, value STRING"
+        rejects = f"seq {order_type}, reason STRING, sink_table STRING, value STRING"
         self.quarantine = self.owns(
-            AppendTable(self.state, QUARANTINE, rejects, fold=lambda rows: rows.distinct())
+            AppendTable(self.state, QUARANTINE, rejects, fold=DataFrame.distinct)
         )
+        self._router: Router | None = None
 
     @abstractmethod
-    def messages(self) -> DataFrame:
-        """The stream of changes, as ``seq`` of type ``order_type`` and text in ``value``."""
-
-    @abstractmethod
-    def triage(self, messages: DataFrame, events: DataFrame) -> DataFrame:
-        """Sort messages into rejects and the writes to store, given the rule events so far."""
-
-    def in_order(
-        self, messages: DataFrame, batch_id: int, first_event_seq: int | None
-    ) -> tuple[DataFrame, Span]:
-        """The messages to apply for a batch, and the span to store them under."""
-        return messages, Span.of(batch_id)
+    def _build_router(self, events: DataFrame) -> Router:
+        """A router for the rule events so far. It serves until a batch brings more."""
 
-    def first_rules(self) -> DataFrame:
-        """The rules to begin with."""
-        return self._preload
-
-    def before_first_start(self) -> None:
+    def _begin_with(self, first_rules: DataFrame) -> None:
+        """Adopt what the namespace holds, store the first rules, and create their tables."""
         self.dimensions.take_over()
-        super().before_first_start()
-        self.rule_events.load(rules.preload_events(self.first_rules()))
-        self.dimensions.follow(rules.table_states(self.rule_events.read()))
-        if self._initial_cells is not None:
-            self.dimensions.load(self._initial_cells, sink_names(self._initial_cells))
-
-    def stream(self) -> DataFrame:
-        if self._rule_feed is None:
-            return self.messages()
-        events = self._rule_feed.stream().select(F.col("seq").alias("event_seq"), "value")
-        return self.messages().unionByName(events, allowMissingColumns=True)
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        first_event_seq = self._follow_rule_events(batch, batch_id) if self._rule_feed else None
-        messages = batch.where(F.col("seq").isNotNull())
-        messages, span = self.in_order(messages, batch_id, first_event_seq)
-        with cached(self.triage(messages, self.rule_events.read())) as triaged:
-            run_all(
-                self.spark,
-                lambda: self.dimensions.apply(accepted(triaged), span),
-                lambda: self.quarantine.write(rejected(triaged).distinct(), span),
-            )
-
-    def result(self) -> DataFrame:
-        """The stored cells, each with the ``seq`` of the put that last set it."""
-        return self.dimensions.cells()
+        events = rules.preload_events(first_rules)
+        run_all(
+            self.spark,
+            lambda: self.rule_events.load(events),
+            lambda: self.dimensions.follow(rules.table_states(events)),
+        )
 
-    def _follow_rule_events(self, batch: DataFrame, batch_id: int) -> int | None:
-        """Record the batch's rule events and carry them out. Returns their lowest seq, if any."""
-        records = batch.select(F.col("event_seq").alias("seq"), "value").dropna(subset="seq")
-        with cached(rules.parse_rule_log(records)) as events:
+    def _follow_rule_events(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rule events among the rows of a batch, and carry them out."""
+        records = rows.select(F.col("event_seq").alias("seq"), F.col("event").alias("value"))
+        with cached(rules.parse_rule_log(records.dropna(subset="seq"))) as events:
             incomplete = F.when(~rules.is_complete(), F.col("seq"))
-            first_seq, bad_seq = events.agg(F.min("seq"), F.min(incomplete)).first()
+            count, bad_seq = events.agg(F.count("*"), F.min(incomplete)).first()
             if bad_seq is not None:
                 raise IncompleteRuleEvent(
                     f"rule event {bad_seq} lacks its image, source_table, sink_table or sink_family"
                 )
-            if first_seq is not None:
+            if count:
                 self.rule_events.write(events, batch_id)
                 self.dimensions.follow(rules.table_states(self.rule_events.read()))
-        return first_seq
+                self._router = None
+
+    def _triage(self, messages: DataFrame) -> DataFrame:
+        if self._router is None:
+            self._router = self._build_router(self.rule_events.read())
+        return self._router.triage(parse_envelopes(messages), self.database)
+
+    def _store(self, writes: DataFrame, rejects: DataFrame, batch: int | Span) -> None:
+        run_all(
+            self.spark,
+            lambda: self.dimensions.apply(writes, batch),
+            lambda: self.quarantine.write(rejects.distinct(), batch),
+        )
 
 
 class DimensionSync(SyncJob):
@@ -132,6 +97,9 @@ class DimensionSync(SyncJob):
 
     The tables end up as if both feeds were taken row by row in that order, events first on ties,
     wherever batches are cut. If one feed lags, the changes that it overtakes are applied anew.
+
+    ``preload`` holds the rules that apply until the rule feed speaks of a table. ``initial_cells``
+    replace the contents of their sinks. Both are read at the first start only.
     """
 
     def __init__(
@@ -142,37 +110,50 @@ class DimensionSync(SyncJob):
         preload: DataFrame,
         initial_cells: DataFrame | None = None,
     ):
-        super().__init__(settings, preload, rule_feed, initial_cells)
+        super().__init__(settings, order_type="BIGINT")
         self._change_feed = change_feed
+        self._rule_feed = rule_feed
+        self._preload = preload
+        self._initial_cells = initial_cells
         self._order = SeqOrder(self, change_feed, [self.dimensions, self.quarantine])
 
-    def messages(self) -> DataFrame:
-        return self._change_feed.stream().select("seq", "value")
+    def before_first_start(self) -> None:
+        self._begin_with(self._preload)
+        if self._initial_cells is not None:
+            self.dimensions.load(self._initial_cells, sink_names(self._initial_cells))
 
-    def triage(self, messages: DataFrame, events: DataFrame) -> DataFrame:
-        triaged = triage_as_of(parse_envelopes(messages), events, self.database)
-        # The tables already reflect all known events, so writes that one of them undoes are moot.
-        return triaged.where(F.col("reason").isNotNull() | F.col("dropped_seq").isNull())
+    def stream(self) -> DataFrame:
+        messages = self._change_feed.stream().select("seq", "value")
+        return _with_rule_events(messages, self._rule_feed.stream())
 
-    def in_order(
-        self, messages: DataFrame, batch_id: int, first_event_seq: int | None
-    ) -> tuple[DataFrame, Span]:
-        return self._order.advance(messages, batch_id, first_event_seq)
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        # One pass finds the rule events and, as one more row, the range of the messages' seqs.
+        ends = F.min("seq").alias("low"), F.max("seq").alias("high")
+        with cached(batch.groupBy("event_seq", "event").agg(*ends)) as outline:
+            self._follow_rule_events(outline, batch_id)
+            low, high = outline.agg(F.min(F.least("low", "event_seq")), F.max("high")).first()
+        messages, span = self._order.advance(batch.dropna(subset="seq"), batch_id, (low, high))
+        with cached(self._triage(messages)) as triaged:
+            self._store(lasting(accepted(triaged)), rejected(triaged), span)
 
     def result(self) -> DataFrame:
-        return with_plain_seq(super().result())
+        """The stored cells, each with the ``seq`` of the put that last set it."""
+        return with_plain_seq(self.dimensions.cells())
+
+    def _build_router(self, events: DataFrame) -> Router:
+        return RouterAsOf(events)
 
 
 class TopicSync(SyncJob):
     """The sync for raw broker records, ordered by append time, partition and offset.
 
-    A ``rule_feed`` shares no order with the topic. Its events take effect, in their own order,
-    ahead of the changes in the same micro-batch, and never reach back to earlier batches. Events
-    from before the subscription's start only settle the first rules: they empty no table, since the
-    changes to refill it are skipped too.
-    """
+    Without a ``rule_feed``, the rules in ``preload`` hold from the first start on.
 
-    order_type = ORDER_TYPE
+    A rule feed shares no order with the topic. Its events take effect, in their own order, ahead
+    of the changes in the same micro-batch, and never reach back to earlier batches. Events from
+    before the subscription's start only settle the first rules: they empty no table, since the
+    changes that would refill it are skipped too.
+    """
 
     def __init__(
         self,
@@ -182,23 +163,39 @@ class TopicSync(SyncJob):
         preload: DataFrame,
         rule_feed: ParquetFeed | None = None,
     ):
-        super().__init__(settings, preload, rule_feed=None, initial_cells=None)
-        self._rule_feed = RuleCapture(rule_feed, self.state) if rule_feed else None
+        super().__init__(settings, ORDER_TYPE)
         self._broker = broker
         self._subscription = subscription
+        self._preload = preload
+        self._capture = RuleCapture(rule_feed, self.state) if rule_feed else None
 
-    def first_rules(self) -> DataFrame:
-        if self._rule_feed is None:
-            return self._preload
-        return self._rule_feed.take_snapshot(self._preload, self._subscription.start)
+    def before_first_start(self) -> None:
+        if self._capture:
+            self._begin_with(self._capture.take_snapshot(self._preload, self._subscription.start))
+        else:
+            self._begin_with(self._preload)
 
-    def messages(self) -> DataFrame:
+    def stream(self) -> DataFrame:
         records = decode_records(self._broker.subscribe(self._subscription, self.state))
         order = F.array(F.unix_micros("appended_at"), "topic_partition", "topic_offset")
-        return records.select(order.alias("seq"), "value")
+        messages = records.select(order.alias("seq"), "value")
+        return _with_rule_events(messages, self._capture.stream()) if self._capture else messages
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        if self._capture:
+            self._follow_rule_events(batch, batch_id)
+        with cached(self._triage(batch.dropna(subset="seq"))) as triaged:
+            self._store(accepted(triaged), rejected(triaged), batch_id)
+
+    def result(self) -> DataFrame:
+        """The stored cells, each with the time, partition and offset of its put as ``seq``."""
+        return self.dimensions.cells()
+
+    def _build_router(self, events: DataFrame) -> Router:
+        return RouterAsOf(events, F.lit(_AFTER_ALL_EVENTS)) if self._capture else Router(events)
+
 
-    def triage(self, messages: DataFrame, events: DataFrame) -> DataFrame:
-        envelopes = parse_envelopes(messages)
-        if self._rule_feed is None:
-            return triage(envelopes, events, self.database)
-        return triage_as_of(envelopes, events, self.database, position=F.lit(_AFTER_ALL_EVENTS))
+def _with_rule_events(messages: DataFrame, rule_log: DataFrame) -> DataFrame:
+    """One stream whose rows have either ``seq`` and ``value``, or ``event_seq`` and ``event``."""
+    events = rule_log.select(F.col("seq").alias("event_seq"), F.col("value").alias("event"))
+    return messages.unionByName(events, allowMissingColumns=True)

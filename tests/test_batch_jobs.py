@@ -7,12 +7,15 @@ import pytest
 
 from dimsync.dimensions.daily_merge import DailyMerge
 from dimsync.dimensions.loading import backfill, bootstrap
+from dimsync.dimensions.replay import Replay
+from dimsync.dimensions.views import flat_articles
 from dimsync.operators.cells import compact_writes, settle
 from dimsync.operators.rules import final_rules, table_states
 from dimsync.queries.shop import DATABASE, Shop, new_namespace
 from dimsync.sinks.dimensions import DimensionTables, sink_names
 from dimsync.sinks.quarantine import QUARANTINE
 from tests.model import sync as expected
+from tests.model.dimensions import sku_dimension_flat
 from tests.model.shop import route
 from tests.support.compare import assert_rows, rows_of
 
@@ -79,6 +82,13 @@ def test_namespace_ends_with_exactly_the_live_tables(unruly_shop, tables, namesp
     assert set(namespace.tables()) == set(unruly_shop.synced.creators)
 
 
+def test_views_also_run_on_stored_tables(unruly_shop, tables, dimensions):
+    dimensions.create_all(sink_names(tables.rules()))
+    dimensions.apply(tables.replay().writes(), batch=0)
+    flat = flat_articles(Replay.of_stored(dimensions.cells()))
+    assert_rows(flat, sku_dimension_flat(unruly_shop))
+
+
 def test_compacting_again_changes_nothing(tables):
     entries = compact_writes(tables.replay().writes())
     assert_rows(settle(entries.union(entries)), rows_of(entries))

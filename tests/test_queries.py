@@ -12,7 +12,7 @@ from dimsync.queries.shop import SCHEMAS
 from tests.support.compare import assert_rows
 from tests.support.parallel import started_ahead
 
-QUERIES, STATEMENTS = all_queries(), sql.statements()
+QUERIES = all_queries()
 ESTIMATES = {
     "approx_distinct_keys",
     "approx_hot_keys",
@@ -47,8 +47,8 @@ def outcomes(request, spark, sample_shop, unruly_shop, empty_shop):
     def check(name, data):
         result = QUERIES[name](spark, shops[data].folder)
         assert_rows(result, model_of(name)(shops[data]))
-        if data == "sample" and name in STATEMENTS:
-            assert_matches_sql(result, STATEMENTS[name], sample_shop.folder)
+        if data == "sample" and name in sql.names():
+            assert_matches_sql(result, sql.statement(name), sample_shop.folder)
 
     with started_ahead(request, test_query_result, check) as futures:
         yield futures
@@ -61,4 +61,4 @@ def test_query_result(request, outcomes, name, data):
 
 
 def test_all_sql_belongs_to_an_exact_query():
-    assert STATEMENTS.keys() <= QUERIES.keys() - ESTIMATES
+    assert set(sql.names()) <= QUERIES.keys() - ESTIMATES
