@@ -8,7 +8,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from dimsync.dimensions.daily_merge import DailyMerge
-from dimsync.dimensions.loading import backfill
+from dimsync.dimensions.loading import backfill, bootstrap
 from dimsync.functions.times import utc
 from dimsync.operators.rules import RULE_SCHEMA, final_rules, rule_events
 from dimsync.queries.catalog import all_queries
@@ -28,6 +28,8 @@ from dimsync.sources.topics import (
 from dimsync.streaming.job import JobSettings, StreamJob
 from dimsync.streaming.sync import DimensionSync, TopicSync
 
+_SHOWN_ROWS, _SHOWN_WIDTH = 50, 60
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse the command line and run its command."""
@@ -39,7 +41,7 @@ def build_parser() -> ArgumentParser:
     """The commands and their options."""
     parser = ArgumentParser(prog="dimsync", description=__doc__)
     parser.add_argument(
-        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+        "--conf", action="append", default=[], type=_pair, metavar="KEY=VALUE", help="Spark setting"
     )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -69,13 +71,20 @@ def build_parser() -> ArgumentParser:
     topic.add_argument("--topic", required=True)
     topic.add_argument("--group", help="the consumer group (default: the job name)")
     topic.add_argument("--start", type=_start, default=LATEST, help="latest, earliest or a time")
-    topic.add_argument("--rule-feed", help="a Parquet rule feed to follow")
+    events = topic.add_mutually_exclusive_group()
+    events.add_argument("--rule-feed", help="a Parquet rule feed to follow")
+    events.add_argument("--rule-topic", help="a topic of rule events to follow")
 
     rebuild = command("backfill", _backfill)
     _add_routing_options(rebuild)
     rebuild.add_argument("--changes", required=True, help="the Parquet change feed")
     rebuild.add_argument("--rule-feed", help="a Parquet rule feed whose final rules to use")
 
+    load = command("bootstrap", _bootstrap)
+    _add_routing_options(load)
+    load.add_argument("--messages", required=True, help="a new folder for the messages")
+    load.add_argument("tables", nargs="+", type=_pair, metavar="TABLE=PATH", help="Parquet exports")
+
     merge = command("merge-daily", _merge_daily)
     _add_routing_options(merge)
     merge.add_argument("--changes", required=True, help="the Parquet change feed")
@@ -84,6 +93,7 @@ def build_parser() -> ArgumentParser:
     show = command("show", _show)
     _add_namespace_options(show)
     show.add_argument("sink", nargs="?", help="a table whose cells to show")
+    show.add_argument("row_key", nargs="?", help="the one row to show")
     return parser
 
 
@@ -107,6 +117,11 @@ def _add_stream_options(parser: ArgumentParser) -> None:
     parser.add_argument("--catch-up", action="store_true", help="stop at the end of present input")
 
 
+def _pair(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _start(text: str) -> str | datetime:
     return text if text in (LATEST, EARLIEST) else utc(text)
 
@@ -123,7 +138,7 @@ def _run(arguments: Arguments) -> None:
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
-        result.show()
+        result.show(_SHOWN_ROWS, truncate=_SHOWN_WIDTH)
 
 
 def _sync(arguments: Arguments) -> None:
@@ -144,6 +159,7 @@ def _sync_topic(arguments: Arguments) -> None:
         broker = TopicArchive(_feed(arguments, arguments.archive, RECORD_SCHEMA))
     subscription = Subscription(arguments.topic, arguments.group or arguments.name, arguments.start)
     rule_feed = _feed(arguments, arguments.rule_feed) if arguments.rule_feed else None
+    rule_feed = rule_feed or arguments.rule_topic
     job = TopicSync(_settings(arguments), broker, subscription, _rules(arguments), rule_feed)
     _await(job, arguments)
 
@@ -158,6 +174,13 @@ def _backfill(arguments: Arguments) -> None:
     backfill(messages, rules, arguments.database, output, rejects)
 
 
+def _bootstrap(arguments: Arguments) -> None:
+    """Replace the sinks of some source tables by the whole of these tables."""
+    sources = {table: _session(arguments).read.parquet(path) for table, path in arguments.tables}
+    output = _namespace(arguments)
+    bootstrap(sources, _rules(arguments), arguments.database, output, arguments.messages)
+
+
 def _merge_daily(arguments: Arguments) -> None:
     """Merge the finished days of an archived feed that were not merged before."""
     output, bookkeeping = _namespace(arguments), _namespace(arguments, "_merge_runs")
@@ -173,14 +196,15 @@ def _show(arguments: Arguments) -> None:
     if arguments.sink is None:
         dimensions.inventory().orderBy("sink_table").show(len(dimensions.names()), truncate=False)
     elif dimensions.describe(arguments.sink):
-        dimensions.cells([arguments.sink]).drop("seq").show()
+        cells = dimensions.cells([arguments.sink]).drop("seq")
+        wanted = cells.where(cells.row_key == arguments.row_key) if arguments.row_key else cells
+        wanted.show(_SHOWN_ROWS, truncate=_SHOWN_WIDTH)
     else:
         raise SystemExit(f"no table {arguments.sink} in {arguments.namespace}")
 
 
 def _session(arguments: Arguments) -> SparkSession:
-    settings = dict(setting.partition("=")[::2] for setting in arguments.conf)
-    return SparkSession.getActiveSession() or build_session("dimsync", settings)
+    return SparkSession.getActiveSession() or build_session("dimsync", dict(arguments.conf))
 
 
 def _namespace(arguments: Arguments, suffix: str = "") -> Namespace:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dimsync.dimensions.history import arrival_days
 from dimsync.functions.times import DAY, period_no, period_start, utc_day
-from dimsync.operators.cells import CELL, ROW, WRITE_COLUMNS, latest_entries, settle
+from dimsync.operators.cells import CELL, ROW, settle, to_entries
 from dimsync.operators.routing import read_writes
 from dimsync.plans.concurrent import run_all
 from dimsync.plans.small import collect_metadata
@@ -71,13 +71,12 @@ class DailyMerge:
             tables.compact_before(run_no)
         self.dimensions.create_all(sink_names(self._rules))
         stored = self.dimensions.cells(before=run_no)
-        writes = materialize(self._writes_of(messages, days))
-        entries = materialize(settle(latest_entries(writes, ["day_no"]), ["day_no"]))
+        entries = materialize(_daily_entries(self._writes_of(messages, days)))
         ordered = entries.withColumn("seq", F.array(F.lit(run_no), "day_no", "seq"))
         run_all(
             messages.sparkSession,
             lambda: self.dimensions.write(settle(ordered), run_no),
-            lambda: self._report.write(_daily_effects(stored, writes, entries), run_no),
+            lambda: self._report.write(_daily_effects(stored, entries), run_no),
         )
 
     def record_run(self, days: list[date], run_no: int) -> None:
@@ -92,19 +91,30 @@ class DailyMerge:
         # The range adds nothing to the list of days, except that it reaches the Parquet scan.
         in_range = (F.col("arrived_at") >= since) & (F.col("arrived_at") < until)
         of_days = messages.where(in_range & utc_day("arrived_at").isin(days))
-        day_no = period_no("arrived_at", DAY).alias("day_no")
-        writes = read_writes(of_days, self._rules, self._database)
-        return writes.select(day_no, *WRITE_COLUMNS)
+        return read_writes(of_days, self._rules, self._database)
 
 
-def _daily_effects(cells: DataFrame, writes: DataFrame, entries: DataFrame) -> DataFrame:
+def _daily_entries(writes: DataFrame) -> DataFrame:
+    """Each cell's last entry of each day. A write is counted on its key cell, or on its marker."""
+    day_no = period_no("arrived_at", DAY).alias("day_no")
+    stands_for_write = F.col("value").isNull() | (F.col("qualifier") == F.col("key_name"))
+    last = F.max(F.struct("seq", "value")).alias("last")
+    return (
+        to_entries(writes, "arrived_at", "key_name")
+        .groupBy(*CELL, day_no)
+        .agg(last, F.count_if(stands_for_write).alias("writes"))
+        .select(*CELL, "day_no", "last.*", "writes")
+    )
+
+
+def _daily_effects(cells: DataFrame, entries: DataFrame) -> DataFrame:
     """Compare each sink before and after every ``day_no`` on which it was written to."""
     was, stays = F.col("size_before") > 0, F.col("size") > 0
     differs = F.col("is_altered") | (F.col("size") != F.col("size_before"))
     # The stored cells count as added on a null day, which starts the running total.
     timeline = entries.unionByName(cells.drop("seq"), allowMissingColumns=True)
     effects = (
-        _rows_by_day(timeline)
+        _rows_by_day(settle(timeline.repartition(*ROW), within=["day_no"]))
         .groupBy("day_no", "sink_table")
         .agg(
             F.count_if(~was & stays).alias("rows_added"),
@@ -114,7 +124,7 @@ def _daily_effects(cells: DataFrame, writes: DataFrame, entries: DataFrame) -> D
     )
     days_so_far = Window.partitionBy("sink_table").orderBy("day_no")
     total = F.sum(F.col("rows_added") - F.col("rows_removed")).over(days_so_far)
-    write_counts = writes.groupBy("day_no", "sink_table").agg(F.count("*").alias("writes"))
+    write_counts = entries.groupBy("day_no", "sink_table").agg(F.sum("writes").alias("writes"))
     return (
         effects.withColumn("rows_total", total)
         .join(write_counts, ["day_no", "sink_table"])

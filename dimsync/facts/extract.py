@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dimsync.dimensions.replay import Replay
 from dimsync.facts.events import EVENT_KEY, Event, event_columns, occurrences_in
+from dimsync.functions.text import name_set
 from dimsync.operators import routing, rows
 from dimsync.operators.envelopes import first_by_seq, read_changes
 from dimsync.plans.staging import materialize
@@ -47,6 +48,7 @@ class Extract:
         data = F.col("data")
         if keys is not None:
             looked_up = (column for columns in self._columns.values() for column in columns)
-            data = routing.keep_listed(data, F.lit([*keys, *looked_up, *event_columns(*events)]))
+            needed = F.lit([*keys, *looked_up, *event_columns(*events)])
+            data = routing.keep_listed(data, name_set(needed))
         changes = read_changes(replay.messages, replay.database, tables, ["ts"])
         return changes.select("seq", "arrived_at", *EVENT_KEY, "op_type", "ts", data.alias("data"))

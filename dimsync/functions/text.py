@@ -17,3 +17,13 @@ def split_names(text: Column) -> Column:
 def join_names(names: Column) -> Column:
     """Sort names by code point and join them with commas."""
     return F.array_join(F.sort_array(names), ",")
+
+
+def name_set(names: Column) -> Column:
+    """Pack names that hold no comma for :func:`is_in_name_set`."""
+    return F.concat_ws(",", F.lit(""), names, F.lit(""))
+
+
+def is_in_name_set(name: Column, names: Column) -> Column:
+    """Look a name up by text search, which in a lambda is far faster than ``array_contains``."""
+    return names.contains(F.concat(F.lit(","), name, F.lit(","))) & ~name.contains(",")

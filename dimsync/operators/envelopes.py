@@ -162,8 +162,9 @@ def _envelope(members: tuple[str, ...], exact_only: tuple[str, ...] | None) -> C
 
     def unless_doubtful(parsed: Column) -> Column:
         header = [parsed[name] for name in ("database", "table", "type")]
-        read = F.array(*header, *(parsed["data"][name] for name in sorted({"id", *exact_only})))
-        is_doubtful = F.exists(read, json_text.may_be_respelled)
+        images = [parsed[name] for name in ("data", "old") if name in ("data", *members)]
+        columns = [image[name] for image in images for name in sorted({"id", *exact_only})]
+        is_doubtful = F.exists(F.array(*header, *columns), json_text.may_be_respelled)
         return F.when(is_doubtful, exact).otherwise(_fields(parsed, members, _as_is, _as_is))
 
     return let(parse_object(F.col("value"), _schema(members)), unless_doubtful)

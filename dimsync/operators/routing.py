@@ -11,7 +11,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimsync.functions.text import split_names
+from dimsync.functions.text import is_in_name_set, name_set, split_names
 from dimsync.operators.envelopes import DELETE, is_change, read_changes
 from dimsync.operators.rules import rule_versions, table_lives
 from dimsync.plans.small import broadcast_metadata
@@ -33,14 +33,14 @@ class Router:
     """Routes under a fixed set of rules. Build it once, and use it for any number of batches."""
 
     def __init__(self, rules: DataFrame, *carried: Column | str):
-        names, key = kept_names(F.col("sink_columns")), F.col("sink_row_key")
+        names, key = name_set(kept_names(F.col("sink_columns"))), F.col("sink_row_key")
         self._routes = broadcast_metadata(
             rules.select(
                 F.col("source_table").alias("_ruled_table"),
                 "sink_table",
                 F.col("sink_family").alias("family"),
                 names.alias("_names"),
-                F.when(F.array_contains(names, key), key).alias("key_name"),
+                F.when(is_in_name_set(key, names), key).alias("key_name"),
                 *carried,
             )
         )
@@ -119,8 +119,8 @@ def kept_names(sink_columns: Column) -> Column:
 
 
 def keep_listed(data: Column, names: Column) -> Column:
-    """The members of a payload that are among ``names``, null-valued ones too."""
-    return F.map_filter(data, lambda name, _: F.array_contains(names, name))
+    """The members of a payload that are in the ``name_set``, null-valued ones too."""
+    return F.map_filter(data, lambda name, _: is_in_name_set(name, names))
 
 
 def read_ruled_changes(

@@ -1,37 +1,66 @@
 """Join the rule feed midway: a consistent snapshot first, then the events that come after it."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dimsync.functions.text import decode_utf8
 from dimsync.operators.rules import final_rules, rule_events
 from dimsync.sinks.namespace import Namespace
 from dimsync.sinks.tables import AppendTable
 from dimsync.sources.archive import ParquetFeed
-from dimsync.sources.topics import precedes_start
+from dimsync.sources.topics import Broker, Subscription, precedes_start
 
 
-class RuleCapture:
-    """A reader of the rule feed, which keeps the point where it joined in its job's ``state``."""
+class ArchivedRules:
+    """Reads an archived rule feed from ``start``: ``"earliest"``, ``"latest"`` or a time.
 
-    def __init__(self, feed: ParquetFeed, state: Namespace):
+    The point where it joined is kept in its job's ``state``.
+    """
+
+    def __init__(self, feed: ParquetFeed, start: str | datetime, state: Namespace):
         self._feed = feed
+        self._start = start
         self._position = AppendTable(state, "snapshot_position", "seq BIGINT")
 
-    def take_snapshot(self, preload: DataFrame, start: str | datetime) -> DataFrame:
-        """Join at ``"earliest"``, ``"latest"`` or a time, and return the rules in force there."""
+    def take_snapshot(self, preload: DataFrame) -> DataFrame:
+        """Join the feed, and return the rules in force at that point."""
         log = self._feed.history()
-        past = log.where(precedes_start(F.col("arrived_at"), start))
+        past = log.where(precedes_start(F.col("arrived_at"), self._start))
         self._position.load(past.agg(F.max("seq").alias("seq")))
         covered = log.where(F.col("seq") <= F.lit(self._snapshot_seq()))
         return final_rules(rule_events(preload, covered))
 
     def stream(self) -> DataFrame:
-        """The records of the feed that the snapshot does not cover."""
+        """The records, ``seq`` and ``value``, that the snapshot does not cover."""
         records, snapshot_seq = self._feed.stream(), self._snapshot_seq()
         return records if snapshot_seq is None else records.where(F.col("seq") > snapshot_seq)
 
     def _snapshot_seq(self) -> int | None:
         position = self._position.read().first()
         return position and position.seq
+
+
+class RuleTopic:
+    """Reads the rule feed from a topic, under the group and start of another ``subscription``.
+
+    Rule events need one order, so the topic must have a single partition.
+    """
+
+    def __init__(self, broker: Broker, topic: str, subscription: Subscription, state: Namespace):
+        self._broker = broker
+        self._subscription = replace(subscription, topic=topic)
+        self._state = state
+
+    def take_snapshot(self, preload: DataFrame) -> DataFrame:
+        """A topic cannot be asked about the past, so the preloaded rules are the snapshot."""
+        return preload
+
+    def stream(self) -> DataFrame:
+        """The records, with their offset as ``seq``, without the tombstones that follow deletes."""
+        records = self._broker.subscribe(self._subscription, self._state).dropna(subset="value")
+        unordered = F.raise_error(f"{self._subscription.topic} has more than one partition")
+        seq = F.when(F.col("topic_partition") == 0, F.col("topic_offset")).otherwise(unordered)
+        return records.select(seq.alias("seq"), decode_utf8(F.col("value")).alias("value"))

@@ -78,13 +78,16 @@ class KafkaBroker:
 
 @dataclass(frozen=True)
 class TopicArchive:
-    """Records of any number of topics, archived as Parquet. A record may be in it repeatedly."""
+    """Records of any number of topics, archived as Parquet. A record may be in it repeatedly.
+
+    An archive knows no consumer groups, so each job keeps the offsets at which it started.
+    """
 
     records: ParquetFeed
 
     def subscribe(self, subscription: Subscription, state: Namespace) -> DataFrame:
         schema = "topic_partition BIGINT, skip_through BIGINT"
-        start = AppendTable(state, f"start_offsets_of_{subscription.group}", schema)
+        start = AppendTable(state, f"start_of_{subscription.topic}", schema)
         if start.is_unwritten():
             start.load(self._offsets_to_skip(subscription))
         is_new = F.col("skip_through").isNull() | (F.col("topic_offset") > F.col("skip_through"))

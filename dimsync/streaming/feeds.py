@@ -12,7 +12,7 @@ from dimsync.plans.staging import cached, materialize
 from dimsync.sinks.dimensions import CELL_SCHEMA
 from dimsync.sinks.tables import AppendTable, UpsertTable
 from dimsync.sources.archive import MESSAGE_SCHEMA, ParquetFeed
-from dimsync.streaming.first_seen import message_digest, track_first
+from dimsync.streaming.first_seen import message_digest
 from dimsync.streaming.job import JobSettings, StreamJob
 from dimsync.streaming.ordering import SeqOrder
 
@@ -41,11 +41,15 @@ class DropResends(StreamJob):
 
     def stream(self) -> DataFrame:
         messages = self._feed.stream()
-        changes = read_change_headers(messages, self.database).select(
-            message_digest(), "seq", "source_table", "op_type", "row_id"
+        tracked = (
+            read_change_headers(messages, self.database)
+            .groupBy(message_digest(), "source_table", "op_type", "row_id")
+            .agg(
+                F.min("seq").alias("seq"),
+                F.count("*").alias("copies"),
+                F.max("seq").alias("last_seq"),
+            )
         )
-        tallies = F.count("*").alias("copies"), F.max("seq").alias("last_seq")
-        tracked = track_first(changes, ["digest"], *tallies)
         # The texts travel beside the aggregate and meet it again in the same batch.
         return tracked.unionByName(messages, allowMissingColumns=True)
 
@@ -54,8 +58,8 @@ class DropResends(StreamJob):
             tracked = batch.where(F.col("digest").isNotNull())
             messages = batch.where(F.col("digest").isNull()).select("seq", "arrived_at", "value")
             self.copies.upsert(tracked, batch_id)
-            firsts = tracked.where("is_new").select("digest", "seq")
-            self.output.upsert(firsts.join(messages, "seq"), batch_id)
+            # A change whose first copy came in an earlier batch finds no text here.
+            self.output.upsert(tracked.select("digest", "seq").join(messages, "seq"), batch_id)
 
     def result(self) -> DataFrame:
         return self.copies.rows().drop("digest")

@@ -18,34 +18,23 @@ def message_digest() -> Column:
     return F.unhex(F.sha2("value", 256)).alias("digest")
 
 
-def track_first(rows: DataFrame, keys: Sequence[str], *tallies: Column) -> DataFrame:
-    """An update-mode stream of each touched key's first row, with any further aggregates.
+def first_seen(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An update-mode stream that holds a key only in the batch that brought its first row.
 
-    ``is_new`` says that this batch brought the first row. ``is_correction`` says that it displaces
-    one from an earlier batch, which happens only if batches come out of ``seq`` order.
+    ``is_correction`` says that the row displaces one from an earlier batch, which happens only if
+    batches come out of ``seq`` order.
     """
     others = [column for column in rows.columns if column not in (*keys, "seq")]
     # In a stream this is the time of the micro-batch, which a repeated batch keeps.
     stamped = rows.withColumn("_batch", F.current_timestamp())
     tracked = stamped.groupBy(*keys).agg(
-        F.min(F.struct("seq", "_batch", *others)).alias("_first"),
-        F.min("_batch").alias("_earliest"),
-        F.max("_batch").alias("_latest"),
-        *tallies,
+        F.min(F.struct("seq", "_batch", *others)).alias("first"),
+        F.min("_batch").alias("earliest"),
+        F.max("_batch").alias("latest"),
     )
-    is_new = F.col("_first._batch") == F.col("_latest")
-    return tracked.withColumns(
-        {
-            **{column: F.col("_first")[column] for column in ("seq", *others)},
-            "is_new": is_new,
-            "is_correction": is_new & (F.col("_earliest") < F.col("_latest")),
-        }
-    ).drop("_first", "_earliest", "_latest")
-
-
-def first_seen(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An update-mode stream that holds a key only in the batch that brought its first row."""
-    return track_first(rows, keys).where("is_new").drop("is_new")
+    is_correction = F.col("earliest") < F.col("latest")
+    new = tracked.where(F.col("first._batch") == F.col("latest"))
+    return new.select(*keys, "first.*", is_correction.alias("is_correction")).drop("_batch")
 
 
 def record_first_seen(

@@ -8,7 +8,7 @@ from dimsync.operators import rules
 from dimsync.plans.ordered import number_rows
 from dimsync.sinks.tables import AppendTable, UpsertTable
 from dimsync.sources.archive import ParquetFeed
-from dimsync.sources.rule_capture import RuleCapture
+from dimsync.sources.rule_capture import ArchivedRules
 from dimsync.sources.topics import LATEST
 from dimsync.streaming.job import JobSettings, StreamJob
 
@@ -49,14 +49,13 @@ class CaptureRules(StreamJob):
         start: str | datetime = LATEST,
     ):
         super().__init__(settings)
-        self._capture = RuleCapture(rule_feed, self.state)
+        self._capture = ArchivedRules(rule_feed, start, self.state)
         self._preload = preload
-        self._start = start
         self._records = self.owns(AppendTable(self.namespace, "rule_records", rules.EVENT_SCHEMA))
 
     def before_first_start(self) -> None:
         super().before_first_start()
-        snapshot = self._capture.take_snapshot(self._preload, self._start)
+        snapshot = self._capture.take_snapshot(self._preload)
         self._records.load(rules.preload_events(snapshot))
 
     def stream(self) -> DataFrame:

@@ -25,7 +25,7 @@ from dimsync.sinks.dimensions import ORDER_TYPE, DimensionTables, sink_names, wi
 from dimsync.sinks.quarantine import QUARANTINE
 from dimsync.sinks.tables import AppendTable
 from dimsync.sources.archive import ParquetFeed
-from dimsync.sources.rule_capture import RuleCapture
+from dimsync.sources.rule_capture import ArchivedRules, RuleTopic
 from dimsync.sources.topics import Broker, Subscription, decode_records
 from dimsync.streaming.job import JobSettings, StreamJob
 from dimsync.streaming.ordering import SeqOrder
@@ -43,10 +43,11 @@ class SyncJob(StreamJob):
     def __init__(self, settings: JobSettings, order_type: str):
         super().__init__(settings)
         self.dimensions = self.owns(DimensionTables(self.namespace))
-        self.rule_events = self.owns(AppendTable(self.state, "rule_events", rules.EVENT_SCHEMA))
         rejects = f"seq {order_type}, reason STRING, sink_table STRING, value STRING"
-        self.quarantine = self.owns(
-            AppendTable(self.state, QUARANTINE, rejects, fold=DataFrame.distinct)
+        # A broker may deliver a record again, in the same batch or in a later one.
+        self.rule_events, self.quarantine = (
+            self.owns(AppendTable(self.state, name, schema, fold=_distinct))
+            for name, schema in (("rule_events", rules.EVENT_SCHEMA), (QUARANTINE, rejects))
         )
         self._router: Router | None = None
 
@@ -67,7 +68,7 @@ class SyncJob(StreamJob):
     def _follow_rule_events(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rule events among the rows of a batch, and carry them out."""
         records = rows.select(F.col("event_seq").alias("seq"), F.col("event").alias("value"))
-        with cached(rules.parse_rule_log(records.dropna(subset="seq"))) as events:
+        with cached(rules.parse_rule_log(records.dropna(subset="seq").distinct())) as events:
             incomplete = F.when(~rules.is_complete(), F.col("seq"))
             count, bad_seq = events.agg(F.count("*"), F.min(incomplete)).first()
             if bad_seq is not None:
@@ -147,7 +148,8 @@ class DimensionSync(SyncJob):
 class TopicSync(SyncJob):
     """The sync for raw broker records, ordered by append time, partition and offset.
 
-    Without a ``rule_feed``, the rules in ``preload`` hold from the first start on.
+    ``rule_feed`` is an archive, or the name of another topic on the same broker. Without one, the
+    rules in ``preload`` hold from the first start on.
 
     A rule feed shares no order with the topic. Its events take effect, in their own order, ahead
     of the changes in the same micro-batch, and never reach back to earlier batches. Events from
@@ -161,19 +163,21 @@ class TopicSync(SyncJob):
         broker: Broker,
         subscription: Subscription,
         preload: DataFrame,
-        rule_feed: ParquetFeed | None = None,
+        rule_feed: ParquetFeed | str | None = None,
     ):
         super().__init__(settings, ORDER_TYPE)
         self._broker = broker
         self._subscription = subscription
         self._preload = preload
-        self._capture = RuleCapture(rule_feed, self.state) if rule_feed else None
+        self._capture: ArchivedRules | RuleTopic | None = None
+        if isinstance(rule_feed, str):
+            self._capture = RuleTopic(broker, rule_feed, subscription, self.state)
+        elif rule_feed:
+            self._capture = ArchivedRules(rule_feed, subscription.start, self.state)
 
     def before_first_start(self) -> None:
-        if self._capture:
-            self._begin_with(self._capture.take_snapshot(self._preload, self._subscription.start))
-        else:
-            self._begin_with(self._preload)
+        capture, preload = self._capture, self._preload
+        self._begin_with(capture.take_snapshot(preload) if capture else preload)
 
     def stream(self) -> DataFrame:
         records = decode_records(self._broker.subscribe(self._subscription, self.state))
@@ -195,6 +199,10 @@ class TopicSync(SyncJob):
         return RouterAsOf(events, F.lit(_AFTER_ALL_EVENTS)) if self._capture else Router(events)
 
 
+def _distinct(rows: DataFrame) -> DataFrame:
+    return rows.distinct()
+
+
 def _with_rule_events(messages: DataFrame, rule_log: DataFrame) -> DataFrame:
     """One stream whose rows have either ``seq`` and ``value``, or ``event_seq`` and ``event``."""
     events = rule_log.select(F.col("seq").alias("event_seq"), F.col("value").alias("event"))

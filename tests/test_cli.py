@@ -15,6 +15,11 @@ COMMANDS = {
     "sync": (f"{STREAM} {FEEDS} --initial-cells {{shop}}/dim_cells.parquet", sync.sync_dimensions),
     "sync-topic": (f"{STREAM} {TOPIC} --batch-bytes 1000000", sync.sync_topic_records),
     "backfill": (FEEDS, sync.backfill_dimensions),
+    "bootstrap": (
+        "user_info={shop}/user_info.parquet sku_info={shop}/sku_info.parquet "
+        "--messages {scratch}/messages",
+        sync.bootstrap_dimensions,
+    ),
     "merge-daily": (
         "--changes {shop}/change_log.parquet --until 2030-01-01",
         lambda shop: Tables().apply(*shop.writes).cells(),
@@ -32,6 +37,8 @@ def test_command_fills_the_namespace(sample_shop, namespace, tmp_path, capsys, c
     assert_rows(DimensionTables(namespace).cells().drop("seq"), expected(sample_shop))
     main(["show", *place])
     assert "dim_user_info" in capsys.readouterr().out
+    main(["show", *place, "dim_sku_info", "1"])
+    assert capsys.readouterr().out.count("price|") == 1
 
 
 def test_ready_made_queries_are_listed_and_run(spark, sample_shop, tmp_path, capsys):

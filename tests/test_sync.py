@@ -177,6 +177,30 @@ def test_unordered_rules_lead_their_batch_and_never_reach_back(deploy):
     assert set(tables["dim_sku"]) == {"8", "9"}
 
 
+def test_rules_can_come_from_a_topic_of_one_partition(spark, tmp_path_factory):
+    def record(topic, offset, text, partition=0):
+        return topic, partition, offset, START, None, text and text.encode()
+
+    records = [
+        *[record("rules", 1, rule_record("c", ARTICLES))] * 2,
+        *[record(CHANGE_TOPIC, seq, CHANGES[seq]) for seq in (7, 8, 10)],
+        record("rules", 2, None),
+        record("rules", 20, rule_record("d", ARTICLES), partition=1),
+    ]
+    shop = write_shop(tmp_path_factory.mktemp("shop"), topic_records=records, rule_snapshot=[USERS])
+    site = Deployment(spark, shop, tmp_path_factory.mktemp("deployment"))
+    for last in (8, 10):
+        deliver(site, 1, last)
+        job = topic_sync_of(site, "rules", start=EARLIEST)
+        job.catch_up()
+    assert set(contents(job.result())["dim_sku"]) == {"7", "8"}
+    assert_rows(job.rule_events.read().select("seq"), [(None,), (1,)])
+    assert_rows(job.quarantine.read().select("value"), [(CHANGES[7],)])
+    deliver(site, 20, 20)
+    with pytest.raises(StreamingQueryException, match="rules has more than one partition"):
+        topic_sync_of(site, "rules").catch_up()
+
+
 def test_joining_at_the_latest_offsets_does_not_replay_old_rule_updates(deploy):
     site = deploy()
     deliver(site, 1, 16, ["rule_log"])
