@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dimsync.dimensions.replay import Replay
 from dimsync.operators.cells import (
+    BY_CELL,
     CELL,
     ROW,
     WRITE_COLUMNS,
@@ -109,7 +110,7 @@ def stale_null_cells(replay: Replay) -> DataFrame:
     cells = apply_writes(replay.initial_cells, writes)
     scanned = scan_in_order(
         cells.unionByName(clears, allowMissingColumns=True),
-        CELL,
+        BY_CELL,
         ["seq"],
         cleared_seq=following(F.min, F.when(F.col("value").isNull(), F.col("seq"))),
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dimsync.dimensions.history import arrival_days
 from dimsync.functions.times import DAY, period_no, period_start, utc_day
-from dimsync.operators.cells import CELL, ROW, settle, to_entries
+from dimsync.operators.cells import BY_CELL, CELL, ROW, settle, to_entries
 from dimsync.operators.routing import read_writes
 from dimsync.plans.concurrent import run_all
 from dimsync.plans.small import collect_metadata
@@ -101,7 +101,7 @@ def _daily_entries(writes: DataFrame) -> DataFrame:
     last = F.max(F.struct("seq", "value")).alias("last")
     return (
         to_entries(writes, "arrived_at", "key_name")
-        .groupBy(*CELL, day_no)
+        .groupBy(*BY_CELL, day_no)
         .agg(last, F.count_if(stands_for_write).alias("writes"))
         .select(*CELL, "day_no", "last.*", "writes")
     )
@@ -139,7 +139,7 @@ def _rows_by_day(entries: DataFrame) -> DataFrame:
     day's puts follow its delete. All steps share one shuffle by row.
     """
     days = Window.partitionBy(*ROW).orderBy("day_no")
-    cell_days = Window.partitionBy(*CELL).orderBy("day_no")
+    cell_days = Window.partitionBy(*BY_CELL).orderBy("day_no")
     value = F.col("value")
     # Each delete begins a new life of the row. A cell is met again only within the same life.
     life = F.count_if(value.isNull()).over(days)

@@ -18,6 +18,8 @@ from dimsync.plans.small import broadcast_if_small
 
 ROW = ("sink_table", "row_key")
 CELL = (*ROW, "family", "qualifier")
+# The same, for grouping. Spark sorts by a prefix of the first column, so that should vary most.
+BY_CELL = ("row_key", "qualifier", "sink_table", "family")
 CELL_COLUMNS = (*CELL, "value")
 WRITE_COLUMNS = ("seq", "op_type", *ROW, "family", "kept")
 
@@ -57,7 +59,7 @@ def latest_entries(writes: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     Each task reduces its own writes before the shuffle, so a hot row costs no more than any other.
     """
     last = F.max(F.struct("seq", "value")).alias("last")
-    grouped = to_entries(writes, *within).groupBy(*CELL, *within).agg(last)
+    grouped = to_entries(writes, *within).groupBy(*BY_CELL, *within).agg(last)
     return grouped.select(*CELL, *within, "last.value", "last.seq")
 
 
@@ -131,11 +133,11 @@ def differing_cells(cells: DataFrame, writes: DataFrame, **orders: Column) -> Da
         )
 
     return (
-        entries.groupBy(*CELL)
+        entries.groupBy(*BY_CELL)
         .agg(last(first), last(second))
         .unionByName(cells.select(*CELL_COLUMNS), allowMissingColumns=True)
         .repartition(*ROW)
-        .groupBy(*CELL)
+        .groupBy(*BY_CELL)
         .agg(*(F.max(name).alias(name) for name in (first, second, "value")))
         .select(*CELL, outcome(first).alias(first), outcome(second).alias(second))
         .where(~F.col(first).eqNullSafe(F.col(second)))

@@ -7,11 +7,12 @@ The input has a unique ``node`` and its ``parent``, which is null or the key of
 """
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimsync.plans.staging import materialize
+from dimsync.plans.staging import materialize, materialize_pass
 
 _EXACT_TOTAL = "DECIMAL(38,0)"
 
@@ -34,13 +35,15 @@ def walk_to_end(nodes: DataFrame, label: str, with_path: bool = False) -> DataFr
 
     is_walking = F.col("_next").isNotNull()
     walks = materialize(nodes.withColumns(trail))
-    walking, walking_before = walks.where(is_walking).count(), None
-    # Once a pass brings no walk to its end, the remaining ones all lead into cycles.
-    while walking not in (0, walking_before):
+    walking = None
+    for pass_no in count(1):
+        walking, walking_before = walks.where(is_walking).count(), walking
+        # Once a pass brings no walk to its end, the remaining ones all lead into cycles.
+        if walking in (0, walking_before):
+            break
         trails = walks.select(F.col("node").alias("_next"), F.struct(*trail).alias("_ahead"))
         moved = walks.where(is_walking).join(trails, "_next").withColumns(extended).drop("_ahead")
-        walks = materialize(walks.where(~is_walking).unionByName(moved))
-        walking, walking_before = walks.where(is_walking).count(), walking
+        walks = materialize_pass(walks.where(~is_walking).unionByName(moved), pass_no)
     ended = {name: F.when(~is_walking, F.col(name)) for name in trail}
     return walks.withColumns(ended).drop("_next")
 
@@ -54,8 +57,8 @@ def total_subtrees(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
     own = {total: F.col(measure).cast(_EXACT_TOTAL) for total, measure in zip(totals, measures)}
     state = materialize(nodes.withColumns({**own, "_far": F.col("parent"), "_low": F.col("node")}))
     reached_before = None
-    while True:
-        state = materialize(_double_reach(state, totals))
+    for pass_no in count(1):
+        state = materialize_pass(_double_reach(state, totals), pass_no)
         reached, unsettled = state.agg(F.count_if("_reached"), F.count_if("_unsettled")).first()
         if reached == 0 or (reached == reached_before and unsettled == 0):
             break

@@ -3,7 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimsync.operators.cells import CELL, CELL_COLUMNS, ROW, WRITE_COLUMNS, is_delete, to_entries
+from dimsync.operators.cells import (
+    BY_CELL,
+    CELL,
+    CELL_COLUMNS,
+    ROW,
+    WRITE_COLUMNS,
+    is_delete,
+    to_entries,
+)
 from dimsync.plans.ordered import preceding, scan_in_order
 from dimsync.plans.staging import materialize
 
@@ -46,7 +54,7 @@ def cell_changes(cells: DataFrame, writes: DataFrame) -> DataFrame:
     erasures = deletes.join(values.select(*CELL).distinct(), list(ROW))
     scanned = scan_in_order(
         values.unionByName(erasures, allowMissingColumns=True),
-        CELL,
+        BY_CELL,
         ["seq"],
         previous=preceding(F.max, F.struct("seq", "value")),
     )

@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_PASSES_PER_TABLE = 6
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder, reachable from every executor, that the cluster names for checkpoints."""
@@ -36,6 +38,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_pass(rows: DataFrame, pass_no: int) -> DataFrame:
+    """:func:`materialize` for the passes of a loop, counted from 1.
+
+    A checkpoint keeps the planner's size estimate, which every self-join squares until the number
+    itself is too long to work with. So every few passes go through Parquet, whose size is known.
+    """
+    if pass_no % _PASSES_PER_TABLE:
+        return materialize(rows)
+    path = fresh_folder(rows.sparkSession, "pass")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several writes consume them."""

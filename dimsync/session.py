@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the hot partition of a join even where that costs another shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let a small cached micro-batch shrink to few partitions, and so to few files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Duplicate detection remembers every key, which is more than a heap should hold.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -1,6 +1,7 @@
 """The doubling walks agree with following links one at a time."""
 
 import random
+import re
 
 import pytest
 
@@ -55,3 +56,9 @@ def test_each_node_counts_once_in_every_subtree_above_it(spark, parents):
     nodes = frame_of(spark, parents.items(), "node INT, parent INT")
     weighted = nodes.withColumn("weight", nodes.node - 5)
     assert_rows(total_subtrees(weighted, ["weight"]).select("node", "total_weight"), totals.items())
+
+
+def test_size_estimates_do_not_compound_from_pass_to_pass(spark, capsys):
+    chain = spark.range(2000).selectExpr("id AS node", "nullif(id, 0) - 1 AS parent")
+    walk_to_end(chain, "node").explain("cost")
+    assert not re.search(r"E\+\d{4}", capsys.readouterr().out)

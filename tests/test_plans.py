@@ -1,16 +1,19 @@
 """The physical plans have the shape that makes them scale."""
 
 import re
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from dimsync.facts.trade import cancelled_lines
 from dimsync.plans.small import broadcast_if_small, broadcast_metadata, collect_metadata
-from dimsync.plans.staging import shared_folder
+from dimsync.plans.staging import materialize, shared_folder
 from dimsync.queries import audits, dimensions, routing
-from dimsync.queries.shop import Shop
+from dimsync.queries.shop import DATABASE, Shop
 from tests.support.settings import spark_settings
+from tests.support.tables import feed_rows, message, write_shop
 
 NO_AUTOMATIC_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -74,6 +77,41 @@ def test_only_what_proves_small_is_broadcast(spark, plan_of, broadcast, limit):
     assert joined.agg(F.count("*")).first()[0] == 100
 
 
+def test_an_order_with_most_lines_is_split_among_tasks(spark, plan_of, tmp_path):
+    def line(seq):
+        return message("order_detail", "insert", {"id": seq, "order_id": max(seq % 400 - 200, 0)})
+
+    def cancellation(order):
+        data = {"id": order, "order_status": "cancelled"}
+        return message("order_info", "update", data, old={"order_status": "unpaid"})
+
+    texts = {seq: cancellation(seq) if seq < 200 else line(seq) for seq in range(8200)}
+    shop = Shop(spark, write_shop(tmp_path, change_log=feed_rows(texts)).folder)
+    small_scale = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    }
+    with spark_settings(spark, small_scale):
+        lines = cancelled_lines(shop.messages(), DATABASE)
+        assert len(lines.collect()) == 8000
+    assert "skew=true" in plan_of(lines)
+
+
+def test_intermediate_results_lie_in_the_shared_folder(spark):
+    def stored_files():
+        folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+        return set(Path(folder).rglob("part-*"))
+
+    assert shared_folder(spark).removeprefix("file:") in spark.sparkContext.getCheckpointDir()
+    before = stored_files()
+    rows = materialize(spark.range(10, numPartitions=2))
+    assert len(stored_files() - before) == 2
+    assert rows.count() == 10
+
+
 def test_long_lists_are_refused_rather_than_cut(spark):
     with pytest.raises(ValueError, match="more than 9 days"):
         collect_metadata(spark.range(10), "days", max_rows=9)
