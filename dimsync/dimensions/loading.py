@@ -10,7 +10,7 @@ from dimsync.operators import envelopes
 from dimsync.operators.cells import compact_writes, without_markers
 from dimsync.operators.routing import Router, accepted, read_writes, rejected
 from dimsync.plans.concurrent import run_all
-from dimsync.plans.staging import cached
+from dimsync.plans.staging import precomputed
 from dimsync.sinks.dimensions import DimensionTables, sink_names
 from dimsync.sinks.namespace import Namespace
 from dimsync.sinks.quarantine import save_rejects
@@ -33,8 +33,8 @@ def backfill(
     Each sink is replaced, by an empty table if nothing reaches it, so a second run leaves the
     same contents. Malformed messages and those without a row key go to ``quarantine``.
     """
-    dimensions = DimensionTables(output)
-    with cached(Router(rules).triage(envelopes.parse_envelopes(messages), database)) as triaged:
+    dimensions, parsed = DimensionTables(output), envelopes.parse_envelopes(messages)
+    with precomputed(Router(rules).triage(parsed, database)) as triaged:
         cells = without_markers(compact_writes(accepted(triaged))).drop("seq")
         run_all(
             output.spark,

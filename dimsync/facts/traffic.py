@@ -12,7 +12,7 @@ from dimsync.functions.casts import from_epoch_millis, read_as
 from dimsync.functions.json_text import elements, members, text_of
 from dimsync.functions.text import decode_utf8
 from dimsync.plans.concurrent import run_all
-from dimsync.plans.staging import cached, evaluate_once
+from dimsync.plans.staging import evaluate_once, precomputed
 from dimsync.sinks.quarantine import QUARANTINE
 from dimsync.sinks.tables import AppendTable
 from dimsync.sources.topics import RECORD_SCHEMA, Broker, Subscription
@@ -93,7 +93,7 @@ class SplitTraffic(TopicConsumer):
         }
 
     def deliver(self, records: DataFrame, batch_id: int) -> None:
-        with cached(parse_logs(records)) as logs:
+        with precomputed(parse_logs(records)) as logs:
             readable = logs.where(~F.col("malformed"))
             writes = [(self.tables[output.table], output.rows(readable)) for output in OUTPUTS]
             writes.append((self.quarantine, logs.where("malformed")))

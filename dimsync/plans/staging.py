@@ -53,7 +53,7 @@ def materialize_pass(rows: DataFrame, pass_no: int) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors while several writes consume them."""
+    """Keep ``rows`` on the executors while several steps consume them in turn."""
     rows.persist()
     try:
         yield rows
@@ -61,6 +61,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def precomputed(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`cached` for consumers that run side by side, and would each compute ``rows`` anew."""
+    with cached(rows):
+        rows.count()
+        yield rows
+
+
 def evaluate_once(expression: Column) -> Column:
     """Select an expensive expression so that Catalyst does not copy it into later filters.
 

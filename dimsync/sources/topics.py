@@ -43,6 +43,8 @@ class Subscription:
 class Broker(Protocol):
     """Anything that can stream the records of a topic."""
 
+    repeats_records: bool
+
     def subscribe(self, subscription: Subscription, state: Namespace) -> DataFrame:
         """A stream of ``RECORD_SCHEMA`` rows. ``state`` is the subscribing job's own storage."""
 
@@ -53,6 +55,8 @@ class KafkaBroker:
 
     servers: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    # Spark checkpoints the offset range of every batch, and so fetches each offset once.
+    repeats_records = False
 
     def reader_options(self, subscription: Subscription) -> dict[str, str]:
         """The settings for Spark's Kafka source."""
@@ -78,12 +82,13 @@ class KafkaBroker:
 
 @dataclass(frozen=True)
 class TopicArchive:
-    """Records of any number of topics, archived as Parquet. A record may be in it repeatedly.
+    """Records of any number of topics, archived as Parquet, by default with possible repeats.
 
     An archive knows no consumer groups, so each job keeps the offsets at which it started.
     """
 
     records: ParquetFeed
+    repeats_records: bool = True
 
     def subscribe(self, subscription: Subscription, state: Namespace) -> DataFrame:
         schema = "topic_partition BIGINT, skip_through BIGINT"

@@ -17,8 +17,8 @@ _LEDGER_SCHEMA = "topic_partition BIGINT, word BIGINT, bits BIGINT, latest_micro
 class TopicConsumer(StreamJob):
     """The base of jobs that must see each record of a topic exactly once.
 
-    Delivered offsets are kept as one bit each, 64 to a row. A repeated record has the append time
-    of its original, so a batch reads only the rows that are as recent as its oldest record.
+    If the broker repeats records, delivered offsets are kept as one bit each, 64 to a row. A repeat
+    has the append time of its original, so a batch reads only rows as recent as its oldest record.
     """
 
     def __init__(self, settings: JobSettings, broker: Broker, subscription: Subscription):
@@ -36,6 +36,9 @@ class TopicConsumer(StreamJob):
         return self._broker.subscribe(self._subscription, self.state)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        if not self._broker.repeats_records:
+            self.deliver(batch, batch_id)
+            return
         records = batch.dropDuplicates(list(RECORD_ID)).withColumns(
             {
                 "word": F.shiftright("topic_offset", 6),

@@ -11,7 +11,7 @@ from dimsync.operators import envelopes
 from dimsync.operators.envelopes import parse_headers, read_change_headers
 from dimsync.plans.concurrent import run_all
 from dimsync.plans.ordered import preceding, scan_in_order
-from dimsync.plans.staging import cached
+from dimsync.plans.staging import precomputed
 from dimsync.sinks.tables import AppendTable, RevisableTable
 from dimsync.sources.archive import MESSAGE_SCHEMA, ParquetFeed
 from dimsync.streaming.activity import Activity
@@ -57,7 +57,7 @@ class ChangeRates(StreamJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        with precomputed(batch):
             counts = (
                 batch.where(~F.col("is_late"))
                 .groupBy(self._window["start"].alias("window_start"), "source_table")

@@ -19,7 +19,7 @@ from dimsync.operators import rules
 from dimsync.operators.envelopes import parse_envelopes
 from dimsync.operators.routing import Router, RouterAsOf, accepted, lasting, rejected
 from dimsync.plans.concurrent import run_all
-from dimsync.plans.staging import cached
+from dimsync.plans.staging import cached, precomputed
 from dimsync.sinks.batched import Span
 from dimsync.sinks.dimensions import ORDER_TYPE, DimensionTables, sink_names, with_plain_seq
 from dimsync.sinks.quarantine import QUARANTINE
@@ -134,7 +134,7 @@ class DimensionSync(SyncJob):
             self._follow_rule_events(outline, batch_id)
             low, high = outline.agg(F.min(F.least("low", "event_seq")), F.max("high")).first()
         messages, span = self._order.advance(batch.dropna(subset="seq"), batch_id, (low, high))
-        with cached(self._triage(messages)) as triaged:
+        with precomputed(self._triage(messages)) as triaged:
             self._store(lasting(accepted(triaged)), rejected(triaged), span)
 
     def result(self) -> DataFrame:
@@ -188,7 +188,7 @@ class TopicSync(SyncJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self._capture:
             self._follow_rule_events(batch, batch_id)
-        with cached(self._triage(batch.dropna(subset="seq"))) as triaged:
+        with precomputed(self._triage(batch.dropna(subset="seq"))) as triaged:
             self._store(accepted(triaged), rejected(triaged), batch_id)
 
     def result(self) -> DataFrame:

@@ -73,6 +73,15 @@ def test_landing_applies_the_callers_transformation_to_each_record_once(site):
     assert_rows(landed, [(offset, None if text is None else len(text)) for offset, text in texts])
 
 
+def test_a_broker_without_repeats_needs_no_ledger(site):
+    site.deliver(topic_records=site.feed("topic_records"))
+    broker = replace(site.shop.broker(), repeats_records=False)
+    job = LandTopic(site.settings(), broker, Subscription(LOG_TOPIC, "tests", start=EARLIEST))
+    records = [row for row in site.model.table("topic_records") if row["topic"] == LOG_TOPIC]
+    assert_rows(job.catch_up(), map(dict.values, records))
+    assert job.state.read("delivered").count() == 0
+
+
 def test_rule_capture_takes_no_second_snapshot(site):
     job = run_in_instalments(site, CaptureRules, site.shop.feed("rule_log"), site.shop.rules())
     covered = len(site.instalments(3)[0]["rule_log"])
