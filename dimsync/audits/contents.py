@@ -56,7 +56,7 @@ def profile_columns(cells: DataFrame) -> DataFrame:
         *column,
         "cells",
         (F.col("cells") / F.sum("rows").over(Window.partitionBy("sink_table"))).alias("fill_rate"),
-        *("distinct_values", "min_length", "max_length"),
+        "distinct_values", "min_length", "max_length",
         F.col("top.value").alias("top_value"),
         (-F.col("top.negated_count")).alias("top_count"),
     )

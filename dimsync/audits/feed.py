@@ -61,7 +61,7 @@ def late_changes(messages: DataFrame, database: str) -> DataFrame:
         newest=preceding(F.max, rank),
     )
     return scanned.where(F.col("ts") < F.col("newest.ts")).select(
-        *("seq", *_SOURCE_ROW, "op_type"),
+        "seq", *_SOURCE_ROW, "op_type",
         F.try_subtract("newest.ts", "ts").alias("behind_seconds"),
         F.bitwise_not("newest.inverted_seq").alias("overtaken_by"),
     )
@@ -137,7 +137,7 @@ def resolve_key_changes(messages: DataFrame, database: str) -> DataFrame:
     )
     chains = walk_to_end(linked.where(~leaves).withColumn("node", F.col("seq")), "new_id")
     return chains.select(
-        *("seq", "source_table", "old_id", "new_id"),
+        "seq", "source_table", "old_id", "new_id",
         F.col("end").alias("final_id"),
         (F.col("steps") + 1).cast("INT").alias("hops"),
     )

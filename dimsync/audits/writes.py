@@ -53,7 +53,7 @@ def hot_rows(writes: DataFrame, top: int) -> DataFrame:
     leaders = ranked.where(F.col("rank_no") <= top)
     totals = rows.groupBy("sink_table").agg(F.sum("writes").alias("all_writes"))
     return leaders.join(totals, "sink_table").select(
-        *("sink_table", "rank_no", "row_key", "writes"),
+        "sink_table", "rank_no", "row_key", "writes",
         (F.col("writes") / F.col("all_writes")).alias("write_share"),
         "peak_minute_writes",
     )

@@ -42,8 +42,8 @@ def flat_articles(replay: Replay) -> DataFrame:
             F.col("row_key").alias("sku_id"),
             F.col("name").alias("sku_name"),
             read_as(F.col("price"), MONEY).alias("price"),
-            *("spu_id", "spu_name", "brand_id", "brand_name"),
-            *("category_id", "category_name", "parent_category_name"),
+            "spu_id", "spu_name", "brand_id", "brand_name",
+            "category_id", "category_name", "parent_category_name",
         )
     )
 

@@ -48,7 +48,7 @@ class BrandRevenue(StreamJob):
 
     def stream(self) -> DataFrame:
         lines = occurrences(self._feed.stream(), self.database, ORDER_LINE).select(
-            *("row_id", "seq", "order_id", "sku_id"),
+            "row_id", "seq", "order_id", "sku_id",
             utc_day(read_as(F.col("create_time"), "TIMESTAMP")).alias("order_day"),
             units().alias("units"),
             line_amount().alias("revenue"),

@@ -28,7 +28,7 @@ def cancelled_lines(messages: DataFrame, database: str) -> DataFrame:
     lines = ORDER_LINE.pick(events, "line_id", *ORDER_LINE.columns)
     cancellations = CANCELLATION.pick(events, "order_id", "user_id", "commit_time")
     return lines.join(cancellations, "order_id").select(
-        *("line_id", "order_id", "user_id", "sku_id"),
+        "line_id", "order_id", "user_id", "sku_id",
         units().alias("sku_num"),
         line_amount().alias("amount"),
         F.col("commit_time").alias("cancel_time"),
@@ -45,8 +45,8 @@ def refund_requests(replay: Replay) -> DataFrame:
         .join(ORDER.pick(events, "order_id", *ORDER.columns), "order_id", "left")
         .join(reasons, "reason_code", "left")
         .select(
-            *("refund_id", "order_id", "user_id", "province_id"),
-            *("sku_id", "reason_code", "reason_name"),
+            "refund_id", "order_id", "user_id", "province_id",
+            "sku_id", "reason_code", "reason_name",
             read_as(F.col("refund_amount"), MONEY).alias("refund_amount"),
             F.col("commit_time").alias("refund_time"),
         )
@@ -61,7 +61,7 @@ def refund_payouts(messages: DataFrame, database: str) -> DataFrame:
         .join(REFUND.pick(events, "refund_id", "order_id", "sku_id"), "refund_id", "left")
         .join(ORDER.pick(events, "order_id", *ORDER.columns), "order_id", "left")
         .select(
-            *("payout_id", "refund_id", "order_id", "sku_id", "user_id", "province_id"),
+            "payout_id", "refund_id", "order_id", "sku_id", "user_id", "province_id",
             read_as(F.col("total_amount"), MONEY).alias("amount"),
             F.col("commit_time").alias("payout_time"),
         )
@@ -73,7 +73,7 @@ def comments(replay: Replay) -> DataFrame:
     extract = Extract(replay, [COMMENT], {DICTIONARY: ["name"]})
     return extract.look_up_as_of(extract.events, "appraise", DICTIONARY, "rating").select(
         F.col("row_id").alias("comment_id"),
-        *("seq", "user_id", "sku_id", "order_id", "appraise"),
+        "seq", "user_id", "sku_id", "order_id", "appraise",
         F.col("rating.name").alias("appraise_name"),
         "comment_txt",
         F.col("commit_time").alias("comment_time"),

@@ -106,8 +106,8 @@ class SplitTraffic(TopicConsumer):
             .read()
             .select(
                 F.lit(output.table).alias("output_name"),
-                *("topic_partition", "topic_offset", "element_no"),
-                *("mid", "uid", "page_id", "event_time"),
+                "topic_partition", "topic_offset", "element_no",
+                "mid", "uid", "page_id", "event_time",
                 F.col(output.fields[0]).alias("detail"),
             )
             for output in OUTPUTS

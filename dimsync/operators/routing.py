@@ -193,5 +193,5 @@ def _with_verdict(routed: DataFrame, reason: Column, *carried: str) -> DataFrame
         "seq",
         reason.alias("reason"),
         F.when(reason.isNotNull(), F.col("value")).alias("value"),
-        *("source_table", "op_type", "sink_table", "family", "row_key", "kept", *carried),
+        "source_table", "op_type", "sink_table", "family", "row_key", "kept", *carried,
     )

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +23,11 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="dimsync-")
-    if not context.getCheckpointDir():
+    folder = folder.rstrip("/")
+    in_use = context.getCheckpointDir()
+    if not in_use or urlparse(folder).path not in in_use:
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return folder
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:

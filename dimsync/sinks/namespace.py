@@ -109,7 +109,7 @@ class Namespace:
     def replace(
         self, table: str, rows: DataFrame, partition_column: str | None = None
     ) -> DataFrame:
-        """Make ``rows`` the whole content of a table, and read them back from it."""
+        """Make ``rows``, which must not come from it, a table's whole content; read it back."""
         stored = self.describe(table)
         if stored and (
             partition_column or stored.partition_column or stored.columns != _ddl(rows.schema)
@@ -124,7 +124,8 @@ class Namespace:
         """Replace the partitions with these values, even by nothing, and read the table back."""
         self.create_table(table, rows.schema, column)
         self.drop_partitions(table, column, set(map(str, values)) & set(self.partitions(table)))
-        return self._insert(table, rows, column, overwrite=False)
+        replacements = rows.where(rows[column].isin(*values))
+        return self._insert(table, replacements, column, overwrite=False)
 
     def partitions(self, table: str) -> list[str]:
         """The values of a table's partition column."""

@@ -50,7 +50,7 @@ class ChangeRates(StreamJob):
         delay = micros_between(commit_time, "arrived_at")
         is_late = delay.isNull() | (delay > micros(self._max_delay))
         return changes.where(F.col("source_table").isNotNull()).select(
-            *("seq", "arrived_at", "source_table", "op_type"),
+            "seq", "arrived_at", "source_table", "op_type",
             commit_time.alias("commit_time"),
             is_late.alias("is_late"),
             F.when(is_late, F.col("value")).alias("value"),

@@ -101,7 +101,8 @@ def test_replacing_partitions_leaves_the_others(spark, namespace):
         return namespace.replace_partitions("daily", frame, "day", replaced)
 
     replace([(day, "first") for day in days], days)
-    assert_rows(replace([(days[1], "again")], days[1:]), [(days[0], "first"), (days[1], "again")])
+    table = replace([(days[0], "unasked"), (days[1], "again")], days[1:])
+    assert_rows(table, [(days[0], "first"), (days[1], "again")])
 
 
 def test_replacing_a_table_may_change_its_columns(spark, namespace):
