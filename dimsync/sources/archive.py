@@ -13,8 +13,8 @@ class ParquetFeed:
     """A Parquet file, or a folder to which files are only ever added.
 
     By default it holds messages: JSON text in ``value``, a unique arrival number ``seq`` and the
-    receiver's clock ``arrived_at``. ``options`` go to the stream reader; ``maxBytesPerTrigger``
-    sets the size of a micro-batch.
+    receiver's clock ``arrived_at``. ``options`` go to the reader; ``maxBytesPerTrigger`` sets the
+    size of a micro-batch.
     """
 
     spark: SparkSession
@@ -24,7 +24,7 @@ class ParquetFeed:
 
     def history(self) -> DataFrame:
         """Everything archived so far."""
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        return self.spark.read.schema(self.schema).options(**self.options).parquet(self.path)
 
     def stream(self) -> DataFrame:
         """The archive from its beginning, followed by the files that arrive later."""

@@ -64,6 +64,16 @@ class DropResends(StreamJob):
     def result(self) -> DataFrame:
         return self.copies.rows().drop("digest")
 
+    def output_feed(self) -> ParquetFeed:
+        """The distinct changes, as the input of another job.
+
+        If batches come out of ``seq`` order, a change appears again when an earlier copy turns up.
+        """
+        if self.settings.compact_every is not None:
+            raise ValueError("compaction rewrites files; set compact_every=None to follow them")
+        path = f"{self.namespace.folder.location}/{self.namespace.path(self.output.name)}"
+        return ParquetFeed(self.spark, path, options={"recursiveFileLookup": "true"})
+
 
 class CellChangefeed(StreamJob):
     """Publish each real change to a dimension cell, with old and new value, to ``cell_changes``.

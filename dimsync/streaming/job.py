@@ -20,6 +20,7 @@ class JobSettings:
     """Where a job keeps its progress and its output, and which source ``database`` it follows.
 
     A job started again with the same ``name`` and ``checkpoint_folder`` resumes where it stopped.
+    Set ``compact_every`` to ``None`` if another stream follows the files that the job writes.
     """
 
     name: str
@@ -27,7 +28,7 @@ class JobSettings:
     namespace: Namespace
     database: str
     interval: str = "5 seconds"
-    compact_every: int = COMPACT_EVERY
+    compact_every: int | None = COMPACT_EVERY
 
 
 class StreamJob(ABC):
@@ -99,6 +100,7 @@ class StreamJob(ABC):
                     raise ValueError(f"{table} was written by a job with another checkpoint")
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
-        for tables in self._tables:
-            tables.compact_before(batch_id, self.settings.compact_every)
+        if self.settings.compact_every is not None:
+            for tables in self._tables:
+                tables.compact_before(batch_id, self.settings.compact_every)
         self.process(batch, batch_id)

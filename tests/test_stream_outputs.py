@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from dimsync.facts.first_events import Registrations
 from dimsync.facts.traffic import SplitTraffic
-from dimsync.queries.shop import CHANGE_TOPIC, LOG_TOPIC
+from dimsync.queries.shop import CHANGE_TOPIC, LOG_TOPIC, new_job
 from dimsync.sources.topics import EARLIEST, Subscription, decode_records
 from dimsync.streaming.consumer import LandTopic
 from dimsync.streaming.feeds import DropResends
 from dimsync.streaming.monitors import ChangeRates, FeedSilences
 from dimsync.streaming.rule_feeds import CaptureRules
+from dimsync.streaming.sync import DimensionSync
 from tests.model.monitoring import is_too_late
 from tests.model.shop import firsts, rules_after
 from tests.model.values import decode, parse
@@ -39,6 +40,20 @@ def test_each_distinct_change_is_written_once(site):
     assert_rows(job.output.entries().select("seq", "value"), [(c.seq, c.value) for c in originals])
 
 
+def test_the_sync_can_follow_the_feed_without_resends(spark, site):
+    shop, sync_settings = site.shop, new_job(spark, "downstream")
+    with pytest.raises(ValueError, match="compact_every"):
+        DropResends(site.settings(), shop.feed()).output_feed()
+    for instalment in site.instalments(2):
+        site.deliver(**instalment)
+        upstream = DropResends(site.settings(compact_every=None), shop.feed())
+        upstream.catch_up()
+        feeds = upstream.output_feed(), shop.feed("rule_log")
+        cells = DimensionSync(sync_settings, *feeds, shop.rules(), shop.initial_cells()).catch_up()
+    originals = firsts(site.model.changes, lambda change: change.value)
+    assert_rows(cells, site.model.sync(site.model.events, originals).tables.entries())
+
+
 def test_late_changes_go_to_the_side_output(site):
     job = run_in_instalments(site, ChangeRates, site.shop.feed())
     late = filter(is_too_late, site.model.table_changes)
