@@ -7,9 +7,17 @@ from pyspark.sql import functions as F
 
 from dimsync.llm.bpe import encode_texts
 from dimsync.llm.language import identify_language, train_language_model
+from dimsync.llm.license_examples import license_templates, starter_paragraphs
+from dimsync.llm.license_scan import scan_licenses, train_license_model
+from dimsync.llm.near_duplicates import similarity_classes
 from dimsync.llm.neighbours import top_inner_products
 from dimsync.llm.packing import pack_texts
+from dimsync.llm.pii import find_pii, train_pii_model
+from dimsync.llm.pii_examples import starter_texts
+from dimsync.llm.pii_spans import BASE_KINDS
 from dimsync.llm.quality import judge_quality
+from dimsync.llm.secret_examples import starter_findings
+from dimsync.llm.secret_scan import scan_secrets, train_secret_filter
 from dimsync.llm.token_files import read_token_files, write_token_files
 from dimsync.llm.tokenizing import tokenizer_file
 from dimsync.plans.staging import fresh_folder
@@ -39,6 +47,41 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every string that might be a credential, with the verdict of the starter forest."""
+    return scan_secrets(documents(spark, folder), train_secret_filter(starter_findings(spark)))
+
+
+def license_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every paragraph that states a licence, with its family and whether a template confirms it."""
+    model = train_license_model(starter_paragraphs(spark), license_templates())
+    return scan_licenses(documents(spark, folder), model)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's counts and digest of well-formed personal data, and all its spans."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(entries, ",")
+
+    found = find_pii(documents(spark, folder), train_pii_model(starter_texts(spark)))
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of near duplicates, and the number of documents similar to it."""
+    return similarity_classes(documents(spark, folder))
+
+
 def compression_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's word statistics, compression measures and verdict."""
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"

@@ -50,7 +50,7 @@ def noise(seed, words=120, alphabet=string.ascii_letters + string.digits + "+/")
 
 def docs_of(spark, texts, lang="aa"):
     """Documents numbered from 0, over a few partitions."""
-    rows = [(n, text, lang, "web", text and len(text) or 0) for n, text in enumerate(texts)]
+    rows = [(n, text, lang, "web", len(text or "")) for n, text in enumerate(texts)]
     return frame_of(spark, rows, DOCUMENTS).repartition(3)
 
 
