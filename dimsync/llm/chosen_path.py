@@ -28,6 +28,8 @@ from dimsync.plans.staging import materialize, materialize_pass
 _FIRST_DEPTH = 2
 # The first runs are planned for this depth. If they go deeper, more runs follow.
 _PLANNED_DEPTH = 5
+# No further run finds a pair whose signatures are too unlike, so this gets few of the misses.
+_SIGNATURE_MISSES = 0.01
 
 
 def candidate_links(
@@ -37,10 +39,9 @@ def candidate_links(
 
     ``sets`` has one row per ``set_id``, with its ``signature``. The deeper a run goes, the likelier
     it is to part a pair, so runs are repeated until the recall holds for the depth they reached.
-    Half of the permitted misses go to the splitting, and half to the comparison of signatures.
     """
-    permitted = (1 - recall) / 2
-    agreements = min_agreements(threshold, permitted)
+    permitted = (1 - recall) * (1 - _SIGNATURE_MISSES)
+    agreements = min_agreements(threshold, (1 - recall) * _SIGNATURE_MISSES)
     links, missed, runs_done, depth = [], 1.0, 0, _PLANNED_DEPTH
     while missed > permitted:
         runs = next(n for n in count(1) if missed * parting(threshold, depth) ** n <= permitted)
