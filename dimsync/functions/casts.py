@@ -4,13 +4,15 @@ Spark's own casts forgive too much for replicated data: they trim, take ``yes``
 ``2025`` for a date. These check the spelling first, and never depend on the session time zone.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "DECIMAL(16,2)"
 
 _WHOLE_NUMBER = r"[+-]?\d+"
-_NUMBER = r"[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d{1,4})?"
+_NUMBER = r"[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?"
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _SPELLINGS = {
     "TINYINT": _WHOLE_NUMBER,
@@ -36,8 +38,14 @@ def read_as(text: Column, sql_type: str) -> Column:
         return text
     if kind not in _SPELLINGS:
         raise ValueError(f"cannot read text as {sql_type}; use STRING or {', '.join(_SPELLINGS)}")
-    complete = F.concat(text, F.lit("Z")) if kind == "TIMESTAMP" else text
-    return F.when(text.rlike(rf"^(?:{_SPELLINGS[kind]})\z"), complete.try_cast(sql_type))
+    is_valid = text.rlike(rf"^(?:{_SPELLINGS[kind]})\z")
+    if kind == "TIMESTAMP":
+        text = F.concat(text, F.lit("Z"))
+    elif kind == "DECIMAL":
+        text = _with_tame_exponent(text)
+    elif kind in ("FLOAT", "DOUBLE"):
+        is_valid &= F.abs(text.try_cast(sql_type)) < math.inf
+    return F.when(is_valid, text.try_cast(sql_type))
 
 
 def from_epoch_seconds(seconds: Column) -> Column:
@@ -49,3 +57,16 @@ def from_epoch_millis(millis: Column) -> Column:
     """The time of a whole number of epoch milliseconds; null outside the years 1 to 9999."""
     in_range = millis.between(_FIRST_SECOND * 1000, _LAST_SECOND * 1000 + 999)
     return F.timestamp_millis(F.when(in_range, millis))
+
+
+def _with_tame_exponent(number: Column) -> Column:
+    """Pull an exponent back to where the number overflows or vanishes in any decimal type.
+
+    The result is the same, but the cast need not compute a power of ten with a billion digits.
+    """
+    mantissa = F.regexp_extract(number, "^[^eE]*", 0)
+    exponent = F.regexp_extract(number, "[eE](.*)", 1).try_cast("DOUBLE")
+    reach = F.when(mantissa.rlike("[1-9]"), F.length(mantissa) + 40).otherwise(0)
+    tamed = F.greatest(F.least(exponent, reach), -reach).cast("INT")
+    has_exponent = number.contains("e") | number.contains("E")
+    return F.when(has_exponent, F.concat_ws("e", mantissa, tamed)).otherwise(number)

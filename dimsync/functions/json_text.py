@@ -35,8 +35,7 @@ _NEEDS_SEAL = (
 _PARSER_OPTIONS = {
     "allowSingleQuotes": "true",
     "allowNonNumericNumbers": "false",
-    "maxNumLen": "100000",
-    "maxStringLen": str(2**31 - 1),
+    **dict.fromkeys(("maxNumLen", "maxStringLen", "maxNestingDepth"), str(2**31 - 1)),
 }
 
 

@@ -10,7 +10,8 @@ Rules are edited by people, so their history does not grow with the traffic they
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimsync.plans.staging import evaluate_once
+from dimsync.functions.json_text import members, parse_object, seal, text_of, texts_of
+from dimsync.plans.staging import evaluate_once, let
 
 # The columns of the rule table.
 RULE_COLUMNS = ("source_table", "sink_table", "sink_columns", "sink_family", "sink_row_key")
@@ -21,24 +22,30 @@ EVENT_SCHEMA = f"seq BIGINT, op STRING, {RULE_SCHEMA}"
 READ, CREATE, REMOVE = "r", "c", "d"
 
 
-def select_image(records: DataFrame, image_type: str) -> DataFrame:
+def select_image(records: DataFrame) -> DataFrame:
     """Replace a change-capture record in ``value`` by its ``op`` and the ``image`` that counts.
 
-    That is ``before`` for a delete and ``after`` for every other op.
+    That is ``before`` for a delete and ``after`` for every other op. It maps each column to its
+    text as written, and is null unless the record has an object there.
     """
-    schema = f"op STRING, before {image_type}, after {image_type}"
-    record = F.col("_record")
-    image = F.when(record["op"] == REMOVE, record["before"]).otherwise(record["after"])
+
+    def flatten(record: Column) -> Column:
+        chosen = F.when(record["op"] == REMOVE, record["before"]).otherwise(record["after"])
+        image = let(members(chosen), texts_of)
+        return F.struct(text_of(record["op"]).alias("op"), image.alias("image"))
+
+    parsed = parse_object(seal(F.col("value")), "op STRING, before STRING, after STRING")
     return (
-        records.withColumn("_record", evaluate_once(F.from_json("value", schema)))
-        .withColumns({"op": record["op"], "image": image})
+        records.withColumn("_record", evaluate_once(let(parsed, flatten)))
+        .withColumns({name: F.col("_record")[name] for name in ("op", "image")})
         .drop("_record", "value")
     )
 
 
 def parse_rule_log(rule_log: DataFrame) -> DataFrame:
     """Flatten every record of the rule feed, whether or not it is complete."""
-    return select_image(rule_log, f"STRUCT<{RULE_SCHEMA}>").select("seq", "op", "image.*")
+    rule = (F.col("image")[column].alias(column) for column in RULE_COLUMNS)
+    return select_image(rule_log).select("seq", "op", *rule)
 
 
 def is_complete() -> Column:

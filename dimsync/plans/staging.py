@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_PASSES_PER_TABLE = 6
+_PASSES_PER_MEASUREMENT = 6
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,13 +45,12 @@ def materialize_pass(rows: DataFrame, pass_no: int) -> DataFrame:
     """:func:`materialize` for the passes of a loop, counted from 1.
 
     A checkpoint keeps the planner's size estimate, which every self-join squares until the number
-    itself is too long to work with. So every few passes go through Parquet, whose size is known.
+    itself is too long to work with. So every few passes go through a cache, whose size is known.
     """
-    if pass_no % _PASSES_PER_TABLE:
+    if pass_no % _PASSES_PER_MEASUREMENT:
         return materialize(rows)
-    path = fresh_folder(rows.sparkSession, "pass")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    with precomputed(rows):
+        return materialize(rows.select("*"))
 
 
 @contextmanager

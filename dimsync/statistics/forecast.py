@@ -18,7 +18,6 @@ from dimsync.plans.staging import materialize
 
 HOURS_PER_DAY = 24
 
-_MIN_CALENDAR_DAYS = 7
 # A calendar effect counts only as far as it stands out by this many standard errors.
 _SIGNIFICANCE = 2.0
 
@@ -89,18 +88,20 @@ def daily_shapes(counts: DataFrame, days: int) -> DataFrame:
 def calendar_factors(day_totals: Mapping[int, int], future_days: Sequence[int]) -> list[float]:
     """How busy each future day should be against the mean past day. Days count from the epoch.
 
-    Fits a straight line and a weekend step to the daily totals of the whole feed.
+    Fits a straight line and a weekend step to the daily totals of the whole feed. A fit with no day
+    to spare says nothing about the noise, so none of its effects is trusted.
     """
-    if len(day_totals) < _MIN_CALENDAR_DAYS or not any(day_totals.values()):
+    if not any(day_totals.values()):
         return [1.0] * len(future_days)
     days, totals = np.array(sorted(day_totals.items()), dtype=float).T
     centre = _calendar_features(days).mean(axis=0)
     features, relative = _calendar_features(days) - centre, totals / totals.mean() - 1
     inverse = np.linalg.pinv(features.T @ features)
     effects = inverse @ features.T @ relative
-    noise = np.sum((relative - features @ effects) ** 2) / (len(days) - len(effects) - 1)
+    spare_days = len(days) - 1 - np.linalg.matrix_rank(features)
+    noise = np.sum((relative - features @ effects) ** 2) / max(spare_days, 1)
     doubt = _SIGNIFICANCE**2 * noise * np.diag(inverse) / np.maximum(effects**2, 1e-18)
-    trusted = effects * np.clip(1 - doubt, 0, 1)
+    trusted = effects * np.clip(1 - doubt, 0, 1) * (spare_days > 0)
     future = _calendar_features(np.array(future_days, dtype=float)) - centre
     return np.maximum(1 + future @ trusted, 0).tolist()
 

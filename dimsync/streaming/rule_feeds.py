@@ -68,6 +68,3 @@ class CaptureRules(StreamJob):
         """The records delivered so far, numbered in the order in which to take them."""
         numbered = number_rows(self._records.read(), ["seq", "source_table"], "record_no")
         return numbered.select("record_no", "seq", "op", *rules.RULE_COLUMNS)
-
-    def _snapshot_seq(self) -> int | None:
-        return self._position.read().first().seq

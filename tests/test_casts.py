@@ -32,6 +32,21 @@ def test_only_valid_spellings_are_read(spark, sql_type):
     assert_rows(texts.select("text", read_as(F.col("text"), sql_type)), expected.items())
 
 
+def test_any_exponent_is_read_if_the_value_fits(spark):
+    expected = {
+        "1e00002": 100,
+        "25E-000000000000000000001": Decimal("2.5"),
+        f"0.{'0' * 20_000}7e+20002": 70,
+        "0e99999999999999999999": 0,
+        "-1e-999999999": 0,
+        "1e00014": None,
+    }
+    texts = frame_of(spark, [(text,) for text in expected], "text STRING")
+    assert_rows(texts.select("text", read_as(F.col("text"), MONEY)), expected.items())
+    doubles = (read_as(F.lit(text), "DOUBLE") for text in ("1e00002", "1e99999"))
+    assert tuple(spark.range(1).select(*doubles).first()) == (100.0, None)
+
+
 def test_unknown_type_is_refused(spark):
     with pytest.raises(ValueError, match="cannot read text as BINARY"):
         read_as(F.col("text"), "BINARY")

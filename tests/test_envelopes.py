@@ -93,3 +93,12 @@ def test_table_filter_goes_by_the_parsed_name(spark):
     for table, seqs in {"user_info": [(0,), (1,)], "表/x": [(2,)]}.items():
         changes = envelopes.read_changes(messages_of(spark, texts), "shop", [table])
         assert_rows(changes.select("seq"), seqs)
+
+
+@pytest.mark.parametrize("parse", [envelopes.parse_envelopes, envelopes.parse_headers])
+def test_long_numbers_and_deep_nesting_are_no_reason_to_reject(spark, parse):
+    ids = ["7" * 100_001, f"0.{'3' * 200_000}", "[" * 1000 + "1.50" + "]" * 1000]
+    unread = "[" * 50_000 + "]" * 50_000
+    texts = [f'{{"extra":{unread},"data":{{"id":{each}}}}}' for each in ids]
+    parsed = parse(messages_of(spark, texts)).select("malformed", "row_id")
+    assert_rows(parsed, [(False, each) for each in ids])

@@ -5,14 +5,14 @@ import json
 import pytest
 
 from dimsync.operators.routing import RouterAsOf, read_ruled_changes
-from dimsync.operators.rules import live_events
+from dimsync.operators.rules import live_events, select_image
 from dimsync.queries import routing, sync
 from dimsync.queries.shop import DATABASE, Shop
 from tests.model import routing as expected_routing
 from tests.model import sync as expected_sync
 from tests.model.shop import Rule
-from tests.model.values import Number
-from tests.support.compare import assert_rows
+from tests.model.values import Number, compact
+from tests.support.compare import assert_rows, frame_of, rows_of
 from tests.support.tables import feed_rows, message, rule_record, write_shop
 
 USERS = Rule("user_info", "dim_user", "id,name", "info", "id")
@@ -38,6 +38,17 @@ def test_only_complete_records_are_events(spark, broken_shop):
     assert_rows(events.select("seq", "op", "source_table"), [(6, "c", "7"), (7, None, "user_info")])
 
 
+def test_the_image_that_counts_keeps_its_numbers_as_written(spark):
+    before = {"price": Number("10.50"), "sizes": [Number("1.0E2")]}
+    after = {"price": Number("12345678901234567.89"), "note": None}
+    texts = [compact({"op": op, "before": before, "after": after}) for op in "du"]
+    images = select_image(frame_of(spark, enumerate(texts), "seq BIGINT, value STRING"))
+    assert rows_of(images.orderBy("seq")) == [
+        (0, "d", [("price", "10.50"), ("sizes", "[1.0E2]")]),
+        (1, "u", [("price", "12345678901234567.89"), ("note", None)]),
+    ]
+
+
 def test_rule_queries_carry_on(spark, broken_shop):
     for query, expected in [
         (routing.current_rules, expected_routing.current_rules),

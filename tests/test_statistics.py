@@ -134,6 +134,13 @@ def test_calendar_follows_real_growth_but_not_noise():
     assert calendar_factors(noisy, [14, 15]) == [1.0, 1.0]
 
 
+def test_calendar_uses_the_same_model_on_few_days():
+    growing = {day: 1000 + 50 * day for day in range(4)}
+    assert math.isclose(calendar_factors(growing, [4])[0], 1200 / 1075)
+    for totals in ({}, {0: 5}, {0: 5, 1: 900}):
+        assert calendar_factors(totals, [7]) == [1.0]
+
+
 def test_planted_incidents_are_flagged_and_nothing_else(spark, tmp_path):
     incidents = {40: "deletes", 90: "volume", 130: "nulls", 200: "delayed"}
     chance, texts = random.Random(2), {}
