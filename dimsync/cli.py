@@ -4,6 +4,7 @@ from argparse import ArgumentParser
 from argparse import Namespace as Arguments
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,6 +70,7 @@ def build_parser() -> ArgumentParser:
     source.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
     source.add_argument("--archive", help="a Parquet archive of broker records")
     topic.add_argument("--topic", required=True)
+    topic.add_argument("--batch-records", type=int, help="how many Kafka records a batch takes")
     topic.add_argument("--group", help="the consumer group (default: the job name)")
     topic.add_argument("--start", type=_start, default=LATEST, help="latest, earliest or a time")
     events = topic.add_mutually_exclusive_group()
@@ -107,6 +109,7 @@ def _add_routing_options(parser: ArgumentParser) -> None:
     parser.add_argument("--database", required=True, help="the source database to follow")
     parser.add_argument("--rules", required=True, help="rules to preload: Parquet, or a JDBC URL")
     parser.add_argument("--rules-query", help="the SELECT that reads the rules over JDBC")
+    parser.add_argument("--jdbc-options", help="a file of KEY=VALUE lines, such as the password")
 
 
 def _add_stream_options(parser: ArgumentParser) -> None:
@@ -154,7 +157,10 @@ def _sync(arguments: Arguments) -> None:
 def _sync_topic(arguments: Arguments) -> None:
     """Stream a broker topic into the dimensions."""
     if arguments.kafka:
-        broker = KafkaBroker(arguments.kafka)
+        if arguments.batch_bytes:
+            raise SystemExit("Kafka batches are measured in records; use --batch-records")
+        size = arguments.batch_records
+        broker = KafkaBroker(arguments.kafka, {"maxOffsetsPerTrigger": str(size)} if size else {})
     else:
         broker = TopicArchive(_feed(arguments, arguments.archive, RECORD_SCHEMA))
     subscription = Subscription(arguments.topic, arguments.group or arguments.name, arguments.start)
@@ -182,7 +188,7 @@ def _bootstrap(arguments: Arguments) -> None:
 
 
 def _merge_daily(arguments: Arguments) -> None:
-    """Merge the finished days of an archived feed that were not merged before."""
+    """Merge the days of an archived feed that are new, or have grown since they were merged."""
     output, bookkeeping = _namespace(arguments), _namespace(arguments, "_merge_runs")
     job = DailyMerge(_rules(arguments), arguments.database, output, bookkeeping)
     until = arguments.until or datetime.now(timezone.utc).date()
@@ -196,7 +202,7 @@ def _show(arguments: Arguments) -> None:
     if arguments.sink is None:
         dimensions.inventory().orderBy("sink_table").show(len(dimensions.names()), truncate=False)
     elif dimensions.describe(arguments.sink):
-        cells = dimensions.cells([arguments.sink]).drop("seq")
+        cells = dimensions.namespace.read(arguments.sink)
         wanted = cells.where(cells.row_key == arguments.row_key) if arguments.row_key else cells
         wanted.show(_SHOWN_ROWS, truncate=_SHOWN_WIDTH)
     else:
@@ -223,7 +229,9 @@ def _rules(arguments: Arguments) -> DataFrame:
         return _feed(arguments, arguments.rules, RULE_SCHEMA).history()
     if not arguments.rules_query:
         raise SystemExit("--rules-query is needed to read the rules over JDBC")
-    return JdbcSource(_session(arguments), arguments.rules).rules(arguments.rules_query)
+    lines = Path(arguments.jdbc_options).read_text().splitlines() if arguments.jdbc_options else []
+    options = dict(_pair(line) for line in lines if line.strip() and not line.startswith("#"))
+    return JdbcSource(_session(arguments), arguments.rules, options).rules(arguments.rules_query)
 
 
 def _settings(arguments: Arguments) -> JobSettings:

@@ -1,97 +1,155 @@
 """Merge the feed into stored dimension tables day by day, and report what each day did."""
 
+from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimsync.dimensions.history import arrival_days
-from dimsync.functions.times import DAY, period_no, period_start, utc_day
-from dimsync.operators.cells import BY_CELL, CELL, ROW, settle, to_entries
+from dimsync.functions.times import DAY, day_start, period_no, utc_day
+from dimsync.operators.cells import BY_CELL, CELL, ROW, cells_of_rows, settle, to_entries
 from dimsync.operators.routing import read_writes
 from dimsync.plans.concurrent import run_all
-from dimsync.plans.small import collect_metadata
-from dimsync.plans.staging import materialize, no_rows
-from dimsync.sinks.dimensions import DimensionTables, sink_names
+from dimsync.plans.small import collect_metadata, local_rows
+from dimsync.plans.staging import materialize
+from dimsync.sinks.dimensions import CELL_SCHEMA, DimensionTables, sink_names
 from dimsync.sinks.namespace import Namespace
-from dimsync.sinks.tables import AppendTable
+from dimsync.sinks.tables import AppendTable, UpsertTable
 
-_REPORT_SCHEMA = (
+_REPORT = (
     "merge_day DATE, sink_table STRING, writes BIGINT, rows_added BIGINT, rows_removed BIGINT, "
     "rows_changed BIGINT, rows_total BIGINT"
 )
+_DAYS = "merge_day DATE, messages BIGINT, last_seq BIGINT, run_no BIGINT"
+_ENTRIES = f"{CELL_SCHEMA}, day_no BIGINT, seq BIGINT, writes BIGINT"
+
+
+class Arrivals(NamedTuple):
+    """What the feed holds of one day. A day is merged again if this changes."""
+
+    day: date
+    messages: int
+    last_seq: int
 
 
 class DailyMerge:
     """A scheduled job that brings the dimension tables in ``output`` up to date.
 
-    It takes UTC days of arrival in order, and each day's writes in ``seq`` order. Several pending
-    days are merged in one *run*, with the same outcome as one by one. A run records its days in
-    ``bookkeeping`` last of all, so one that was stopped is simply done again.
+    The outcome is that of taking UTC days of arrival in order, and each day's writes in ``seq``
+    order, whenever the days are delivered. Several pending days are merged in one *run*. A run
+    records its days in ``bookkeeping`` last of all, so one that was stopped is simply done again.
+
+    A run parses only its own days, and fetches only the stored rows that they write to. Each
+    cell's last entry per day is kept, from which a late day corrects the report of those after it.
+    After reloading the dimensions by other means, start with new ``bookkeeping``.
     """
 
     def __init__(self, rules: DataFrame, database: str, output: Namespace, bookkeeping: Namespace):
+        self._spark = output.spark
         self._rules = rules
         self._database = database
         self.dimensions = DimensionTables(output)
-        self._report = AppendTable(bookkeeping, "merge_report", _REPORT_SCHEMA)
-        self._finished = AppendTable(bookkeeping, "merged_days", "merge_day DATE, run_no BIGINT")
+        by_day_and_sink = ["merge_day", "sink_table"]
+        self._report = UpsertTable(bookkeeping, "merge_report", _REPORT, by_day_and_sink)
+        self._finished = UpsertTable(bookkeeping, "merged_days", _DAYS, ["merge_day"])
+        self._entries = AppendTable(bookkeeping, "daily_entries", _ENTRIES, _newest, ["row_key"])
+        self._inherited = AppendTable(bookkeeping, "inherited", "sink_table STRING, rows BIGINT")
 
     def merge_pending(
-        self, messages: DataFrame, until: date | None = None, days_per_run: int = 31
+        self,
+        messages: DataFrame,
+        until: date | None = None,
+        days_per_run: int = 31,
+        since: date | None = None,
     ) -> list[date]:
-        """Merge the days that are not finished yet, and return them.
+        """Merge the days that are new or have gained messages, and return them.
 
-        A finished day is never merged again, so pass as ``until`` the first day that is still
-        receiving messages.
+        ``since`` and ``until`` (exclusive) bound the days that are looked at, and reach the scan.
         """
-        if self._finished.is_unwritten():
+        if self._inherited.is_unwritten():
             # Only the very first start inherits what is stored. Later, it may be a stopped run's.
             self.dimensions.take_over()
-            self._finished.load(no_rows(messages.sparkSession, self._finished.schema))
-        finished = dict(collect_metadata(self._finished.read(), "days"))
-        closed = (day for day in arrival_days(messages) if until is None or day < until)
-        pending = [day for day in closed if day not in finished]
-        first_run_no = max(finished.values(), default=-1) + 1
+            rows = self.dimensions.cells().select(*ROW).distinct()
+            self._inherited.load(rows.groupBy("sink_table").agg(F.count("*").alias("rows")))
+        finished = collect_metadata(self._finished.rows(), "days")
+        arrivals = (
+            messages.where(_arrived_between(since, until))
+            .groupBy(utc_day("arrived_at"))
+            .agg(F.count("*"), F.max("seq"))
+        )
+        present = {Arrivals(*row) for row in collect_metadata(arrivals, "days")}
+        pending = sorted(present - {Arrivals(*row[:3]) for row in finished})
+        first_run_no = max((row.run_no for row in finished), default=-1) + 1
         for run_no, start in enumerate(range(0, len(pending), days_per_run), first_run_no):
-            days = pending[start : start + days_per_run]
-            self.merge_run(messages, days, run_no)
-            self.record_run(days, run_no)
-        return pending
+            run = pending[start : start + days_per_run]
+            self.merge_run(messages, [each.day for each in run], run_no)
+            self.record_run(run, run_no)
+        return [each.day for each in pending]
 
     def report(self) -> DataFrame:
         """One row for each finished day and each sink that it wrote to."""
-        (last_run_no,) = self._finished.read().agg(F.max("run_no")).first()
-        return self._report.read(before=0 if last_run_no is None else last_run_no + 1)
+        (last_run_no,) = self._finished.entries().agg(F.max("run_no")).first()
+        return self._report.rows(before=0 if last_run_no is None else last_run_no + 1)
 
     def merge_run(self, messages: DataFrame, days: list[date], run_no: int) -> None:
         """Merge some days, given in order, as the run with this number."""
-        for tables in (self.dimensions, self._report, self._finished):
+        for tables in (self.dimensions, self._report, self._entries, self._finished):
             tables.discard_from(run_no)
             tables.compact_before(run_no)
         self.dimensions.create_all(sink_names(self._rules))
-        stored = self.dimensions.cells(before=run_no)
-        entries = materialize(_daily_entries(self._writes_of(messages, days)))
-        ordered = entries.withColumn("seq", F.array(F.lit(run_no), "day_no", "seq"))
+        in_range = _arrived_between(days[0], days[-1] + DAY)
+        # The range adds nothing to the list of days, except that it reaches the Parquet scan.
+        of_days = messages.where(in_range & utc_day("arrived_at").isin(days))
+        entries = materialize(_daily_entries(read_writes(of_days, self._rules, self._database)))
+        report = self._report_from(days, entries, run_no)
         run_all(
-            messages.sparkSession,
-            lambda: self.dimensions.write(settle(ordered), run_no),
-            lambda: self._report.write(_daily_effects(stored, entries), run_no),
+            self._spark,
+            lambda: self.dimensions.write(settle(_in_merge_order(entries)), run_no),
+            lambda: self._entries.write(entries, run_no),
+            lambda: self._report.upsert(report, run_no),
         )
 
-    def record_run(self, days: list[date], run_no: int) -> None:
+    def record_run(self, days: Sequence[Arrivals], run_no: int) -> None:
         """Mark the days of a run as finished."""
-        one_row = self.dimensions.namespace.spark.range(1, numPartitions=1)
-        done = F.explode(F.lit(days)).alias("merge_day"), F.lit(run_no).alias("run_no")
-        self._finished.write(one_row.select(*done), run_no)
+        done = local_rows(self._spark, [(*each, run_no) for each in days], _DAYS)
+        self._finished.upsert(done.coalesce(1), run_no)
+
+    def _report_from(self, days: list[date], entries: DataFrame, run_no: int) -> DataFrame:
+        """The report of a run's days, and of the finished days that follow the first of them."""
+        stored = self.dimensions.entries(before=run_no)
+        if not self._finished.entries(run_no).where(F.col("merge_day") >= days[0]).isEmpty():
+            day = F.date_from_unix_date("day_no")
+            later = self._entries.read(run_no).where(F.col("day_no") > F.unix_date(F.lit(days[0])))
+            entries = materialize(entries.unionByName(later.where(~day.isin(days))))
+            earlier = _in_merge_order(self._entries.entries(run_no).where(day < days[0]))
+            stored = self.dimensions.entries(before=0).unionByName(earlier)
+        cells = cells_of_rows(stored, materialize(entries.select(*ROW).distinct()))
+        totals = self._report.rows(run_no).where(F.col("merge_day") < days[0])
+        last_total = F.max(F.struct("merge_day", "rows"))["rows"].alias("rows_before")
+        sizes = (
+            totals.withColumnRenamed("rows_total", "rows")
+            .unionByName(self._inherited.read(), allowMissingColumns=True)
+            .groupBy("sink_table")
+            .agg(last_total)
+        )
+        return _daily_effects(cells, entries, sizes)
 
-    def _writes_of(self, messages: DataFrame, days: list[date]) -> DataFrame:
-        since = period_start(F.unix_date(F.lit(days[0])), DAY)
-        until = period_start(F.unix_date(F.lit(days[-1])) + 1, DAY)
-        # The range adds nothing to the list of days, except that it reaches the Parquet scan.
-        in_range = (F.col("arrived_at") >= since) & (F.col("arrived_at") < until)
-        of_days = messages.where(in_range & utc_day("arrived_at").isin(days))
-        return read_writes(of_days, self._rules, self._database)
+
+def _arrived_between(since: date | None, until: date | None) -> Column:
+    has_begun = F.col("arrived_at") >= day_start(since) if since else F.lit(True)
+    return has_begun & (F.col("arrived_at") < day_start(until)) if until else has_begun
+
+
+def _in_merge_order(entries: DataFrame) -> DataFrame:
+    return entries.select(*CELL, "value", F.array("day_no", "seq").alias("seq"))
+
+
+def _newest(entries: DataFrame) -> DataFrame:
+    """A day that was merged again has only gained writes, so its largest entries are its last."""
+    last = F.max(F.struct("seq", "value", "writes")).alias("last")
+    newest = entries.groupBy(*BY_CELL, "day_no").agg(last)
+    return newest.select(*CELL, "last.value", "day_no", "last.seq", "last.writes")
 
 
 def _daily_entries(writes: DataFrame) -> DataFrame:
@@ -107,14 +165,18 @@ def _daily_entries(writes: DataFrame) -> DataFrame:
     )
 
 
-def _daily_effects(cells: DataFrame, entries: DataFrame) -> DataFrame:
-    """Compare each sink before and after every ``day_no`` on which it was written to."""
+def _daily_effects(cells: DataFrame, entries: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Compare each sink before and after every ``day_no`` on which it was written to.
+
+    ``cells`` holds the written rows as they were at first, and ``sizes`` each sink's rows then.
+    """
     was, stays = F.col("size_before") > 0, F.col("size") > 0
     differs = F.col("is_altered") | (F.col("size") != F.col("size_before"))
-    # The stored cells count as added on a null day, which starts the running total.
+    # The stored cells count as written on a null day.
     timeline = entries.unionByName(cells.drop("seq"), allowMissingColumns=True)
     effects = (
         _rows_by_day(settle(timeline.repartition(*ROW), within=["day_no"]))
+        .where(F.col("day_no").isNotNull())
         .groupBy("day_no", "sink_table")
         .agg(
             F.count_if(~was & stays).alias("rows_added"),
@@ -126,7 +188,8 @@ def _daily_effects(cells: DataFrame, entries: DataFrame) -> DataFrame:
     total = F.sum(F.col("rows_added") - F.col("rows_removed")).over(days_so_far)
     write_counts = entries.groupBy("day_no", "sink_table").agg(F.sum("writes").alias("writes"))
     return (
-        effects.withColumn("rows_total", total)
+        effects.join(sizes, "sink_table", "left")
+        .withColumn("rows_total", F.coalesce("rows_before", F.lit(0)) + total)
         .join(write_counts, ["day_no", "sink_table"])
         .withColumn("merge_day", F.date_from_unix_date("day_no"))
     )

@@ -1,18 +1,15 @@
-"""Dimensions over time: dated versions, daily snapshots and differences between moments."""
+"""Dimensions over time: dated versions and differences between moments."""
 
-from collections.abc import Mapping, Sequence
-from datetime import date, datetime
+from collections.abc import Sequence
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimsync.dimensions.replay import Replay
-from dimsync.functions.casts import read_as
-from dimsync.functions.times import utc_day
-from dimsync.operators.cells import CELL, ROW, differing_cells
+from dimsync.operators.cells import CELL, differing_cells
 from dimsync.operators.rows import BEFORE, RowTracker
 from dimsync.plans.ordered import following, preceding, scan_in_order
-from dimsync.plans.small import collect_metadata
 
 
 def row_versions(replay: Replay, sink: str, tracked: Sequence[str]) -> DataFrame:
@@ -53,41 +50,6 @@ def row_versions(replay: Replay, sink: str, tracked: Sequence[str]) -> DataFrame
     )
 
 
-def arrival_days(messages: DataFrame) -> list[date]:
-    """The UTC days on which any message arrived, in order."""
-    days = messages.select(utc_day("arrived_at")).distinct()
-    return sorted(day for (day,) in collect_metadata(days, "days"))
-
-
-def daily_snapshots(
-    replay: Replay, sink: str, column_types: Mapping[str, str], days: Sequence[date]
-) -> DataFrame:
-    """All rows of a sink as they were at the end of each of ``days``.
-
-    Writes are reduced to one set of marks per row and day before anything is ordered, so the work
-    for a row is bounded by the calendar and not by how often it was written.
-    """
-    replay, tracker = replay.only(sink), RowTracker(list(column_types))
-    writes = tracker.of_writes(replay.writes().withColumn("since", utc_day("arrived_at")), "since")
-    marks = writes.unionByName(tracker.of_cells(replay.initial_cells), allowMissingColumns=True)
-    timeline = Window.partitionBy(*ROW).orderBy("since")
-    closing = {mark: F.max(mark).over(timeline) for mark in tracker.marks}
-
-    def is_covered(day: Column) -> Column:
-        has_begun = F.col("since").isNull() | (day >= F.col("since"))
-        return has_begun & (F.col("until").isNull() | (day < F.col("until")))
-
-    calendar = F.lit(list(days)).cast("ARRAY<DATE>")
-    typed = [read_as(tracker.value(name), kind).alias(name) for name, kind in column_types.items()]
-    return (
-        tracker.combine(marks, "since")
-        .withColumns({**closing, "until": F.lead("since").over(timeline)})
-        .where(tracker.exists())
-        .select(F.filter(calendar, is_covered).alias("snapshot_day"), "row_key", *typed)
-        .withColumn("snapshot_day", F.explode("snapshot_day"))
-    )
-
-
 def difference(replay: Replay, earlier: datetime, later: datetime) -> DataFrame:
     """The cells ``added``, ``removed`` or ``changed`` between two moments of arrival."""
 

@@ -10,9 +10,10 @@ from dimsync.functions.casts import read_as
 from dimsync.functions.times import utc_day
 from dimsync.operators.cells import cells_of_rows
 from dimsync.operators.rows import RowTracker, pivot_cells
+from dimsync.plans.pruning import among_keys_of, within_range_of
 from dimsync.plans.staging import cached
 from dimsync.sinks.dimensions import DimensionTables
-from dimsync.sinks.tables import WEIGHT, RevisableTable, UpsertTable, within_range_of
+from dimsync.sinks.tables import WEIGHT, RevisableTable, UpsertTable
 from dimsync.sources.archive import ParquetFeed
 from dimsync.streaming.first_seen import first_seen, record_first_seen
 from dimsync.streaming.job import JobSettings, StreamJob
@@ -44,7 +45,8 @@ class BrandRevenue(StreamJob):
         self._feed = feed
         self._dimensions = dimensions
         self._lines = self.owns(RevisableTable(self.state, "lines", _LINES, ["order_id"]))
-        self._totals = self.owns(UpsertTable(self.namespace, "dws_brand_revenue", _TOTALS, _GROUP))
+        totals = UpsertTable(self.namespace, "dws_brand_revenue", _TOTALS, _GROUP, "line_count > 0")
+        self._totals = self.owns(totals)
 
     def stream(self) -> DataFrame:
         lines = occurrences(self._feed.stream(), self.database, ORDER_LINE).select(
@@ -78,7 +80,7 @@ class BrandRevenue(StreamJob):
         self._totals.upsert(totals, batch_id)
 
     def result(self) -> DataFrame:
-        return self._totals.rows().where(F.col("line_count") > 0)
+        return self._totals.rows()
 
     def _look_up(self, sink: str, lines: DataFrame, key: str, **columns: str) -> DataFrame:
         """Some columns of those rows of a sink that the lines point to through ``key``."""
@@ -92,7 +94,7 @@ class BrandRevenue(StreamJob):
         weight = F.col(WEIGHT)
         earlier = (
             self._lines.entries(before=batch_id)
-            .where(within_range_of(new, "order_id"))
+            .where(among_keys_of(new, "order_id"))
             .join(new.select("order_id").distinct(), "order_id", "left_semi")
             .select(*_GROUP, "order_id", weight.alias("lines_before"))
         )

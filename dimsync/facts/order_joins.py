@@ -10,7 +10,8 @@ from dimsync.facts import events
 from dimsync.facts.events import EVENT_KEY, ORDER, ORDER_LINE, PAYMENT, Event
 from dimsync.functions.casts import MONEY, read_as
 from dimsync.functions.times import DAY, micros
-from dimsync.sinks.tables import WEIGHT, RevisableTable, net_weights, within_range_of
+from dimsync.plans.pruning import among_keys_of, within_range_of
+from dimsync.sinks.tables import WEIGHT, RevisableTable, net_weights
 from dimsync.sources.archive import ParquetFeed
 from dimsync.streaming.first_seen import first_seen, record_first_seen
 from dimsync.streaming.job import JobSettings, StreamJob
@@ -28,7 +29,6 @@ class OrderLineJoin(StreamJob):
     partner: Event
     table: str
     schema: str
-    waiting_sorted_by: str
 
     def __init__(self, settings: JobSettings, feed: ParquetFeed):
         super().__init__(settings)
@@ -36,13 +36,13 @@ class OrderLineJoin(StreamJob):
         texts = (*EVENT_KEY, *events.event_columns(ORDER_LINE, self.partner))
         schema = ", ".join(f"{column} STRING" for column in texts)
         schema += ", seq BIGINT, arrived_micros BIGINT, commit_time TIMESTAMP"
-        waiting = RevisableTable(self.state, "waiting", schema, [self.waiting_sorted_by])
+        waiting = RevisableTable(self.state, "waiting", schema, ["order_id"])
         facts = RevisableTable(self.namespace, self.table, self.schema, ["order_id"])
         self._waiting, self.facts = self.owns(waiting), self.owns(facts)
 
-    @abstractmethod
     def could_match(self, new: DataFrame) -> Column:
         """A filter, fit for pruning files, that passes all possible matches of the new events."""
+        return among_keys_of(new, "order_id")
 
     @abstractmethod
     def to_facts(self, pairs: DataFrame) -> DataFrame:
@@ -87,10 +87,6 @@ class OrderDetails(OrderLineJoin):
         "line_id STRING, order_id STRING, user_id STRING, province_id STRING, sku_id STRING, "
         f"sku_num INT, order_price {MONEY}, amount DECIMAL(27,2), create_time TIMESTAMP"
     )
-    waiting_sorted_by = "order_id"
-
-    def could_match(self, new: DataFrame) -> Column:
-        return within_range_of(new, "order_id")
 
     def to_facts(self, pairs: DataFrame) -> DataFrame:
         return pairs.withColumns(
@@ -113,14 +109,14 @@ class PaidLines(OrderLineJoin):
         "payment_id STRING, line_id STRING, order_id STRING, sku_id STRING, payment_type STRING, "
         "amount DECIMAL(27,2), pay_time TIMESTAMP"
     )
-    waiting_sorted_by = "arrived_micros"
 
     def __init__(self, settings: JobSettings, feed: ParquetFeed, max_wait: timedelta = DAY):
         super().__init__(settings, feed)
         self._max_wait = micros(max_wait)
 
     def could_match(self, new: DataFrame) -> Column:
-        return within_range_of(new, "arrived_micros", margin=self._max_wait)
+        in_time = within_range_of(new, "arrived_micros", margin=self._max_wait)
+        return super().could_match(new) & in_time
 
     def to_facts(self, pairs: DataFrame) -> DataFrame:
         wait = F.abs(F.col("arrived_micros") - F.col("partner.arrived_micros"))

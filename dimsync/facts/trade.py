@@ -21,6 +21,8 @@ from dimsync.facts.extract import Extract
 from dimsync.functions.casts import MONEY, read_as
 from dimsync.plans.staging import materialize
 
+CANCELLED_LINES, REFUND_PAYOUTS = "dwd_trade_order_cancel", "dwd_trade_refund_payment_success"
+
 
 def cancelled_lines(messages: DataFrame, database: str) -> DataFrame:
     """The lines of every order whose status turned to cancelled."""

@@ -59,7 +59,7 @@ OUTPUTS = (
 
 
 def parse_logs(records: DataFrame) -> DataFrame:
-    """Parse each record into ``log`` and its context. Only ``malformed`` ones keep ``value``."""
+    """Parse each record into ``log`` and its context. Some are ``malformed``."""
     names = ("common", "ts", *(output.member for output in OUTPUTS))
     schema = ", ".join(f"`{name}` STRING" for name in names)
     parsed = json_text.parse_object(json_text.seal(decode_utf8(F.col("value"))), schema)
@@ -71,7 +71,6 @@ def parse_logs(records: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "malformed": json_text.is_invalid(log),
-                "value": F.when(json_text.is_invalid(log), F.col("value")),
                 **{name: text_of(common[name]) for name in ("mid", "uid", "channel")},
                 "page_id": text_of(page["page_id"]),
                 "event_time": from_epoch_millis(read_as(text_of(log["ts"]), "BIGINT")),
@@ -93,7 +92,8 @@ class SplitTraffic(TopicConsumer):
         }
 
     def deliver(self, records: DataFrame, batch_id: int) -> None:
-        with precomputed(parse_logs(records)) as logs:
+        rejected_value = F.when(F.col("malformed"), F.col("value"))
+        with precomputed(parse_logs(records).withColumn("value", rejected_value)) as logs:
             readable = logs.where(~F.col("malformed"))
             writes = [(self.tables[output.table], output.rows(readable)) for output in OUTPUTS]
             writes.append((self.quarantine, logs.where("malformed")))

@@ -1,6 +1,6 @@
 """UTC calendar arithmetic that gives the same answer under every session time zone."""
 
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,6 +33,11 @@ def period_start(number: Column, length: timedelta) -> Column:
     return F.timestamp_micros(number.cast("BIGINT") * micros(length))
 
 
+def day_start(day: date) -> Column:
+    """The time at which a UTC date begins."""
+    return period_start(F.unix_date(F.lit(day)), DAY)
+
+
 def utc_day(time: Column | str) -> Column:
     """The UTC date of a timestamp."""
     return F.date_from_unix_date(period_no(time, DAY))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimsync.operators.envelopes import DELETE
+from dimsync.plans.pruning import among_keys_of
 from dimsync.plans.small import broadcast_if_small
 
 ROW = ("sink_table", "row_key")
@@ -81,9 +82,10 @@ def settle(entries: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
 
 def cells_of_rows(entries: DataFrame, rows: DataFrame) -> DataFrame:
-    """The cells of a few rows, given by sink and key, without shuffling all stored entries."""
+    """The cells of some rows, given by sink and key, without reading all stored entries."""
     wanted = broadcast_if_small(rows.select(*ROW))
-    return without_markers(settle(entries.join(wanted, list(ROW), "left_semi")))
+    nearby = entries.where(among_keys_of(rows, "row_key"))
+    return without_markers(settle(nearby.join(wanted, list(ROW), "left_semi")))
 
 
 def compact_writes(writes: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ Parsing and filtering work on batch and streaming DataFrames, and pass other col
 
 import re
 from collections.abc import Callable, Sequence
-from functools import cache
+from functools import cache, lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,6 +60,16 @@ def parse_headers(messages: DataFrame, members: Sequence[str] = ()) -> DataFrame
     return parse_envelopes(messages, members, exact_only=())
 
 
+def parse_for_tables(messages: DataFrame, tables: Sequence[str] | None) -> DataFrame:
+    """:func:`parse_envelopes` for callers that read only these tables, or with ``None`` all.
+
+    Other messages are still told from malformed ones, but their decimals may be respelled.
+    """
+    if tables is None:
+        return parse_envelopes(messages)
+    return _with_fields(messages, _envelope_for(tuple(tables)))
+
+
 def parse_kinds(messages: DataFrame) -> DataFrame:
     """:func:`parse_envelopes` with the values of ``data`` left sealed for ``json_text.kind_of``."""
     sealed = json_text.seal_with_kinds(F.col("value"))
@@ -170,6 +180,13 @@ def _envelope(members: tuple[str, ...], exact_only: tuple[str, ...] | None) -> C
     return let(parse_object(F.col("value"), _schema(members)), unless_doubtful)
 
 
+@lru_cache(maxsize=16)
+def _envelope_for(tables: tuple[str, ...]) -> Column:
+    text = F.col("value")
+    sealed = F.when(may_have("table", tables), json_text.seal(text)).otherwise(text)
+    return _read_sealed(sealed, (), texts_of)
+
+
 def _read_sealed(sealed: Column, members: Sequence[str], image: Conversion) -> Column:
     parsed = parse_object(sealed, _schema(members))
     return let(parsed, lambda envelope: _fields(envelope, members, text_of, image))

@@ -7,6 +7,8 @@ rules count as ``r`` events with a null ``seq``, ahead of all others.
 Rules are edited by people, so their history does not grow with the traffic they route.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -151,6 +153,25 @@ def table_states(events: DataFrame) -> DataFrame:
     )
 
 
+def disturbed_sinks(events: DataFrame, seqs: Sequence[int]) -> DataFrame:
+    """Each ``sink_table`` whose writes depend on the events with these seqs, and ``from_seq`` on.
+
+    That is an event's own sink and the one that its source table fed before, unless the event only
+    reads again a rule that is in force on a standing table.
+    """
+    rule = F.struct(*RULE_COLUMNS)
+    history = Window.partitionBy("source_table").orderBy("seq")
+    return (
+        _table_turns(events)
+        .withColumn("replaced", F.lag(F.when(~removes_rule(), rule)).over(history))
+        .where(F.col("seq").isin(*seqs))
+        .where(drops_table() | F.col("creates") | ~F.col("replaced").eqNullSafe(rule))
+        .select("seq", F.explode(F.array_compact(F.array("sink_table", "replaced.sink_table"))))
+        .groupBy(F.col("col").alias("sink_table"))
+        .agg(F.min("seq").alias("from_seq"))
+    )
+
+
 def _sink_history():
     return Window.partitionBy("sink_table").orderBy("seq", "source_table")
 

@@ -1,7 +1,12 @@
 """The ways in which rows may leave the executors, each behind a check of their size."""
 
-from pyspark.sql import DataFrame, Row
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 MAX_METADATA_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 << 20
@@ -35,3 +40,10 @@ def collect_metadata(rows: DataFrame, what: str, max_rows: int = MAX_METADATA_RO
     if len(head) > max_rows:
         raise ValueError(f"more than {max_rows} {what}")
     return head
+
+
+def local_rows(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
+    """Hand such a list back to Spark. Going through Arrow spares starting Python workers."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)

@@ -3,13 +3,17 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dimsync.dimensions import categories, history, views
 from dimsync.dimensions.names import ARTICLES, USERS
+from dimsync.dimensions.snapshots import DailySnapshots
+from dimsync.facts.events import COMMENT, first_occurrences
 from dimsync.functions.casts import MONEY
 from dimsync.functions.times import utc
-from dimsync.operators.cells import CELL_COLUMNS
-from dimsync.queries.shop import Shop, new_namespace
+from dimsync.operators.cells import CELL_COLUMNS, ROW
+from dimsync.queries.shop import DATABASE, Shop, new_namespace
+from dimsync.sinks.dimensions import DimensionTables, sink_names
 
 USER_COLUMNS = {
     "login_name": "STRING",
@@ -69,12 +73,18 @@ def user_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def sku_daily_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Publish a full end-of-day copy of the articles for every day, one partition each."""
-    replay = Shop(spark, folder).replay()
-    days = history.arrival_days(replay.messages)
-    snapshots = history.daily_snapshots(replay, ARTICLES, SNAPSHOT_COLUMNS, days)
-    return new_namespace(spark, "published").replace_partitions(
-        "dim_sku_daily", snapshots.withColumnRenamed("row_key", "sku_id"), "snapshot_day", days
-    )
+    output = new_namespace(spark, "published")
+    snapshots = DailySnapshots(output, "dim_sku_daily", ARTICLES, "sku_id", SNAPSHOT_COLUMNS)
+    return snapshots.publish(Shop(spark, folder).replay())
+
+
+def lookup_dimension_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the dimensions, and fetch by key the author and the article of every comment."""
+    shop, dimensions = Shop(spark, folder), DimensionTables(new_namespace(spark, "dimensions"))
+    dimensions.load(shop.replay().cells(), sink_names(shop.initial_cells(), shop.rules()))
+    comments = first_occurrences(shop.messages(), DATABASE, COMMENT)
+    keys = F.create_map(F.lit(USERS), "user_id", F.lit(ARTICLES), "sku_id")
+    return dimensions.look_up(comments.select(F.explode(keys).alias(*ROW)))
 
 
 def category_paths(spark: SparkSession, folder: str) -> DataFrame:

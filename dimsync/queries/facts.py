@@ -1,12 +1,14 @@
-"""Build the fact tables of the detail layer."""
+"""Build the fact tables of the detail layer, and the daily summaries above them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dimsync.dimensions.names import ARTICLES, BRANDS
 from dimsync.facts import trade
 from dimsync.facts.brand_revenue import BrandRevenue
+from dimsync.facts.channel_summary import ChannelSummary
 from dimsync.facts.first_events import CartAdds, Registrations
 from dimsync.facts.order_joins import OrderDetails, PaidLines
+from dimsync.facts.province_summary import build_province_summary
 from dimsync.facts.traffic import SplitTraffic
 from dimsync.queries.shop import DATABASE, LOG_TOPIC, Shop, new_job, new_namespace
 from dimsync.sinks.dimensions import DimensionTables
@@ -43,7 +45,7 @@ def trade_order_payment_success(spark: SparkSession, folder: str) -> DataFrame:
 def trade_order_cancel(spark: SparkSession, folder: str) -> DataFrame:
     """Store the lines of every cancelled order."""
     lines = trade.cancelled_lines(Shop(spark, folder).messages(), DATABASE)
-    return new_namespace(spark, "facts").replace("dwd_trade_order_cancel", lines)
+    return new_namespace(spark, "facts").replace(trade.CANCELLED_LINES, lines)
 
 
 def trade_order_refund(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +57,7 @@ def trade_order_refund(spark: SparkSession, folder: str) -> DataFrame:
 def trade_refund_payment_success(spark: SparkSession, folder: str) -> DataFrame:
     """Store paid-out refunds, traced back to the order and its buyer."""
     payouts = trade.refund_payouts(Shop(spark, folder).messages(), DATABASE)
-    return new_namespace(spark, "facts").replace("dwd_trade_refund_payment_success", payouts)
+    return new_namespace(spark, "facts").replace(trade.REFUND_PAYOUTS, payouts)
 
 
 def interaction_comment_info(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,3 +76,16 @@ def stream_brand_revenue(spark: SparkSession, folder: str) -> DataFrame:
     shop, dimensions = Shop(spark, folder), DimensionTables(new_namespace(spark, "dimensions"))
     dimensions.load(shop.replay().only(ARTICLES, BRANDS).cells(), [ARTICLES, BRANDS])
     return BrandRevenue(new_job(spark, "brand_revenue"), shop.feed(), dimensions).catch_up()
+
+
+def trade_province_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Go from the feed, through dimension and fact tables, to daily trade totals per province."""
+    shop, settings = Shop(spark, folder), new_job(spark, "warehouse")
+    return build_province_summary(settings, shop.feed(), shop.rules(), shop.initial_cells())
+
+
+def traffic_channel_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the app log into daily starts, page views, errors and visitors per channel."""
+    settings = new_job(spark, "traffic")
+    subscription = Subscription(LOG_TOPIC, settings.name, start=EARLIEST)
+    return ChannelSummary(settings, Shop(spark, folder).broker(), subscription).catch_up()

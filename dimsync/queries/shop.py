@@ -12,6 +12,7 @@ from dimsync.sinks.namespace import Namespace
 from dimsync.sources.archive import MESSAGE_SCHEMA, ParquetFeed
 from dimsync.sources.topics import RECORD_SCHEMA, TopicArchive
 from dimsync.streaming.job import JobSettings
+from dimsync.streaming.polled import POLLED_MESSAGE_SCHEMA, POLLED_RULE_SCHEMA
 
 DATABASE = "shop"
 # The topics that carry database changes and app logs.
@@ -24,6 +25,8 @@ SCHEMAS = {
     "fact_rules": f"{RULE_SCHEMA}, source_type STRING, sink_type STRING",
     "dim_cells": CELL_SCHEMA,
     "topic_records": RECORD_SCHEMA,
+    "outlet_log": POLLED_MESSAGE_SCHEMA,
+    "outlet_rules": POLLED_RULE_SCHEMA,
     "user_info": (
         "id BIGINT, login_name STRING, name STRING, nick_name STRING, phone_num STRING, "
         "email STRING, user_level INT, birthday DATE, gender STRING, province_id BIGINT, "

@@ -13,6 +13,7 @@ from dimsync.queries.shop import CHANGE_TOPIC, DATABASE, Shop, new_job, new_name
 from dimsync.sinks.dimensions import DimensionTables, sink_names, with_plain_seq
 from dimsync.sources.archive import ParquetFeed
 from dimsync.sources.topics import EARLIEST, Subscription
+from dimsync.streaming.polled import PolledSync
 from dimsync.streaming.sync import DimensionSync, TopicSync
 
 
@@ -35,6 +36,13 @@ def sync_unordered_feeds(spark: SparkSession, folder: str) -> DataFrame:
     return _sync_topic(shop, shop.feed("rule_log"))
 
 
+def serve_dimension_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Sync the outlet's feeds poll by poll, and report what a SQL client sees after each."""
+    shop = Shop(spark, folder)
+    feeds = shop.feed("outlet_log"), shop.feed("outlet_rules")
+    return PolledSync(new_job(spark, "dimensions"), *feeds, shop.rules()).catch_up()
+
+
 def backfill_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild all dimension tables from the archived feed under today's rules."""
     shop = Shop(spark, folder)

@@ -2,8 +2,9 @@
 
 Parquet has no ``MERGE``, and rewriting a large table for every small batch is too slow. Instead
 each batch overwrites a partition of its own, which costs only the size of the batch and makes
-repeating it harmless. Readers fold the partitions together. Every so often the writer folds the
-recent partitions into one, so their number grows only with the logarithm of the batch count.
+repeating it harmless. A view under the table's name folds the partitions together. Every so often
+the writer folds the recent partitions into one, so their number grows only with the logarithm of
+the batch count.
 
 A table must have one writer at a time.
 """
@@ -18,14 +19,29 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from dimsync.plans.concurrent import for_each
 from dimsync.plans.staging import no_rows
-from dimsync.sinks.namespace import TABLE_COLUMN, Namespace, TableDefinition, identifier
+from dimsync.sinks.namespace import (
+    STORED_ROWS,
+    TABLE_COLUMN,
+    Namespace,
+    TableDefinition,
+    backquote,
+    identifier,
+)
 
 SPAN_COLUMN = "batches"
 COMPACT_EVERY = 16
 
+# A filter on the sort columns reads whole Parquet pages, so sorted tables keep those short.
+_ROWS_PER_SORTED_PAGE = 1000
+
 Fold = Callable[[DataFrame], DataFrame]
 
 
+def column_list(names: Iterable[str]) -> str:
+    """Column names as a SQL list."""
+    return ", ".join(map(backquote, names))
+
+
 class Span(NamedTuple):
     """The batches, both ends included, whose output one partition holds.
 
@@ -66,16 +82,28 @@ class SinkTables:
 
     ``kind`` tells them from the namespace's other tables. ``fold`` reduces rows of several
     batches to the rows that count; it must give the same result however they are grouped.
+    ``view`` does the same for SQL clients, as a query over ``STORED_ROWS``.
+
+    Every file is sorted by ``sort_by``, and loads and compactions give each file a range of its
+    own. A filter on these columns therefore skips most files, and most pages of the others.
     """
 
     def __init__(
-        self, namespace: Namespace, kind: str, schema: StructType | str, fold: Fold | None = None
+        self,
+        namespace: Namespace,
+        kind: str,
+        schema: StructType | str,
+        fold: Fold | None = None,
+        sort_by: Sequence[str] = (),
+        view: str | None = None,
     ):
         self.namespace = namespace
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._spark = namespace.spark
         self._kind = kind
         self._fold = fold
+        self._sort_by = sort_by
+        self._view = view or f"SELECT {column_list(self.schema.names)} FROM {STORED_ROWS}"
 
     def names(self) -> list[str]:
         """The tables that exist."""
@@ -94,15 +122,17 @@ class SinkTables:
         if not self.describe(table):
             schema = StructType([*self.schema, StructField(SPAN_COLUMN, StringType())])
             properties = {**(properties or {}), "kind": self._kind}
-            self.namespace.create_table(table, schema, SPAN_COLUMN, properties)
+            self.namespace.create_table(table, schema, SPAN_COLUMN, properties, self._view)
 
     def create_all(self, tables: Iterable[str]) -> None:
         """Create those of the tables that do not exist."""
         for_each(self._spark, self.create, set(tables))
 
-    def write(self, rows: DataFrame, batch: int | Span) -> None:
-        """Store a batch's folded output, in place of whatever was stored for that batch."""
-        self._store(rows, Span.of(batch), self.names())
+    def write(
+        self, rows: DataFrame, batch: int | Span, tables: Sequence[str] | None = None
+    ) -> None:
+        """Store a batch's folded output, in place of what all or some tables hold of that batch."""
+        self._store(rows, Span.of(batch), self.names() if tables is None else tables)
 
     def load(self, rows: DataFrame, tables: Iterable[str] | None = None) -> None:
         """Replace the content of some or all tables. The old stays readable until that is done."""
@@ -110,7 +140,7 @@ class SinkTables:
         self.create_all(tables)
         # Counting down from the clock makes each load supersede the ones before it.
         span = Span(-(time.time_ns() // 1000), -1)
-        self._write_files(rows, span, tables)
+        self._write_files(self._lay_out(rows) if self._sort_by else rows, span, tables)
         self._publish(span, tables, is_obsolete=lambda stored: stored != span)
 
     def compact_before(self, batch: int, every: int = COMPACT_EVERY) -> None:
@@ -180,8 +210,11 @@ class SinkTables:
         return F.when(name.isin(tables), F.coalesce(*renamed, name)).otherwise(unknown)
 
     def _lay_out(self, rows: DataFrame) -> DataFrame:
-        """Arrange compacted rows into files."""
-        return rows.hint("rebalance", "sink_table")
+        """Arrange loaded or compacted rows into files."""
+        by_table = ["sink_table"] if "sink_table" in self.schema.names else []
+        if self._sort_by:
+            return rows.repartitionByRange(*by_table, *self._sort_by)
+        return rows.hint("rebalance", *by_table)
 
     def _scan(self, spans: Mapping[str, Sequence[Span]]) -> DataFrame:
         root = self.namespace.folder.location
@@ -205,14 +238,18 @@ class SinkTables:
             F.lit(str(span)).alias(SPAN_COLUMN),
         )
         # Dynamic mode stages the files, then swaps in this span's partitions and touches no other.
-        writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        options = {"partitionOverwriteMode": "dynamic"}
+        if self._sort_by:
+            placed = placed.sortWithinPartitions(TABLE_COLUMN, SPAN_COLUMN, *self._sort_by)
+            options["parquet.page.row.count.limit"] = str(_ROWS_PER_SORTED_PAGE)
+        writer = placed.write.mode("overwrite").options(**options)
         writer.partitionBy(TABLE_COLUMN, SPAN_COLUMN).parquet(self.namespace.folder.location)
 
     def _publish(
         self, span: Span, tables: Sequence[str], is_obsolete: Callable[[Span], bool] | None = None
     ) -> None:
         def publish(table: str) -> None:
-            self.namespace.add_partition(table, SPAN_COLUMN, str(span))
+            self.namespace.add_partition(table, str(span))
             if is_obsolete:
                 self._drop(table, is_obsolete)
 
@@ -220,7 +257,7 @@ class SinkTables:
 
     def _drop(self, table: str, is_obsolete: Callable[[Span], bool]) -> None:
         obsolete = filter(is_obsolete, self._stored_spans(table))
-        self.namespace.drop_partitions(table, SPAN_COLUMN, map(str, obsolete))
+        self.namespace.drop_partitions(table, map(str, obsolete))
 
     def _stored_spans(self, table: str) -> list[Span]:
         return sorted(map(Span.parse, self.namespace.partitions(table)))

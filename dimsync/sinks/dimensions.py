@@ -6,16 +6,36 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from dimsync.operators.cells import as_entries, compact_writes, settle, without_markers
+from dimsync.operators.cells import (
+    ROW,
+    as_entries,
+    cells_of_rows,
+    compact_writes,
+    settle,
+    without_markers,
+)
 from dimsync.plans.concurrent import for_each
 from dimsync.plans.small import collect_metadata
+from dimsync.plans.staging import materialize
 from dimsync.sinks.batched import SinkTables, Span
-from dimsync.sinks.namespace import Namespace
+from dimsync.sinks.namespace import STORED_ROWS, Namespace
 
 CELL_SCHEMA = "sink_table STRING, row_key STRING, family STRING, qualifier STRING, value STRING"
 ORDER_TYPE = "ARRAY<BIGINT>"
 
 _EMPTIED_AT = "emptied_at_seq"
+# Each cell's last entry, unless its row was deleted since. Markers have no family and sort first.
+_CURRENT_CELLS = f"""
+    SELECT sink_table, row_key, family, qualifier, value
+    FROM (
+        SELECT *,
+            max(IF(value IS NULL, seq, NULL)) OVER entries AS deleted_seq,
+            lead(struct(family, qualifier)) OVER entries <=> struct(family, qualifier) AS outdated
+        FROM {STORED_ROWS}
+        WINDOW entries AS (PARTITION BY row_key ORDER BY family, qualifier, seq)
+    )
+    WHERE value IS NOT NULL AND NOT outdated AND (deleted_seq IS NULL OR seq > deleted_seq)
+"""
 
 
 def sink_names(*tables: DataFrame) -> list[str]:
@@ -35,10 +55,13 @@ class DimensionTables(SinkTables):
     Every entry keeps the ``seq`` of the write behind it, so the contents depend neither on how
     writes are cut into batches nor on the order of the batches. It is stored as a list of numbers,
     which fits a plain arrival number as well as a broker's time, partition and offset.
+
+    In SQL, a sink's name shows just its current cells.
     """
 
     def __init__(self, namespace: Namespace):
-        super().__init__(namespace, "dimension", f"{CELL_SCHEMA}, seq {ORDER_TYPE}", settle)
+        schema = f"{CELL_SCHEMA}, seq {ORDER_TYPE}"
+        super().__init__(namespace, "dimension", schema, settle, ["row_key"], _CURRENT_CELLS)
 
     def create_sink(self, sink: str, family: str, emptied_at: int | None = None) -> None:
         """Create an empty table with one family. An existing table is left untouched."""
@@ -73,14 +96,27 @@ class DimensionTables(SinkTables):
         """Replace the contents of the named sinks, and of no others, by cells or entries."""
         super().load(_with_listed_seq(as_entries(rows)), tables)
 
-    def apply(self, writes: DataFrame, batch: int | Span) -> None:
+    def apply(
+        self, writes: DataFrame, batch: int | Span, sinks: Sequence[str] | None = None
+    ) -> None:
         """Apply one batch of puts and deletes. Applying it again changes nothing."""
-        self.write(_with_listed_seq(compact_writes(writes)), batch)
+        self.write(_with_listed_seq(compact_writes(writes)), batch, sinks)
 
     def cells(self, sinks: Sequence[str] | None = None, before: int | None = None) -> DataFrame:
         """The stored cells, with the ``seq`` of the put that last set each."""
         return without_markers(self.read(before, sinks))
 
+    def look_up(self, requests: DataFrame) -> DataFrame:
+        """Answer each distinct ``sink_table`` and ``row_key`` with its cells, marked ``found``.
+
+        A row that does not exist gives one record with empty family and qualifier and no value.
+        A request with a null in it asks for nothing. Only pages that may hold the keys are read.
+        """
+        wanted = materialize(requests.select(*ROW).dropna().distinct())
+        cells = cells_of_rows(self.entries(tables=sink_names(wanted)), wanted).drop("seq")
+        answers = wanted.join(cells, list(ROW), "left").fillna("", ["family", "qualifier"])
+        return answers.withColumn("found", F.col("value").isNotNull())
+
     def inventory(self) -> DataFrame:
         """Every table, empty or not, with its numbers of rows and cells."""
         names = F.explode(F.lit(self.names()).cast("ARRAY<STRING>")).alias("sink_table")

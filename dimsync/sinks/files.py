@@ -25,6 +25,12 @@ class Folder:
         """Create a subfolder unless it exists."""
         self._system.mkdirs(self._resolve(path))
 
+    def move(self, source: str, target: str) -> None:
+        """Put a finished subfolder into its place, which must be free."""
+        paths = self._resolve(source), self._resolve(target)
+        if self.exists(target) or not self._system.rename(*paths):
+            raise OSError(f"cannot move {source} to {target} in {self.location}")
+
     def read_text(self, path: str) -> str:
         """The content of a UTF-8 file."""
         stream = self._system.open(self._resolve(path))

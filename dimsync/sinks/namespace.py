@@ -3,6 +3,7 @@
 import hashlib
 import json
 import re
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from urllib.parse import unquote
@@ -14,8 +15,11 @@ from dimsync.plans.concurrent import for_each
 from dimsync.sinks.files import Folder
 
 TABLE_COLUMN = "table_name"
+# What the query of a view calls the rows stored beneath it.
+STORED_ROWS = "stored_rows"
 
-_CATALOG_FOLDER = "_catalog"
+_CATALOG_FOLDER, _STAGING_FOLDER = "_catalog", "_staging"
+_LOG_SUFFIX = "__log"
 _PLAIN_NAME = re.compile(r"(?!.*__)[a-z][a-z0-9_]{0,99}")
 
 
@@ -30,14 +34,24 @@ def identifier(name: str) -> str:
     return f"x_{slug}__{hashlib.sha256(name.encode()).hexdigest()[:16]}"
 
 
+def backquote(name: str) -> str:
+    """A column name as SQL spells it."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 @dataclass(frozen=True)
 class TableDefinition:
-    """What the catalog needs to know about a table."""
+    """What the catalog needs to know about a table.
+
+    ``view`` is a query over ``STORED_ROWS``. If there is one, it is what the table's name shows,
+    and the stored rows go by that name in a second database, whose own name ends in ``__log``.
+    """
 
     name: str
     columns: str
     partition_column: str | None
     properties: dict[str, str]
+    view: str | None = None
 
 
 class Namespace:
@@ -54,10 +68,11 @@ class Namespace:
         self.name = identifier(name)
         self.folder = Folder(spark, location)
         home = f"{self.folder.location}/{_CATALOG_FOLDER}"
-        if not spark.catalog.databaseExists(self.name):
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION {_quote(home)}")
-        elif not self._is_at(home):
-            raise ValueError(f"database {self.name} already exists outside {location}")
+        for database, place in ((self.name, home), (self.name + _LOG_SUFFIX, home + _LOG_SUFFIX)):
+            if not spark.catalog.databaseExists(database):
+                spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_quote(place)}")
+            elif not self._is_at(database, place):
+                raise ValueError(f"database {database} already exists outside {location}")
         for_each(spark, self._restore, self.tables().values())
 
     def tables(self) -> dict[str, TableDefinition]:
@@ -86,73 +101,105 @@ class Namespace:
         schema: StructType,
         partition_column: str | None = None,
         properties: Mapping[str, str] | None = None,
+        view: str | None = None,
     ) -> None:
         """Create an empty table. An existing one is left as it is, data included."""
-        if self.folder.exists(self.path(table)):
-            return
-        if self.spark.catalog.tableExists(self.sql_name(table)):
-            raise ValueError(f"{self.sql_name(table)} is in the catalog but was not created here")
-        definition = TableDefinition(table, _ddl(schema), partition_column, dict(properties or {}))
-        self.folder.write_text(_definition_path(identifier(table)), json.dumps(asdict(definition)))
-        self.folder.make_folder(self.path(table))
-        self._register(definition)
+        if not self._is_ours(table):
+            facts = _ddl(schema), partition_column, dict(properties or {}), view
+            definition = self._define(TableDefinition(table, *facts))
+            self.folder.make_folder(self.path(table))
+            self._register(definition)
 
     def drop_table(self, table: str) -> None:
         """Drop a table that was created here, with its data. An absent table is no error."""
-        if self.describe(table):
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name(table)}")
+        if stored := self.describe(table):
+            if stored.view:
+                self.spark.sql(f"DROP VIEW IF EXISTS {self.sql_name(table)}")
+            self.spark.sql(f"DROP TABLE IF EXISTS {self._storage_name(stored)}")
 
     def read(self, table: str) -> DataFrame:
-        """All rows stored in a table."""
+        """A table as any SQL client sees it."""
         return self.spark.table(self.sql_name(table))
 
     def replace(
         self, table: str, rows: DataFrame, partition_column: str | None = None
     ) -> DataFrame:
-        """Make ``rows``, which must not come from it, a table's whole content; read it back."""
-        stored = self.describe(table)
-        if stored and (
-            partition_column or stored.partition_column or stored.columns != _ddl(rows.schema)
-        ):
-            self.drop_table(table)
-        self.create_table(table, rows.schema, partition_column)
-        return self._insert(table, rows, partition_column, overwrite=True)
+        """Make ``rows`` a table's whole content, and read it back.
+
+        The old content stays readable until all of the new has been written.
+        """
+        self._is_ours(table)
+        staged = self._stage(rows, partition_column)
+        self.drop_table(table)
+        definition = self._define(TableDefinition(table, _ddl(rows.schema), partition_column, {}))
+        self.folder.move(staged, self.path(table))
+        self._restore(definition)
+        return self.read(table).select(*map(backquote, rows.columns))
 
     def replace_partitions(
         self, table: str, rows: DataFrame, column: str, values: Sequence[object]
     ) -> DataFrame:
-        """Replace the partitions with these values, even by nothing, and read the table back."""
+        """Replace the partitions with these values, even by nothing, and read the table back.
+
+        The old partitions stay readable until all of the new have been written.
+        """
         self.create_table(table, rows.schema, column)
-        self.drop_partitions(table, column, set(map(str, values)) & set(self.partitions(table)))
-        replacements = rows.where(rows[column].isin(*values))
-        return self._insert(table, replacements, column, overwrite=False)
+        staged = self._stage(rows.where(rows[column].isin(*values)), column)
+        names = (name for name in self.folder.names(staged) if "=" in name)
+        written = {unquote(name.partition("=")[2]): name for name in names}
+        stored = set(self.partitions(table))
+        for value in dict.fromkeys(map(str, values)):
+            self.drop_partitions(table, {value} & stored)
+            if name := written.get(value):
+                self.folder.move(f"{staged}/{name}", f"{self.path(table)}/{name}")
+                self.add_partition(table, value)
+        return self.read(table).select(*map(backquote, rows.columns))
 
     def partitions(self, table: str) -> list[str]:
         """The values of a table's partition column."""
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.sql_name(table)}").collect()
-        return [row[0].partition("=")[2] for row in listed]
+        listed = self.spark.sql(f"SHOW PARTITIONS {self._storage_name(self.describe(table))}")
+        return [unquote(row[0].partition("=")[2]) for row in listed.collect()]
 
-    def add_partition(self, table: str, column: str, value: str) -> None:
+    def add_partition(self, table: str, value: str) -> None:
         """Show readers a partition whose files were written straight into the table's folder."""
-        clause = _partition_clause(column, value)
-        self.spark.sql(f"ALTER TABLE {self.sql_name(table)} ADD IF NOT EXISTS {clause}")
+        self._alter_partitions(table, "ADD IF NOT EXISTS", [value])
 
-    def drop_partitions(self, table: str, column: str, values: Iterable[str]) -> None:
+    def drop_partitions(self, table: str, values: Iterable[str]) -> None:
         """Drop partitions with their data."""
-        if clauses := ", ".join(_partition_clause(column, value) for value in values):
-            self.spark.sql(f"ALTER TABLE {self.sql_name(table)} DROP IF EXISTS {clauses}")
-
-    def _insert(
-        self, table: str, rows: DataFrame, partition_column: str | None, overwrite: bool
-    ) -> DataFrame:
+        self._alter_partitions(table, "DROP IF EXISTS", list(values))
+
+    def _alter_partitions(self, table: str, action: str, values: Sequence[str]) -> None:
+        if values:
+            stored = self.describe(table)
+            column = backquote(stored.partition_column)
+            clauses = ", ".join(f"PARTITION ({column} = {_quote(value)})" for value in values)
+            self.spark.sql(f"ALTER TABLE {self._storage_name(stored)} {action} {clauses}")
+
+    def _stage(self, rows: DataFrame, partition_column: str | None) -> str:
+        """Write rows to a new folder that no table shows, and return its path."""
+        path = f"{_STAGING_FOLDER}/{uuid.uuid4().hex}"
         # Rebalancing gives few files per partition, yet splits a large partition among tasks.
         laid_out = rows.hint("rebalance", partition_column) if partition_column else rows
-        ordered = laid_out.select(*map(_backquote, self.read(table).columns))
-        ordered.write.insertInto(self.sql_name(table), overwrite)
-        return self.read(table).select(*map(_backquote, rows.columns))
+        laid_out.write.parquet(f"{self.folder.location}/{path}", partitionBy=partition_column)
+        return path
 
-    def _is_at(self, home: str) -> bool:
-        facts = dict(self.spark.sql(f"DESCRIBE DATABASE `{self.name}`").collect())
+    def _is_ours(self, table: str) -> bool:
+        """Whether a table exists here. Fails if its name belongs to someone else's."""
+        exists = self.folder.exists(self.path(table))
+        if not exists and self.spark.catalog.tableExists(self.sql_name(table)):
+            raise ValueError(f"{self.sql_name(table)} is in the catalog but was not created here")
+        return exists
+
+    def _define(self, table: TableDefinition) -> TableDefinition:
+        self.folder.write_text(_definition_path(identifier(table.name)), json.dumps(asdict(table)))
+        return table
+
+    def _storage_name(self, table: TableDefinition) -> str:
+        database = self.name + _LOG_SUFFIX if table.view else self.name
+        return f"`{database}`.`{identifier(table.name)}`"
+
+    def _is_at(self, database: str, home: str) -> bool:
+        facts = dict(self.spark.sql(f"DESCRIBE DATABASE `{database}`").collect())
         return home in (facts["Location"], unquote(facts["Location"]))
 
     def _read_definition(self, table_identifier: str) -> TableDefinition:
@@ -160,23 +207,26 @@ class Namespace:
         return TableDefinition(**json.loads(text))
 
     def _restore(self, table: TableDefinition) -> None:
-        was_known = self.spark.catalog.tableExists(self.sql_name(table.name))
+        was_known = self.spark.catalog.tableExists(self._storage_name(table))
         self._register(table)
         if table.partition_column and not was_known:
-            self.spark.catalog.recoverPartitions(self.sql_name(table.name))
+            self.spark.catalog.recoverPartitions(self._storage_name(table))
 
     def _register(self, table: TableDefinition) -> None:
-        name = self.sql_name(table.name)
+        name = self._storage_name(table)
         statement = f"CREATE TABLE IF NOT EXISTS {name} ({table.columns}) USING parquet"
         if table.partition_column:
-            statement += f" PARTITIONED BY ({_backquote(table.partition_column)})"
-        if table.properties:
-            pairs = (f"{_quote(key)} = {_quote(value)}" for key, value in table.properties.items())
-            statement += f" TBLPROPERTIES ({', '.join(pairs)})"
-        self.spark.sql(statement)
+            statement += f" PARTITIONED BY ({backquote(table.partition_column)})"
+        pairs = [f"{_quote(key)} = {_quote(value)}" for key, value in table.properties.items()]
+        properties = f" TBLPROPERTIES ({', '.join(pairs)})" if pairs else ""
+        self.spark.sql(statement + properties)
         # A LOCATION clause in the CREATE would make the table external: DROP would leave its data.
         location = f"{self.folder.location}/{self.path(table.name)}"
         self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quote(location)}")
+        if table.view:
+            query = f"WITH {STORED_ROWS} AS (SELECT * FROM {name}) {table.view}"
+            view = self.sql_name(table.name) + properties
+            self.spark.sql(f"CREATE VIEW IF NOT EXISTS {view} AS {query}")
 
 
 def _definition_path(table_identifier: str) -> str:
@@ -184,16 +234,8 @@ def _definition_path(table_identifier: str) -> str:
 
 
 def _ddl(schema: StructType) -> str:
-    return ", ".join(f"{_backquote(each.name)} {each.dataType.simpleString()}" for each in schema)
-
-
-def _partition_clause(column: str, value: str) -> str:
-    return f"PARTITION ({_backquote(column)} = {_quote(value)})"
+    return ", ".join(f"{backquote(each.name)} {each.dataType.simpleString()}" for each in schema)
 
 
 def _quote(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
-
-
-def _backquote(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"

@@ -1,4 +1,4 @@
-"""Single output tables for streaming jobs: append-only, upserted, and revisable."""
+"""Single output tables for streaming jobs: append-only, upserted, revisable and summed."""
 
 from collections.abc import Sequence
 
@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dimsync.sinks.batched import Fold, SinkTables, Span
-from dimsync.sinks.namespace import Namespace, identifier
+from dimsync.sinks.batched import Fold, SinkTables, Span, column_list
+from dimsync.sinks.namespace import STORED_ROWS, Namespace, identifier
 
 WEIGHT = "row_weight"
 
@@ -15,10 +15,7 @@ _VERSION = "row_version"
 
 
 class AppendTable(SinkTables):
-    """One table, created if absent, to which every batch adds its rows exactly once.
-
-    Compaction sorts the rows by ``sort_by``, so that range filters on it skip most files.
-    """
+    """One table, created if absent, to which every batch adds its rows exactly once."""
 
     def __init__(
         self,
@@ -27,10 +24,10 @@ class AppendTable(SinkTables):
         schema: StructType | str,
         fold: Fold | None = None,
         sort_by: Sequence[str] = (),
+        view: str | None = None,
     ):
-        super().__init__(namespace, name, schema, fold)
+        super().__init__(namespace, name, schema, fold, sort_by, view)
         self.name = name
-        self._sort_by = sort_by
         self.create(name)
 
     def names(self) -> list[str]:
@@ -49,18 +46,23 @@ class AppendTable(SinkTables):
     def _table_of_row(self, tables: Sequence[str]) -> Column:
         return F.lit(identifier(self.name))
 
-    def _lay_out(self, rows: DataFrame) -> DataFrame:
-        if not self._sort_by:
-            return rows.hint("rebalance")
-        return rows.repartitionByRange(*self._sort_by).sortWithinPartitions(*self._sort_by)
-
 
 class UpsertTable(AppendTable):
-    """A table with one row per key, that of the latest batch. It suits update-mode streams."""
+    """A table with one row per key, that of the latest batch. It suits update-mode streams.
 
-    def __init__(self, namespace: Namespace, name: str, schema: str, keys: Sequence[str]):
-        super().__init__(namespace, name, f"{schema}, {_VERSION} BIGINT", self._latest, keys)
+    A key is removed by storing a row for it that fails the SQL condition ``shown``.
+    """
+
+    def __init__(
+        self, namespace: Namespace, name: str, schema: str, keys: Sequence[str], shown: str = "true"
+    ):
+        columns = column_list(StructType.fromDDL(schema).names)
+        age = f"row_number() OVER (PARTITION BY {column_list(keys)} ORDER BY {_VERSION} DESC)"
+        aged = f"SELECT *, {age} AS _age FROM {STORED_ROWS}"
+        view = f"SELECT {columns} FROM ({aged}) WHERE _age = 1 AND ({shown})"
+        super().__init__(namespace, name, f"{schema}, {_VERSION} BIGINT", self._latest, keys, view)
         self._keys = keys
+        self._shown = shown
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Store rows with distinct keys."""
@@ -68,7 +70,7 @@ class UpsertTable(AppendTable):
 
     def rows(self, before: int | None = None) -> DataFrame:
         """The current rows, optionally as they were before some batch."""
-        return self.read(before).drop(_VERSION)
+        return self.read(before).where(self._shown).drop(_VERSION)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         others = F.struct(*(column for column in rows.columns if column not in self._keys))
@@ -84,7 +86,9 @@ class RevisableTable(AppendTable):
     """
 
     def __init__(self, namespace: Namespace, name: str, schema: str, sort_by: Sequence[str]):
-        super().__init__(namespace, name, f"{schema}, {WEIGHT} BIGINT", net_weights, sort_by)
+        columns = column_list(StructType.fromDDL(schema).names)
+        view = f"SELECT {columns} FROM {STORED_ROWS} GROUP BY {columns} HAVING sum({WEIGHT}) > 0"
+        super().__init__(namespace, name, f"{schema}, {WEIGHT} BIGINT", net_weights, sort_by, view)
 
     def revise(self, old: DataFrame, new: DataFrame, batch: int | Span) -> None:
         """Replace the stored rows ``old`` by ``new``. Rows in both are not written again."""
@@ -98,17 +102,26 @@ class RevisableTable(AppendTable):
         return self.read(before).drop(WEIGHT)
 
 
+class TotalsTable(AppendTable):
+    """A table of sums per key, to which each batch adds its increments."""
+
+    def __init__(self, namespace: Namespace, name: str, keys: str, measures: Sequence[str]):
+        self._keys, self._measures = StructType.fromDDL(keys).names, measures
+        schema = ", ".join([keys, *(f"{measure} BIGINT" for measure in measures)])
+        sums = ", ".join(f"sum({measure}) AS {measure}" for measure in measures)
+        view = f"SELECT {column_list(self._keys)}, {sums} FROM {STORED_ROWS} GROUP BY ALL"
+        super().__init__(namespace, name, schema, self._add_up, view=view)
+
+    def add(self, increments: DataFrame, batch: int) -> None:
+        """Store any number of increments per key. A null counts as zero."""
+        self.write(self._add_up(increments), batch)
+
+    def _add_up(self, rows: DataFrame) -> DataFrame:
+        sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in self._measures)
+        return rows.groupBy(*self._keys).agg(*sums)
+
+
 def net_weights(rows: DataFrame) -> DataFrame:
     """Add up the weights of equal rows, and drop those that cancel out."""
     columns = [column for column in rows.columns if column != WEIGHT]
     return rows.groupBy(*columns).agg(F.sum(WEIGHT).alias(WEIGHT)).where(F.col(WEIGHT) != 0)
-
-
-def within_range_of(rows: DataFrame, column: str, margin: int = 0) -> Column:
-    """A filter for values between the lowest and highest in ``rows``. Parquet can prune by it."""
-    low, high = rows.agg(F.min(column), F.max(column)).first()
-    if low is None:
-        return F.lit(False)
-    if margin:
-        low, high = low - margin, high + margin
-    return F.col(column).between(low, high)

@@ -6,6 +6,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 MESSAGE_SCHEMA = "seq BIGINT, arrived_at TIMESTAMP, value STRING"
+# The most that a micro-batch takes by default. The remaining files wait for the next one.
+BATCH_BYTES = 1 << 30
 
 
 @dataclass(frozen=True)
@@ -13,8 +15,8 @@ class ParquetFeed:
     """A Parquet file, or a folder to which files are only ever added.
 
     By default it holds messages: JSON text in ``value``, a unique arrival number ``seq`` and the
-    receiver's clock ``arrived_at``. ``options`` go to the reader; ``maxBytesPerTrigger`` sets the
-    size of a micro-batch.
+    receiver's clock ``arrived_at``. ``options`` go to the reader; ``maxBytesPerTrigger`` or
+    ``maxFilesPerTrigger`` changes the size of a micro-batch.
     """
 
     spark: SparkSession
@@ -30,4 +32,6 @@ class ParquetFeed:
         """The archive from its beginning, followed by the files that arrive later."""
         # The file stream source refuses the path of a single file, but takes a pattern for it.
         pattern = self.path[:-1] + "[t]" if self.path.endswith(".parquet") else self.path
-        return self.spark.readStream.schema(self.schema).options(**self.options).parquet(pattern)
+        limit = {} if "maxFilesPerTrigger" in self.options else {"maxBytesPerTrigger": BATCH_BYTES}
+        reader = self.spark.readStream.schema(self.schema).options(**{**limit, **self.options})
+        return reader.parquet(pattern)

@@ -21,6 +21,11 @@ RECORD_SCHEMA = (
 RECORD_ID = ("topic", "topic_partition", "topic_offset")
 
 LATEST, EARLIEST = "latest", "earliest"
+# The most records that a micro-batch takes by default. The rest wait for the next one.
+BATCH_RECORDS = 5_000_000
+
+# Kafka's code for a timestamp that the broker set, as opposed to the producer.
+_LOG_APPEND_TIME = 1
 
 
 @dataclass(frozen=True)
@@ -71,6 +76,7 @@ class KafkaBroker:
             "kafka.bootstrap.servers": self.servers,
             "subscribe": subscription.topic,
             "groupIdPrefix": subscription.group,
+            "maxOffsetsPerTrigger": str(BATCH_RECORDS),
             **start,
             **self.options,
         }
@@ -112,17 +118,27 @@ def precedes_start(time: Column, start: str | datetime) -> Column:
 
 
 def from_kafka_columns(records: DataFrame) -> DataFrame:
-    """Bring the rows of Spark's Kafka source into ``RECORD_SCHEMA``."""
+    """Bring the rows of Spark's Kafka source into ``RECORD_SCHEMA``.
+
+    By default a record carries its producer's clock, which says nothing about the order in the
+    log. ``appended_at`` is then null.
+    """
     return records.select(
         "topic",
         F.col("partition").cast("BIGINT").alias("topic_partition"),
         F.col("offset").alias("topic_offset"),
-        F.col("timestamp").alias("appended_at"),
+        F.when(F.col("timestampType") == _LOG_APPEND_TIME, F.col("timestamp")).alias("appended_at"),
         F.col("key").alias("msg_key"),
         "value",
     )
 
 
+def record_order() -> Column:
+    """A record's place in its topic: by the broker's clock if known, then partition and offset."""
+    appended = F.coalesce(F.unix_micros("appended_at"), F.lit(0))
+    return F.array(appended, "topic_partition", "topic_offset")
+
+
 def decode_records(records: DataFrame) -> DataFrame:
     """Replace the bytes in ``value`` by text, and say whether they were ``well_formed`` UTF-8."""
     value = F.col("value")

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from dimsync.functions.times import utc_day
 from dimsync.operators.envelopes import read_change_headers
+from dimsync.plans.pruning import within_range_of
 from dimsync.plans.staging import cached
-from dimsync.sinks.tables import UpsertTable, within_range_of
+from dimsync.sinks.tables import UpsertTable
 from dimsync.sources.archive import ParquetFeed
 from dimsync.streaming.job import JobSettings, StreamJob
 

@@ -3,25 +3,36 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimsync.operators.cells import ROW, as_entries, cells_of_rows, compact_writes, settle
+from dimsync.operators.cells import (
+    BY_CELL,
+    CELL,
+    ROW,
+    WRITE_COLUMNS,
+    as_entries,
+    cells_of_rows,
+    compact_writes,
+    settle,
+    without_markers,
+)
 from dimsync.operators.envelopes import read_change_headers
 from dimsync.operators.routing import read_writes
 from dimsync.operators.transitions import cell_changes, without_repeated_values
 from dimsync.plans.concurrent import run_all
+from dimsync.plans.small import broadcast_if_small
 from dimsync.plans.staging import cached, materialize
 from dimsync.sinks.dimensions import CELL_SCHEMA
-from dimsync.sinks.tables import AppendTable, UpsertTable
+from dimsync.sinks.tables import AppendTable, RevisableTable, UpsertTable, net_weights
 from dimsync.sources.archive import MESSAGE_SCHEMA, ParquetFeed
 from dimsync.streaming.first_seen import message_digest
 from dimsync.streaming.job import JobSettings, StreamJob
-from dimsync.streaming.ordering import SeqOrder
 
 
 class DropResends(StreamJob):
     """Pass each distinct change on once, so that a stale copy cannot overwrite newer data.
 
     The feed goes to ``distinct_changes`` and the number of copies to ``change_copies``. The state
-    store remembers a digest of each change, never its text.
+    store remembers a digest of each change, never its text. A change is passed on by the first
+    batch that holds it; should a copy with a lower ``seq`` come later, only its count is corrected.
     """
 
     output_mode = "update"
@@ -33,21 +44,21 @@ class DropResends(StreamJob):
             "digest BINARY, seq BIGINT, source_table STRING, op_type STRING, row_id STRING, "
             "copies BIGINT, last_seq BIGINT"
         )
-        messages = f"digest BINARY, {MESSAGE_SCHEMA}"
         self.copies = self.owns(UpsertTable(self.namespace, "change_copies", copies, ["digest"]))
-        self.output = self.owns(
-            UpsertTable(self.namespace, "distinct_changes", messages, ["digest"])
-        )
+        self.output = self.owns(AppendTable(self.namespace, "distinct_changes", MESSAGE_SCHEMA))
 
     def stream(self) -> DataFrame:
         messages = self._feed.stream()
         tracked = (
             read_change_headers(messages, self.database)
+            # In a stream this is the time of the micro-batch, which a repeated batch keeps.
+            .withColumn("batch_time", F.current_timestamp())
             .groupBy(message_digest(), "source_table", "op_type", "row_id")
             .agg(
                 F.min("seq").alias("seq"),
                 F.count("*").alias("copies"),
                 F.max("seq").alias("last_seq"),
+                (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
             )
         )
         # The texts travel beside the aggregate and meet it again in the same batch.
@@ -58,17 +69,13 @@ class DropResends(StreamJob):
             tracked = batch.where(F.col("digest").isNotNull())
             messages = batch.where(F.col("digest").isNull()).select("seq", "arrived_at", "value")
             self.copies.upsert(tracked, batch_id)
-            # A change whose first copy came in an earlier batch finds no text here.
-            self.output.upsert(tracked.select("digest", "seq").join(messages, "seq"), batch_id)
+            self.output.write(tracked.where("is_new").select("seq").join(messages, "seq"), batch_id)
 
     def result(self) -> DataFrame:
         return self.copies.rows().drop("digest")
 
     def output_feed(self) -> ParquetFeed:
-        """The distinct changes, as the input of another job.
-
-        If batches come out of ``seq`` order, a change appears again when an earlier copy turns up.
-        """
+        """The distinct changes, as the input of another job."""
         if self.settings.compact_every is not None:
             raise ValueError("compaction rewrites files; set compact_every=None to follow them")
         path = f"{self.namespace.folder.location}/{self.namespace.path(self.output.name)}"
@@ -78,8 +85,9 @@ class DropResends(StreamJob):
 class CellChangefeed(StreamJob):
     """Publish each real change to a dimension cell, with old and new value, to ``cell_changes``.
 
-    The job keeps its own copy of the cells, starting from ``initial_cells``. A batch scans that
-    copy, but shuffles only the rows that it writes to.
+    The job keeps its own copy of the cells, starting from ``initial_cells``, and a log of the
+    writes. A batch fetches by key the rows that it writes to. A late write takes back and redoes
+    the later changes of its own row, from that log; no message is parsed twice.
     """
 
     def __init__(
@@ -89,33 +97,48 @@ class CellChangefeed(StreamJob):
         self._feed = feed
         self._rules = rules
         self._initial_cells = initial_cells
-        changes = (
-            "seq BIGINT, sink_table STRING, row_key STRING, family STRING, qualifier STRING, "
-            "old_value STRING, new_value STRING"
-        )
-        output = AppendTable(self.namespace, "cell_changes", changes, sort_by=["seq"])
-        cells = AppendTable(self.state, "cells", f"{CELL_SCHEMA}, seq BIGINT", settle, ROW)
-        self._output, self._cells = self.owns(output), self.owns(cells)
-        self._order = SeqOrder(self, feed, [output, cells])
+        place = "seq BIGINT, sink_table STRING, row_key STRING, family STRING"
+        changes = f"{place}, qualifier STRING, old_value STRING, new_value STRING"
+        writes = f"{place}, op_type STRING, kept MAP<STRING, STRING>"
+        entries = f"{CELL_SCHEMA}, seq BIGINT"
+        self._output = self.owns(RevisableTable(self.namespace, "cell_changes", changes, ["seq"]))
+        self._log = self.owns(AppendTable(self.state, "writes", writes, sort_by=["seq"]))
+        self._cells = self.owns(AppendTable(self.state, "cells", entries, settle, ["row_key"]))
 
     def before_first_start(self) -> None:
         super().before_first_start()
         self._cells.load(as_entries(self._initial_cells))
 
     def stream(self) -> DataFrame:
-        return self._feed.stream()
+        return read_writes(self._feed.stream(), self._rules, self.database).select(*WRITE_COLUMNS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        messages, span = self._order.advance(batch, batch_id)
-        writes = without_repeated_values(read_writes(messages, self._rules, self.database))
-        first_writes = writes.where(F.col("follows_put").isNull())
-        known = materialize(cells_of_rows(self._cells.entries(before=span.first), first_writes))
-        changes = cell_changes(known, writes)
+        self._log.write(batch, batch_id)
+        new = self._log.written_by(batch_id)
+        rows = materialize(new.groupBy(*ROW).agg(F.min("seq").alias("since")))
+        (lowest,), firsts = rows.agg(F.min("since")).first(), broadcast_if_small(rows)
+
+        def overtaken(table: AppendTable) -> DataFrame:
+            later = table.entries(before=batch_id).where(F.col("seq") > F.lit(lowest))
+            return later.join(firsts, list(ROW)).where("seq > since").select(*later.columns)
+
+        undone = materialize(net_weights(overtaken(self._output)))
+        cells = cells_of_rows(self._cells.entries(before=batch_id), rows)
+        writes = without_repeated_values(new.unionByName(overtaken(self._log)))
+        changes = cell_changes(materialize(_before(undone, cells)), writes)
         run_all(
             self.spark,
-            lambda: self._output.write(changes, span),
-            lambda: self._cells.write(compact_writes(writes), span),
+            lambda: self._output.revise(undone, changes, batch_id),
+            lambda: self._cells.write(compact_writes(writes), batch_id),
         )
 
     def result(self) -> DataFrame:
-        return self._output.read()
+        return self._output.rows()
+
+
+def _before(changes: DataFrame, cells: DataFrame) -> DataFrame:
+    """Roll cells back: a changed one held what its first change found there."""
+    found = changes.select(*CELL, F.lit(0).alias("step"), "seq", F.col("old_value").alias("value"))
+    held = cells.withColumn("step", F.lit(1))
+    earliest = F.min(F.struct("step", "seq", "value"))["value"].alias("value")
+    return without_markers(found.unionByName(held).groupBy(*BY_CELL).agg(earliest))

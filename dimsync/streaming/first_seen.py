@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dimsync.plans.pruning import among_keys_of
 from dimsync.plans.staging import cached
-from dimsync.sinks.tables import WEIGHT, RevisableTable, within_range_of
+from dimsync.sinks.tables import WEIGHT, RevisableTable
 
 
 def message_digest() -> Column:
@@ -49,6 +50,6 @@ def record_first_seen(
         if table.is_unwritten(before=batch_id) or corrections.count() == 0:
             table.write(batch.withColumn(WEIGHT, F.lit(1)), batch_id)
         else:
-            candidates = table.rows(before=batch_id).where(within_range_of(corrections, keys[-1]))
+            candidates = table.rows(before=batch_id).where(among_keys_of(corrections, keys[-1]))
             table.revise(candidates.join(corrections, list(keys), "left_semi"), batch, batch_id)
     return table.written_by(batch_id)

@@ -8,6 +8,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from dimsync.plans.concurrent import for_each
 from dimsync.sinks.batched import COMPACT_EVERY, SinkTables
 from dimsync.sinks.files import Folder
 from dimsync.sinks.namespace import Namespace, identifier
@@ -99,8 +100,11 @@ class StreamJob(ABC):
                 if any(span.last >= 0 for span in spans):
                     raise ValueError(f"{table} was written by a job with another checkpoint")
 
+    def compact(self, batch_id: int, every: int | None) -> None:
+        """Fold the job's tables, if that is due before this batch."""
+        if every is not None:
+            for_each(self.spark, lambda each: each.compact_before(batch_id, every), self._tables)
+
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if self.settings.compact_every is not None:
-            for tables in self._tables:
-                tables.compact_before(batch_id, self.settings.compact_every)
+        self.compact(batch_id, self.settings.compact_every)
         self.process(batch, batch_id)

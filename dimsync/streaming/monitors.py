@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimsync.functions.casts import from_epoch_seconds
@@ -11,12 +11,12 @@ from dimsync.operators import envelopes
 from dimsync.operators.envelopes import parse_headers, read_change_headers
 from dimsync.plans.concurrent import run_all
 from dimsync.plans.ordered import preceding, scan_in_order
-from dimsync.plans.staging import precomputed
-from dimsync.sinks.tables import AppendTable, RevisableTable
+from dimsync.plans.small import broadcast_if_small
+from dimsync.plans.staging import materialize, precomputed
+from dimsync.sinks.tables import AppendTable, RevisableTable, TotalsTable
 from dimsync.sources.archive import MESSAGE_SCHEMA, ParquetFeed
 from dimsync.streaming.activity import Activity
 from dimsync.streaming.job import JobSettings, StreamJob
-from dimsync.streaming.ordering import SeqOrder
 
 
 class ChangeRates(StreamJob):
@@ -39,9 +39,8 @@ class ChangeRates(StreamJob):
         self._feed = feed
         self._window = F.window("commit_time", length, slide)
         self._max_delay = max_delay
-        counters = ", ".join(f"{name} BIGINT" for name in envelopes.TYPE_COUNTERS)
-        schema = f"window_start TIMESTAMP, source_table STRING, {counters}"
-        self._rates = self.owns(AppendTable(self.namespace, "change_rates", schema, self._add_up))
+        keys, counters = "window_start TIMESTAMP, source_table STRING", [*envelopes.TYPE_COUNTERS]
+        self._rates = self.owns(TotalsTable(self.namespace, "change_rates", keys, counters))
         self.too_late = self.owns(AppendTable(self.namespace, "too_late_changes", MESSAGE_SCHEMA))
 
     def stream(self) -> DataFrame:
@@ -72,11 +71,6 @@ class ChangeRates(StreamJob):
     def result(self) -> DataFrame:
         return self._rates.read()
 
-    @staticmethod
-    def _add_up(counts: DataFrame) -> DataFrame:
-        totals = (F.sum(name).alias(name) for name in envelopes.TYPE_COUNTERS)
-        return counts.groupBy("window_start", "source_table").agg(*totals)
-
 
 class UpdateBursts(StreamJob):
     """Find runs of at least ``min_updates`` updates to one row, none over ``max_pause`` apart."""
@@ -170,6 +164,9 @@ class BootstrapRuns(StreamJob):
 
     A run is ``complete``, ``restarted`` or still ``open``. ``rows_sent`` counts its bootstrap rows
     and ``live_changes`` the table's other changes in the meantime.
+
+    A late change is just added to its run. A late marker cuts a run anew, for which the job keeps
+    the table and seq of every change; no message is parsed twice.
     """
 
     def __init__(self, settings: JobSettings, feed: ParquetFeed):
@@ -180,27 +177,36 @@ class BootstrapRuns(StreamJob):
             "rows_sent BIGINT, live_changes BIGINT"
         )
         self._runs = self.owns(RevisableTable(self.namespace, "bootstrap_runs", schema, ["status"]))
-        self._order = SeqOrder(self, feed, [self._runs])
+        steps = "source_table STRING, seq BIGINT, marker STRING, rows_sent INT, live_changes INT"
+        self._log = self.owns(AppendTable(self.state, "steps", steps, sort_by=["seq"]))
 
     def stream(self) -> DataFrame:
-        return self._feed.stream()
+        return self._steps(self._feed.stream())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        messages, span = self._order.advance(batch, batch_id)
-        open_runs = self._runs.rows(before=span.first).where(F.col("status") == "open")
-        # An open run comes back as its start marker, carrying what it has counted so far.
-        resumed = open_runs.select(
-            "source_table",
-            F.col("start_seq").alias("seq"),
-            F.lit(envelopes.BOOTSTRAP_START).alias("marker"),
-            "rows_sent",
-            "live_changes",
-        )
-        self._runs.revise(open_runs, _runs_in(self._steps(messages).unionByName(resumed)), span)
+        self._log.write(batch, batch_id)
+        steps = self._log.written_by(batch_id)
+        concerned = self._runs.rows(before=batch_id)
+        if not self._log.is_unwritten(before=batch_id):
+            first_marker = F.min(F.when(F.col("marker").isNotNull(), F.col("seq"))).alias("cut_seq")
+            firsts = steps.groupBy("source_table").agg(F.min("seq").alias("since"), first_marker)
+            firsts = materialize(firsts)
+            is_concerned = F.col("end_seq").isNull() | (F.col("end_seq") > F.col("since"))
+            concerned = materialize(concerned.join(firsts, "source_table").where(is_concerned))
+            overtaken = self._overtaken_steps(firsts, batch_id)
+            steps = steps.unionByName(overtaken).unionByName(_as_markers(concerned, overtaken))
+        self._runs.revise(concerned, _runs_in(steps), batch_id)
 
     def result(self) -> DataFrame:
         return self._runs.rows()
 
+    def _overtaken_steps(self, firsts: DataFrame, batch_id: int) -> DataFrame:
+        """The logged steps that follow a new marker of their table, and may change their run."""
+        (lowest,) = firsts.agg(F.min("cut_seq")).first()
+        later = self._log.entries(before=batch_id).where(F.col("seq") > F.lit(lowest))
+        joined = later.join(broadcast_if_small(firsts), "source_table")
+        return joined.where(F.col("seq") > F.col("cut_seq")).select(*later.columns)
+
     def _steps(self, messages: DataFrame) -> DataFrame:
         """The markers and changes among the messages, with what each adds to a run's counts."""
         op_type = F.col("op_type")
@@ -220,6 +226,32 @@ class BootstrapRuns(StreamJob):
         )
 
 
+def _as_markers(runs: DataFrame, overtaken: DataFrame) -> DataFrame:
+    """Stored runs as their markers. A start carries the counts of the steps not ``overtaken``."""
+
+    def precedes_cut(seq: str) -> Column:
+        return F.col("cut_seq").isNull() | (F.col(seq) < F.col("cut_seq"))
+
+    counts = "rows_sent", "live_changes"
+    begun = runs.where(precedes_cut("start_seq"))
+    # At most one run per table lies across the cut.
+    across = begun.where(F.col("end_seq").isNull() | ~precedes_cut("end_seq")).drop(*counts)
+    recounted = (
+        overtaken.join(broadcast_if_small(across), "source_table")
+        .where(F.col("end_seq").isNull() | (F.col("seq") < F.col("end_seq")))
+        .select("source_table", "start_seq", *(-F.col(name) for name in counts))
+    )
+    starts = (
+        begun.select("source_table", F.col("start_seq").alias("seq"), *counts)
+        .union(recounted)
+        .groupBy("source_table", "seq", F.lit(envelopes.BOOTSTRAP_START).alias("marker"))
+        .agg(*(F.sum(name).alias(name) for name in counts))
+    )
+    completed = begun.where((F.col("status") == "complete") & precedes_cut("end_seq"))
+    nothing = F.lit(envelopes.BOOTSTRAP_COMPLETE), F.lit(0), F.lit(0)
+    return starts.union(completed.select("source_table", "end_seq", *nothing))
+
+
 def _runs_in(steps: DataFrame) -> DataFrame:
     marker = F.when(F.col("marker").isNotNull(), F.struct("seq", "marker"))
     scanned = scan_in_order(steps, ["source_table"], ["seq"], last=preceding(F.max, marker))

@@ -21,8 +21,8 @@ class CurrentRules(StreamJob):
     def __init__(self, settings: JobSettings, rule_feed: ParquetFeed):
         super().__init__(settings)
         self._feed = rule_feed
-        latest = UpsertTable(self.namespace, "current_rules", rules.EVENT_SCHEMA, ["source_table"])
-        self._latest = self.owns(latest)
+        layout = rules.EVENT_SCHEMA, ["source_table"], f"op IS DISTINCT FROM '{rules.REMOVE}'"
+        self._latest = self.owns(UpsertTable(self.namespace, "current_rules", *layout))
 
     def stream(self) -> DataFrame:
         return rules.latest_events(rules.live_events(self._feed.stream()))
@@ -31,8 +31,7 @@ class CurrentRules(StreamJob):
         self._latest.upsert(batch, batch_id)
 
     def result(self) -> DataFrame:
-        live = self._latest.rows().where(~rules.removes_rule())
-        return live.select(*rules.RULE_COLUMNS, "op", "seq")
+        return self._latest.rows().select(*rules.RULE_COLUMNS, "op", "seq")
 
 
 class CaptureRules(StreamJob):

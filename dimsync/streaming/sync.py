@@ -7,30 +7,35 @@ repeated batch meets the same rules. Each batch then
 2. parses its messages once and routes them by a broadcast of that history;
 3. reduces the writes to the entries that count and stores these, with the rejects in quarantine.
 
-The cost of a batch depends on its own size, not on that of the dimensions.
+The cost of a batch depends on its own size, not on that of the dimensions, however late its changes
+are. Only a rule event that comes after changes it governs makes the job read earlier messages.
 """
 
-from abc import abstractmethod
+from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimsync.operators import rules
-from dimsync.operators.envelopes import parse_envelopes
-from dimsync.operators.routing import Router, RouterAsOf, accepted, lasting, rejected
+from dimsync.operators.envelopes import may_have, parse_for_tables
+from dimsync.operators.routing import RouterAsOf, accepted, lasting, rejected, source_tables
 from dimsync.plans.concurrent import run_all
+from dimsync.plans.pruning import among_keys_of
+from dimsync.plans.small import broadcast_if_small, collect_metadata, local_rows
 from dimsync.plans.staging import cached, precomputed
 from dimsync.sinks.batched import Span
 from dimsync.sinks.dimensions import ORDER_TYPE, DimensionTables, sink_names, with_plain_seq
 from dimsync.sinks.quarantine import QUARANTINE
-from dimsync.sinks.tables import AppendTable
+from dimsync.sinks.tables import WEIGHT, AppendTable, RevisableTable
 from dimsync.sources.archive import ParquetFeed
 from dimsync.sources.rule_capture import ArchivedRules, RuleTopic
-from dimsync.sources.topics import Broker, Subscription, decode_records
+from dimsync.sources.topics import Broker, Subscription, decode_records, record_order
 from dimsync.streaming.job import JobSettings, StreamJob
-from dimsync.streaming.ordering import SeqOrder
 
 _AFTER_ALL_EVENTS = 2**63 - 1
+_BEFORE_ALL_CHANGES = -(2**63)
+_DELIVERIES = "batch_id BIGINT, file STRING, high_seq BIGINT"
 
 
 class IncompleteRuleEvent(ValueError):
@@ -43,17 +48,16 @@ class SyncJob(StreamJob):
     def __init__(self, settings: JobSettings, order_type: str):
         super().__init__(settings)
         self.dimensions = self.owns(DimensionTables(self.namespace))
-        rejects = f"seq {order_type}, reason STRING, sink_table STRING, value STRING"
         # A broker may deliver a record again, in the same batch or in a later one.
-        self.rule_events, self.quarantine = (
-            self.owns(AppendTable(self.state, name, schema, fold=_distinct))
-            for name, schema in (("rule_events", rules.EVENT_SCHEMA), (QUARANTINE, rejects))
-        )
-        self._router: Router | None = None
+        events = AppendTable(self.state, "rule_events", rules.EVENT_SCHEMA, _distinct)
+        rejects = f"seq {order_type}, reason STRING, sink_table STRING, value STRING"
+        self.rule_events = self.owns(events)
+        self.quarantine = self.owns(RevisableTable(self.state, QUARANTINE, rejects, ()))
+        self._routing: tuple[RouterAsOf, list[str] | None] | None = None
 
-    @abstractmethod
-    def _build_router(self, events: DataFrame) -> Router:
-        """A router for the rule events so far. It serves until a batch brings more."""
+    def _position(self) -> Column:
+        """Where a change stands among the rule events: by default, after all that have come."""
+        return F.lit(_AFTER_ALL_EVENTS)
 
     def _begin_with(self, first_rules: DataFrame) -> None:
         """Adopt what the namespace holds, store the first rules, and create their tables."""
@@ -65,39 +69,51 @@ class SyncJob(StreamJob):
             lambda: self.dimensions.follow(rules.table_states(events)),
         )
 
-    def _follow_rule_events(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rule events among the rows of a batch, and carry them out."""
-        records = rows.select(F.col("event_seq").alias("seq"), F.col("event").alias("value"))
-        with cached(rules.parse_rule_log(records.dropna(subset="seq").distinct())) as events:
-            incomplete = F.when(~rules.is_complete(), F.col("seq"))
-            count, bad_seq = events.agg(F.count("*"), F.min(incomplete)).first()
-            if bad_seq is not None:
-                raise IncompleteRuleEvent(
-                    f"rule event {bad_seq} lacks its image, source_table, sink_table or sink_family"
-                )
-            if count:
-                self.rule_events.write(events, batch_id)
-                self.dimensions.follow(rules.table_states(self.rule_events.read()))
-                self._router = None
+    def _follow_rule_events(self, records: Sequence[tuple[int, str]], batch_id: int) -> None:
+        """Store a batch's rule records, given by seq and text, and carry them out."""
+        if not records:
+            return
+        events = rules.parse_rule_log(local_rows(self.spark, records, "seq BIGINT, value STRING"))
+        if broken := events.where(~rules.is_complete()).collect():
+            raise IncompleteRuleEvent(
+                f"rule event {min(broken).seq} lacks its image, source_table, sink_table or "
+                "sink_family"
+            )
+        self.rule_events.write(events.coalesce(1), batch_id)
+        self.dimensions.follow(rules.table_states(self.rule_events.read()))
+        self._routing = None
 
     def _triage(self, messages: DataFrame) -> DataFrame:
-        if self._router is None:
-            self._router = self._build_router(self.rule_events.read())
-        return self._router.triage(parse_envelopes(messages), self.database)
-
-    def _store(self, writes: DataFrame, rejects: DataFrame, batch: int | Span) -> None:
-        run_all(
-            self.spark,
-            lambda: self.dimensions.apply(writes, batch),
-            lambda: self.quarantine.write(rejects.distinct(), batch),
-        )
+        """Sort messages into writes and rejects. The router serves until more events come."""
+        if self._routing is None:
+            events = self.rule_events.read()
+            events = local_rows(self.spark, collect_metadata(events, "rule events"), events.schema)
+            self._routing = RouterAsOf(events, self._position()), source_tables(events)
+        router, ruled_tables = self._routing
+        return router.triage(parse_for_tables(messages, ruled_tables), self.database)
+
+    def _apply(self, messages: DataFrame, batch_id: int) -> None:
+        """Store the writes and rejects among some messages."""
+        with cached(self._triage(messages)) as triaged:
+            is_stored = F.col("reason").isNull() & F.col("dropped_seq").isNull()
+            written_to = F.collect_set(F.when(is_stored, F.col("sink_table")))
+            sinks, reject_count = triaged.agg(written_to, F.count("reason")).first()
+            steps = []
+            if sinks:
+                writes = lasting(accepted(triaged))
+                steps.append(partial(self.dimensions.apply, writes, batch_id, sinks))
+            if reject_count:
+                rejects = rejected(triaged).distinct().withColumn(WEIGHT, F.lit(1))
+                steps.append(partial(self.quarantine.write, rejects, batch_id))
+            run_all(self.spark, *steps)
 
 
 class DimensionSync(SyncJob):
     """The sync for changes and rule events that are numbered on one ``seq`` scale.
 
     The tables end up as if both feeds were taken row by row in that order, events first on ties,
-    wherever batches are cut. If one feed lags, the changes that it overtakes are applied anew.
+    wherever batches are cut. A late change is routed as of its seq and stored like any other. A
+    late rule event redoes the sinks that it concerns, from the first batch that it overtakes.
 
     ``preload`` holds the rules that apply until the rule feed speaks of a table. ``initial_cells``
     replace the contents of their sinks. Both are read at the first start only.
@@ -116,7 +132,7 @@ class DimensionSync(SyncJob):
         self._rule_feed = rule_feed
         self._preload = preload
         self._initial_cells = initial_cells
-        self._order = SeqOrder(self, change_feed, [self.dimensions, self.quarantine])
+        self._deliveries = self.owns(AppendTable(self.state, "deliveries", _DELIVERIES))
 
     def before_first_start(self) -> None:
         self._begin_with(self._preload)
@@ -124,32 +140,78 @@ class DimensionSync(SyncJob):
             self.dimensions.load(self._initial_cells, sink_names(self._initial_cells))
 
     def stream(self) -> DataFrame:
-        messages = self._change_feed.stream().select("seq", "value")
-        return _with_rule_events(messages, self._rule_feed.stream())
+        return _with_rule_events(_with_file(self._change_feed.stream()), self._rule_feed.stream())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # One pass finds the rule events and, as one more row, the range of the messages' seqs.
-        ends = F.min("seq").alias("low"), F.max("seq").alias("high")
-        with cached(batch.groupBy("event_seq", "event").agg(*ends)) as outline:
-            self._follow_rule_events(outline, batch_id)
-            low, high = outline.agg(F.min(F.least("low", "event_seq")), F.max("high")).first()
-        messages, span = self._order.advance(batch.dropna(subset="seq"), batch_id, (low, high))
-        with precomputed(self._triage(messages)) as triaged:
-            self._store(lasting(accepted(triaged)), rejected(triaged), span)
+        # One pass finds the rule events and, as further rows, the highest seq of each file.
+        outline = batch.groupBy("event_seq", "event", "file").agg(F.max("seq").alias("high_seq"))
+        parts = collect_metadata(outline, "rule events and files in one batch")
+        records = [(part.event_seq, part.event) for part in parts if part.file is None]
+        files = [(batch_id, part.file, part.high_seq) for part in parts if part.file]
+        self._follow_rule_events(records, batch_id)
+        disturbed = self._disturbed_sinks([seq for seq, _ in records], batch_id)
+        store = partial(self._redo, disturbed) if disturbed else self._apply
+        delivered = local_rows(self.spark, files, self._deliveries.schema).coalesce(1)
+        run_all(
+            self.spark,
+            lambda: store(batch.dropna(subset="seq").select("seq", "value"), batch_id),
+            lambda: self._deliveries.write(delivered, batch_id),
+        )
 
     def result(self) -> DataFrame:
         """The stored cells, each with the ``seq`` of the put that last set it."""
         return with_plain_seq(self.dimensions.cells())
 
-    def _build_router(self, events: DataFrame) -> Router:
-        return RouterAsOf(events)
+    def _position(self) -> Column:
+        return F.col("seq")
+
+    def _disturbed_sinks(self, event_seqs: list[int], batch_id: int) -> dict[str, int]:
+        """The sinks that earlier batches filled without knowing these events, and since when."""
+        if not event_seqs or not batch_id:
+            return {}
+        (high,) = self._deliveries.read(before=batch_id).agg(F.max("high_seq")).first()
+        late = [seq for seq in event_seqs if high is not None and seq <= high]
+        if not late:
+            return {}
+        return dict(collect_metadata(rules.disturbed_sinks(self.rule_events.read(), late), "sinks"))
+
+    def _redo(self, disturbed: dict[str, int], messages: DataFrame, batch_id: int) -> None:
+        """Store a batch, and with it replace what the overtaken batches did to some sinks."""
+        since, is_disturbed = min(disturbed.values()), F.col("sink_table").isin(*disturbed)
+        deliveries = self._deliveries.read(before=batch_id)
+        (first,) = deliveries.where(F.col("high_seq") >= since).agg(F.min("batch_id")).first()
+        standing = self.dimensions.spans(tables=list(disturbed))
+        span = Span(first, batch_id).widened_over(sum(standing.values(), []))
+        files = deliveries.where(F.col("batch_id") >= span.first)
+        again = self._triage(self._delivered(files, is_disturbed, since)).where(is_disturbed)
+        is_judged_anew = is_disturbed & (F.col("seq") >= since)
+        outdated = self.quarantine.rows(before=batch_id).where(is_judged_anew)
+        again = again.where(F.col("reason").isNull() | is_judged_anew)
+        with precomputed(self._triage(messages).unionByName(again)) as triaged:
+            writes = lasting(accepted(triaged))
+            self.dimensions.apply(writes.where(is_disturbed), span, list(standing))
+            self.dimensions.apply(writes.where(~is_disturbed), batch_id)
+            self.quarantine.revise(outdated, rejected(triaged), batch_id)
+
+    def _delivered(self, files: DataFrame, is_disturbed: Column, since: int) -> DataFrame:
+        """The messages of some files that may still matter to the disturbed sinks."""
+        events = self.rule_events.read().where(is_disturbed)
+        emptied = F.min(F.coalesce("emptied_seq", F.lit(_BEFORE_ALL_CHANGES)))
+        (all_emptied,) = rules.table_states(events).agg(emptied).first()
+        messages = _with_file(self._change_feed.history())
+        messages = messages.where(F.col("seq") >= min(since, all_emptied))
+        if (tables := source_tables(events)) is not None:
+            messages = messages.where(may_have("table", tables))
+        wanted = broadcast_if_small(files.select("file"))
+        return messages.where(among_keys_of(files, "file")).join(wanted, "file").drop("file")
 
 
 class TopicSync(SyncJob):
     """The sync for raw broker records, ordered by append time, partition and offset.
 
     ``rule_feed`` is an archive, or the name of another topic on the same broker. Without one, the
-    rules in ``preload`` hold from the first start on.
+    rules in ``preload`` hold from the first start on. A sink has one family, that of its first
+    rule by source table; puts to another go to quarantine.
 
     A rule feed shares no order with the topic. Its events take effect, in their own order, ahead
     of the changes in the same micro-batch, and never reach back to earlier batches. Events from
@@ -181,28 +243,28 @@ class TopicSync(SyncJob):
 
     def stream(self) -> DataFrame:
         records = decode_records(self._broker.subscribe(self._subscription, self.state))
-        order = F.array(F.unix_micros("appended_at"), "topic_partition", "topic_offset")
-        messages = records.select(order.alias("seq"), "value")
+        messages = records.select(record_order().alias("seq"), "value")
         return _with_rule_events(messages, self._capture.stream()) if self._capture else messages
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self._capture:
-            self._follow_rule_events(batch, batch_id)
-        with precomputed(self._triage(batch.dropna(subset="seq"))) as triaged:
-            self._store(accepted(triaged), rejected(triaged), batch_id)
+            records = batch.select("event_seq", "event").dropna(subset="event_seq").distinct()
+            self._follow_rule_events(collect_metadata(records, "rule events"), batch_id)
+        self._apply(batch.dropna(subset="seq"), batch_id)
 
     def result(self) -> DataFrame:
         """The stored cells, each with the time, partition and offset of its put as ``seq``."""
         return self.dimensions.cells()
 
-    def _build_router(self, events: DataFrame) -> Router:
-        return RouterAsOf(events, F.lit(_AFTER_ALL_EVENTS)) if self._capture else Router(events)
-
 
 def _distinct(rows: DataFrame) -> DataFrame:
     return rows.distinct()
 
 
+def _with_file(messages: DataFrame) -> DataFrame:
+    return messages.select("seq", "value", F.col("_metadata.file_path").alias("file"))
+
+
 def _with_rule_events(messages: DataFrame, rule_log: DataFrame) -> DataFrame:
     """One stream whose rows have either ``seq`` and ``value``, or ``event_seq`` and ``event``."""
     events = rule_log.select(F.col("seq").alias("event_seq"), F.col("value").alias("event"))

@@ -79,6 +79,16 @@ def sku_daily_snapshots(shop):
             yield today, key, *typed, cell("brand_id")
 
 
+def lookup_dimension_rows(shop):
+    comments = shop.first_inserts("comment_info").values()
+    keys = {"dim_user_info": "user_id", "dim_sku_info": "sku_id"}
+    for row in {(sink, comment.data.get(keys[sink])) for comment in comments for sink in keys}:
+        cells = shop.replayed.values_of(row)
+        yield from ((*row, *column, value, True) for column, value in cells.items())
+        if not cells and row[1] is not None:
+            yield *row, "", "", None, False
+
+
 def category_paths(shop):
     for key in shop.replayed.keys_of("dim_category_info"):
         path, status = _walk_up(shop.replayed, key)

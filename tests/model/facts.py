@@ -1,3 +1,4 @@
+from collections import defaultdict
 from datetime import timedelta
 from functools import partial
 
@@ -117,6 +118,46 @@ def stream_brand_revenue(shop):
             yield day, brand, name, len(lines), len(orders), *sums
 
 
+def trade_province_summary(shop):
+    orders = shop.first_inserts("order_info")
+    # Each kind of fact ends in its amount and time; this is where it has its order.
+    kinds = {
+        trade_order_detail: 1,
+        trade_order_payment_success: 2,
+        trade_order_cancel: 1,
+        trade_refund_payment_success: 2,
+    }
+    groups = defaultdict(lambda: {kind: [] for kind in kinds})
+    for kind, place in kinds.items():
+        for fact in kind(shop):
+            (province,) = _columns(orders.get(fact[place]), "province_id")
+            if fact[-1]:
+                groups[fact[-1].date(), province or ""][kind].append(fact)
+    for (day, province), facts in groups.items():
+        name = shop.replayed.value("dim_province_info", province, "name")
+        counts = (len({line[n] for line in facts[trade_order_detail]} - {None}) for n in (1, 2))
+        sums = (sum(fact[-2] or 0 for fact in facts[kind]) for kind in kinds)
+        yield day, province, name, *counts, *sums
+
+
+def traffic_channel_summary(shop):
+    groups, first_days = defaultdict(list), {}
+    for row in shop.records("topic_log"):
+        if isinstance(log := parse(decode(row["value"])), dict):
+            common = texts(log.get("common"))
+            time = from_epoch(whole(texts(log).get("ts")), "milliseconds")
+            if time and (device := common.get("mid")) is not None:
+                groups[time.date(), common.get("channel") or ""].append((device, log))
+                first_days[device] = min(first_days.get(device, time.date()), time.date())
+    for (day, channel), records in groups.items():
+        devices, logs = zip(*records)
+        members = ([log.get(name) for log in logs] for name in ("start", "page", "err"))
+        counts = (sum(isinstance(member, dict) for member in each) for each in members)
+        stay = sum(whole(texts(log.get("page")).get("stay_ms"), 32) or 0 for log in logs)
+        new = {device for device in devices if first_days[device] == day}
+        yield day, channel, *counts, stay, len(set(devices)), len(new)
+
+
 def _lines(shop):
     return shop.first_inserts("order_detail").values()
 

@@ -158,6 +158,13 @@ class SyncOutcome:
         return None
 
 
+def op_and_rule(text):
+    record = parse(text)
+    op = texts(record).get("op")
+    image = isinstance(record, dict) and record.get("before" if op == "d" else "after")
+    return op, Rule.of(texts(image))
+
+
 def rules_after(events):
     last = {event.rule.source_table: event for event in events}
     return {table: event.rule for table, event in last.items() if event.op != "d"}
@@ -205,10 +212,7 @@ class ShopModel:
     def events(self):
         events = []
         for row in sorted(self.table("rule_log"), key=lambda row: row["seq"]):
-            record = parse(row["value"])
-            op = texts(record).get("op")
-            image = isinstance(record, dict) and record.get("before" if op == "d" else "after")
-            rule = Rule.of(texts(image))
+            op, rule = op_and_rule(row["value"])
             if None not in (rule.source_table, rule.sink_table, rule.sink_family):
                 events.append(Event(row["seq"], row["arrived_at"], op, rule))
         return events

@@ -1,6 +1,7 @@
 import json
+from operator import itemgetter
 
-from tests.model.shop import Message, SyncOutcome, Tables, grouped, writes_under
+from tests.model.shop import Event, Message, SyncOutcome, Tables, grouped, op_and_rule, writes_under
 from tests.model.values import source_text
 
 
@@ -9,7 +10,28 @@ def sync_dimensions(shop):
 
 
 def sync_topic_records(shop):
-    return Tables().apply(*writes_under(shop.topic_messages(), shop.rules)).cells()
+    families = {rule.sink_table: rule.sink_family for rule in sorted(shop.rules.values())[::-1]}
+    writes = writes_under(shop.topic_messages(), shop.rules)
+    accepted = (each for each in writes if each.is_delete or each.family == families[each.sink])
+    return Tables().apply(*accepted).cells()
+
+
+def serve_dimension_tables(shop):
+    outcome = SyncOutcome(Tables())
+    for event in shop.preload:
+        outcome.take_event(event)
+    events = sorted(shop.table("outlet_rules"), key=itemgetter("event_no"))
+    messages = sorted(shop.table("outlet_log"), key=itemgetter("topic_partition", "topic_offset"))
+    for poll_no, rows in sorted(grouped(events + messages, itemgetter("poll_no")).items()):
+        for row in rows:
+            if "event_no" in row:
+                outcome.take_event(Event(None, None, *op_and_rule(row["value"])))
+            else:
+                outcome.take_message(Message(None, None, row["value"]))
+        cells = grouped(outcome.tables.cells(), itemgetter(0))
+        for sink in outcome.creators:
+            keys, values = ([cell[place] for cell in cells[sink]] for place in (1, 4))
+            yield poll_no, sink, len(set(keys)), len(keys), sum(map(len, values))
 
 
 def sync_unordered_feeds(shop):

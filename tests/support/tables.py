@@ -15,6 +15,7 @@ _TIME, _MONEY = pa.timestamp("us", "UTC"), pa.decimal128(16, 2)
 _TYPES = {
     **dict.fromkeys(("seq", "id", "topic_partition", "topic_offset"), pa.int64()),
     **dict.fromkeys(("province_id", "spu_id", "brand_id", "category_id"), pa.int64()),
+    **dict.fromkeys(("poll_no", "event_no"), pa.int64()),
     **dict.fromkeys(("user_level", "stock"), pa.int32()),
     **dict.fromkeys(("arrived_at", "appended_at", "create_time", "operate_time"), _TIME),
     **dict.fromkeys(("balance", "price"), _MONEY),
@@ -27,6 +28,8 @@ _COLUMNS = {
     "fact_rules": "source_table source_type sink_table sink_type sink_columns",
     "dim_cells": "sink_table row_key family qualifier value",
     "topic_records": "topic topic_partition topic_offset appended_at msg_key value",
+    "outlet_log": "poll_no topic_partition topic_offset value",
+    "outlet_rules": "poll_no event_no value",
     "user_info": (
         "id login_name name nick_name phone_num email user_level birthday gender province_id "
         "balance last_login create_time operate_time"

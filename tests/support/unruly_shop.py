@@ -71,6 +71,12 @@ class UnrulyShop:
             "user_info": [self.user(key) for key in range(0, 40, 2)],
             "sku_info": [self.article(key) for key in range(1, 40, 2)],
         }
+        tables["outlet_log"] = [
+            (self.pick([3, 4, 4, 9]), self.pick([0, 1, 7]), seq, text) for seq, _, text in changes
+        ]
+        tables["outlet_rules"] = [
+            (self.pick([4, 6, 9]), seq, text) for seq, _, text in tables["rule_log"][:20]
+        ]
         for rows in tables.values():
             self.random.shuffle(rows)
         return write_shop(folder, **tables)
@@ -191,8 +197,9 @@ class UnrulyShop:
         def members(*fields):
             return self.mostly([member(*fields) for _ in range(self.pick([0, 1, 3]))], "[{}]", {})
 
+        channel = self.pick(["web", "Web", "", None])
         log = {
-            "common": member("mid", "uid"),
+            "common": self.pick([member("mid", "uid"), {"mid": self.key(), "channel": channel}]),
             "ts": self.mostly(int(time.timestamp() * 1000), "soon", 10**18, NUMBERS[0]),
             "start": member("entry"),
             "page": member("page_id", "stay_ms"),

@@ -1,6 +1,7 @@
 """Batch jobs can be run again, stopped midway, and aimed at only some sinks."""
 
 import json
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -8,14 +9,17 @@ import pytest
 from dimsync.dimensions.daily_merge import DailyMerge
 from dimsync.dimensions.loading import backfill, bootstrap
 from dimsync.dimensions.replay import Replay
+from dimsync.dimensions.snapshots import DailySnapshots, arrival_days
 from dimsync.dimensions.views import flat_articles
+from dimsync.functions.times import utc_day
 from dimsync.operators.cells import compact_writes, settle
 from dimsync.operators.rules import final_rules, table_states
+from dimsync.queries.dimensions import SNAPSHOT_COLUMNS
 from dimsync.queries.shop import DATABASE, Shop, new_namespace
 from dimsync.sinks.dimensions import DimensionTables, sink_names
 from dimsync.sinks.quarantine import QUARANTINE
 from tests.model import sync as expected
-from tests.model.dimensions import sku_dimension_flat
+from tests.model.dimensions import sku_daily_snapshots, sku_dimension_flat
 from tests.model.shop import route
 from tests.support.compare import assert_rows, rows_of
 
@@ -74,6 +78,29 @@ def test_daily_merge_resumes_and_never_repeats_a_day(spark, unruly_shop, tables,
     assert_rows(dimensions.cells().drop("seq"), unruly_shop.stored().apply(*by_day).cells())
 
 
+def test_daily_merge_takes_in_a_late_day_and_a_grown_one(spark, unruly_shop, tables, dimensions):
+    job = DailyMerge(tables.rules(), DATABASE, dimensions.namespace, new_namespace(spark, "runs"))
+    messages, day = tables.messages(), utc_day("arrived_at")
+    late, last = date(2025, 3, 4), arrival_days(messages)[-1]
+    so_far = messages.where((day != last) | (messages.seq % 2 == 0))
+    job.merge_pending(so_far.where(day != late))
+    assert job.merge_pending(so_far) == [late]
+    assert job.merge_pending(messages, since=late) == [last]
+    assert_rows(job.report(), expected.merge_daily_changes(unruly_shop))
+    by_day = sorted(unruly_shop.writes, key=lambda write: write.change.arrived_at.date())
+    assert_rows(dimensions.cells().drop("seq"), unruly_shop.stored().apply(*by_day).cells())
+
+
+def test_the_next_snapshot_needs_only_its_own_day(unruly_shop, tables, namespace):
+    snapshots = DailySnapshots(namespace, "daily", "dim_sku_info", "sku_id", SNAPSHOT_COLUMNS)
+    replay, days = tables.replay(), arrival_days(tables.messages())[4:6]
+    snapshots.publish(replay, days[:1])
+    one_day = replace(replay, messages=replay.messages.where(utc_day("arrived_at") == days[1]))
+    for _ in range(2):
+        published = snapshots.publish(one_day, days[1:])
+    assert_rows(published, [row for row in sku_daily_snapshots(unruly_shop) if row[0] in days])
+
+
 def test_namespace_ends_with_exactly_the_live_tables(unruly_shop, tables, namespace):
     dimensions, events = DimensionTables(namespace), tables.rule_events()
     midway = unruly_shop.events[len(unruly_shop.events) // 2].seq

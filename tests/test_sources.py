@@ -8,10 +8,21 @@ from pyspark.sql.types import StructType
 from dimsync.operators.binding import bind_columns, camel_case
 from dimsync.queries.shop import Shop
 from dimsync.sources.jdbc import JdbcSource
-from dimsync.sources.topics import RECORD_SCHEMA, KafkaBroker, Subscription, from_kafka_columns
+from dimsync.sources.topics import (
+    RECORD_SCHEMA,
+    KafkaBroker,
+    Subscription,
+    from_kafka_columns,
+    record_order,
+)
 from tests.model.values import utc
 from tests.support.compare import assert_rows, frame_of, rows_of
 
+KAFKA_SCHEMA = (
+    "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, "
+    "timestamp TIMESTAMP, timestampType INT"
+)
+
 
 @pytest.fixture(scope="module")
 def database(spark, unruly_shop, tmp_path_factory):
@@ -60,6 +71,7 @@ def test_kafka_subscription_starts_at_the_latest_offsets_by_default():
         "kafka.bootstrap.servers": "broker.invalid:9092",
         "subscribe": "topic_db",
         "groupIdPrefix": "dims",
+        "maxOffsetsPerTrigger": "5000000",
         "startingOffsets": "latest",
     }
     timed = broker.reader_options(Subscription("topic_db", "dims", utc(1970, 1, 2)))
@@ -69,11 +81,18 @@ def test_kafka_subscription_starts_at_the_latest_offsets_by_default():
 
 
 def test_kafka_rows_get_the_shape_of_archived_records(spark):
-    kafka_schema = (
-        "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, "
-        "timestamp TIMESTAMP, timestampType INT"
-    )
     time = utc(2025, 3, 3)
-    records = from_kafka_columns(frame_of(spark, [(b"k", b"v", "t", 1, 2, time, 0)], kafka_schema))
+    records = from_kafka_columns(frame_of(spark, [(b"k", b"v", "t", 1, 2, time, 1)], KAFKA_SCHEMA))
     assert records.schema == StructType.fromDDL(RECORD_SCHEMA)
     assert rows_of(records) == [("t", 1, 2, time, b"k", b"v")]
+
+
+@pytest.mark.parametrize(("clock", "winner"), [(0, b"later offset"), (1, b"later append")])
+def test_only_the_brokers_own_clock_orders_records(spark, clock, winner):
+    rows = [
+        (b"k", b"later append", "t", 0, 9, utc(2025, 3, 5), clock),
+        (b"k", b"earlier offset", "t", 1, 1, utc(2025, 3, 4 - clock), clock),
+        (b"k", b"later offset", "t", 1, 2, utc(2025, 3, 3), clock),
+    ]
+    records = from_kafka_columns(frame_of(spark, rows, KAFKA_SCHEMA))
+    assert records.orderBy(record_order().desc()).first().value == winner

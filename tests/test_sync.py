@@ -105,7 +105,7 @@ def test_running_job_follows_rules_without_a_restart(spark, deploy):
         query.stop()
     assert contents(job.result()) == FINAL_TABLES
     assert {table.name for table in spark.catalog.listTables(job.namespace.name)} == {*FINAL_TABLES}
-    assert_rows(job.quarantine.read(), [(7, "missing_row_key", "dim_user", CHANGES[7])])
+    assert_rows(job.quarantine.rows(), [(7, "missing_row_key", "dim_user", CHANGES[7])])
 
 
 def test_restart_repeats_only_the_unfinished_batch(deploy):
@@ -127,7 +127,7 @@ def test_restart_repeats_only_the_unfinished_batch(deploy):
     assert job.quarantine.entries().count() == 1
 
 
-def test_lagging_rule_feed_rewinds_only_the_batches_it_overtakes(deploy):
+def test_lagging_rule_feed_redoes_only_its_own_sinks_in_the_batches_it_overtakes(deploy):
     site = deploy()
     deliver(site, 1, 7)
     sync_of(site).catch_up()
@@ -136,7 +136,7 @@ def test_lagging_rule_feed_rewinds_only_the_batches_it_overtakes(deploy):
     deliver(site, 8, 16, ["rule_log"])
     job = sync_of(site)
     assert contents(job.catch_up()) == FINAL_TABLES
-    assert job.dimensions.spans()["dim_user"] == [Span(0, 0), Span(1, 2)]
+    assert job.dimensions.spans() == {"dim_user": [Span(0, 0)], "dim_sku": [Span(1, 2)]}
 
 
 @pytest.mark.parametrize(
@@ -227,4 +227,5 @@ def test_quarantine_holds_each_reject_once_across_late_batches(spark, unruly_sho
     for instalment in site.instalments(3, stragglers=0.3):
         site.deliver(**instalment)
         sync_of(site).catch_up()
-    assert_rows(sync_of(site).quarantine.entries(), unruly_shop.synced.rejects)
+    once = [(*reject, 1) for reject in unruly_shop.synced.rejects]
+    assert_rows(sync_of(site).quarantine.read(), once)

@@ -105,6 +105,39 @@ def test_replacing_partitions_leaves_the_others(spark, namespace):
     assert_rows(table, [(days[0], "first"), (days[1], "again")])
 
 
+@pytest.mark.parametrize("how", ["whole", "partitioned", "some partitions"])
+def test_a_failed_replacement_leaves_the_old_rows_readable(spark, namespace, how):
+    def replace(rows):
+        if how == "some partitions":
+            return namespace.replace_partitions("report", rows, "value", ["a/b", "c"])
+        return namespace.replace("report", rows, "value" if how == "partitioned" else None)
+
+    old = [(1, "a/b"), (2, "c"), (3, "c")]
+    rows = frame_of(spark, old, PAIR).repartition(2)
+    replace(rows)
+    with pytest.raises(Exception, match="stopped"):
+        replace(rows.withColumn("key", F.expr("IF(key < 3, -key, raise_error('stopped'))")))
+    assert_rows(namespace.read("report"), old)
+    assert_rows(replace(namespace.read("report").where("key = 1")), old[:1])
+
+
+def test_sql_shows_current_cells_only_and_no_dropped_sink(spark, namespace):
+    dimensions, select = DimensionTables(namespace), f"SELECT * FROM {namespace.name}.dim_a"
+    dimensions.load(one_cell_each(spark, ["dim_a"]), ["dim_a"])
+    entries = [
+        ("dim_a", "1", "info", "name", "new", [5]),
+        ("dim_a", "1", "info", "name", "late", [4]),
+        ("dim_a", "2", None, None, None, [7]),
+        ("dim_a", "2", "info", "name", "deleted", [6]),
+    ]
+    for batch, entry in enumerate(entries):
+        dimensions.write(frame_of(spark, [entry], f"{CELL_SCHEMA}, seq ARRAY<BIGINT>"), batch)
+    assert_rows(spark.sql(select), [entries[0][:5]])
+    dimensions.drop_sink("dim_a")
+    with pytest.raises(Exception, match="TABLE_OR_VIEW_NOT_FOUND"):
+        spark.sql(select)
+
+
 def test_replacing_a_table_may_change_its_columns(spark, namespace):
     namespace.replace("report", spark.range(3))
     assert_rows(namespace.replace("report", spark.range(1)), [(0,)])
