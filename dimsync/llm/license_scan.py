@@ -4,13 +4,13 @@ The classifier is a logistic regression on the words and word pairs of a paragra
 as a join with its weights and a sum: no Python runs on the executors.
 """
 
+import json
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimsync.llm.batches import plain_text
@@ -64,7 +64,7 @@ def train_license_model(
     )
     wordings = [{"family": key, "text": text} for key, texts in templates.items() for text in texts]
     examples = _gram_lists(sample)
-    wordings = _gram_lists(labelled.sparkSession.createDataFrame(pa.Table.from_pylist(wordings)))
+    wordings = _gram_lists(_constant(labelled.sparkSession, wordings, "family STRING, text STRING"))
     if len(examples) < 5:
         raise ValueError("there are too few labelled paragraphs to learn from")
 
@@ -110,26 +110,22 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, min_similarity: float =
     shuffled. Tied classes go to the first. Null and empty texts, and an empty table, give no rows;
     a null id is reported as null. Repeated rows are reported once. Other columns are ignored.
     """
-    spark = docs.sparkSession
-    # Both are parts of the model, whose size max_features and the templates bound.
-    weights = {f"w{n}": each for n, each in enumerate(np.rint(model.weights.T * _WEIGHT_SCALE))}
-    features = pa.table({"gram": model.grams, "feature": range(len(model.grams)), **weights})
-    templates = pa.table({"family": list(model.templates), "templates": model.templates.values()})
-
+    features, templates = _model_tables(docs.sparkSession, model)
     keywords = {word for gram in model.grams for word in gram.split()} - _STOP_WORDS
     has_keyword = F.expr(f"exists(words, word -> word IN ({_quoted(keywords)}))")
     paragraphs = F.posexplode(F.split(plain_text(), _PARAGRAPH_BREAK)).alias("paragraph_no", "text")
     paragraph = "doc_id", "paragraph_no", "version"
     present = F.collect_set("feature")
     copies = F.count("*") / F.size(present)
-    logits = (F.sum(name) / copies / _WEIGHT_SCALE + b for name, b in zip(weights, model.bias))
+    sums = (F.sum(F.col("weights")[n]) / copies for n in range(len(model.classes)))
+    logits = (total / _WEIGHT_SCALE + bias for total, bias in zip(sums, model.bias.tolist()))
     scored = (
         docs.select("doc_id", paragraphs)
         .select("doc_id", "paragraph_no", evaluate_once(_words(F.col("text"))).alias("words"))
         .where(has_keyword)
         .withColumn("version", F.xxhash64("words"))
         .select(*paragraph, F.explode(_grams(F.col("words"))).alias("gram"))
-        .join(F.broadcast(spark.createDataFrame(features)), "gram")
+        .join(features, "gram")
         .groupBy(*paragraph)
         .agg(present.alias("present"), F.array(*logits).alias("logits"))
     )
@@ -147,12 +143,28 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, min_similarity: float =
         scored.where(best != NO_LICENSE)
         .withColumn("probability", F.round(probability, 6))
         .withColumn("family", family)
-        .join(F.broadcast(spark.createDataFrame(templates)), "family", "left")
+        .join(templates, "family", "left")
         .select("doc_id", "paragraph_no", "family", "probability", similarity.alias("similarity"))
         .withColumn("confirmed", F.col("similarity") >= min_similarity)
     )
 
 
+def _model_tables(spark: SparkSession, model: LicenseModel) -> tuple[DataFrame, DataFrame]:
+    """The weights by n-gram and the templates by family. ``max_features`` bounds the broadcast."""
+    weights = np.rint(model.weights * _WEIGHT_SCALE).astype(int).tolist()
+    features = [{"gram": g, "feature": n, "weights": weights[n]} for n, g in enumerate(model.grams)]
+    templates = [{"family": name, "templates": each} for name, each in model.templates.items()]
+    return (
+        F.broadcast(_constant(spark, features, "gram STRING, feature INT, weights ARRAY<LONG>")),
+        F.broadcast(_constant(spark, templates, "family STRING, templates ARRAY<ARRAY<INT>>")),
+    )
+
+
+def _constant(spark: SparkSession, rows: list[dict], columns: str) -> DataFrame:
+    literal = F.from_json(F.lit(json.dumps(rows)), f"ARRAY<STRUCT<{columns}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(literal))
+
+
 def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
 
