@@ -7,7 +7,11 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from dimsync.dimensions.names import ARTICLES, BRANDS, CATEGORIES, PRODUCTS
+from dimsync.dimensions.replay import Replay
+from dimsync.dimensions.views import flat_articles
 from dimsync.facts.trade import cancelled_lines
+from dimsync.operators import links
 from dimsync.plans.small import broadcast_if_small, broadcast_metadata, collect_metadata
 from dimsync.plans.staging import materialize, shared_folder
 from dimsync.queries import audits, dimensions, routing
@@ -16,6 +20,13 @@ from tests.support.settings import spark_settings
 from tests.support.tables import feed_rows, message, write_shop
 
 NO_AUTOMATIC_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+SKEW_AT_SMALL_SCALE = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+}
 
 
 @pytest.fixture
@@ -87,19 +98,44 @@ def test_an_order_with_most_lines_is_split_among_tasks(spark, plan_of, tmp_path)
 
     texts = {seq: cancellation(seq) if seq < 200 else line(seq) for seq in range(8200)}
     shop = Shop(spark, write_shop(tmp_path, change_log=feed_rows(texts)).folder)
-    small_scale = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    }
-    with spark_settings(spark, small_scale):
+    with spark_settings(spark, SKEW_AT_SMALL_SCALE):
         lines = cancelled_lines(shop.messages(), DATABASE)
         assert len(lines.collect()) == 8000
     assert "skew=true" in plan_of(lines)
 
 
+@pytest.mark.parametrize("common", ["'1'", "NULL"], ids=["one key", "no key"])
+def test_articles_with_a_common_product_brand_and_category_are_split(spark, plan_of, common):
+    columns = "explode(array('name', 'spu_id', 'brand_id', 'category_id')) AS qualifier"
+    sinks = f"explode(array{(ARTICLES, PRODUCTS, BRANDS, CATEGORIES)}) AS sink_table"
+    value = f"IF(id % 2 = 0 AND qualifier <> 'name', {common}, string(id)) AS value"
+    place = sinks, "string(id) AS row_key", "'info' AS family", columns
+    cells = spark.range(8000).selectExpr("id", *place).selectExpr("* EXCEPT (id)", value)
+    with spark_settings(spark, SKEW_AT_SMALL_SCALE):
+        articles = flat_articles(Replay.of_stored(cells.dropna()))
+        assert len(articles.collect()) == 8000
+    split = re.findall(r"skew=true\) \[(\w+)", plan_of(articles))
+    assert {"spu_id", "brand_id", "category_id"} <= set(split)
+
+
+@pytest.mark.parametrize(
+    ("walk", "argument"), [(links.walk_to_end, "node"), (links.total_subtrees, ["node"])]
+)
+def test_links_that_converge_on_one_root_are_split(spark, plan_of, monkeypatch, walk, argument):
+    plans = []
+
+    def run_pass(rows, pass_no):
+        rows.collect()
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(links, "materialize_pass", run_pass)
+    parent = "CASE WHEN id % 4 = 1 THEN id + 1 WHEN id > 0 THEN 0 END AS parent"
+    with spark_settings(spark, SKEW_AT_SMALL_SCALE):
+        assert walk(spark.range(8000).selectExpr("id AS node", parent), argument).count() == 8000
+    assert "skew=true" in plans[0]
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     def stored_files():
         folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
