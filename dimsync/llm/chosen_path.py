@@ -3,14 +3,19 @@
 A run starts with all sets in one bucket. Each bucket samples, on average, ``1 / threshold`` places
 of the signatures, and the sets that have the same token in such a place form a child bucket. Two
 sets at the threshold therefore stay together in one child on average, and less similar ones soon
-part. Small buckets are compared by brute force, and large ones are split again.
+part. Buckets are split by shuffles until they fit a task, and within the task until they are small
+enough for brute force.
 
-Only enough links are kept to connect what was found similar, never all the pairs of a group.
+A bucket is *dense* if its sets share about ``threshold`` of their tokens with a common core, so
+that splitting would not shrink it. All its sets count as candidates of each other.
+
+Only enough links are kept to connect the candidates, never all the pairs of a group.
 """
 
 import math
 from collections.abc import Sequence
-from functools import partial, reduce
+from dataclasses import dataclass
+from functools import reduce
 from itertools import accumulate, count
 
 import numpy as np
@@ -27,13 +32,13 @@ from dimsync.plans.staging import materialize, materialize_pass
 # Buckets are first counted at this depth, where most sets are alone already.
 _FIRST_DEPTH = 2
 # The first runs are planned for this depth. If they go deeper, more runs follow.
-_PLANNED_DEPTH = 5
+_PLANNED_DEPTH = 9
 # No further run finds a pair whose signatures are too unlike, so this gets few of the misses.
 _SIGNATURE_MISSES = 0.01
 
 
 def candidate_links(
-    sets: DataFrame, threshold: float, recall: float, bucket_limit: int
+    sets: DataFrame, threshold: float, recall: float, bucket_limit: int, task_limit: int
 ) -> DataFrame:
     """Links that connect any two sets from ``threshold`` up with at least probability ``recall``.
 
@@ -42,15 +47,15 @@ def candidate_links(
     """
     permitted = (1 - recall) * (1 - _SIGNATURE_MISSES)
     agreements = min_agreements(threshold, (1 - recall) * _SIGNATURE_MISSES)
+    solver = _BucketSolver(threshold, agreements, bucket_limit)
     links, missed, runs_done, depth = [], 1.0, 0, _PLANNED_DEPTH
     while missed > permitted:
         runs = next(n for n in count(1) if missed * parting(threshold, depth) ** n <= permitted)
-        numbers = range(runs_done, runs_done + runs)
-        found, depth = _run(sets, numbers, threshold, agreements, bucket_limit)
-        links += found
+        links.append(_run(sets, range(runs_done, runs_done + runs), solver, task_limit))
+        depth = links[-1].agg(F.max("depth")).first()[0] or _FIRST_DEPTH
         missed *= parting(threshold, depth) ** runs
         runs_done += runs
-    return reduce(DataFrame.union, links)
+    return reduce(DataFrame.union, links).drop("depth")
 
 
 def parting(threshold: float, depth: int) -> float:
@@ -70,33 +75,76 @@ def min_agreements(threshold: float, miss: float) -> int:
     return sum(at_most <= miss for at_most in accumulate(exactly))
 
 
-def _run(
-    sets: DataFrame, numbers: Sequence[int], threshold: float, agreements: int, limit: int
-) -> tuple[list[DataFrame], int]:
-    """Do some runs side by side, level by level. Return their links and their greatest depth."""
+@dataclass(frozen=True)
+class _BucketSolver:
+    """The part of a run that happens within a task."""
+
+    threshold: float
+    agreements: int
+    limit: int
+
+    def links(self, bucket: pa.RecordBatch) -> list[np.ndarray]:
+        """Each set that has a candidate, the lowest id it is connected with, and the depth.
+
+        The lowest set is linked with itself, so that the depth is reported even without a find.
+        """
+        order = np.argsort(bucket["set_id"].to_numpy())
+        ids, signatures = bucket["set_id"].to_numpy()[order], _signatures(bucket)[order]
+        seed, depth = bucket["bucket"][0].as_py() % 2**64, bucket["depth"][0].as_py()
+        links, deepest = [(ids[:1], ids[:1])], depth
+        waiting = [(np.arange(len(ids)), (seed,))]
+        while waiting:
+            rows, path = waiting.pop()
+            if len(rows) <= self.limit:
+                lowest = rows[lowest_connected(_agreements(signatures[rows]) >= self.agreements)]
+            elif self.is_dense(signatures[rows]):
+                lowest = np.full_like(rows, rows[0])
+            else:
+                children = self._children(signatures[rows], np.random.default_rng(path))
+                waiting += [(rows[child], (*path, n)) for n, child in enumerate(children, 1)]
+                deepest = max(deepest, depth + len(path))
+                continue
+            links.append((ids[rows[rows != lowest]], ids[lowest[rows != lowest]]))
+        followers, leaders = map(np.concatenate, zip(*links))
+        return [followers, leaders, np.full(len(followers), deepest, np.int32)]
+
+    def is_dense(self, signatures: np.ndarray) -> bool:
+        """Judged by comparing each set with one other. No link is lost either way."""
+        similarity = np.mean(signatures == np.roll(signatures, len(signatures) // 2, axis=0))
+        return similarity >= 0.9 * self.threshold / (2 - self.threshold)
+
+    def _children(self, signatures: np.ndarray, rng: np.random.Generator) -> list[np.ndarray]:
+        children = []
+        for place in rng.integers(SIGNATURE_SIZE, size=int(1 / self.threshold + rng.random())):
+            order = np.argsort(signatures[:, place], kind="stable")
+            children += np.split(order, np.flatnonzero(np.diff(signatures[order, place])) + 1)
+        return [child for child in children if len(child) > 1]
+
+
+def _run(sets: DataFrame, numbers: Sequence[int], solver: _BucketSolver, limit: int) -> DataFrame:
+    """Do some runs side by side, level by level, and return their links with their depths."""
     entries = sets.withColumn("bucket", F.explode(F.lit(list(numbers))))
     for _ in range(_FIRST_DEPTH - 1):
-        entries = _split(entries, threshold)
-    brute_force = partial(_link_similar, agreements=agreements)
+        entries = _split(entries, solver.threshold)
+    # Within a bucket, one byte is enough to tell tokens apart.
+    sets = sets.withColumn("signature", F.substring("signature", 1, SIGNATURE_SIZE))
     links = []
     for depth in count(_FIRST_DEPTH):
-        children = _split(entries, threshold).select("bucket", "set_id")
+        children = _split(entries, solver.threshold).select("bucket", "set_id")
         totals = {"size": (F.sum, F.lit(1)), "lowest": (F.min, "set_id")}
         shared = with_group_totals(children, "bucket", "set_id", **totals).where("size > 1")
         members = materialize_pass(shared.join(sets, "set_id"), depth)
-        small = members.where(F.col("size") <= limit).select("bucket", "set_id", "signature")
-        links.append(map_groups(small, ["bucket"], brute_force, "set_id LONG, lowest LONG"))
-
-        large = members.where(F.col("size") > limit)
+        members = members.withColumn("depth", F.lit(depth))
+        small, large = members.where(F.col("size") <= limit), members.where(F.col("size") > limit)
+        columns = "set_id LONG, lowest LONG, depth INT"
+        links.append(map_groups(small.drop("size", "lowest"), ["bucket"], solver.links, columns))
         if large.isEmpty():
             break
-        judged = materialize(_mark_dense(large, threshold, limit))
-        links.append(judged.where("is_dense").select("set_id", "lowest"))
+        judged = materialize(_mark_dense(large, solver))
+        links.append(judged.where("is_dense").select("set_id", "lowest", "depth"))
         entries = judged.where("NOT is_dense").select("set_id", "signature", "bucket")
-        if entries.isEmpty():
-            break
         sets = entries.drop("bucket").dropDuplicates(["set_id"])
-    return links, depth
+    return materialize(reduce(DataFrame.union, links))
 
 
 def _split(entries: DataFrame, threshold: float) -> DataFrame:
@@ -104,40 +152,29 @@ def _split(entries: DataFrame, threshold: float) -> DataFrame:
     draws, one_more = divmod(1 / threshold, 1)
     gets_more = F.pmod(F.xxhash64("bucket"), F.lit(1 << 20)) < one_more * (1 << 20)
     draw = F.explode(F.sequence(F.lit(1), int(draws) + gets_more.cast("int")))
-    token = F.col("signature")[F.pmod(F.hash("bucket", "draw"), F.lit(SIGNATURE_SIZE))]
-    child = F.xxhash64("bucket", "draw", token)
+    place = F.pmod(F.hash("bucket", "draw"), F.lit(SIGNATURE_SIZE)) + 1
+    token = (F.substring("signature", place + half, 1) for half in (0, SIGNATURE_SIZE))
+    child = F.xxhash64("bucket", "draw", *token)
     return entries.withColumn("draw", draw).withColumn("bucket", child).drop("draw")
 
 
-def _mark_dense(large: DataFrame, threshold: float, limit: int) -> DataFrame:
-    """Add ``is_dense``: whether a bucket's sets are so alike that splitting would not shrink it.
-
-    That is so when they share about ``threshold`` of their tokens with a common core. All sets of
-    such a bucket are linked, and thus compared exactly later. Since no link is lost either way, a
-    sample of about ``limit`` sets is enough to decide.
-    """
-    dense_from = 0.9 * threshold / (2 - threshold)
+def _mark_dense(large: DataFrame, solver: _BucketSolver) -> DataFrame:
+    """Add ``is_dense`` to the members of buckets that fit no task, going by a sample of each."""
 
     def judge(sample: pa.RecordBatch) -> list[np.ndarray]:
-        similarity = _agreements(sample).mean() / SIGNATURE_SIZE
-        return [sample["bucket"].to_numpy()[:1], np.array([similarity >= dense_from])]
+        signatures = _signatures(sample)[np.argsort(sample["set_id"].to_numpy())]
+        return [sample["bucket"].to_numpy()[:1], np.array([solver.is_dense(signatures)])]
 
-    is_drawn = F.pmod(F.xxhash64("bucket", "set_id"), "size") < limit
+    is_drawn = F.pmod(F.xxhash64("bucket", "set_id"), "size") < solver.limit
     sample = large.where(is_drawn | (F.col("set_id") == F.col("lowest")))
     verdicts = map_groups(sample, ["bucket"], judge, "bucket LONG, is_dense BOOLEAN")
     return salted_lookup(large, verdicts, "bucket", spread_by="set_id")
 
 
-def _link_similar(bucket: pa.RecordBatch, agreements: int) -> list[np.ndarray]:
-    """Compare all signatures, and link each set to the lowest id that it is connected with."""
-    ids = bucket["set_id"].to_numpy()
-    order = np.argsort(ids)
-    linked = _agreements(bucket)[order][:, order] >= agreements
-    ids = ids[order]
-    lowest = ids[lowest_connected(linked)]
-    return [ids[ids != lowest], lowest[ids != lowest]]
+def _signatures(bucket: pa.RecordBatch) -> np.ndarray:
+    joined = b"".join(bucket["signature"].to_numpy(zero_copy_only=False))
+    return np.frombuffer(joined, np.uint8).reshape(-1, SIGNATURE_SIZE)
 
 
-def _agreements(bucket: pa.RecordBatch) -> np.ndarray:
-    signatures = bucket["signature"].flatten().to_numpy().reshape(-1, SIGNATURE_SIZE)
+def _agreements(signatures: np.ndarray) -> np.ndarray:
     return (signatures[:, None] == signatures).sum(axis=2, dtype=np.uint8)

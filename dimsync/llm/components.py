@@ -3,27 +3,37 @@
 from itertools import count
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimsync.llm.salting import salted_lookup, with_group_totals
+from dimsync.plans.small import MAX_BROADCAST_BYTES
 from dimsync.plans.staging import materialize, materialize_pass
 
+_MAX_BROADCAST_NODES = MAX_BROADCAST_BYTES // 32
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For links between the ids in two columns, each ``node`` and the lowest id it reaches.
 
-    That id is the ``root``; roots themselves get no row. Large-star and small-star steps (Kiveris
-    et al., 2014) alternate until only stars are left, in a number of passes that grows with the
-    logarithm of the longest chain. The number of links never grows.
+    That id is the ``root``; roots themselves get no row. A node's parent is its lowest neighbour.
+    Each pass moves the ends of the links on to their parents (Liu and Tarjan, 2019), until only
+    stars are left. Long chains halve with every pass, and the number of links never grows.
     """
-    ends = links.columns
-    edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    edges = materialize(edges.where("node <> root").distinct())
+    edges = _downward(links, *links.columns)
     for pass_no in count(1):
-        if _only_stars(edges):
+        edges = materialize_pass(edges, pass_no)
+        parents = materialize(_unsettled_parents(edges))
+        unsettled = parents.count()
+        if not unsettled:
             break
-        edges = materialize_pass(_small_star(_large_star(edges)), pass_no)
+        # Beyond a broadcast, both sides come from files, so Spark can split the partition of a hub.
+        parents = F.broadcast(parents) if unsettled <= _MAX_BROADCAST_NODES else parents
+        moved = edges.join(parents.toDF("node", "node_parent"), "node", "left").join(
+            parents.toDF("root", "root_parent"), "root", "left"
+        )
+        # A node keeps the link to its own parent, and hands its other links over to that parent.
+        keeper = F.when(F.col("root") != F.col("node_parent"), F.col("node_parent"))
+        edges = _downward(moved, F.coalesce(keeper, "node"), F.coalesce("root_parent", "root"))
     return edges
 
 
@@ -39,22 +49,15 @@ def lowest_connected(linked: np.ndarray) -> np.ndarray:
     return lowest
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Move the lower end of each link on to that end's own lowest neighbour."""
-    onward = edges.groupBy("node").agg(F.min("root")).toDF("root", "onward")
-    moved = salted_lookup(edges, onward, "root", spread_by="node")
-    return materialize(moved.select("node", F.coalesce("onward", "root").alias("root")))
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link each node and all its lower neighbours to the lowest of them."""
-    known = with_group_totals(edges, "node", spread_by="root", lowest=(F.min, "root"))
-    follower = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return known.select(follower.alias("node"), F.col("lowest").alias("root")).distinct()
+def _downward(links: DataFrame, *ends: Column | str) -> DataFrame:
+    edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
+    return edges.where("node <> root").distinct()
 
 
-def _only_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a root takes part in no other link."""
-    ends = edges.select(F.posexplode(F.array("root", "node")).alias("has_root", "id"))
-    uses = ends.groupBy("id").agg(F.max("has_root").alias("has_root"), F.count("*").alias("links"))
-    return uses.where("has_root = 1 AND links > 1").isEmpty()
+def _unsettled_parents(edges: DataFrame) -> DataFrame:
+    """The parent of each node that has one, and takes part in other links too."""
+    as_node = F.struct(F.col("node").alias("id"), F.col("root").alias("parent"))
+    as_root = F.struct(F.col("root").alias("id"), F.lit(None).alias("parent"))
+    ends = edges.select(F.inline(F.array(as_node, as_root)))
+    uses = ends.groupBy("id").agg(F.min("parent"), F.count("*").alias("links"))
+    return uses.where("links > 1").drop("links").dropna()

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from dimsync.llm.batches import map_groups
 from dimsync.llm.components import lowest_connected
-from dimsync.llm.salting import salted_lookup, with_group_totals
+from dimsync.llm.salting import with_group_totals
+from dimsync.plans.small import broadcast_if_small
 from dimsync.plans.staging import materialize
 
 # A set with more shingles than this takes the place of several in a block.
@@ -32,11 +33,8 @@ def count_links(members: DataFrame, threshold: float, block_sets: int) -> DataFr
     its group that reach the threshold, and ``connected`` spans the components of these links.
     """
     places = F.ceil(F.size("shingles") / _SHINGLES_PER_PLACE).alias("places")
-    sets = (
-        members.select("set_id", "group", "copies", places)
-        .join(_core_sets(members, threshold, block_sets), "set_id", "left")
-        .fillna(False, "in_core")
-    )
+    marked = _mark_cores(members, threshold, block_sets)
+    sets = marked.select("set_id", "group", "copies", places, "in_core")
     in_core = F.col("in_core")
     totals = {
         "rim_places": (F.sum, F.when(in_core, 0).otherwise(F.col("places"))),
@@ -54,21 +52,18 @@ def count_links(members: DataFrame, threshold: float, block_sets: int) -> DataFr
     return map_groups(tiles, ["group", "first", "second"], compare, columns).union(within_core)
 
 
-def _core_sets(members: DataFrame, threshold: float, block_sets: int) -> DataFrame:
-    """The sets of large groups that are ``in_core``.
+def _mark_cores(members: DataFrame, threshold: float, block_sets: int) -> DataFrame:
+    """Add ``in_core``, which only sets of groups larger than a block can be.
 
     Two sets that lack m and m' of a centre's c shingles, and have e and e' others, have a
     similarity of at least (c - m - m') / (c + e + e'). This holds for any centre, so the sample
     from whose majority it is made affects only the size of the core.
     """
-    ids = members.select("group", "set_id")
-    sizes = with_group_totals(ids, "group", "set_id", size=(F.sum, F.lit(1)))
-    large = materialize(sizes.where(F.col("size") > block_sets).drop("group"))
-    if large.isEmpty():
-        return large.select("set_id", F.lit(True).alias("in_core")).limit(0)
-    large = members.join(large, "set_id")
-    centres = (
-        large.where(F.pmod(F.xxhash64("set_id"), "size") < _CENTRE_SAMPLE)
+    sizes = members.groupBy("group").agg(F.count("*").alias("size"))
+    large = materialize(sizes.where(F.col("size") > block_sets))
+    centres = materialize(
+        members.join(broadcast_if_small(large), "group")
+        .where(F.pmod(F.xxhash64("set_id"), "size") < _CENTRE_SAMPLE)
         .select("group", "size", F.explode("shingles").alias("shingle"))
         .groupBy("group", "size", "shingle")
         .count()
@@ -76,13 +71,13 @@ def _core_sets(members: DataFrame, threshold: float, block_sets: int) -> DataFra
         .groupBy("group")
         .agg(F.collect_list("shingle").alias("centre"))
     )
+    shared = F.size(F.array_intersect("shingles", "centre"))
     missing, extra = (F.size(each) - F.col("shared") for each in ("centre", "shingles"))
+    is_near = 2 * (missing + threshold * extra) < (1 - threshold) * F.size("centre")
     return (
-        salted_lookup(large, centres, "group", spread_by="set_id")
-        .where(F.col("centre").isNotNull())
-        .withColumn("shared", F.size(F.array_intersect("shingles", "centre")))
-        .where(2 * (missing + threshold * extra) < (1 - threshold) * F.size("centre"))
-        .select("set_id", F.lit(True).alias("in_core"))
+        members.join(broadcast_if_small(centres), "group", "left")
+        .withColumn("shared", shared)
+        .withColumn("in_core", F.col("centre").isNotNull() & is_near)
     )
 
 

@@ -19,15 +19,16 @@ from dimsync.plans.staging import materialize
 class JoinSettings:
     """What counts as similar, how surely it is found, and the sizes of the pieces of work.
 
-    ``recall`` is the least probability of finding a pair right at the threshold. Buckets of up to
-    ``bucket_limit`` signatures are compared by brute force; blocks of about ``block_sets`` sets are
-    compared exactly. Larger ones are split, never cut short.
+    ``recall`` is the least probability of finding a pair right at the threshold. One task takes a
+    bucket of up to ``task_limit`` signatures, and compares up to ``bucket_limit`` by brute force.
+    Blocks of about ``block_sets`` sets are compared exactly. What is larger is split, not cut.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     recall: float = 0.9999
     bucket_limit: int = 250
+    task_limit: int = 4096
     block_sets: int = 512
 
     def __post_init__(self) -> None:
@@ -49,37 +50,30 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     signed = add_fields(texts, shingle_signatures(settings.shingle_words))
-    signed = materialize(signed.drop("text"))
-
     # An id is shorter than any digest, and so gives each wordless document a set of its own.
-    digest = F.coalesce(F.min("digest"), F.unhex(F.hex("doc_id"))).alias("digest")
-    totals = {"set_id": (F.min, "doc_id"), "copies": (F.sum, F.lit(1))}
-    documents = signed.groupBy("doc_id").agg(digest)
-    documents = materialize(with_group_totals(documents, "digest", "doc_id", **totals))
-    sets = documents.where("doc_id = set_id")
-
-    signatures = signed.join(sets, ["doc_id", "digest"]).dropDuplicates(["doc_id", "digest"])
-    signatures = signatures.select("set_id", "signature")
-    links = candidate_links(signatures, settings.threshold, settings.recall, settings.bucket_limit)
-    followers = connected_components(links).toDF("set_id", "group")
-    groups = followers.union(followers.select("group", "group").distinct())
-
-    wanted = materialize(sets.join(groups, "set_id").withColumnRenamed("digest", "wanted"))
-    members = (
-        texts.join(broadcast_if_small(wanted), "doc_id")
-        .transform(add_fields, shingle_sets(settings.shingle_words))
-        .where("digest = wanted")
-        .select("set_id", "group", "copies", "shingles")
-        .dropDuplicates(["set_id"])
-    )
-    parts = materialize(count_links(materialize(members), settings.threshold, settings.block_sets))
+    digest = F.coalesce("digest", F.unhex(F.hex("doc_id"))).alias("digest")
+    chosen = signed.groupBy("doc_id").agg(F.max(F.struct(digest, "signature")).alias("set"))
+    documents = materialize(chosen.select("doc_id", "set.*"))
+    totals = F.min("doc_id").alias("set_id"), F.count("*").alias("copies")
+    signature = F.first("signature").alias("signature")
+    sets = materialize(documents.groupBy("digest").agg(*totals, signature))
+
+    members = _with_shingles(_candidate_groups(sets, settings), texts, settings)
+    parts = materialize(count_links(members, settings.threshold, settings.block_sets))
     classes = connected_components(parts.select("set_id", "connected")).toDF("set_id", "root")
-    linked = parts.groupBy("set_id").agg(F.sum("links").alias("links"))
-    linked = linked.join(classes, "set_id", "left")
-    return salted_lookup(documents, linked, "set_id", spread_by="doc_id").select(
+    verdicts = (
+        sets.select("set_id", "digest", (F.col("copies") - 1).alias("links"))
+        .unionByName(parts, allowMissingColumns=True)
+        .unionByName(classes, allowMissingColumns=True)
+        .groupBy("set_id")
+        .agg(F.max("digest"), F.min("root"), F.sum("links"))
+        .toDF("set_id", "digest", "root", "links")
+        .where("links > 0")
+    )
+    return salted_lookup(documents.drop("signature"), verdicts, "digest", "doc_id").select(
         "doc_id",
-        F.coalesce("root", "set_id").alias("class_id"),
-        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        F.coalesce("root", "set_id", "doc_id").alias("class_id"),
+        F.zeroifnull("links").alias("n_links"),
     )
 
 
@@ -98,3 +92,25 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
         .where("place = 1")
         .select("row.*")
     )
+
+
+def _candidate_groups(sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    """The sets that may have a link, each with the ``group`` within which its links lie."""
+    limits = settings.bucket_limit, settings.task_limit
+    signatures = sets.select("set_id", "signature")
+    links = candidate_links(signatures, settings.threshold, settings.recall, *limits)
+    followers = connected_components(links).toDF("set_id", "group")
+    groups = followers.union(followers.select("group", "group").distinct())
+    return materialize(sets.drop("signature").join(groups, "set_id"))
+
+
+def _with_shingles(sets: DataFrame, texts: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Shingle again the one text that stands for each of some sets."""
+    wanted = broadcast_if_small(sets.withColumnRenamed("digest", "wanted"))
+    return materialize(
+        texts.join(wanted, F.col("doc_id") == F.col("set_id"))
+        .transform(add_fields, shingle_sets(settings.shingle_words))
+        .where("digest = wanted")
+        .select("set_id", "group", "copies", "shingles")
+        .dropDuplicates(["set_id"])
+    )

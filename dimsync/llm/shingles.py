@@ -27,9 +27,10 @@ def shingle_sets(size: int) -> Column:
 def shingle_signatures(size: int) -> Column:
     """The same ``digest``, and a ``signature`` of tokens sampled from the set by min-hashing.
 
-    Two signatures agree in any one place with a probability equal to the sets' Jaccard similarity.
+    Two signatures agree in any one place with at least the sets' Jaccard similarity. A signature
+    holds one byte of every token, and then a second; its first half is a coarser signature.
     """
-    return map_texts(partial(_signatures, size=size), "digest BINARY, signature ARRAY<INT>")
+    return map_texts(partial(_signatures, size=size), "digest BINARY, signature BINARY")
 
 
 def _shingle_sets(texts: pa.Array, size: int) -> pa.StructArray:
@@ -59,5 +60,5 @@ def _signatures(texts: pa.Array, size: int) -> pa.StructArray:
     multipliers = scramble(np.arange(SIGNATURE_SIZE, dtype=np.uint64)).astype(np.uint32) | 1
     for place, multiplier in enumerate(multipliers):
         signatures[filled, place] = np.minimum.reduceat(tokens * multiplier, starts)
-    lists = list_array(np.arange(len(texts) + 1) * SIGNATURE_SIZE, signatures.view("i4").ravel())
-    return struct_array(digest=digests, signature=lists)
+    halves = np.hstack([signatures, signatures >> 8]).astype(np.uint8)
+    return struct_array(digest=digests, signature=pa.array(map(bytes, halves), pa.binary()))

@@ -61,9 +61,11 @@ def test_hot_groups_chains_and_shared_passages_equal_brute_force(spark, monkeypa
     random.Random(1).shuffle(texts)
     waves, run = [], chosen_path._run
     monkeypatch.setattr(chosen_path, "_run", lambda *args: waves.append(run(*args)) or waves[-1])
-    found = similarity_classes(docs_of(spark, texts), JoinSettings(bucket_limit=20, block_sets=32))
+    monkeypatch.setattr(chosen_path, "_PLANNED_DEPTH", 5)
+    small_pieces = JoinSettings(bucket_limit=20, task_limit=70, block_sets=32)
+    found = similarity_classes(docs_of(spark, texts), small_pieces)
     assert_rows(found, brute_force(enumerate(texts)))
-    assert len(waves) > 1 and waves[0][1] > 5
+    assert len(waves) > 1 and waves[0].agg(F.max("depth")).first()[0] > 5
 
 
 def test_a_run_parts_pairs_at_the_threshold_as_often_as_planned(spark):
