@@ -25,13 +25,12 @@ from dimsync.llm.batches import (
     offsets_of,
     struct_array,
 )
-from dimsync.llm.tokenizing import ID_LISTS, IdMemo, TextEncoder
+from dimsync.llm.tokenizing import ID_LISTS, TextEncoder
 
 # Byte-level vocabularies write these bytes as themselves, and the others as U+0100 onwards.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_OF_CHARACTER = np.array([*range(256), *sorted(set(range(256)) - set(_VISIBLE_BYTES))])
 _ALPHABET = [chr(point) for point in (*_VISIBLE_BYTES, *range(256, len(_BYTE_OF_CHARACTER)))]
-_FRAGMENT_MEMO_BYTES = 24 << 20
 
 
 class BpeCodec(TextEncoder):
@@ -90,9 +89,10 @@ class BpeCodec(TextEncoder):
 
         buffers = [None, pa.py_buffer((4 * cuts).astype(np.int32)), pa.py_buffer(symbols)]
         fragments = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers).dictionary_encode()
-        ids = self._fragments.lookup(fragments.dictionary).take(fragments.indices)
+        distinct = (memoryview(raw).cast("i").tolist() for raw in fragments.dictionary.to_pylist())
+        ids = pa.array([_merge(each, self._merges) for each in distinct], ID_LISTS)
         string_bounds = bounds[offsets_of([len(each) for each in split])]
-        return concat_runs(ids, np.searchsorted(cuts, string_bounds))
+        return concat_runs(ids.take(fragments.indices), np.searchsorted(cuts, string_bounds))
 
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
         """The text of each list. A file without a decoder gives the tokens, joined by spaces."""
@@ -127,15 +127,9 @@ class BpeCodec(TextEncoder):
         return self.library.normalizer, self.library.pre_tokenizer, added_token
 
     @cached_property
-    def _fragments(self) -> IdMemo:
+    def _merges(self) -> dict[tuple[int, int], tuple[int, int]]:
         ranked = enumerate(self._merge_table.tolist())
-        merges = {(left, right): (rank, merged) for rank, (left, right, merged) in ranked}
-
-        def encode(fragments: pa.Array) -> pa.ListArray:
-            symbols = (memoryview(each).cast("i").tolist() for each in fragments.to_pylist())
-            return pa.array([_merge(each, merges) for each in symbols], ID_LISTS)
-
-        return IdMemo(encode, _FRAGMENT_MEMO_BYTES)
+        return {(left, right): (rank, merged) for rank, (left, right, merged) in ranked}
 
 
 def encode_texts(docs: DataFrame, tokenizer_path: str, with_decoded: bool = False) -> DataFrame:

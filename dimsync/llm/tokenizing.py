@@ -1,6 +1,7 @@
 """Turn texts into token ids with a ``tokenizers`` file, encoding each distinct word only once."""
 
 import os
+import string
 from collections.abc import Callable
 from functools import cached_property
 from pathlib import Path
@@ -17,9 +18,14 @@ from dimsync.llm.words import hash_strings, split_words
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 ID_LISTS = pa.list_(pa.int32())
 
-_MEMO_SLOTS = 1 << 23
-_MEMO_BYTES = 48 << 20
+_MEMO_SLOTS = 1 << 22
+_MEMO_BYTES = 40 << 20
 _BYTES_PER_CALL = 8 << 10
+_MARK = "[[:punct:]]"
+# A text whose ids show whether a tokenizer minds spacing, case, or a mark's touching its word.
+_PROBE = " It's\ta 12.\n\n'b\x0b!\x0c?\r e\u0301  \u0301x THE Été ÜBER?! " + " ".join(
+    f"Word{mark}" for mark in string.punctuation
+)
 
 
 def tokenizer_file(name: str = DEFAULT_TOKENIZER, folder: str | None = None) -> str:
@@ -49,6 +55,11 @@ class IdMemo:
             self._strings = pa.concat_arrays([self._strings, wanted.take(unseen)])
         return self._ids.take(rows)
 
+    def lookup_words(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text's words, one after another."""
+        words = split_words(texts)
+        return concat_runs(self.lookup(words.vocabulary).take(words.codes), words.offsets)
+
     def _forget(self) -> None:
         self._rows = np.zeros(_MEMO_SLOTS, np.int32)
         self._strings = pa.array([b""])
@@ -67,10 +78,7 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
-        if not self._ignores_spacing:
-            return self.encode_each(texts)
-        words = split_words(texts)
-        return concat_runs(self._words.lookup(words.vocabulary).take(words.codes), words.offsets)
+        return self._words.lookup_words(texts) if self._words else self.encode_each(texts)
 
     def encode_each(self, strings: pa.Array) -> pa.ListArray:
         """The token ids of each string, computed anew."""
@@ -91,15 +99,20 @@ class TextEncoder:
         return tokenizer
 
     @cached_property
-    def _words(self) -> IdMemo:
-        return IdMemo(self.encode_each)
-
-    @cached_property
-    def _ignores_spacing(self) -> bool:
-        """Whether white space only separates words, so that each can be encoded by itself."""
-        probe = " It's\ta 12.\n\n'b\x0b!\x0c?\r e\u0301  \u0301x "
-        whole, *words = self.encode_each(pa.array([probe, *probe.split()])).to_pylist()
-        return whole == [token for word in words for token in word]
+    def _words(self) -> IdMemo | None:
+        """A memory of words, if this tokenizer lets white space do nothing but separate them."""
+        probe = pa.array([_PROBE])
+        expected, stems = self.encode_each(probe), IdMemo(self.encode_each)
+        by_stem = IdMemo(lambda words: stems.lookup_words(_as_stem_and_marks(words)))
+        faithful = (memo for memo in (by_stem, stems) if memo.lookup_words(probe) == expected)
+        return next(faithful, None)
+
+
+def _as_stem_and_marks(words: pa.Array) -> pa.Array:
+    """Write "Word," as "word ,". An uncased tokenizer then has half as many strings to encode."""
+    parted = pc.replace_substring_regex(pc.utf8_lower(words), _MARK, r" \0", max_replacements=1)
+    is_plain = pc.match_substring_regex(words, f"^[A-Za-zÀ-ÖØ-öø-ÿ]+{_MARK}*$")
+    return pc.if_else(is_plain, parted, words)
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str) -> DataFrame:

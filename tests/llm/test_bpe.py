@@ -33,7 +33,7 @@ def library_result(name, text):
 
 @pytest.mark.parametrize("name", FILES)
 @settings(max_examples=150, deadline=None)
-@given(st.lists(st.text() | st.text("aeth's1 \n.<|>é\u0301Σ"), min_size=1, max_size=5))
+@given(st.lists(st.text() | st.text("aeTh's1 \n.,<|>éÉß\u0301Σ"), min_size=1, max_size=5))
 def test_any_text_is_coded_as_the_library_codes_it(name, texts):
     _, codec, encoder = codecs(name)
     ids = codec.encode(pa.array(texts))
