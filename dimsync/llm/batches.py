@@ -1,13 +1,16 @@
 """Hand rows to numpy inside Spark tasks, in pieces of a bounded size."""
 
+import pickle
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,12 +19,24 @@ from dimsync.plans.staging import evaluate_once
 
 SLICE_BYTES = 4 << 20
 
+Helper = TypeVar("Helper")
+
 
 def plain_text(name: str = "text") -> Column:
     """A text column as valid UTF-8, with null read as empty."""
     return F.make_valid_utf8(F.coalesce(F.col(name), F.lit("")))
 
 
+def share(spark: SparkSession, helper: Helper) -> Broadcast[Helper]:
+    """Broadcast an object of this package, of a bounded size, together with its code."""
+
+    class WithCode:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(helper),)
+
+    return spark.sparkContext.broadcast(WithCode())
+
+
 def map_texts(compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
     """A column with one result per ``text``. ``compute`` gets a few megabytes of whole texts."""
 

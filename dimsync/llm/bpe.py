@@ -23,6 +23,7 @@ from dimsync.llm.batches import (
     list_array,
     map_texts,
     offsets_of,
+    share,
     struct_array,
 )
 from dimsync.llm.tokenizing import ID_LISTS, TextEncoder
@@ -139,7 +140,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, with_decoded: bool = Fals
     no ids and decode to the empty text. Long texts and long words are encoded whole. Of equal
     merges the leftmost comes first. Other columns are kept, unless a result has the same name.
     """
-    codec = docs.sparkSession.sparkContext.broadcast(BpeCodec(tokenizer_path))
+    codec = share(docs.sparkSession, BpeCodec(tokenizer_path))
 
     def encode(texts: pa.Array) -> pa.StructArray:
         ids = codec.value.encode(texts)
@@ -155,7 +156,7 @@ def decode_ids(rows: DataFrame, tokenizer_path: str) -> DataFrame:
 
     Null and unknown ids are passed over, and a null list decodes to the empty text.
     """
-    codec = rows.sparkSession.sparkContext.broadcast(BpeCodec(tokenizer_path))
+    codec = share(rows.sparkSession, BpeCodec(tokenizer_path))
 
     @F.arrow_udf("STRING")
     def decode(id_lists: pa.Array) -> pa.Array:

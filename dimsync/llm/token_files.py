@@ -26,7 +26,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dimsync.llm.batches import list_array, offsets_of, plain_text, slices_of, text_slices
+from dimsync.llm.batches import list_array, offsets_of, plain_text, share, slices_of, text_slices
 from dimsync.llm.frame_blocks import BLOCK, decode_blocks, encode_blocks
 from dimsync.llm.tokenizing import TextEncoder
 
@@ -63,7 +63,7 @@ def write_token_files(
     if not 0 < percentile <= 100:
         raise ValueError("percentile must be above 0 and at most 100")
     spark, folder = docs.sparkSession, _absolute(folder)
-    encoder = spark.sparkContext.broadcast(TextEncoder(tokenizer_path))
+    encoder = share(spark, TextEncoder(tokenizer_path))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[_Run]:
         for batch in batches:

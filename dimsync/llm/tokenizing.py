@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from dimsync.llm.batches import concat_runs, list_array, map_texts, offsets_of, slices_of
+from dimsync.llm.batches import concat_runs, list_array, map_texts, offsets_of, share, slices_of
 from dimsync.llm.words import hash_strings, split_words
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
@@ -69,7 +69,7 @@ class IdMemo:
 class TextEncoder:
     """Encodes whole texts, without added special tokens, truncation or padding.
 
-    The file is read where this is created. Broadcast the encoder, and each Python worker keeps
+    The file is read where this is created. If the encoder is shared, each Python worker keeps
     one copy, with its memory of words, for all its tasks of a job.
     """
 
@@ -117,14 +117,14 @@ def _as_stem_and_marks(words: pa.Array) -> pa.Array:
 
 def tokenize(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add or replace ``token_ids`` in every row. Null and empty texts have no ids."""
-    encoder = docs.sparkSession.sparkContext.broadcast(TextEncoder(tokenizer_path))
+    encoder = share(docs.sparkSession, TextEncoder(tokenizer_path))
     ids = map_texts(lambda texts: encoder.value.encode(texts), "ARRAY<INT>")
     return docs.withColumn("token_ids", ids)
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add or replace ``n_tokens``, the number of ids that :func:`tokenize` would give."""
-    encoder = docs.sparkSession.sparkContext.broadcast(TextEncoder(tokenizer_path))
+    encoder = share(docs.sparkSession, TextEncoder(tokenizer_path))
 
     def count(texts: pa.Array) -> pa.Array:
         return encoder.value.encode(texts).value_lengths().cast(pa.int64())
