@@ -1,19 +1,22 @@
 """Reject documents that compress too well or too badly to be prose."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimsync.llm.batches import add_fields, map_texts, struct_array
 from dimsync.llm.words import Words, split_words
+from dimsync.plans.small import collect_metadata
 
 _LEVEL = 3
+# Bands are fitted to half an octave of lengths at a time, in steps of about one percent.
+_BANDS_PER_OCTAVE, _STEPS_PER_BAND = 2, 32
 _MEASURES = (
     "n_words LONG, word_chars LONG, n_symbols LONG, n_dup_lines LONG, n_repeat_words LONG, "
     "ratio DOUBLE, min_ratio DOUBLE, max_ratio DOUBLE, "
@@ -38,7 +41,7 @@ PROSE_BANDS = (
 class QualityRules:
     """The limits that a document must keep. Ratios are compressed bytes over original bytes."""
 
-    bands: tuple[tuple[int, float, float], ...] = PROSE_BANDS
+    bands: tuple[tuple[float, float, float], ...] = PROSE_BANDS
     chunk_bytes: int = 2048
     max_outlier_share: float = 0.3
     min_words: int = 50
@@ -51,6 +54,43 @@ class QualityRules:
         return np.interp(at, knots, lowest), np.interp(at, knots, highest)
 
 
+def fit_quality_rules(
+    docs: DataFrame, rules: QualityRules = QualityRules(), fence: float = 3.0, margin: float = 0.1
+) -> QualityRules:
+    """Raise the lower limits of ``rules`` to what is far out for this corpus, at each length.
+
+    That is ``fence`` interquartile ranges, and at least the share ``margin``, below the first
+    quartile of all texts within the given bands. It also catches prose that is padded with markup.
+    Each narrow step of lengths has the same weight, so that no mass of copies can move a quartile.
+    The fewer of its steps hold a text, the less of the way a limit is raised. Scripts that compress
+    very differently should be fitted one by one.
+    """
+
+    def measure(texts: pa.Array) -> pa.StructArray:
+        sizes, ratios = _sizes_and_ratios(texts.cast(pa.binary()).to_pylist())
+        lowest, highest = rules.limits(sizes)
+        steps = np.log2(np.maximum(sizes, 1)) * _BANDS_PER_OCTAVE * _STEPS_PER_BAND
+        is_in_band = (lowest <= ratios) & (ratios <= highest)
+        return struct_array(step=steps.astype(np.int32), ratio=ratios.round(3), in_band=is_in_band)
+
+    weight = (1e6 * F.col("count") / F.sum("count").over(Window.partitionBy("step"))).cast("long")
+    quartiles = (
+        add_fields(docs, map_texts(measure, "step INT, ratio DOUBLE, in_band BOOLEAN"))
+        .where("in_band")
+        .groupBy("step", "ratio")
+        .count()
+        .withColumn("weight", weight)
+        .groupBy(F.floor(F.col("step") / _STEPS_PER_BAND))
+        .agg(F.percentile("ratio", [0.25, 0.75], F.col("weight")), F.size(F.collect_set("step")))
+    )
+    lengths = 2 ** ((np.arange(32 * _BANDS_PER_OCTAVE) + 0.5) / _BANDS_PER_OCTAVE)
+    lowest, highest = rules.limits(lengths)
+    for band, (first, third), steps in collect_metadata(quartiles, "bands"):
+        far_out = min(first - fence * (third - first), (1 - margin) * first)
+        lowest[band] += max(far_out - lowest[band], 0) * (steps / _STEPS_PER_BAND) ** 2
+    return replace(rules, bands=tuple(zip(lengths.tolist(), lowest.tolist(), highest.tolist())))
+
+
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Add word statistics, compression measures, the verdict ``kept`` and its ``reason``.
 
@@ -99,17 +139,11 @@ def _measure(texts: pa.Array, rules: QualityRules) -> pa.StructArray:
 
 
 def _compression(texts: pa.Array, rules: QualityRules) -> dict[str, np.ndarray | pa.Array]:
-    compress = zstandard.ZstdCompressor(level=_LEVEL, write_content_size=False).compress
-
-    def sizes_and_ratios(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        sizes = np.array([len(piece) for piece in pieces], np.int64)
-        return sizes, np.array([len(compress(piece)) for piece in pieces]) / np.maximum(sizes, 1)
-
     step = rules.chunk_bytes
     wholes = texts.cast(pa.binary()).to_pylist()
-    sizes, ratios = sizes_and_ratios(wholes)
+    sizes, ratios = _sizes_and_ratios(wholes)
     chunks = [whole[at : at + step] for whole in wholes for at in range(0, len(whole), step)]
-    chunk_sizes, chunk_ratios = sizes_and_ratios(chunks)
+    chunk_sizes, chunk_ratios = _sizes_and_ratios(chunks)
     owners = np.repeat(np.arange(len(wholes)), -(-sizes // step))
 
     def share(chosen: np.ndarray) -> np.ndarray:
@@ -126,6 +160,12 @@ def _compression(texts: pa.Array, rules: QualityRules) -> dict[str, np.ndarray |
     }
 
 
+def _sizes_and_ratios(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    compress = zstandard.ZstdCompressor(level=_LEVEL, write_content_size=False).compress
+    sizes = np.array([len(piece) for piece in pieces], np.int64)
+    return sizes, np.array([len(compress(piece)) for piece in pieces]) / np.maximum(sizes, 1)
+
+
 def _count_duplicate_lines(texts: pa.Array) -> np.ndarray:
     lists = pc.split_pattern(texts, "\n")
     has_word = pc.match_substring_regex(lists.flatten(), r"[^\x20\x09-\x0D]")

@@ -15,7 +15,7 @@ from dimsync.llm.packing import pack_texts
 from dimsync.llm.pii import find_pii, train_pii_model
 from dimsync.llm.pii_examples import starter_texts
 from dimsync.llm.pii_spans import BASE_KINDS
-from dimsync.llm.quality import judge_quality
+from dimsync.llm.quality import fit_quality_rules, judge_quality
 from dimsync.llm.secret_examples import starter_findings
 from dimsync.llm.secret_scan import scan_secrets, train_secret_filter
 from dimsync.llm.token_files import read_token_files, write_token_files
@@ -83,10 +83,11 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compression_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's word statistics, compression measures and verdict."""
+    """Each document's word statistics, compression measures and verdict under fitted bands."""
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     evidence = "reason", "ratio", "repetitive_share", "incompressible_share"
-    judged = judge_quality(documents(spark, folder))
+    docs = documents(spark, folder)
+    judged = judge_quality(docs, fit_quality_rules(docs))
     return judged.select("doc_id", *counts, "base_failed", "kept", *evidence)
 
 

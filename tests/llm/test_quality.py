@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 
 from dimsync.llm import queries
-from dimsync.llm.quality import QualityRules, filter_quality, judge_quality
+from dimsync.llm.quality import QualityRules, filter_quality, fit_quality_rules, judge_quality
 from tests.llm.corpus import ODD_TEXTS, by_id, docs_of, noise, prose, sample_folder, with_clashes
 from tests.support.compare import assert_rows, rows_of
 
@@ -54,6 +54,16 @@ def test_limits_depend_on_length_and_a_ratio_on_the_limit_passes(spark):
     assert judge_quality(docs_of(spark, [prose(1)]), exact).first().kept
 
 
+def test_fitted_bands_catch_padded_prose_and_are_not_moved_by_copies(spark):
+    clean = [prose(n, 300 + n) for n in range(700)]
+    padded = [prose(n, 300).replace(" ", " | | ") for n in range(10)]
+    unusual = f"{prose(1, 300)} {noise(1, 40)}"
+    docs = docs_of(spark, [*padded, *clean, *(f"{unusual} {n}" for n in range(2000)), None])
+    assert filter_quality(docs).count() == 2710
+    assert set(by_id(filter_quality(docs, fit_quality_rules(docs)))) == set(range(10, 2710))
+    assert filter_quality(docs, fit_quality_rules(docs.limit(0))).count() == 2710
+
+
 @pytest.mark.parametrize("texts", [[], [None], [prose(1), None, "", prose(1)]])
 def test_filter_keeps_columns_and_repeated_rows(spark, texts):
     docs = with_clashes(docs_of(spark, texts), "kept", "ratio", "n_words")
