@@ -17,7 +17,7 @@ from dimsync.llm.near_duplicates import drop_near_duplicates
 from dimsync.llm.packing import pack_texts
 from dimsync.llm.pii import redact_pii, train_pii_model
 from dimsync.llm.pii_examples import starter_texts
-from dimsync.llm.quality import filter_quality
+from dimsync.llm.quality import filter_quality, fit_quality_rules
 from dimsync.llm.queries import documents
 from dimsync.llm.tokenizing import tokenizer_file
 from dimsync.plans.staging import fresh_folder
@@ -25,8 +25,8 @@ from dimsync.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, short, repetitive or incompressible."""
-    return filter_quality(docs)
+    """Drop texts that are null, short, incompressible, or repetitive for this corpus."""
+    return filter_quality(docs, fit_quality_rules(docs))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
