@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimsync.llm.batches import add_fields, map_texts, plain_text, struct_array
@@ -41,10 +41,10 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of rows that have a language and a letter.
 
-    The sample is bounded: one excerpt of 1,000 characters from each of ``docs_per_language``
-    documents, chosen by a hash of the text, and ``max_docs`` in all. Every language gets an equal
-    share of the training. ``units`` is the state per direction; raise it and ``steps`` for dozens
-    of languages. The model does not depend on the order or partitioning of the rows.
+    The sample is bounded: a language's texts compete by hash for ``docs_per_language`` slots, of
+    which there are ``max_docs`` in all, and each winner gives 1,000 characters. Every language gets
+    an equal share of the training. ``units`` is the state per direction; raise it and ``steps`` for
+    dozens of languages. The model does not depend on the order or partitioning of the rows.
     """
     draw = F.xxhash64("text", F.lit(seed))
     start = F.pmod(draw, F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(0)) + 1) + 1
@@ -53,9 +53,9 @@ def train_language_model(
         labelled.select(plain_text().alias("text"), F.col("lang").cast("string"))
         .where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
         .select("lang", draw.alias("draw"), excerpt.alias("excerpt"))
-        .withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-        .where(F.col("turn") <= docs_per_language)
-        .orderBy("turn", "lang")
+        .groupBy("lang", F.pmod("draw", F.lit(docs_per_language)).alias("slot"))
+        .agg(F.min_by("excerpt", "draw").alias("excerpt"))
+        .orderBy("slot", "lang")
         .take(max_docs)
     )
     languages = tuple(sorted({row.lang for row in sample}))
