@@ -143,6 +143,8 @@ def _run(sets: DataFrame, numbers: Sequence[int], solver: _BucketSolver, limit:
         judged = materialize(_mark_dense(large, solver))
         links.append(judged.where("is_dense").select("set_id", "lowest", "depth"))
         entries = judged.where("NOT is_dense").select("set_id", "signature", "bucket")
+        if entries.isEmpty():
+            break
         sets = entries.drop("bucket").dropDuplicates(["set_id"])
     return materialize(reduce(DataFrame.union, links))
 

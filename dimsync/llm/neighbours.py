@@ -43,8 +43,8 @@ class SearchLayout:
     """
 
     pivots: int | None = None
-    queries_per_task: int = 4096
-    rows_per_task: int = 4096
+    queries_per_task: int = 32_768
+    rows_per_task: int = 8192
 
 
 def top_inner_products(

@@ -6,6 +6,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from dimsync.llm.logistic import sigmoid
+
 _BINS = 64
 
 
@@ -64,7 +66,7 @@ def boosted_trees(
     grower = _Grower(features, np.random.default_rng(0), tried=features.shape[1], ridge=1.0)
     grown, log_odds = [], np.zeros(len(labels))
     for _ in range(trees):
-        chance = 0.5 + 0.5 * np.tanh(log_odds / 2)
+        chance = sigmoid(log_odds)
         grown.append(grower.grow(labels - chance, chance * (1 - chance), depth, rate))
         log_odds += Ensemble((grown[-1],)).predict(features)
     return Ensemble(tuple(grown))
