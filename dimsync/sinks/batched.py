@@ -157,6 +157,9 @@ class SinkTables:
             return
         stored = self.spans(before=batch)
         target = Span(batch - size, batch - 1).widened_over(sum(stored.values(), []))
+        for table in (table for table, spans in stored.items() if target in spans):
+            # A run that stopped after writing the target has left what it folded.
+            self._drop(table, target.supersedes)
         inside = {table: list(filter(target.supersedes, stored[table])) for table in stored}
         if scattered := {table: spans for table, spans in inside.items() if len(spans) > 1}:
             rows = self._scan(scattered)

@@ -154,11 +154,13 @@ def test_compaction_keeps_rows_and_bounds_partitions(spark, namespace):
     assert namespace.read("log").count() == 10
 
 
-def test_a_partition_left_behind_by_compaction_is_ignored(spark, namespace):
+def test_a_partition_left_behind_by_compaction_is_ignored_and_then_dropped(spark, namespace):
     table = AppendTable(namespace, "log", "id BIGINT")
     table.write(spark.range(2), Span(0, 1))
     table.write(spark.range(1), 0)
     assert_rows(table.read(), [(0,), (1,)])
+    table.compact_before(2, every=2)
+    assert_rows(namespace.read("log"), [(0,), (1,)])
 
 
 def test_upserts_keep_the_latest_row_of_each_key(spark, namespace):
