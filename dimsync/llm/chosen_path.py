@@ -163,13 +163,13 @@ def _split(entries: DataFrame, threshold: float) -> DataFrame:
 def _mark_dense(large: DataFrame, solver: _BucketSolver) -> DataFrame:
     """Add ``is_dense`` to the members of buckets that fit no task, going by a sample of each."""
 
-    def judge(sample: pa.RecordBatch) -> list[np.ndarray]:
+    def density(sample: pa.RecordBatch) -> list[np.ndarray]:
         signatures = _signatures(sample)[np.argsort(sample["set_id"].to_numpy())]
         return [sample["bucket"].to_numpy()[:1], np.array([solver.is_dense(signatures)])]
 
     is_drawn = F.pmod(F.xxhash64("bucket", "set_id"), "size") < solver.limit
     sample = large.where(is_drawn | (F.col("set_id") == F.col("lowest")))
-    verdicts = map_groups(sample, ["bucket"], judge, "bucket LONG, is_dense BOOLEAN")
+    verdicts = map_groups(sample, ["bucket"], density, "bucket LONG, is_dense BOOLEAN")
     return salted_lookup(large, verdicts, "bucket", spread_by="set_id")
 
 

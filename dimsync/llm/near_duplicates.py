@@ -9,7 +9,7 @@ from dimsync.llm.batches import add_fields
 from dimsync.llm.chosen_path import candidate_links
 from dimsync.llm.components import connected_components
 from dimsync.llm.exact_links import count_links
-from dimsync.llm.salting import salted_lookup, with_group_totals
+from dimsync.llm.salting import salted_lookup
 from dimsync.llm.shingles import shingle_sets, shingle_signatures
 from dimsync.plans.small import broadcast_if_small
 from dimsync.plans.staging import materialize

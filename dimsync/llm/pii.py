@@ -48,17 +48,20 @@ class PiiModel:
 def train_pii_model(
     labelled: DataFrame,
     max_texts: int = 20_000,
+    max_chars: int = 5000,
     trees: int = 60,
     depth: int = 5,
     miss_cost: float = 2.0,
 ) -> PiiModel:
-    """Learn from at most ``max_texts`` short rows of ``text`` and true ``spans``, chosen by hash.
+    """Learn from rows of ``text`` and its true ``spans`` (``kind``, ``start``, ``end``).
 
-    A candidate is a positive example if it equals a true span. A quarter of the texts are held
-    out to calibrate the probabilities, and to choose for each kind the threshold with the least
-    cost, where a miss costs ``miss_cost`` needless redactions.
+    The sample is bounded: ``max_texts`` rows of up to ``max_chars`` characters, chosen by hash. A
+    candidate is a positive example if it equals a true span. A quarter of the texts are held out to
+    calibrate the probabilities, and to choose for each kind the threshold with the least cost,
+    where a miss costs ``miss_cost`` needless redactions.
     """
-    sample = labelled.select(plain_text().alias("text"), "spans").orderBy(F.xxhash64("text"))
+    texts = labelled.select(plain_text().alias("text"), "spans")
+    sample = texts.where(F.length("text") <= max_chars).orderBy(F.xxhash64("text"))
     examples = [
         (span_features(text, span), is_personal, span.kind, number % 4 == 0)
         for number, (text, truth) in enumerate(sample.take(max_texts))

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from dimsync.llm.batches import list_array, offsets_of, plain_text, share, slices_of, text_slices
 from dimsync.llm.frame_blocks import BLOCK, decode_blocks, encode_blocks
 from dimsync.llm.tokenizing import TextEncoder
+from dimsync.sinks.files import Folder
 
 _SHARD_COLUMNS = (
     "file STRING, part LONG, first_doc_id LONG, last_doc_id LONG, "
@@ -63,6 +64,8 @@ def write_token_files(
     if not 0 < percentile <= 100:
         raise ValueError("percentile must be above 0 and at most 100")
     spark, folder = docs.sparkSession, _absolute(folder)
+    if Folder(spark, folder).exists("manifest"):
+        raise FileExistsError(f"a corpus already exists in {folder}")
     encoder = share(spark, TextEncoder(tokenizer_path))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[_Run]:

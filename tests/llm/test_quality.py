@@ -57,7 +57,7 @@ def test_limits_depend_on_length_and_a_ratio_on_the_limit_passes(spark):
 def test_fitted_bands_catch_padded_prose_and_are_not_moved_by_copies(spark):
     clean = [prose(n, 300 + n) for n in range(700)]
     padded = [prose(n, 300).replace(" ", " | | ") for n in range(10)]
-    unusual = f"{prose(1, 300)} {noise(1, 40)}"
+    unusual = f"{noise(1, 20)} {prose(1, 400)}"
     docs = docs_of(spark, [*padded, *clean, *(f"{unusual} {n}" for n in range(2000)), None])
     assert filter_quality(docs).count() == 2710
     assert set(by_id(filter_quality(docs, fit_quality_rules(docs)))) == set(range(10, 2710))

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.errors import AnalysisException, PythonException
+from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from dimsync.llm import queries
@@ -73,7 +73,7 @@ def test_only_whole_committed_shards_are_read(spark, tmp_path):
     # Deliberately cut short, like the file of a lost executor.
     (tmp_path / "shards" / "abandoned.pfor").write_bytes(whole[:-5])
     assert read_token_files(spark, str(tmp_path)).count() == 2
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError, match="already exists"):
         write_token_files(docs, str(tmp_path), tokenizer_file(), 1)
     (tmp_path / shard.file).write_bytes(whole[:-5])
     with pytest.raises(PythonException, match="not a whole token file"):
