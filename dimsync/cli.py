@@ -90,6 +90,7 @@ def build_parser() -> ArgumentParser:
     merge = command("merge-daily", _merge_daily)
     _add_routing_options(merge)
     merge.add_argument("--changes", required=True, help="the Parquet change feed")
+    merge.add_argument("--since", type=date.fromisoformat, help="first day that may still change")
     merge.add_argument("--until", type=date.fromisoformat, help="first open day (default: today)")
 
     show = command("show", _show)
@@ -192,7 +193,8 @@ def _merge_daily(arguments: Arguments) -> None:
     output, bookkeeping = _namespace(arguments), _namespace(arguments, "_merge_runs")
     job = DailyMerge(_rules(arguments), arguments.database, output, bookkeeping)
     until = arguments.until or datetime.now(timezone.utc).date()
-    days = job.merge_pending(_feed(arguments, arguments.changes).history(), until)
+    messages = _feed(arguments, arguments.changes).history()
+    days = job.merge_pending(messages, until, since=arguments.since)
     print(f"days merged: {len(days)}")
 
 
