@@ -42,7 +42,7 @@ def count_links(members: DataFrame, threshold: float, block_sets: int) -> DataFr
         "core_copies": (F.sum, F.when(in_core, F.col("copies"))),
         "core_lowest": (F.min, F.when(in_core, F.col("set_id"))),
     }
-    sets = materialize(with_group_totals(materialize(sets), "group", "set_id", **totals))
+    sets = materialize(with_group_totals(sets, "group", "set_id", **totals))
     other_copies = F.col("core_copies") - F.col("copies")
     within_core = sets.where(in_core).select("set_id", other_copies, "core_lowest")
 

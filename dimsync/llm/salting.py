@@ -12,8 +12,9 @@ def with_group_totals(rows: DataFrame, key: str, spread_by: str, **totals: Total
     """Add to each row the ``F.sum``, ``F.min`` or ``F.max`` of a value over its key's rows.
 
     A key's rows are salted by the column ``spread_by``. Only one subtotal per salt meets in a task.
+    The subtotals and the join share one shuffle of the rows.
     """
-    salted = _salted(rows, spread_by)
+    salted = _salted(rows, spread_by).repartition(key, "_salt")
     subtotals = (aggregate(value).alias(name) for name, (aggregate, value) in totals.items())
     whole_key = Window.partitionBy(key)
     combined = {name: aggregate(name).over(whole_key) for name, (aggregate, _) in totals.items()}
