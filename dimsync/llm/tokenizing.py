@@ -78,7 +78,7 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
-        return self._words.lookup_words(texts) if self._words else self.encode_each(texts)
+        return self._quickest_way(texts)
 
     def encode_each(self, strings: pa.Array) -> pa.ListArray:
         """The token ids of each string, computed anew."""
@@ -99,13 +99,17 @@ class TextEncoder:
         return tokenizer
 
     @cached_property
-    def _words(self) -> IdMemo | None:
-        """A memory of words, if this tokenizer lets white space do nothing but separate them."""
-        probe = pa.array([_PROBE])
-        expected, stems = self.encode_each(probe), IdMemo(self.encode_each)
-        by_stem = IdMemo(lambda words: stems.lookup_words(_as_stem_and_marks(words)))
-        faithful = (memo for memo in (by_stem, stems) if memo.lookup_words(probe) == expected)
-        return next(faithful, None)
+    def _quickest_way(self) -> Callable[[pa.Array], pa.ListArray]:
+        """By stems, by words or by whole texts: the first that suits this tokenizer."""
+        memo, probe = IdMemo(self.encode_each), pa.array([_PROBE])
+
+        def by_stems(texts: pa.Array) -> pa.ListArray:
+            words = split_words(texts)
+            ids = memo.lookup_words(_as_stem_and_marks(words.vocabulary))
+            return concat_runs(ids.take(words.codes), words.offsets)
+
+        ways = by_stems, memo.lookup_words, self.encode_each
+        return next(way for way in ways if way(probe) == self.encode_each(probe))
 
 
 def _as_stem_and_marks(words: pa.Array) -> pa.Array:
