@@ -140,8 +140,8 @@ def scan_secrets(
 ) -> DataFrame:
     """One row per candidate: ``doc_id, start, end, score, is_secret, value_sha256``.
 
-    The values themselves are left out, so that the report leaks nothing. ``path`` names the column
-    with the document's path or origin. A score equal to the threshold counts as a secret.
+    The values themselves are left out; their digests show where one recurs. ``path`` names the
+    column with the document's path or origin. A score equal to the threshold counts as a secret.
 
     Null texts and paths count as empty, and a null id is reported as null. Long texts and values
     are scanned whole. Repeated rows give their findings once, and an empty table gives none. Other
