@@ -90,10 +90,9 @@ def map_groups(
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:
     """Cut a batch into runs of whole texts, each of about ``SLICE_BYTES``."""
-    for rows in slices_of(pc.binary_length(texts).to_numpy(), SLICE_BYTES):
-        yield rows
-        # Workers outlive their tasks, and Arrow would keep for good the most it ever needed.
-        pa.default_memory_pool().release_unused()
+    yield from slices_of(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
+    # Workers outlive their tasks, and Arrow would keep for good the most that it ever needed.
+    pa.default_memory_pool().release_unused()
 
 
 def slices_of(sizes: np.ndarray, limit: int) -> list[slice]:

@@ -95,6 +95,10 @@ class BpeCodec(TextEncoder):
         string_bounds = bounds[offsets_of([len(each) for each in split])]
         return concat_runs(ids.take(fragments.indices), np.searchsorted(cuts, string_bounds))
 
+    def encode_stems(self, stems: pa.Array) -> pa.ListArray:
+        """Runs of letters are cut and merged here too, not by the library's model."""
+        return self.encode_each(stems)
+
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
         """The text of each list. A file without a decoder gives the tokens, joined by spaces."""
         ids = id_lists.flatten().fill_null(-1).to_numpy()

@@ -37,7 +37,8 @@ _SHARD_COLUMNS = (
 )
 _TRAILER = "<qq8s"
 _MAGIC = b"PFORIDS1"
-_TOKENS_PER_READ = 1 << 20
+# Whole blocks, and few enough to be coded within the processor's cache.
+_TOKENS_PER_STEP = 1024 * BLOCK
 
 # Some documents: their ids, their numbers of tokens, and all those tokens.
 _Run = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -139,8 +140,8 @@ def _write_shard(folder: str, runs: Iterator[_Run], percentile: float, max_token
     with store.open_output_stream(f"{root}/{name}") as out:
 
         def flush(tokens: np.ndarray) -> None:
-            if len(tokens):
-                data, sizes = encode_blocks(tokens, percentile)
+            for at in range(0, len(tokens), _TOKENS_PER_STEP):
+                data, sizes = encode_blocks(tokens[at : at + _TOKENS_PER_STEP], percentile)
                 out.write(data)
                 block_sizes.append(sizes)
 
@@ -178,7 +179,7 @@ def _read_shard(
         block_starts, doc_ids, doc_starts = _read_indexes(source, file)
         first, last = doc_ids.searchsorted(between[0]), doc_ids.searchsorted(between[1], "right")
         doc_ids, doc_starts = doc_ids[first:last], doc_starts[first : last + 1]
-        for rows in slices_of(np.diff(doc_starts), _TOKENS_PER_READ):
+        for rows in slices_of(np.diff(doc_starts), _TOKENS_PER_STEP):
             bounds = doc_starts[rows.start : rows.stop + 1]
             tokens = _read_tokens(source, block_starts, bounds[0], bounds[-1])
             offsets = bounds - bounds[0]

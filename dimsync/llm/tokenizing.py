@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from dimsync.llm.batches import concat_runs, list_array, map_texts, offsets_of, share, slices_of
 from dimsync.llm.words import hash_strings, split_words
@@ -21,7 +21,7 @@ ID_LISTS = pa.list_(pa.int32())
 _MEMO_SLOTS = 1 << 22
 _MEMO_BYTES = 40 << 20
 _BYTES_PER_CALL = 8 << 10
-_MARK = "[[:punct:]]"
+_STEM, _MARK = "[A-Za-zÀ-ÖØ-öø-ÿ]+", "[[:punct:]]"
 # A text whose ids show whether a tokenizer minds spacing, case, or a mark's touching its word.
 _PROBE = " It's\ta 12.\n\n'b\x0b!\x0c?\r e\u0301  \u0301x THE Été ÜBER?! " + " ".join(
     f"Word{mark}" for mark in string.punctuation
@@ -90,6 +90,21 @@ class TextEncoder:
             counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
         return list_array(offsets_of(np.concatenate(counts)), np.concatenate(ids))
 
+    def encode_stems(self, stems: pa.Array) -> pa.ListArray:
+        """The same for runs of small letters, which can go straight to a byte-level model."""
+        joined = " ".join(stems.to_numpy(zero_copy_only=False))
+        spell, split = normalizers.ByteLevel().normalize_str, self.library.model.tokenize
+        spelled = spell(joined).split(spell(" "))
+        return pa.array([[token.id for token in split(stem)] for stem in spelled], ID_LISTS)
+
+    def _encode_parts(self, parts: pa.Array) -> pa.ListArray:
+        is_stem = np.asarray(pc.match_substring_regex(parts, f"^{_STEM}$"))
+        stems, others = parts.filter(is_stem), parts.filter(~is_stem)
+        calls = slices_of(pc.binary_length(stems).to_numpy(), _BYTES_PER_CALL)
+        ids = [self.encode_each(others)] if len(others) else []
+        ids += [self.encode_stems(stems[rows]) for rows in calls]
+        return pa.concat_arrays(ids).take(np.argsort(np.argsort(is_stem, kind="stable")))
+
     @cached_property
     def library(self) -> Tokenizer:
         """The tokenizer itself."""
@@ -101,21 +116,21 @@ class TextEncoder:
     @cached_property
     def _quickest_way(self) -> Callable[[pa.Array], pa.ListArray]:
         """By stems, by words or by whole texts: the first that suits this tokenizer."""
-        memo, probe = IdMemo(self.encode_each), pa.array([_PROBE])
+        memo, probe = IdMemo(self._encode_parts), pa.array([_PROBE])
 
         def by_stems(texts: pa.Array) -> pa.ListArray:
             words = split_words(texts)
             ids = memo.lookup_words(_as_stem_and_marks(words.vocabulary))
             return concat_runs(ids.take(words.codes), words.offsets)
 
-        ways = by_stems, memo.lookup_words, self.encode_each
+        ways = by_stems, IdMemo(self.encode_each).lookup_words, self.encode_each
         return next(way for way in ways if way(probe) == self.encode_each(probe))
 
 
 def _as_stem_and_marks(words: pa.Array) -> pa.Array:
     """Write "Word," as "word ,". An uncased tokenizer then has half as many strings to encode."""
     parted = pc.replace_substring_regex(pc.utf8_lower(words), _MARK, r" \0", max_replacements=1)
-    is_plain = pc.match_substring_regex(words, f"^[A-Za-zÀ-ÖØ-öø-ÿ]+{_MARK}*$")
+    is_plain = pc.match_substring_regex(words, f"^{_STEM}{_MARK}*$")
     return pc.if_else(is_plain, parted, words)
 
 
