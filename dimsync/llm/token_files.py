@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from dimsync.llm.batches import list_array, offsets_of, plain_text, share, slices_of, text_slices
 from dimsync.llm.frame_blocks import BLOCK, decode_blocks, encode_blocks
 from dimsync.llm.tokenizing import TextEncoder
+from dimsync.plans.staging import materialize
 from dimsync.sinks.files import Folder
 
 _SHARD_COLUMNS = (
@@ -55,8 +56,9 @@ def write_token_files(
     """Encode every text, append ``end_id`` and store all in ``doc_id`` order. Return the manifest.
 
     ``folder`` is a path or URI that Spark and Arrow reach from every executor; it must not hold a
-    corpus yet. The texts are sorted by ranges, and each task streams its range into shards of
-    about ``shard_tokens``. A document, however long, is never divided between shards.
+    corpus yet. Each task streams a range of ids into shards of about ``shard_tokens``; the texts
+    are shuffled only if their partitions are not such ranges already. A document, however long, is
+    never divided between shards.
 
     A null or empty text is stored as the end id alone. Rows that share an id are all stored, in
     the order of their texts; a row without an id has no place and is left out. An empty table
@@ -83,13 +85,16 @@ def write_token_files(
             shard = _write_shard(folder, chain([first], runs), percentile, shard_tokens)
             yield pa.RecordBatch.from_pylist([{"file": shard["file"], "part": part, **shard}])
 
-    shards = (
-        docs.select(F.col("doc_id").cast("long"), plain_text().alias("text"))
-        .where(F.col("doc_id").isNotNull())
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", "text")
-        .mapInArrow(write, _SHARD_COLUMNS)
-    )
+    def write_shards(ranges: DataFrame) -> DataFrame:
+        ordered = ranges.sortWithinPartitions("doc_id", "text")
+        return materialize(ordered.mapInArrow(write, _SHARD_COLUMNS))
+
+    with_id = docs.where(F.col("doc_id").isNotNull())
+    texts = with_id.select(F.col("doc_id").cast("long"), plain_text().alias("text"))
+    shards = write_shards(texts) if _lie_in_ranges(texts, "doc_id", "doc_id") else None
+    # Spark need not partition the ids alone as it does whole rows, so the outcome is tested too.
+    if shards is None or not _lie_in_ranges(shards, "first_doc_id", "last_doc_id"):
+        shards = write_shards(texts.repartitionByRange("doc_id"))
     # This window sees one row per shard, not per document.
     earlier = Window.orderBy("first_doc_id", "part").rowsBetween(Window.unboundedPreceding, -1)
     start = F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0))
@@ -130,6 +135,14 @@ def read_token_files(
     return shards.select("file", "start").repartition(tasks).mapInArrow(read_all, columns)
 
 
+def _lie_in_ranges(rows: DataFrame, lowest: str, highest: str) -> bool:
+    """Whether no two partitions interleave their ids. The window sees one row per partition."""
+    ends = F.min(lowest).alias("low"), F.max(highest).alias("high")
+    ranges = rows.select(F.spark_partition_id().alias("task"), *{lowest, highest}).groupBy("task")
+    overlaps = F.col("low") <= F.lag("high").over(Window.orderBy("low"))
+    return ranges.agg(*ends).select(overlaps.alias("interleaved")).where("interleaved").isEmpty()
+
+
 def _write_shard(folder: str, runs: Iterator[_Run], percentile: float, max_tokens: int) -> dict:
     """Take runs until the shard is full or they end, and describe the file."""
     store, root = _open(folder)

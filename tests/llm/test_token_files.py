@@ -66,6 +66,13 @@ def test_odd_rows_round_trip_through_many_shards(spark, tmp_path):
     assert some == [row for row in expected if 3 <= row[0] <= 9]
 
 
+def test_partitions_that_are_ranges_already_are_not_shuffled(spark, tmp_path):
+    docs = spark.range(30, numPartitions=5).selectExpr("100 - id AS doc_id", "string(id) AS text")
+    manifest = write_token_files(docs, str(tmp_path), tokenizer_file(), 1)
+    assert_rows(manifest.select("first_doc_id", "n_docs"), [(n, 6) for n in range(71, 100, 6)])
+    assert sorted(rows_of(read_token_files(spark, str(tmp_path)))) == list(stored(rows_of(docs)))
+
+
 def test_only_whole_committed_shards_are_read(spark, tmp_path):
     docs = docs_of(spark, ["one", "two"])
     shard = write_token_files(docs, str(tmp_path), tokenizer_file(), 1).first()
