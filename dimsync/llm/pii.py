@@ -111,13 +111,13 @@ def redact_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
 
 
 def _labelled_candidates(text: str, truth: list[Row]) -> Iterator[tuple[Span, bool]]:
-    """A mere part of a true span of its own kind is neither right nor wrong, and is left out."""
+    """A mere part of a true span is neither right nor wrong, and is left out."""
+    kinds = {(each.start, each.end): each.kind for each in truth}
     for line in marked_lines(text):
         for span in candidate_spans(text, *line):
-            same_kind = [(each.start, each.end) for each in truth if each.kind == span.kind]
-            if (span.start, span.end) in same_kind:
-                yield span, True
-            elif not any(start <= span.start and span.end <= end for start, end in same_kind):
+            if (span.start, span.end) in kinds:
+                yield span, span.kind == kinds[span.start, span.end]
+            elif not any(start <= span.start and span.end <= end for start, end in kinds):
                 yield span, False
 
 

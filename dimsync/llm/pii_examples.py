@@ -58,7 +58,7 @@ def starter_texts(spark: SparkSession, count: int = 5000, seed: int = 0) -> Data
 
 def _neighbours(rng: random.Random) -> str:
     """Mostly words, but in lists and tables a value stands right beside another."""
-    return _filled(rng, "x##") if rng.random() < 0.2 else filler(rng, 0, 6)
+    return _filled(rng, "##x##") if rng.random() < 0.2 else filler(rng, 0, 6)
 
 
 def _mention(rng: random.Random, kind: str) -> tuple[str, str, str, bool]:

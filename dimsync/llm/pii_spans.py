@@ -23,7 +23,7 @@ _DOT = r"(?: ?[(\[](?i:dot)[)\]] ?| (?i:dot) |\.)"
 _GENERATORS = [
     (kind, re.compile(rf"(?<!\w)(?:{pattern})(?!\w)", re.ASCII))
     for kind, pattern in [
-        ("spelled_email", rf"[\w.+-]{{1,64}}+{_AT}[\w-]{{1,63}}+(?:{_DOT}[\w-]{{2,63}}+){{1,4}}"),
+        ("spelled_email", rf"[\w.+-]{{1,64}}+{_AT}(?:[\w-]{{1,63}}+{_DOT}){{1,4}}[A-Za-z]{{2,}}"),
         ("local_phone", r"(?:\+?\d{1,2}[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-]?)\d{3}[ .-]?\d{4}"),
         ("local_phone", r"(?:\(\d{2,5}\) ?|\+?\d{2,5}[ ./-])\d{2,8}(?:[ .-]\d{2,5}){0,3}"),
         ("card_like", r"\d{13,19}"),
@@ -133,9 +133,7 @@ def span_features(text: str, span: Span) -> list[float]:
         inside.count("dot"),
         inside[-1] in STREETS.split(),
         bool(re.search(r"[0-9][.,:/-]\Z|[#$€]\Z", before)),
-        bool(re.search(r"[0-9] \Z", before)),
         bool(re.match(r"[.,:/-][0-9]|%", after)),
-        bool(re.match(r" [0-9]", after)),
         nearness(CUES[span.kind]),
         nearness(IMPERSONAL_CUES),
         any(word in UNITS.split() for word in right[:1]),

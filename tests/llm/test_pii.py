@@ -82,6 +82,8 @@ def test_context_decides_doubtful_formats(spark, model):
         "to DE89 3704 0044 0532 0130 00 please": "to [IBAN] please",
         "at 12 Maple Street, near 300 Spartan Warriors": "at [ADDRESS], near 300 Spartan Warriors",
         "so 192.0.2.254 4111111111111111 and": "so [IP] [CARD_LIKE] and",
+        "so 4111111111111111 192.0.2.7 and": "so [CARD_LIKE] [IP] and",
+        "it sits at 192.0.2.77 now": "it sits at [IP] now",
         "so +1 (202) 555-0143 4111111111111111 and": "so [LOCAL_PHONE] [CARD_LIKE] and",
     }
     redacted = by_id(redact_pii(docs_of(spark, cases), model))
