@@ -18,11 +18,11 @@ from dimsync.operators.envelopes import read_change_headers
 from dimsync.operators.routing import read_writes
 from dimsync.operators.transitions import cell_changes, without_repeated_values
 from dimsync.plans.concurrent import run_all
-from dimsync.plans.small import broadcast_if_small
+from dimsync.plans.small import broadcast_if_small, collect_metadata
 from dimsync.plans.staging import cached, materialize
 from dimsync.sinks.dimensions import CELL_SCHEMA
 from dimsync.sinks.tables import AppendTable, RevisableTable, UpsertTable, net_weights
-from dimsync.sources.archive import MESSAGE_SCHEMA, ParquetFeed
+from dimsync.sources.archive import MESSAGE_SCHEMA, ParquetFeed, source_file
 from dimsync.streaming.first_seen import message_digest
 from dimsync.streaming.job import JobSettings, StreamJob
 
@@ -61,14 +61,16 @@ class DropResends(StreamJob):
                 (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
             )
         )
-        # The texts travel beside the aggregate and meet it again in the same batch.
-        return tracked.unionByName(messages, allowMissingColumns=True)
+        # The batch gets cached, so only the names of the texts' files travel beside the aggregate.
+        files = messages.select(source_file().alias("file"))
+        return tracked.unionByName(files, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             tracked = batch.where(F.col("digest").isNotNull())
-            messages = batch.where(F.col("digest").isNull()).select("seq", "arrived_at", "value")
             self.copies.upsert(tracked, batch_id)
+            files = collect_metadata(batch.select("file").dropna().distinct(), "files in one batch")
+            messages = self._feed.history().where(source_file().isin([file for (file,) in files]))
             self.output.write(tracked.where("is_new").select("seq").join(messages, "seq"), batch_id)
 
     def result(self) -> DataFrame:

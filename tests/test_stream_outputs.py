@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dimsync.facts.first_events import Registrations
 from dimsync.facts.traffic import SplitTraffic
-from dimsync.queries.shop import CHANGE_TOPIC, LOG_TOPIC, new_job
+from dimsync.queries.shop import CHANGE_TOPIC, LOG_TOPIC, Shop, new_job
 from dimsync.sources.topics import EARLIEST, Subscription, decode_records
 from dimsync.streaming.consumer import LandTopic
 from dimsync.streaming.feeds import DropResends
@@ -17,8 +17,10 @@ from dimsync.streaming.sync import DimensionSync
 from tests.model.monitoring import is_too_late
 from tests.model.shop import firsts, rules_after
 from tests.model.values import decode, parse
+from tests.support.caching import bytes_cached
 from tests.support.compare import assert_rows, rows_of
 from tests.support.delivery import Deployment
+from tests.support.tables import feed_rows, message, write_shop
 
 
 @pytest.fixture
@@ -40,6 +42,19 @@ def test_each_distinct_change_is_written_once(site):
     assert_rows(job.output.entries().select("seq", "value"), [(c.seq, c.value) for c in originals])
 
 
+def test_resends_are_dropped_without_caching_their_texts(spark, tmp_path):
+    # Made-up changes, each sent twice, in a folder whose name needs escaping in a URI.
+    texts = [message("user_info", "insert", {"id": n, "note": "x" * 20_000}) for n in range(20)]
+    rows, folder = feed_rows(dict(enumerate(texts * 2))), tmp_path / "100% of the feed"
+    folder.mkdir()
+    feed = Shop(spark, write_shop(folder, change_log=rows).folder).feed()
+    job = DropResends(new_job(spark, "resends"), feed)
+    counted, size = bytes_cached(spark, job.catch_up)
+    assert size < sum(map(len, texts)) / 10
+    assert_rows(counted.select("seq", "copies", "last_seq"), [(n, 2, n + 20) for n in range(20)])
+    assert_rows(job.output.entries(), rows[:20])
+
+
 def test_the_sync_can_follow_the_feed_without_resends(spark, site):
     shop, sync_settings = site.shop, new_job(spark, "downstream")
     with pytest.raises(ValueError, match="compact_every"):
