@@ -3,12 +3,17 @@
 
 def rows_scanned(frame):
     """Run a DataFrame, and count the rows that its Parquet scans had to read."""
+    return rows_made_by(frame, "FileSourceScanExec")
+
+
+def rows_made_by(frame, operator):
+    """Run a DataFrame, and count the rows that came out of one kind of operator."""
     frame.collect()
     waiting, total = [frame._jdf.queryExecution().executedPlan()], 0
     while waiting:
         node = waiting.pop()
         kind = node.getClass().getSimpleName()
-        if kind == "FileSourceScanExec":
+        if kind == operator:
             total += node.metrics().apply("numOutputRows").value()
         elif kind == "AdaptiveSparkPlanExec":
             waiting.append(node.executedPlan())
